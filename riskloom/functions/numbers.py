@@ -1,5 +1,7 @@
 """Arithmetic that is defined for every input, including zero, NaN and infinity."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def doubles(values: Iterable[float]) -> Column:
+    """An array literal, built in one call to the JVM instead of one per element."""
+    return F.split(F.lit(",".join(repr(float(value)) for value in values)), ",").cast("array<double>")
+
+
 def is_finite(value: Column | str) -> Column:
     """True for an ordinary number; false for null, NaN and the infinities."""
     # Spark orders NaN above infinity, so one comparison rules out both.

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,20 +111,21 @@ class Bandit:
 
     def choose(self, contexts: DataFrame) -> DataFrame:
         """Add the best `arm` for each context, its `threshold`, `upper_bound` and `expected_reward`."""
-        means, bounds = [], []
-        for inverse, rewards in zip(np.linalg.inv(self.a), self.b, strict=True):
-            mean = " + ".join(f"{weight}D * {name}" for name, weight in zip(CONTEXT, inverse @ rewards, strict=True))
-            variance = " + ".join(f"{inverse[i, j] * (1 + (i != j))}D * {CONTEXT[i]} * {CONTEXT[j]}" for i, j in _PAIRS)
-            means.append(F.expr(mean))
-            bounds.append(F.expr(f"{mean} + {EXPLORATION}D * sqrt(greatest({variance}, 0D))"))
-        near_best = [F.get("_bounds", arm) >= F.col("upper_bound") - _TIE_TOLERANCE for arm in range(len(THRESHOLDS))]
-        return (
-            contexts.withColumn("_bounds", F.array(*bounds))
-            .withColumn("upper_bound", F.array_max("_bounds"))
-            .withColumn("arm", (F.array_position(F.array(*near_best), True) - 1).cast("int"))
-            .withColumns({"threshold": F.get(F.lit(list(THRESHOLDS)), "arm"), "expected_reward": F.get(F.array(*means), "arm")})
-            .drop("_bounds")
-        )
+        inverses = np.linalg.inv(self.a)
+        coefficients = np.einsum("aij,aj->ia", inverses, self.b)
+        fields = ["arm", "threshold", "upper_bound", "expected_reward"]
+
+        @F.arrow_udf("arm int, threshold double, upper_bound double, expected_reward double")
+        def best_arm(vectors: pa.Array) -> pa.Array:
+            x = vectors.flatten().to_numpy().reshape(-1, len(CONTEXT))
+            means = x @ coefficients
+            bounds = means + EXPLORATION * np.sqrt(np.maximum(((x @ inverses) * x).sum(axis=2).T, 0))
+            highest = bounds.max(axis=1)
+            arm = np.argmax(bounds >= highest[:, None] - _TIE_TOLERANCE, axis=1)
+            values = arm.astype(np.int32), np.take(THRESHOLDS, arm), highest, means[np.arange(len(x)), arm]
+            return pa.StructArray.from_arrays(values, fields)
+
+        return contexts.withColumn("_choice", best_arm(F.array(*CONTEXT))).select("*", "_choice.*").drop("_choice")
 
 
 def reaches_threshold() -> Column:

@@ -1,22 +1,22 @@
 """The online logistic model: a second opinion beside the trees that adapts batch by batch.
 
-Rows carry their 21 values in the array `features`. The model is 22 numbers; every sum over rows is
-a Spark aggregate.
+Rows carry their 21 values in the array `features`. The model is 22 numbers; all sums over rows are
+computed in Spark.
 """
 
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import utc_date
 from riskloom.functions.features import FEATURES
-from riskloom.functions.numbers import is_finite, log_loss, sigmoid
+from riskloom.functions.numbers import doubles, is_finite, sigmoid
 from riskloom.operators.rows import small_frame
+from riskloom.operators.sums import sum_over_batches
 from riskloom.sources.scratch import checkpointed, staged_by
 
 TERMS = (*FEATURES, "intercept")
@@ -25,13 +25,9 @@ L2_PENALTY = 1e-4
 LEARNING_RATE = 0.1
 UNINFORMED_SCORE = 0.5
 
-
-def _vector(values) -> Column:
-    return F.lit(np.asarray(values, dtype=np.float64))
-
-
-def _class_weight() -> Column:
-    return F.when(F.col("label") == 1, FRAUD_WEIGHT).otherwise(1.0)
+# Newton's method stops once it expects to gain less than this share of the objective.
+_CONVERGENCE = 1e-6
+_MOST_NEWTON_PASSES = 100
 
 
 @dataclass(frozen=True)
@@ -57,11 +53,11 @@ class LinearModel:
         return replace(cls.untrained(), centers=[row[1] for row in moments], spreads=[row[2] or 1.0 for row in moments])
 
     def standardized(self) -> Column:
-        centered = F.zip_with("features", _vector(self.centers), lambda value, center: value - center)
-        return F.zip_with(centered, _vector(self.spreads), lambda value, spread: value / spread)
+        centered = F.zip_with("features", doubles(self.centers), lambda value, center: value - center)
+        return F.zip_with(centered, doubles(self.spreads), lambda value, spread: value / spread)
 
     def margin(self) -> Column:
-        products = F.zip_with(self.standardized(), _vector(self.weights[:-1]), lambda value, weight: value * weight)
+        products = F.zip_with(self.standardized(), doubles(self.weights[:-1]), lambda value, weight: value * weight)
         return F.aggregate(products, F.lit(self.weights[-1]), lambda total, product: total + product)
 
     def cannot_score(self) -> Column:
@@ -75,13 +71,39 @@ class LinearModel:
     def after_learning(self, batch: DataFrame, learning_rate: float = LEARNING_RATE) -> "LinearModel":
         """One step down the batch's mean gradient. The first batch also fixes the scaler for good."""
         model = self if self.updates else self.scaled_to(batch)
-        error = _class_weight() * (sigmoid(model.margin()) - F.col("label"))
-        pulls = F.transform(F.array_append(model.standardized(), 1.0), lambda value: value * F.col("error"))
-        gradient = batch.withColumn("error", error).agg(Summarizer.mean(array_to_vector(pulls))).first()[0].toArray()
-        penalty = L2_PENALTY * np.append(model.weights[:-1], 0.0)
-        weights = np.asarray(model.weights) - learning_rate * (gradient + penalty)
+        weights = model.weights - learning_rate * model.objective(batch).gradient
         return replace(model, weights=weights.tolist(), updates=model.updates + 1)
 
+    def objective(self, entries: DataFrame) -> "Objective":
+        """The entries' mean weighted log loss plus the L2 penalty, with its derivatives, in one pass."""
+        centers, spreads, weights = (np.asarray(values) for values in (self.centers, self.spreads, self.weights))
+        size = len(weights)
+
+        def partial_sums(batch: pa.RecordBatch) -> np.ndarray:
+            label = batch["label"].to_numpy()
+            x = np.ones((len(label), size))
+            x[:, :-1] = (batch["features"].flatten().to_numpy().reshape(-1, size - 1) - centers) / spreads
+            margin, weight = x @ weights, np.where(label == 1, FRAUD_WEIGHT, 1.0)
+            probability = np.exp(-np.logaddexp(0, -margin))
+            loss = weight @ (np.logaddexp(0, margin) - margin * label)
+            curvature = (x.T * (weight * probability * (1 - probability))) @ x
+            return np.concatenate(([len(label), loss], (weight * (probability - label)) @ x, curvature.ravel()))
+
+        sums = sum_over_batches(entries.select("features", "label"), partial_sums)
+        loss, gradient, curvature = np.split(sums[1:] / sums[0], [1, 1 + size])
+        penalty = L2_PENALTY * (np.arange(size) < len(FEATURES))
+        return Objective(
+            float(loss[0] + penalty @ weights**2 / 2),
+            gradient + penalty * weights,
+            curvature.reshape(size, size) + np.diag(penalty),
+        )
+
+
+class Objective(NamedTuple):
+    value: float
+    gradient: np.ndarray
+    hessian: np.ndarray
+
 
 def daily_weights(entries: DataFrame, learning_rate: float = LEARNING_RATE) -> DataFrame:
     """Learn from each day's entries in turn and list all weights after every step."""
@@ -94,17 +116,24 @@ def daily_weights(entries: DataFrame, learning_rate: float = LEARNING_RATE) -> D
 
 
 def fit_to_convergence(entries: DataFrame) -> tuple[LinearModel, float] | None:
-    """The model with the least penalised weighted log loss, and that loss; None without both labels."""
-    entries = checkpointed(entries.select("features", "label", _class_weight().alias("weight")))
-    count, frauds, total_weight = entries.agg(F.count("*"), F.sum("label"), F.sum("weight")).first()
-    if not frauds or frauds == count:
+    """The model with the lowest objective, and that objective; None unless both labels occur.
+
+    With 22 weights, Newton's method needs about ten passes over the entries. L-BFGS needs hundreds,
+    because several features are nearly collinear.
+    """
+    entries = checkpointed(entries.select("features", "label"))
+    if entries.select("label").distinct().count() < 2:
         return None
-    scaled = LinearModel.scaled_to(entries)
-    # Spark ML divides the loss by the total weight and not by the count; the penalty follows suit.
-    learner = LogisticRegression(
-        weightCol="weight", regParam=L2_PENALTY * count / total_weight, standardization=False, maxIter=1000, tol=1e-9
-    )
-    fitted = learner.fit(entries.withColumn("features", array_to_vector(scaled.standardized())))
-    model = replace(scaled, weights=[*fitted.coefficients.toArray().tolist(), fitted.intercept], updates=1)
-    mean_loss = entries.agg(F.avg(F.col("weight") * log_loss(model.margin(), F.col("label")))).first()[0]
-    return model, mean_loss + L2_PENALTY / 2 * sum(weight**2 for weight in model.weights[:-1])
+    model = replace(LinearModel.scaled_to(entries), updates=1)
+    current, damping = model.objective(entries), 1.0
+    for _ in range(_MOST_NEWTON_PASSES):
+        step = np.linalg.solve(current.hessian, current.gradient)
+        if current.gradient @ step <= _CONVERGENCE * current.value:
+            return model, current.value
+        candidate = replace(model, weights=(model.weights - damping * step).tolist())
+        reached = candidate.objective(entries)
+        if reached.value < current.value:
+            model, current, damping = candidate, reached, 1.0
+        else:
+            damping /= 4
+    raise RuntimeError(f"the linear model did not converge in {_MOST_NEWTON_PASSES} passes")

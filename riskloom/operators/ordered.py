@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.operators.skew import broadcast_if_small
 from riskloom.sources.scratch import checkpointed
 
 
@@ -20,43 +21,57 @@ def running_totals(
 
     `order` must tell the rows of a group apart.
     """
-    # Range bounds come from a sample, so they are fixed by a checkpoint before being used twice.
-    ranged = checkpointed(
-        rows.repartitionByRange(*keys, *order).withColumns(
-            {"_group": F.struct(*keys) if keys else F.lit(0), "_range": F.spark_partition_id()}
-        )
-    )
-    piece = Window.partitionBy("_group", "_range")
-    up_to_here = piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_piece = piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranged = _in_ranges(rows, keys, order)
+    piece = Window.partitionBy("_range", *keys).orderBy(*order)
+    up_to_here = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_piece = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     totals = []
     for name in measures:
         before = F.coalesce(F.col(f"_{name}_before"), F.lit(0))
         totals.append((before + F.sum(name).over(up_to_here)).alias(f"{name}_so_far"))
         totals.append(F.coalesce(F.col(f"_{name}_total"), F.sum(name).over(whole_piece)).alias(f"{name}_total"))
+    pieces = _pieces(ranged, keys, {name: F.sum(name) for name in measures})
     # Only the first and last group of a range can span ranges: at most two rows per partition.
-    offsets = F.broadcast(_offsets_of_spanning_groups(ranged, measures))
-    return ranged.join(offsets, ["_group", "_range"], "left").select(*rows.columns, *totals)
+    spanning = F.broadcast(pieces.filter(F.col("_pieces") > 1))
+    return ranged.join(spanning, _in_piece(keys), "left").select(*rows.columns, *totals)
 
 
-def _offsets_of_spanning_groups(ranged: DataFrame, measures: Sequence[str]) -> DataFrame:
-    pieces = ranged.groupBy("_group", "_range").agg(*[F.sum(name).alias(name) for name in measures])
-    group = Window.partitionBy("_group").orderBy("_range")
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return pieces.select(
-        "_group",
-        "_range",
-        F.count("*").over(whole).alias("_pieces"),
-        *[F.sum(name).over(earlier).alias(f"_{name}_before") for name in measures],
-        *[F.sum(name).over(whole).alias(f"_{name}_total") for name in measures],
-    ).filter(F.col("_pieces") > 1)
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add each row's `position` in its group, from 1, and the `group_size`. The rows are shuffled once."""
+    ranged = _in_ranges(rows, keys, order)
+    pieces = _pieces(ranged, keys, {"rows": F.count("*")}, F.min("_serial").alias("_first_serial"))
+    position = F.coalesce("_rows_before", F.lit(0)) + F.col("_serial") - F.col("_first_serial") + 1
+    placed = ranged.join(broadcast_if_small(pieces), _in_piece(keys))
+    return placed.select(*rows.columns, position.alias("position"), F.col("_rows_total").alias("group_size"))
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add each row's `position` in its group, from 1, and the `group_size`."""
-    counted = running_totals(rows.withColumn("_one", F.lit(1)), keys, order, ["_one"])
-    return counted.withColumnsRenamed({"_one_so_far": "position", "_one_total": "group_size"}).drop("_one")
+def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The rows in sorted ranges. Their bounds come from a sample, so a checkpoint has to fix them."""
+    in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    places = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    return checkpointed(in_order.withColumns(places))
+
+
+def _group(keys: Sequence[str]) -> Column:
+    return F.struct(*keys) if keys else F.lit(0)
+
+
+def _in_piece(keys: Sequence[str]) -> Column:
+    return (_group(keys) == F.col("_group")) & (F.col("_range") == F.col("_piece"))
+
+
+def _pieces(ranged: DataFrame, keys: Sequence[str], sums: Mapping[str, Column], *extra: Column) -> DataFrame:
+    """One row per group and range, with each sum over the group's earlier ranges and over all of them."""
+    pieces = ranged.groupBy(_group(keys).alias("_group"), F.col("_range").alias("_piece"))
+    group = Window.partitionBy("_group").orderBy("_piece")
+    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = {
+        "_pieces": F.count("*").over(whole),
+        **{f"_{name}_before": F.sum(name).over(earlier) for name in sums},
+        **{f"_{name}_total": F.sum(name).over(whole) for name in sums},
+    }
+    return pieces.agg(*[total.alias(name) for name, total in sums.items()], *extra).withColumns(offsets).drop(*sums)
 
 
 def describe_exactly(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:

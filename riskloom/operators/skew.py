@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.sources.scratch import checkpointed
+
 HOT_KEY_SETTING = "spark.riskloom.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 MOST_HOT_KEYS = 10_000
+MOST_BROADCAST_ROWS = 500_000
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> Column | None:
@@ -40,6 +43,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     ).drop("_lookup_key")
 
 
+def broadcast_if_small(narrow_rows: DataFrame) -> DataFrame:
+    """Count a table of narrow rows and have it broadcast if it is small; else it is joined by shuffle.
+
+    Adaptive execution would come to the same choice, but only after shuffling the large side.
+    """
+    stored = checkpointed(narrow_rows)
+    return F.broadcast(stored) if stored.count() <= MOST_BROADCAST_ROWS else stored
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits, ahead of costly per-row work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
