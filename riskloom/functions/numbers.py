@@ -36,6 +36,11 @@ def divide_half_even(value: Column, divisor: Column) -> Column:
     return quotient + (twice_the_rest + F.pmod(quotient, F.lit(2)) > divisor).cast("long")
 
 
+def round_to_cents(amount: Column) -> Column:
+    """Half-even on the decimal digits. Most amounts are whole cents already and skip the costly rounding."""
+    return F.when(F.rint(amount * 100) / 100 == amount, amount).otherwise(F.bround(amount, 2))
+
+
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 

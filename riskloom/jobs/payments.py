@@ -33,7 +33,7 @@ def validate_archive(spark: SparkSession, archive: str, output: str) -> DataFram
 
 def publish_topic(spark: SparkSession, archive: str, output: str, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
     """Write the valid archive as JSON messages keyed by card: one folder per partition, in offset order."""
-    messages = topic_messages(valid_payments(spread(CARD_TRANSACTIONS.read(spark, archive))), partitions)
+    messages = topic_messages(valid_payments(CARD_TRANSACTIONS.read(spark, archive)), partitions)
     folder = next_run_folder(spark, output)
     with files.publishing(spark, folder) as draft:
         write_sorted(messages, draft, ["partition_offset"], ["partition_no"], "parquet")

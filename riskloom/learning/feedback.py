@@ -9,6 +9,8 @@ from riskloom.functions.features import FEATURES
 from riskloom.functions.numbers import floor_div, is_finite
 from riskloom.functions.sampling import in_sample
 from riskloom.operators.ordered import number_rows
+from riskloom.operators.rows import computed_once
+from riskloom.sources.scratch import checkpointed
 
 BATCH_SIZE = 100
 QUEUE_CAPACITY = 10_000
@@ -30,18 +32,18 @@ def queue_entry(entry_id: Column, enqueued_at: Column, features: Column, label:
 def usable_entries(queue: DataFrame) -> DataFrame:
     """The entries with exactly 21 finite `features` and a `label` of 0 or 1. The queue may stream."""
     parsed = strict_json.with_json_object(queue, "payload", ["features", "label"], "body")
-    values = F.struct(
-        F.transform(F.col("body.features").try_cast("array<variant>"), strict_json.as_number).alias("features"),
-        strict_json.as_number(F.col("body.label")).alias("label"),
-    )
-    entries = parsed.select(*QUEUE_ORDER, F.inline(F.array(values)))
+    values = {
+        "features": F.transform(F.col("body.features").try_cast("array<variant>"), strict_json.as_number),
+        "label": strict_json.as_number(F.col("body.label")),
+    }
+    entries = computed_once(parsed, values).select(*QUEUE_ORDER, *values)
     usable = (F.size("features") == len(FEATURES)) & F.forall("features", is_finite) & F.col("label").isin(0, 1)
     return entries.filter(usable).withColumn("label", F.col("label").cast("int"))
 
 
 def batch_metrics(entries: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Cut usable entries into consecutive batches and describe each. A short last one still waits."""
-    numbered = number_rows(entries.select(*QUEUE_ORDER, "label"), [], QUEUE_ORDER)
+    numbered = number_rows(checkpointed(entries.select(*QUEUE_ORDER, "label")), [], QUEUE_ORDER)
     return numbered.groupBy((floor_div(F.col("position") - 1, batch_size) + 1).alias("update_no")).agg(
         F.count("*").cast("int").alias("batch_size"),
         (F.count("*") == batch_size).alias("flushed"),

@@ -1,6 +1,6 @@
 """Choosing and reshaping rows. Aggregates do the choosing, so hot keys shrink before the shuffle."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -31,6 +31,11 @@ def once_each(rows: DataFrame, row_id: str, *columns: Column | str) -> DataFrame
     return rows.select(row_id, *columns).distinct()
 
 
+def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns behind a generator, so that the optimizer cannot copy them into later filters."""
+    return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
+
+
 def stack(*parts: DataFrame) -> DataFrame:
     """Union by column name; a column that a part lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)

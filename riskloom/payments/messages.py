@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.functions import strict_json
 from riskloom.functions.clock import iso_offset, iso_text, iso_wall_clock, shifted
 from riskloom.operators.ordered import number_rows
+from riskloom.operators.rows import computed_once
 from riskloom.payments.validation import OPTIONAL_FIELDS, PAYMENT_FIELDS, assigned_id, cleaned_values, value_fault
 
 MESSAGE_FIELDS = tuple("timestamp" if name == "event_time" else name for name in PAYMENT_FIELDS)
@@ -24,18 +25,12 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """
     parsed = strict_json.with_json_object(messages, "payload", MESSAGE_FIELDS, "_body")
     body = F.col("_body")
-    typed = parsed.select(
-        *messages.columns,
-        body.isNull().alias("_malformed"),
-        F.struct(*[strict_json.kind_of(body[name]).alias(name) for name in MESSAGE_FIELDS]).alias("_kinds"),
-        *[body[name].try_cast(_NUMBER_TYPES.get(name, "string")).alias(name) for name in MESSAGE_FIELDS],
-    )
-    return (
-        typed.withColumn("wall_clock", iso_wall_clock(F.col("timestamp")))
-        .withColumn("event_time", shifted("wall_clock", -iso_offset(F.col("timestamp"))))
-        .withColumn("reason", _first_fault(F.col("_kinds")))
-        .select(*messages.columns, "reason", *PAYMENT_FIELDS, "timestamp", "wall_clock")
-    )
+    kinds = F.struct(*[strict_json.kind_of(body[name]).alias(name) for name in MESSAGE_FIELDS])
+    values = {name: body[name].try_cast(_NUMBER_TYPES.get(name, "string")) for name in MESSAGE_FIELDS}
+    typed = parsed.withColumns({"_kinds": kinds, **values}).withColumn("wall_clock", iso_wall_clock(F.col("timestamp")))
+    event_time = shifted("wall_clock", -iso_offset(F.col("timestamp")))
+    checked = computed_once(typed, {"reason": _first_fault(F.col("_kinds")), "event_time": event_time})
+    return checked.select(*messages.columns, "reason", *PAYMENT_FIELDS, "timestamp", "wall_clock")
 
 
 def _first_fault(kinds: Column) -> Column:
@@ -47,7 +42,7 @@ def _first_fault(kinds: Column) -> Column:
         *[~(absent[name] | strict_json.is_text(kinds[name])) for name in MESSAGE_FIELDS if name not in _NUMBER_TYPES],
     ]
     return (
-        F.when(F.col("_malformed"), "malformed")
+        F.when(F.col("_body").isNull(), "malformed")
         .when(reduce(or_, missing), "missing_field")
         .when(reduce(or_, mistyped), "wrong_type")
         .when(F.col("wall_clock").isNull(), "bad_timestamp")
@@ -74,14 +69,13 @@ def topic_messages(payments: DataFrame, partitions: int = TOPIC_PARTITIONS) -> D
 
     A card always maps to the same partition, so a consumer sees its payments in order.
     """
+    partition_no = F.pmod(F.xxhash64("card_id"), F.lit(partitions)).cast("int")
+    placed = payments.withColumn("partition_no", partition_no)
     encoded = {"event_id": assigned_id("record_id"), "timestamp": iso_text("event_time")}
-    messages = payments.select(
+    return number_rows(placed, ["partition_no"], ["received_at", "record_id"]).select(
         "record_id",
-        "received_at",
         F.col("card_id").alias("message_key"),
-        F.pmod(F.xxhash64("card_id"), F.lit(partitions)).cast("int").alias("partition_no"),
+        "partition_no",
+        (F.col("position") - 1).alias("partition_offset"),
         F.to_json(F.struct(*[encoded.get(name, F.col(name)).alias(name) for name in MESSAGE_FIELDS])).alias("payload"),
     )
-    numbered = number_rows(messages, ["partition_no"], ["received_at", "record_id"])
-    offset = (F.col("position") - 1).alias("partition_offset")
-    return numbered.select("record_id", "message_key", "partition_no", offset, "payload")

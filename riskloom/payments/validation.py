@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.features import MERCHANT_CATEGORIES
-from riskloom.functions.numbers import is_finite
+from riskloom.functions.numbers import is_finite, round_to_cents
 
 PAYMENT_FIELDS = (
     "event_id",
@@ -34,7 +34,7 @@ def value_fault() -> Column:
 
 
 def cleaned_values() -> dict[str, Column]:
-    return {"amount": F.bround("amount", 2), "currency": F.coalesce("currency", F.lit(DEFAULT_CURRENCY))}
+    return {"amount": round_to_cents(F.col("amount")), "currency": F.coalesce("currency", F.lit(DEFAULT_CURRENCY))}
 
 
 def assigned_id(delivery_id: str) -> Column:

@@ -19,16 +19,24 @@ Span = tuple[np.ndarray, np.ndarray]
 
 
 class RangeIndex:
-    """Aggregates over the rows at positions [start, stop) whose value lies in [low, high].
+    """For every row, aggregates over its group's rows at positions [start, stop) with a value in [low, high].
 
     A span of positions is tiled by aligned blocks of 1, 2, 4, ... rows. Within a block sorted by
     value, the wanted rows are adjacent and binary search finds them.
     """
 
-    def __init__(self, values: np.ndarray):
+    def __init__(self, group: np.ndarray, values: np.ndarray):
         self._values, self._ranks = np.unique(values, return_inverse=True)
+        self._group_base = group * len(self._values)
         self._levels: list[tuple[np.ndarray, np.ndarray]] = []
 
+    def first_reaching(self, low: np.ndarray) -> np.ndarray:
+        """For every row, the position before which all values of its group are below `low`."""
+        return self._first_reaching_rank(np.searchsorted(self._values, low, "left"))
+
+    def _first_reaching_rank(self, rank: np.ndarray) -> np.ndarray:
+        return np.searchsorted(np.maximum.accumulate(self._group_base + self._ranks), self._group_base + rank)
+
     def totals(self, weights: Sequence[np.ndarray], positions: Span, bounds: Span) -> list[np.ndarray]:
         results = [np.zeros(len(positions[0]), column.dtype) for column in weights]
         for order, asking, first, last in self._runs(positions, bounds):
@@ -46,7 +54,11 @@ class RangeIndex:
         """Yield (order, asking, first, last): order[first:last] belongs to the questions `asking`."""
         low = np.searchsorted(self._values, bounds[0], "left")
         high = np.searchsorted(self._values, bounds[1], "right")
-        for level, asking, block in _tiles(*positions):
+        # Values mostly rise with position, so cutting off the ends that cannot match leaves little.
+        lowest_ahead = np.minimum.accumulate((self._group_base + self._ranks)[::-1])[::-1]
+        start = np.maximum(positions[0], self._first_reaching_rank(low))
+        stop = np.minimum(positions[1], np.searchsorted(lowest_ahead, self._group_base + high))
+        for level, asking, block in _tiles(start, stop):
             order, keys = self._level(level)
             base = block * len(self._values)
             yield order, asking, np.searchsorted(keys, base + low[asking]), np.searchsorted(keys, base + high[asking])
@@ -99,7 +111,7 @@ class Arrivals:
         axis = np.concatenate(([0], np.cumsum(gaps)))
         self._oldest = np.searchsorted(axis, axis - memory, "left")
         self._forgotten_at = np.searchsorted(axis, axis + memory, "right")
-        self._index = RangeIndex(time)
+        self._index = RangeIndex(group, time)
 
     def totals(self, weights: Sequence[np.ndarray], since: np.ndarray, until: np.ndarray) -> list[np.ndarray]:
         return self._index.totals(weights, (self._oldest, self._here + 1), (since, until))
@@ -119,7 +131,9 @@ class Arrivals:
         back = np.argsort(order)
         added = peers._reached_alone((peers._oldest, peers._here), width)
         taken = peers._reached_alone((peers._here + 1, peers._forgotten_at), width)
-        return self._count_covering(added[:, back], self._here + 1) - self._count_covering(taken[:, back], self._oldest)
+        start = self._index.first_reaching(self._time - width)
+        arrived, forgotten = (start, self._here + 1), (start, self._oldest)
+        return self._count_covering(added[:, back], arrived) - self._count_covering(taken[:, back], forgotten)
 
     def _reached_alone(self, others: Span, width: int) -> np.ndarray:
         """The window ends [begin, end) whose windows hold a row but none of the rows at `others`."""
@@ -129,11 +143,10 @@ class Arrivals:
         begin = np.maximum(time, before + width + 1)
         return np.stack((begin, np.maximum(begin, np.minimum(time + width + 1, after))))
 
-    def _count_covering(self, intervals: np.ndarray, stop: np.ndarray) -> np.ndarray:
-        """For each row, how many intervals of its group's rows before `stop` hold its time."""
-        positions = np.searchsorted(self._group, self._group, "left"), stop
-        bounds = np.full_like(self._time, -_NEVER), self._time
-        begun, ended = (RangeIndex(edge).totals([np.ones_like(edge)], positions, bounds)[0] for edge in intervals)
+    def _count_covering(self, intervals: np.ndarray, positions: Span) -> np.ndarray:
+        """For each row, how many of the intervals at its `positions` hold its time."""
+        ones, bounds = np.ones_like(self._time), (np.full_like(self._time, -_NEVER), self._time)
+        begun, ended = (RangeIndex(self._group, edge).totals([ones], positions, bounds)[0] for edge in intervals)
         return begun - ended
 
 
