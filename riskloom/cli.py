@@ -10,7 +10,18 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.jobs import artifacts, drift, learning, lifecycle, payments, profiles, rollout, scoring, telemetry, training
+from riskloom.jobs import (
+    artifacts,
+    drift,
+    learning,
+    lifecycle,
+    payments,
+    profiles,
+    rollout,
+    scoring,
+    telemetry,
+    training,
+)
 from riskloom.plans.catalog import all_queries
 from riskloom.session import build_session
 from riskloom.sources.versioned import save

@@ -26,9 +26,8 @@ EXPLORATION = 1.5
 CAUGHT_FRAUD, QUIET_APPROVAL, FALSE_ALARM, MISSED_FRAUD = 1.0, 0.1, -0.5, -2.0
 
 CONTEXT = ("hour_sin", "hour_cos", "category_norm", "fraud_score")
-STATE_COLUMNS = (
-    "arm int, matrix_row int, threshold double, updates bigint, a_0 double, a_1 double, a_2 double, a_3 double, b double"
-)
+STATE_COLUMNS = """arm int, matrix_row int, threshold double, updates bigint,
+    a_0 double, a_1 double, a_2 double, a_3 double, b double"""
 
 _TIE_TOLERANCE = 1e-9
 _LAST_CATEGORY = len(MERCHANT_CATEGORIES) - 1
@@ -56,8 +55,9 @@ def played_arms(scored: DataFrame) -> DataFrame:
 
 
 def reward(flagged: Column) -> Column:
-    fraud = F.col("actual_label") == 1
-    return F.when(fraud & flagged, CAUGHT_FRAUD).when(fraud, MISSED_FRAUD).when(flagged, FALSE_ALARM).otherwise(QUIET_APPROVAL)
+    on_fraud = F.when(flagged, CAUGHT_FRAUD).otherwise(MISSED_FRAUD)
+    on_non_fraud = F.when(flagged, FALSE_ALARM).otherwise(QUIET_APPROVAL)
+    return F.when(F.col("actual_label") == 1, on_fraud).otherwise(on_non_fraud)
 
 
 def _state_sums(flagged: Column, times: Column) -> list[Column]:
@@ -140,7 +140,8 @@ def policy_table(spark: SparkSession, bandit: Bandit) -> DataFrame:
         F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour_of_day"),
     )
     borderline = context(F.col("hour_of_day"), F.col("merchant_category_encoded"), F.lit(FRAUD_THRESHOLD))
-    return bandit.choose(grid.select("*", *borderline)).select(*grid.columns, "threshold", "upper_bound", "expected_reward")
+    chosen = bandit.choose(grid.select("*", *borderline))
+    return chosen.select(*grid.columns, "threshold", "upper_bound", "expected_reward")
 
 
 def replay(labelled_contexts: DataFrame) -> DataFrame:
@@ -148,7 +149,8 @@ def replay(labelled_contexts: DataFrame) -> DataFrame:
 
     The result compares each hour's and arm's reward with that of the fixed threshold.
     """
-    hours = staged_by(labelled_contexts.select(*CONTEXT, "actual_label", period_no("scored_at", HOUR).alias("hour")), "hour")
+    hour_no = period_no("scored_at", HOUR).alias("hour")
+    hours = staged_by(labelled_contexts.select(*CONTEXT, "actual_label", hour_no), "hour")
     flagged = reaches_threshold()
     outcome = F.struct(
         F.count_if(flagged),

@@ -124,7 +124,9 @@ def with_decisions(rows: DataFrame, forest: Forest, threshold: float = FRAUD_THR
 def feature_importances(trees: DataFrame) -> DataFrame:
     """Rank each model's features by the mean gain of their splits, scaled to add up to 1."""
     splits = trees.select("model_alias", F.inline("nodes")).dropna(subset=["feature_index"])
-    gains = splits.groupBy("model_alias", "feature_index").agg(F.count("*").alias("splits"), F.avg("gain").alias("gain"))
+    gains = splits.groupBy("model_alias", "feature_index").agg(
+        F.count("*").alias("splits"), F.avg("gain").alias("gain")
+    )
     every_feature = F.posexplode(F.lit(list(FEATURES))).alias("feature_index", "feature")
     grid = trees.select("model_alias").distinct().select("model_alias", every_feature)
     model = Window.partitionBy("model_alias")

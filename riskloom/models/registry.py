@@ -43,7 +43,8 @@ class ModelRegistry:
     location: str
 
     def versions(self) -> list[str]:
-        return [unquote(name) for name in files.partition_values(self.spark, f"{self.location}/models", "model_version")]
+        names = files.partition_values(self.spark, f"{self.location}/models", "model_version")
+        return [unquote(name) for name in names]
 
     def folder(self, version: str) -> str:
         return f"{self.location}/models/model_version={quote(version, safe='')}"

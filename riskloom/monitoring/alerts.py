@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import MINUTE, next_boundary_no, period_no
@@ -20,7 +20,7 @@ class AlertRule:
     limit: float
     hold_minutes: int
 
-    def columns(self) -> list:
+    def columns(self) -> list[Column]:
         return [
             F.lit(self.name).alias("alert_name"),
             F.lit(self.severity).alias("severity"),
@@ -60,10 +60,12 @@ def serving_episodes(
     # p95 is above a limit exactly when more than 5% of the calls are.
     checks = [F.struct(*rule.columns(), F.col(column).alias("slow")) for column, rule in slow.items()]
     too_slow = windows.select("window_end", "series", "timed", F.inline(F.array(*checks)))
-    error_ratio = windows.groupBy("window_end").agg((F.sum("errors") / F.sum("calls")).alias("value"))
+    error_ratio = windows.groupBy("window_end").agg(
+        (F.sum("errors") / F.sum("calls")).alias("value"), F.lit(ALL).alias("series"), *error_rule.columns()
+    )
     true_minutes = stack(
         too_slow.filter(100 * F.col("slow") > _TAIL_PERCENT * F.col("timed")),
-        error_ratio.filter(F.col("value") > error_rule.limit).select("*", F.lit(ALL).alias("series"), *error_rule.columns()),
+        error_ratio.filter(F.col("value") > error_rule.limit),
     )
     minute = period_no("window_end", MINUTE)
     spans = true_minutes.withColumns({"first_minute": minute, "last_minute": minute})
@@ -91,7 +93,8 @@ def gauge_episodes(readings: DataFrame, series: Sequence[str], rules: Sequence[A
 def drift_episodes(checks: DataFrame, rules: Sequence[AlertRule] = (DRIFT_HIGH, DRIFT_CRITICAL)) -> DataFrame:
     """Episodes of high drift share, from the first drift check to the last."""
     readings = checks.groupBy(next_boundary_no("checked_at", MINUTE).alias("minute")).agg(
-        F.max_by("drift_share", "checked_at").alias("value"), period_no(F.max("checked_at"), MINUTE).alias("final_minute")
+        F.max_by("drift_share", "checked_at").alias("value"),
+        period_no(F.max("checked_at"), MINUTE).alias("final_minute"),
     )
     return gauge_episodes(readings, [], rules).select(
         "alert_name", "pending_since", "severity", "fired_at", "last_true_at", F.col("peak").alias("peak_share")

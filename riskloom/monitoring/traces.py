@@ -19,7 +19,7 @@ def _traces(log: DataFrame) -> DataFrame:
     traced = once_each(log.dropna(subset=["profile_trace"]), "log_id", "profile_trace")
     parsed = strict_json.with_json_value(traced, "profile_trace", "trace")
     items = F.col("trace").try_cast("array<variant>")
-    well_formed = F.forall(items, lambda item: F.coalesce(strict_json.is_object(strict_json.kind_of(item)), F.lit(False)))
+    well_formed = F.forall(items, lambda item: strict_json.is_object(strict_json.kind_of(item)))
     traces = parsed.filter(well_formed).select("log_id", F.transform(items, _event).alias("events"))
     return traces.withColumn("kernels", F.filter("events", lambda event: event["name"].endswith(KERNEL_SUFFIX)))
 

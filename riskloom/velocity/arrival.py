@@ -123,5 +123,5 @@ def late_corrections(streamed: DataFrame, backfilled: DataFrame) -> DataFrame:
     """
     seen = streamed.select("record_id", F.col("tx_count_24h").alias("streamed_count"))
     missed = (F.col("tx_count_24h") - F.col("streamed_count")).alias("missed_rows")
-    compared = backfilled.join(seen, "record_id").select("record_id", "card_id", "event_time", missed, *VELOCITY_FEATURES)
+    compared = backfilled.join(seen, "record_id").select(*measures.IDENTITY, missed, *VELOCITY_FEATURES)
     return compared.filter(F.col("missed_rows") != 0)
