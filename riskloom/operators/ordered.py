@@ -1,55 +1,99 @@
-"""Running totals, row numbers and exact quantiles over groups of any size.
+"""Running aggregates, row numbers and exact quantiles over groups of any size.
 
 A window function sends a whole group to one task. Here the rows are cut into ranges of about equal
-size instead. Each range is summed on its own, and a group that spans several ranges gets the
-totals of its earlier ranges added.
+size instead, whatever their keys and values. Each range is aggregated on its own, and a group that
+spans several ranges gets the outcome of its other ranges merged in.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.skew import broadcast_if_small
+from riskloom.operators.skew import broadcast_if_small, shuffle_partitions
 from riskloom.sources.scratch import checkpointed
 
+SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+BEFORE = (Window.unboundedPreceding, -1)
+WHOLE_GROUP = (Window.unboundedPreceding, Window.unboundedFollowing)
 
-def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], measures: Sequence[str]
-) -> DataFrame:
-    """Add `<measure>_so_far`, which includes the row itself, and the group's `<measure>_total`.
 
-    `order` must tell the rows of a group apart.
-    """
+def _add(left: Column, right: Column) -> Column:
+    return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
+
+
+class Running(NamedTuple):
+    """An aggregate of a column over a frame of rows, and how to merge two partial results of it."""
+
+    column: str
+    aggregate: Callable[[str], Column]
+    merge: Callable[[Column, Column], Column]
+    frame: tuple[int, int]
+    backwards: bool = False
+
+    @classmethod
+    def sum(cls, column: str, frame: tuple[int, int] = SO_FAR) -> "Running":
+        return cls(column, F.sum, _add, frame)
+
+    @classmethod
+    def max(cls, column: str, frame: tuple[int, int] = SO_FAR, backwards: bool = False) -> "Running":
+        """With `backwards`, the frame is taken in the reverse of an order that is given by names."""
+        return cls(column, F.max, F.greatest, frame, backwards)
+
+
+def running_aggregates(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], wanted: Mapping[str, Running]
+) -> DataFrame:
+    """Add or replace the `wanted` columns. Rows that tie in `order` are taken in any order."""
     ranged = _in_ranges(rows, keys, order)
-    piece = Window.partitionBy("_range", *keys).orderBy(*order)
-    up_to_here = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_piece = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    totals = []
-    for name in measures:
-        before = F.coalesce(F.col(f"_{name}_before"), F.lit(0))
-        totals.append((before + F.sum(name).over(up_to_here)).alias(f"{name}_so_far"))
-        totals.append(F.coalesce(F.col(f"_{name}_total"), F.sum(name).over(whole_piece)).alias(f"{name}_total"))
-    pieces = _pieces(ranged, keys, {name: F.sum(name) for name in measures})
+    results, carried = {}, {}
+    for name, running in wanted.items():
+        piece = Window.partitionBy("_range", *keys).orderBy(*(map(F.desc, order) if running.backwards else order))
+        local = running.aggregate(running.column).over(piece.rowsBetween(*running.frame))
+        other_ranges = F.col(f"_{name}")
+        whole = running.frame == WHOLE_GROUP
+        results[name] = F.coalesce(other_ranges, local) if whole else running.merge(local, other_ranges)
+        carried[f"_{name}"] = running._replace(frame=WHOLE_GROUP if whole else BEFORE)
     # Only the first and last group of a range can span ranges: at most two rows per partition.
-    spanning = F.broadcast(pieces.filter(F.col("_pieces") > 1))
-    return ranged.join(spanning, _in_piece(keys), "left").select(*rows.columns, *totals)
+    several_ranges = F.lit(ranged.rdd.getNumPartitions() > 1)
+    spanning = F.broadcast(_pieces(ranged, keys, carried).filter(several_ranges & (F.col("_pieces") > 1)))
+    # Hashing the range numbers would pile several ranges onto one task.
+    by_range = ranged.repartitionById(shuffle_partitions(rows), "_range")
+    merged = by_range.join(spanning, _in_piece(keys), "left").withColumns(results)
+    return merged.select(*dict.fromkeys([*rows.columns, *wanted]))
+
+
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], measures: Sequence[str]
+) -> DataFrame:
+    """Add `<measure>_so_far`, which includes the row itself, and the group's `<measure>_total`."""
+    frames = {"so_far": SO_FAR, "total": WHOLE_GROUP}
+    wanted = {f"{name}_{suffix}": Running.sum(name, frame) for name in measures for suffix, frame in frames.items()}
+    return running_aggregates(rows, keys, order, wanted)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add each row's `position` in its group, from 1, and the `group_size`. The rows are shuffled once."""
-    ranged = _in_ranges(rows, keys, order)
-    pieces = _pieces(ranged, keys, {"rows": F.count("*")}, F.min("_serial").alias("_first_serial"))
-    position = F.coalesce("_rows_before", F.lit(0)) + F.col("_serial") - F.col("_first_serial") + 1
-    placed = ranged.join(broadcast_if_small(pieces), _in_piece(keys))
-    return placed.select(*rows.columns, position.alias("position"), F.col("_rows_total").alias("group_size"))
+    ranged = _in_ranges(rows, keys, order, with_serials=True).withColumn("_one", F.lit(1))
+    carried = {
+        "_rows_before": Running.sum("_one", BEFORE),
+        "group_size": Running.sum("_one", WHOLE_GROUP),
+        "_first_serial": Running("_serial", F.min, F.least, (Window.currentRow, Window.currentRow)),
+    }
+    placed = ranged.join(broadcast_if_small(_pieces(ranged, keys, carried)), _in_piece(keys))
+    position = _add(F.col("_rows_before"), F.col("_serial") - F.col("_first_serial") + 1)
+    return placed.select(*rows.columns, position.alias("position"), "group_size")
 
 
-def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The rows in sorted ranges. Their bounds come from a sample, so a checkpoint has to fix them."""
-    in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    places = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    return checkpointed(in_order.withColumns(places))
+def _in_ranges(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], with_serials: bool = False
+) -> DataFrame:
+    """The rows with their `_range`. Its bounds come from a sample, so a checkpoint has to fix them."""
+    ranged = rows.repartitionByRange(*keys, *order)
+    if with_serials:
+        ranged = ranged.sortWithinPartitions(*keys, *order).withColumn("_serial", F.monotonically_increasing_id())
+    return checkpointed(ranged.withColumn("_range", F.spark_partition_id()))
 
 
 def _group(keys: Sequence[str]) -> Column:
@@ -60,18 +104,17 @@ def _in_piece(keys: Sequence[str]) -> Column:
     return (_group(keys) == F.col("_group")) & (F.col("_range") == F.col("_piece"))
 
 
-def _pieces(ranged: DataFrame, keys: Sequence[str], sums: Mapping[str, Column], *extra: Column) -> DataFrame:
-    """One row per group and range, with each sum over the group's earlier ranges and over all of them."""
-    pieces = ranged.groupBy(_group(keys).alias("_group"), F.col("_range").alias("_piece"))
-    group = Window.partitionBy("_group").orderBy("_piece")
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = {
-        "_pieces": F.count("*").over(whole),
-        **{f"_{name}_before": F.sum(name).over(earlier) for name in sums},
-        **{f"_{name}_total": F.sum(name).over(whole) for name in sums},
-    }
-    return pieces.agg(*[total.alias(name) for name, total in sums.items()], *extra).withColumns(offsets).drop(*sums)
+def _pieces(ranged: DataFrame, keys: Sequence[str], wanted: Mapping[str, Running]) -> DataFrame:
+    """One row per group and range, with aggregates whose frames run over the group's ranges."""
+    pieces = ranged.groupBy(_group(keys).alias("_group"), F.col("_range").alias("_piece")).agg(
+        *[running.aggregate(running.column).alias(name) for name, running in wanted.items()]
+    )
+    group = Window.partitionBy("_group")
+    across = {"_pieces": F.count("*").over(group.orderBy("_piece").rowsBetween(*WHOLE_GROUP))}
+    for name, running in wanted.items():
+        in_order = group.orderBy(F.desc("_piece") if running.backwards else "_piece")
+        across[name] = running.aggregate(name).over(in_order.rowsBetween(*running.frame))
+    return pieces.withColumns(across)
 
 
 def describe_exactly(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Finding the keys that are too large for one task, and joining on keys that may be."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,18 +14,40 @@ MOST_HOT_KEYS = 10_000
 MOST_BROADCAST_ROWS = 500_000
 
 
-def find_hot_keys(rows: DataFrame, key: str) -> Column | None:
-    """A test for the keys with more rows than `spark.riskloom.hotKeyRows`; None if there are none.
+class HotKeys(NamedTuple):
+    """Tests for the keys that would hold up a task; None where there is no such key."""
 
-    Callers split the work on these keys. Being hot changes where a row is processed and never
-    its result, so it is enough to know the hashes of the 10,000 largest keys: any other key
-    holds at most one row in 10,000.
+    overall: Column | None = None
+    within_an_hour: Column | None = None
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def find_hot_keys(rows: DataFrame, key: str, hour: Column) -> HotKeys:
+    """The keys with more rows than `spark.riskloom.hotKeyRows` and than a quarter of a shuffle partition.
+
+    Being hot changes where a row is processed and never its result. So it is enough to know the
+    hashes of the 10,000 largest keys: any other holds at most one row in 10,000.
     """
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    sizes = rows.groupBy(F.xxhash64(key).alias("key_hash")).count()
-    largest = sizes.filter(F.col("count") > threshold).orderBy(F.desc("count")).limit(MOST_HOT_KEYS)
-    hashes = [row.key_hash for row in largest.collect()]
-    return F.xxhash64(key).isin(hashes) if hashes else None
+    key_hash = F.xxhash64(key)
+    sizes = rows.groupBy(key_hash).count().filter(F.col("count") > threshold)
+    candidates = [row[0] for row in sizes.orderBy(F.desc("count")).limit(MOST_HOT_KEYS).collect()]
+    if not candidates:
+        return HotKeys()
+    # All other keys fall into one group, which only adds to the total.
+    candidate = key_hash.isin(candidates)
+    hourly = rows.groupBy(F.when(candidate, key_hash).alias("key_hash"), F.when(candidate, hour)).count()
+    profiles = hourly.groupBy("key_hash").agg(F.sum("count").alias("total"), F.max("count").alias("peak")).collect()
+    limit = max(threshold, sum(row.total for row in profiles) / shuffle_partitions(rows) / 4)
+
+    def above_limit(size: str) -> Column | None:
+        hashes = [row.key_hash for row in profiles if row.key_hash is not None and row[size] > limit]
+        return key_hash.isin(hashes) if hashes else None
+
+    return HotKeys(above_limit("total"), above_limit("peak"))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

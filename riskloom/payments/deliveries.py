@@ -21,7 +21,7 @@ def lateness_by_day(deliveries: DataFrame, allowance: int = LATENESS_ALLOWANCE)
     """
     time = F.coalesce("event_time", "received_at")
     timed = deliveries.select("record_id", "card_id", "event_time", "received_at", time.alias("reached"))
-    lagged = running_max(timed, "card_id", "received_at", "record_id", "reached")
+    lagged = running_max(timed, "card_id", ["received_at", "record_id"], "reached")
     lag = F.coalesce(elapsed(time, "reached"), F.lit(0))
     return lagged.groupBy(utc_date("received_at").alias("arrival_date")).agg(
         F.count("*").alias("deliveries"),

@@ -1,89 +1,32 @@
 """Velocity that trades the exact start of a window for speed on cards with enormous traffic.
 
-A hot card is cut into slots of three minutes, and its windows start at the beginning of a slot:
-up to three minutes early, never late. No payment is then needed outside its own slot, so nothing
-is copied and a task holds three minutes of the card. Other cards are cheap and stay exact.
+A hot card's windows start at the beginning of a three-minute slot: up to three minutes early, never
+late. Its payments then leave the windows a slot at a time instead of one by one, which spares the
+sweep most of its rows. Other cards are cheap and stay exact.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from riskloom.functions.clock import HOUR, MINUTE
-from riskloom.functions.numbers import floor_div
 from riskloom.operators.rows import stack
-from riskloom.operators.skew import find_hot_keys
 from riskloom.velocity import measures
-from riskloom.velocity.backfill import with_velocity_given
+from riskloom.velocity.backfill import windowed_totals
+from riskloom.velocity.sweep import swept_totals
 
 SLOT = 3 * MINUTE
 ESTIMATED_FEATURES = ("tx_count_1h", "tx_count_24h", "amount_sum_1h", "amount_sum_24h", "distinct_merchants_1h")
 
-_SLOTS_PER_HOUR = HOUR // SLOT
 _TOTALS = {name: (measure, width) for name, (measure, width) in measures.TOTALS.items() if width >= HOUR}
+_DISTINCT_COUNTS = {"distinct_merchants_1h": "merchant_id"}
 
 
 def with_estimated_velocity(payments: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """Add the hourly and daily counts and sums, and the hour's distinct merchants."""
-    hot = find_hot_keys(payments, "card_id")
-    ordinary = payments if hot is None else payments.filter(~hot)
-    exact = with_velocity_given(ordinary, keep, None).select(*(keep or payments.columns), *ESTIMATED_FEATURES)
-    return exact if hot is None else exact.unionByName(_on_slot_grid(payments.filter(hot), keep))
-
-
-def _on_slot_grid(payments: DataFrame, keep: Sequence[str] | None) -> DataFrame:
-    points = measures.as_points(payments, keep).withColumn("slot", floor_div(F.col("time"), SLOT))
-    visits = _merchant_visits(points)
-    place = ("card_id", "slot", "time")
-    increments = stack(
-        points.select(*place, "payment", *[F.col(measure).alias(name) for name, (measure, _) in _TOTALS.items()]),
-        visits.filter(F.col("opens") == 1).select(*place, F.col("opens").alias("merchants")),
-        _opening_balances(visits),
-    )
-    so_far = Window.partitionBy("card_id", "slot").orderBy("time")
-    totals = increments.select("payment", *[F.sum(name).over(so_far).alias(name) for name in (*_TOTALS, "merchants")])
-    estimates = (F.col("count_1h"), F.col("count_24h"), measures.money("1h"), measures.money("24h"), F.col("merchants"))
-    return totals.filter(F.col("payment").isNotNull()).select(
-        "payment.*", *[value.alias(name) for name, value in zip(ESTIMATED_FEATURES, estimates, strict=True)]
-    )
-
-
-def _merchant_visits(points: DataFrame) -> DataFrame:
-    """One row per card, merchant and slot, marked where the merchant enters or leaves the hour."""
-    visits = points.groupBy("card_id", "merchant_id", "slot").agg(
-        F.min("time").alias("time"), *measures.summed_measures()
-    )
-    in_order = Window.partitionBy("card_id", "merchant_id").orderBy("slot")
-
-    def breaks(gap: Column) -> Column:
-        return F.when(gap <= _SLOTS_PER_HOUR, 0).otherwise(1)
-
-    return visits.withColumns(
-        {
-            "opens": breaks(F.col("slot") - F.lag("slot").over(in_order)),
-            "closes": breaks(F.lead("slot").over(in_order) - F.col("slot")),
-        }
-    )
-
-
-def _opening_balances(visits: DataFrame) -> DataFrame:
-    """What the earlier slots add to every payment of a slot."""
-    slots = visits.groupBy("card_id", "slot").agg(
-        *measures.summed_measures(), F.sum("opens").alias("opens"), F.sum("closes").alias("closes")
-    )
-
-    def sum_until(column: str, offset: int) -> Column:
-        frame = Window.partitionBy("card_id").orderBy("slot").rangeBetween(Window.unboundedPreceding, offset)
-        return F.coalesce(F.sum(column).over(frame), F.lit(0))
-
-    return slots.select(
-        "card_id",
-        "slot",
-        (F.col("slot") * SLOT).alias("time"),
-        (sum_until("opens", -1) - sum_until("closes", -_SLOTS_PER_HOUR - 1)).alias("merchants"),
-        *[
-            (sum_until(measure, -1) - sum_until(measure, -(width // SLOT) - 1)).alias(name)
-            for name, (measure, width) in _TOTALS.items()
-        ],
-    )
+    points = measures.as_points(payments, keep)
+    hot = measures.hot_cards(points).overall
+    parts = [windowed_totals(points if hot is None else points.filter(~hot))]
+    if hot is not None:
+        parts.append(swept_totals(points.filter(hot), _TOTALS, _DISTINCT_COUNTS, SLOT))
+    return stack(*[measures.payments_with_features(part, ESTIMATED_FEATURES) for part in parts])

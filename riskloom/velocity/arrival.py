@@ -18,7 +18,6 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from riskloom.functions.clock import DAY, HOUR
 from riskloom.functions.features import VELOCITY_FEATURES
 from riskloom.operators.rows import stack
-from riskloom.operators.skew import find_hot_keys
 from riskloom.velocity import measures
 from riskloom.velocity.measures import DISTINCT_COUNTS, EDGE_HOURS, INNER_HOURS, MEASURES, TOTALS
 from riskloom.velocity.two_clocks import Arrivals, per_whole_groups
@@ -42,7 +41,7 @@ def with_velocity_at_arrival(
     points = measures.as_points(payments, keep, *arrival)
     if earlier is not None:
         points = stack(points, measures.as_points(earlier, None, *arrival).drop("payment"))
-    hot = find_hot_keys(points, "card_id")
+    hot = measures.hot_cards(points).overall
     no_inner_hours = {inner: F.lit(0).cast(points.schema[measure].dataType) for measure, inner in _INNER.items()}
     if hot is None:
         sliced = points.withColumns({**no_inner_hours, "slice": F.lit(0)})
@@ -73,12 +72,12 @@ def _with_inner_hours(points: DataFrame) -> DataFrame:
     columns = points.columns
 
     def compute(rows: pa.Table, group: np.ndarray) -> pa.Table:
-        time = rows["time"].to_numpy()
-        since, until = (time // HOUR - INNER_HOURS[-1]) * HOUR, (time // HOUR - INNER_HOURS[0] + 1) * HOUR - 1
-        arrivals = Arrivals(group, rows["arrival"].to_numpy(), time, MEMORY)
+        asked = np.flatnonzero(rows["own_hour"].to_numpy())
+        arrivals = Arrivals(group, rows["arrival"].to_numpy(), rows["time"].to_numpy(), MEMORY, asked)
+        hour = arrivals.asked_time // HOUR
+        since, until = (hour - INNER_HOURS[-1]) * HOUR, (hour - INNER_HOURS[0] + 1) * HOUR - 1
         totals = arrivals.totals([rows[measure].to_numpy() for measure in _INNER], since, until)
-        result = pa.table([*rows.select(columns).columns, *totals], [*columns, *_INNER.values()])
-        return result.filter(rows["own_hour"])
+        return pa.table([*rows.select(columns).take(asked).columns, *totals], [*columns, *_INNER.values()])
 
     schema = sliced.schema
     added = [StructField(inner, schema[measure].dataType) for measure, inner in _INNER.items()]
@@ -91,19 +90,19 @@ def _hour_start(clock: str) -> Column:
 
 def _window_totals(sliced: DataFrame) -> DataFrame:
     def compute(rows: pa.Table, group: np.ndarray) -> pa.Table:
-        time = rows["time"].to_numpy()
-        arrivals = Arrivals(group, rows["arrival"].to_numpy(), time, MEMORY)
-        result = {"payment": rows["payment"]}
+        asked = np.flatnonzero(rows["payment"].is_valid().to_numpy())
+        arrivals = Arrivals(group, rows["arrival"].to_numpy(), rows["time"].to_numpy(), MEMORY, asked)
+        time, result = arrivals.asked_time, {"payment": rows["payment"].take(asked)}
         for window in sorted({width for _, width in TOTALS.values()}):
             weights = {name: rows[measure].to_numpy() for name, (measure, width) in TOTALS.items() if width == window}
             result.update(zip(weights, arrivals.totals(list(weights.values()), time - window, time), strict=True))
         for name, (measure, width) in TOTALS.items():
             if width == DAY:
-                result[name] += rows[_INNER[measure]].to_numpy()
+                result[name] += rows[_INNER[measure]].to_numpy()[asked]
         result["amount_max_1h"] = arrivals.largest(rows["amount"].to_numpy(), HOUR)
         for name, column in DISTINCT_COUNTS.items():
             result[name] = arrivals.distinct(rows[column].combine_chunks().dictionary_encode().indices.to_numpy(), HOUR)
-        return pa.table(result).filter(rows["payment"].is_valid())
+        return pa.table(result)
 
     schema = sliced.schema
     fields = [

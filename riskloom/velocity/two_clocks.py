@@ -7,6 +7,7 @@ late and punctual rows.
 
 import sys
 from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +16,19 @@ from pyspark import cloudpickle
 
 _NEVER = np.iinfo(np.int64).max // 2
 
-Span = tuple[np.ndarray, np.ndarray]
+
+class Questions(NamedTuple):
+    """Each asks about one group's rows at positions [start, stop) whose value lies in [low, high]."""
+
+    group: np.ndarray
+    start: np.ndarray
+    stop: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
 
 
 class RangeIndex:
-    """For every row, aggregates over its group's rows at positions [start, stop) with a value in [low, high].
+    """Answers questions about rows that are sorted by group.
 
     A span of positions is tiled by aligned blocks of 1, 2, 4, ... rows. Within a block sorted by
     value, the wanted rows are adjacent and binary search finds them.
@@ -27,41 +36,62 @@ class RangeIndex:
 
     def __init__(self, group: np.ndarray, values: np.ndarray):
         self._values, self._ranks = np.unique(values, return_inverse=True)
-        self._group_base = group * len(self._values)
+        keys = group * len(self._values) + self._ranks
+        self._highest_so_far, self._lowest_ahead = np.maximum.accumulate(keys), np.minimum.accumulate(keys[::-1])[::-1]
         self._levels: list[tuple[np.ndarray, np.ndarray]] = []
 
-    def first_reaching(self, low: np.ndarray) -> np.ndarray:
-        """For every row, the position before which all values of its group are below `low`."""
-        return self._first_reaching_rank(np.searchsorted(self._values, low, "left"))
+    def totals(self, weights: Sequence[np.ndarray], questions: Questions) -> list[np.ndarray]:
+        results = [np.zeros(len(questions.group), column.dtype) for column in weights]
+        summed = [(result, column) for result, column in zip(results, weights, strict=True) if column.any()]
+        for order, asking, first, last in self._runs(questions):
+            for result, column in summed:
+                np.add.at(result, asking, _sum_runs(column[order], first, last))
+        return results
 
-    def _first_reaching_rank(self, rank: np.ndarray) -> np.ndarray:
-        return np.searchsorted(np.maximum.accumulate(self._group_base + self._ranks), self._group_base + rank)
+    def counts(self, questions: Questions) -> np.ndarray:
+        result = np.zeros(len(questions.group), np.int64)
+        for _, asking, first, last in self._runs(questions):
+            np.add.at(result, asking, last - first)
+        return result
 
-    def totals(self, weights: Sequence[np.ndarray], positions: Span, bounds: Span) -> list[np.ndarray]:
-        results = [np.zeros(len(positions[0]), column.dtype) for column in weights]
-        for order, asking, first, last in self._runs(positions, bounds):
-            for result, column in zip(results, weights, strict=True):
-                result[asking] += _sum_runs(column[order], first, last)
-        return results
+    def largest(self, weights: np.ndarray, questions: Questions) -> np.ndarray:
+        result = np.full(len(questions.group), -np.inf)
+        for order, asking, first, last in self._runs(questions):
+            np.maximum.at(result, asking, _fold_runs(np.maximum, weights[order], first, last, result[asking]))
+        return result
+
+    def highest_value(self, questions: Questions) -> np.ndarray:
+        result = np.full(len(questions.group), -_NEVER)
+        for order, asking, _, last in self._runs(questions):
+            np.maximum.at(result, asking, self._values[self._ranks[order[last - 1]]])
+        return result
 
-    def largest(self, weights: np.ndarray, positions: Span, bounds: Span, empty: float) -> np.ndarray:
-        result = np.full(len(positions[0]), empty, weights.dtype)
-        for order, asking, first, last in self._runs(positions, bounds):
-            result[asking] = _fold_runs(np.maximum, weights[order], first, last, result[asking])
+    def lowest_value(self, questions: Questions) -> np.ndarray:
+        result = np.full(len(questions.group), _NEVER)
+        for order, asking, first, _ in self._runs(questions):
+            np.minimum.at(result, asking, self._values[self._ranks[order[first]]])
         return result
 
-    def _runs(self, positions: Span, bounds: Span) -> Iterator[tuple[np.ndarray, ...]]:
-        """Yield (order, asking, first, last): order[first:last] belongs to the questions `asking`."""
-        low = np.searchsorted(self._values, bounds[0], "left")
-        high = np.searchsorted(self._values, bounds[1], "right")
-        # Values mostly rise with position, so cutting off the ends that cannot match leaves little.
-        lowest_ahead = np.minimum.accumulate((self._group_base + self._ranks)[::-1])[::-1]
-        start = np.maximum(positions[0], self._first_reaching_rank(low))
-        stop = np.minimum(positions[1], np.searchsorted(lowest_ahead, self._group_base + high))
+    def narrowed(self, questions: Questions) -> Questions:
+        """The questions in terms of ranks [low, high), without the ends of their spans that cannot match.
+
+        Values mostly rise with position, so little remains of most spans.
+        """
+        low = np.searchsorted(self._values, questions.low, "left")
+        high = np.searchsorted(self._values, questions.high, "right")
+        base = questions.group * len(self._values)
+        start = np.maximum(questions.start, np.searchsorted(self._highest_so_far, base + low))
+        stop = np.minimum(questions.stop, np.searchsorted(self._lowest_ahead, base + high))
+        return Questions(questions.group, start, stop, low, high)
+
+    def _runs(self, questions: Questions) -> Iterator[tuple[np.ndarray, ...]]:
+        """Yield (order, asking, first, last): the rows order[first:last] answer the questions `asking`."""
+        _, start, stop, low, high = self.narrowed(questions)
         for level, asking, block in _tiles(start, stop):
             order, keys = self._level(level)
-            base = block * len(self._values)
-            yield order, asking, np.searchsorted(keys, base + low[asking]), np.searchsorted(keys, base + high[asking])
+            first, last = (np.searchsorted(keys, block * len(self._values) + rank[asking]) for rank in (low, high))
+            found = first < last
+            yield order, asking[found], first[found], last[found]
 
     def _level(self, level: int) -> tuple[np.ndarray, np.ndarray]:
         while len(self._levels) <= level:
@@ -72,52 +102,56 @@ class RangeIndex:
 
 
 def _tiles(start: np.ndarray, stop: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Yield (level, spans, block): these spans each contain that block of 2**level positions."""
+    """Yield (level, spans, blocks): each of these spans contains that block of 2**level positions."""
     spans, level = np.arange(len(start)), 0
-    while (remaining := start < stop).any():
+    while len(remaining := np.flatnonzero(start < stop)):
         spans, start, stop = spans[remaining], start[remaining], stop[remaining]
-        for edge, block in ((start, start), (stop, stop - 1)):
-            odd = (edge & 1).astype(bool)
-            yield level, spans[odd], block[odd]
+        left, right = np.flatnonzero(start & 1 == 1), np.flatnonzero(stop & 1 == 1)
+        yield level, np.concatenate((spans[left], spans[right])), np.concatenate((start[left], stop[right] - 1))
         start, stop, level = (start + 1) >> 1, stop >> 1, level + 1
 
 
 def _fold_runs(combine: np.ufunc, values: np.ndarray, first: np.ndarray, last: np.ndarray, result: np.ndarray):
     """Combine each values[first:last] into its element of `result`."""
-    blocks = [values]
-    for level, runs, block in _tiles(first, last):
-        if level == len(blocks):
-            blocks.append(combine(blocks[-1][:-1:2], blocks[-1][1::2]))
-        result[runs] = combine(result[runs], blocks[level][block])
+    for _, runs, blocks in _tiles(first, last):
+        combine.at(result, runs, values[blocks])
+        values = combine(values[:-1:2], values[1::2])
     return result
 
 
 def _sum_runs(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    if values.dtype.kind == "f" and values.any():
+    if values.dtype.kind == "f":
         # Differences of floating prefix sums would let one huge value swallow its neighbours.
         return _fold_runs(np.add, values, first, last, np.zeros(len(first)))
     prefix = np.concatenate(([0], np.cumsum(values)))
     return prefix[last] - prefix[first]
 
 
+def _memory_spans(group: np.ndarray, arrival: np.ndarray, memory: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, the positions [start, stop) of its group's arrivals within `memory` of its own."""
+    # One axis for all groups: gaps within a group are kept, and other groups lie out of reach.
+    gaps = np.where(np.diff(group) == 0, np.minimum(np.diff(arrival), memory + 1), memory + 1)
+    axis = np.concatenate(([0], np.cumsum(gaps)))
+    return np.searchsorted(axis, axis - memory, "left"), np.searchsorted(axis, axis + memory, "right")
+
+
 class Arrivals:
-    """Rows sorted by group and arrival. A row sees itself and its group's rows of the last `memory`."""
+    """Rows sorted by group and arrival. A row sees itself and its group's rows of the last `memory`.
+
+    Results are for the rows at the positions `asked`, whose event times are `asked_time`.
+    """
 
-    def __init__(self, group: np.ndarray, arrival: np.ndarray, time: np.ndarray, memory: int):
+    def __init__(self, group: np.ndarray, arrival: np.ndarray, time: np.ndarray, memory: int, asked: np.ndarray):
         self._group, self._arrival, self._time, self._memory = group, arrival, time, memory
-        self._here = np.arange(len(time))
-        # One axis for all groups: gaps within a group are kept, and groups lie out of reach.
-        gaps = np.where(np.diff(group) == 0, np.minimum(np.diff(arrival), memory + 1), memory + 1)
-        axis = np.concatenate(([0], np.cumsum(gaps)))
-        self._oldest = np.searchsorted(axis, axis - memory, "left")
-        self._forgotten_at = np.searchsorted(axis, axis + memory, "right")
+        self._asked, self.asked_time = asked, time[asked]
+        self._oldest = _memory_spans(group, arrival, memory)[0][asked]
         self._index = RangeIndex(group, time)
 
     def totals(self, weights: Sequence[np.ndarray], since: np.ndarray, until: np.ndarray) -> list[np.ndarray]:
-        return self._index.totals(weights, (self._oldest, self._here + 1), (since, until))
+        return self._index.totals(weights, self._seen(since, until))
 
     def largest(self, values: np.ndarray, width: int) -> np.ndarray:
-        return self._index.largest(values, (self._oldest, self._here + 1), (self._time - width, self._time), -np.inf)
+        return self._index.largest(values, self._seen(self.asked_time - width, self.asked_time))
 
     def distinct(self, codes: np.ndarray, width: int) -> np.ndarray:
         """The number of different codes that each row sees in its window of event time.
@@ -125,28 +159,31 @@ class Arrivals:
         On arrival a row adds its code to the windows that no remembered row of that code reaches.
         When it is forgotten, it takes the code from the windows that no later row reaches.
         """
-        order = np.lexsort((codes, self._group))
-        same_code = np.concatenate(([0], np.cumsum((np.diff(self._group[order]) != 0) | (np.diff(codes[order]) != 0))))
-        peers = Arrivals(same_code, self._arrival[order], self._time[order], self._memory)
-        back = np.argsort(order)
-        added = peers._reached_alone((peers._oldest, peers._here), width)
-        taken = peers._reached_alone((peers._here + 1, peers._forgotten_at), width)
-        start = self._index.first_reaching(self._time - width)
-        arrived, forgotten = (start, self._here + 1), (start, self._oldest)
-        return self._count_covering(added[:, back], arrived) - self._count_covering(taken[:, back], forgotten)
-
-    def _reached_alone(self, others: Span, width: int) -> np.ndarray:
-        """The window ends [begin, end) whose windows hold a row but none of the rows at `others`."""
-        time = self._time
-        before = self._index.largest(time, others, (time - width, time), -_NEVER)
-        after = -self._index.largest(-time, others, (time, time + width), -_NEVER)
-        begin = np.maximum(time, before + width + 1)
-        return np.stack((begin, np.maximum(begin, np.minimum(time + width + 1, after))))
-
-    def _count_covering(self, intervals: np.ndarray, positions: Span) -> np.ndarray:
-        """For each row, how many of the intervals at its `positions` hold its time."""
-        ones, bounds = np.ones_like(self._time), (np.full_like(self._time, -_NEVER), self._time)
-        begun, ended = (RangeIndex(self._group, edge).totals([ones], positions, bounds)[0] for edge in intervals)
+        added, taken = self._reached_alone(codes, width)
+        start = self._index.narrowed(self._seen(self.asked_time - width, self.asked_time)._replace(start=0)).start
+        arrived = self._seen(np.full_like(start, -_NEVER), self.asked_time)._replace(start=start)
+        return self._count_covering(added, arrived) - self._count_covering(taken, arrived._replace(stop=self._oldest))
+
+    def _seen(self, since: np.ndarray, until: np.ndarray) -> Questions:
+        return Questions(self._group[self._asked], self._oldest, self._asked + 1, since, until)
+
+    def _reached_alone(self, codes: np.ndarray, width: int) -> Iterator[np.ndarray]:
+        """The window ends [begin, end) whose windows hold a row but no earlier, and no later, row of its code."""
+        code_in_group = self._group * (int(codes.max()) + 1) + codes
+        order = np.argsort(code_in_group, kind="stable")
+        peers = np.concatenate(([0], np.cumsum(np.diff(code_in_group[order]) != 0)))
+        time, here = self._time[order], np.arange(len(order))
+        index = RangeIndex(peers, time)
+        oldest, forgotten_at = _memory_spans(peers, self._arrival[order], self._memory)
+        for others in ((oldest, here), (here + 1, forgotten_at)):
+            before = index.highest_value(Questions(peers, *others, time - width, time))
+            after = index.lowest_value(Questions(peers, *others, time, time + width))
+            begin, intervals = np.maximum(time, before + width + 1), np.empty((2, len(order)), np.int64)
+            intervals[:, order] = begin, np.maximum(begin, np.minimum(time + width + 1, after))
+            yield intervals
+
+    def _count_covering(self, intervals: np.ndarray, up_to_time: Questions) -> np.ndarray:
+        begun, ended = (RangeIndex(self._group, edge).counts(up_to_time) for edge in intervals)
         return begun - ended
 
 

@@ -48,3 +48,10 @@ def finely_split(spark) -> Iterator[None]:
     """Treat a key with over 20 rows as hot, and keep small shuffles in several partitions."""
     with settings(spark, {HOT_KEY_SETTING: "20", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
+
+
+@pytest.fixture(params=[1000, 150, 20], ids=["no hot key", "hot keys", "hot hours"])
+def any_layout(request, spark, finely_split) -> Iterator[None]:
+    """Each way of splitting about 900 rows of which one key holds half."""
+    with settings(spark, {HOT_KEY_SETTING: str(request.param)}):
+        yield

@@ -65,12 +65,12 @@ def test_exact_quantiles_interpolate_like_numpy(skewed, finely_split):
     assert len(described) == len(groups_in_order(skewed_rows()))
 
 
-def test_as_of_join_carries_versions_across_the_hours_of_a_hot_key(spark, finely_split):
+def test_as_of_join_finds_the_newest_version(spark, any_layout):
     rng = random.Random(5)
     facts = [
-        (number, rng.choice(["hot", "hot", None, f"rare-{number % 20}"]), at(minutes=30 * rng.randrange(60)))
-        for number in range(300)
-    ] + [(300, "hot", None)]
+        (number, rng.choice(["hot", "hot", None, f"rare-{number % 20}"]), at(minutes=90 * rng.randrange(16)))
+        for number in range(900)
+    ] + [(900, "hot", None)]
     versions = [(rng.choice(["hot", "rare-1"]), at(hours=rng.randrange(3, 25)), number) for number in range(20)]
     joined = as_of_join(
         small_frame(spark, facts, "id long, key string, time timestamp"),

@@ -78,7 +78,7 @@ def test_published_messages_decode_to_the_cleaned_payments_in_card_order(spark,
         assert [(row["partition_offset"], row["record_id"]) for row in stored] == list(enumerate(arrived))
 
 
-def test_lateness_of_a_hot_card_is_measured_across_its_hours(work, finely_split):
+def test_lateness_of_a_hot_card_is_measured_across_tasks(work, finely_split):
     odd = [payment(-1, None, card_id="fleet"), payment(-2, at(hours=9), card_id=None), payment(-3, at(), card_id=None)]
     deliveries = work.frame(CARD_TRANSACTIONS, unruly_payments(400) + odd)
     assert_same_rows(lateness_by_day(deliveries), run_sql(plain_sql("arrival_lateness"), work.data_dir))

@@ -2,9 +2,7 @@ from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
-import pytest
-from hypothesis import given
-from hypothesis import settings as hypothesis_settings
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -27,18 +25,17 @@ def by_record(features) -> dict[int, dict]:
     return {row.pop("record_id"): row for row in rows_of(features)}
 
 
-@pytest.fixture(params=["whole cards", "hot cards split"])
-def either_layout(request):
-    if request.param == "hot cards split":
-        request.getfixturevalue("finely_split")
+def largest_share_of_a_task(features) -> float:
+    tasks = [row["task"] for row in rows_of(features.withColumn("task", F.spark_partition_id()))]
+    return max(np.bincount(tasks)) / len(tasks)
 
 
-def test_backfill_equals_brute_force(work, either_layout):
+def test_backfill_equals_brute_force(work, any_layout):
     features = with_velocity(work.frame(CARD_TRANSACTIONS, PAYMENTS), ["record_id"])
     assert by_record(features) == {row["record_id"]: brute_force.velocity(row, PAYMENTS) for row in PAYMENTS}
 
 
-def test_velocity_at_arrival_equals_brute_force(work, either_layout):
+def test_velocity_at_arrival_equals_brute_force(work, any_layout):
     features = with_velocity_at_arrival(work.frame(CARD_TRANSACTIONS, PAYMENTS), "record_id", keep=["record_id"])
     expected = {row["record_id"]: brute_force.velocity(row, brute_force.remembered(row, PAYMENTS)) for row in PAYMENTS}
     assert by_record(features) == expected
@@ -47,16 +44,22 @@ def test_velocity_at_arrival_equals_brute_force(work, either_layout):
 def test_a_hot_card_is_spread_over_tasks(work, finely_split):
     payments = work.frame(CARD_TRANSACTIONS, [payment(number, at(minutes=7 * number)) for number in range(800)])
     for features in (with_velocity(payments), with_velocity_at_arrival(payments, "record_id")):
-        tasks = [row["task"] for row in rows_of(features.withColumn("task", F.spark_partition_id()))]
-        assert max(np.bincount(tasks)) < 800 / 3
+        assert largest_share_of_a_task(features) < 1 / 3
 
 
-def test_an_absurd_amount_neither_fails_nor_blurs_later_windows(work):
-    rows = [payment(1, at(), amount=1e300), payment(2, at(minutes=1)), payment(3, at(hours=24, seconds=1), amount=0.01)]
+def test_the_backfill_spreads_even_the_payments_of_one_instant(work, finely_split):
+    features = with_velocity(work.frame(CARD_TRANSACTIONS, [payment(number, at()) for number in range(800)]))
+    assert largest_share_of_a_task(features) < 1 / 3
+    assert features.select("tx_count_1m", "amount_sum_24h").distinct().collect() == [(800, 8000)]
+
+
+def test_absurd_amounts_neither_fail_nor_blur_later_windows(work, any_layout):
+    rows = [payment(1, at(), amount=1e300), payment(2, at(seconds=1), amount=3e13), payment(3, at(minutes=1))]
+    rows += [payment(4, at(hours=24, seconds=2), amount=0.01), *[payment(n, at(days=9)) for n in range(5, 35)]]
     payments = work.frame(CARD_TRANSACTIONS, rows)
     for features in (with_velocity(payments), with_velocity_at_arrival(payments, "record_id")):
         sums = [(row["amount_sum_24h"], row["amount_avg_1h"]) for row in rows_of(features, "record_id")]
-        assert sums == [(1e300, 1e300), (1e300, 5e299), (10.01, 0.01)]
+        assert sums[:4] == [(1e300, 1e300), (1e300, 5e299), (1e300, 1e300 / 3), (10.01, 0.01)]
 
 
 def test_estimates_lie_between_the_exact_window_and_one_three_minutes_longer(spark, work, finely_split):
@@ -86,13 +89,13 @@ def test_corrections_turn_streamed_features_into_the_backfill_and_apply_once(spa
 
 
 @given(st.lists(st.tuples(*[st.integers(0, limit) for limit in (2, 30, 20, 3)]), min_size=1, max_size=60))
-@hypothesis_settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
 def test_frames_on_two_clocks_equal_their_definition(rows):
     group, arrival, time, code = np.array(sorted(rows, key=lambda row: row[:2])).T
     memory, width, place = 6, 4, np.arange(len(rows))
     sees = (group[:, None] == group) & (place[:, None] >= place) & (arrival[:, None] - memory <= arrival)
     sees &= (time[:, None] - width <= time) & (time <= time[:, None])
-    arrivals = Arrivals(group, arrival, time, memory)
+    arrivals = Arrivals(group, arrival, time, memory, place)
     for total in arrivals.totals([code, code.astype(float)], time - width, time):
         assert total.tolist() == (sees @ code).tolist()
     assert arrivals.largest(code.astype(float), width).tolist() == [code[seen].max() for seen in sees]
