@@ -4,10 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import instant
-from riskloom.functions.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from riskloom.functions.features import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
 from riskloom.jobs.drift import check_drift
 from riskloom.monitoring.alerts import drift_episodes, fraud_rate_episodes
-from riskloom.monitoring.drift import CHECK_WINDOW, feature_quality, hourly_features, in_window, replay_checks
+from riskloom.monitoring.drift import (
+    CHECK_WINDOW,
+    feature_quality,
+    feature_report,
+    hourly_features,
+    in_window,
+    replay_checks,
+)
 from riskloom.monitoring.fraud_rate import displayed_rate, with_smoothed_rate
 from riskloom.monitoring.two_sample import chi_square_tests, estimated_ks_tests, ks_tests, score_drift
 from riskloom.operators.rows import once_each
@@ -53,6 +60,11 @@ def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_drift(_last_hour(spark, data_dir, "fraud_score"), once_each(earlier, "decision_id", "fraud_score"))
 
 
+def drift_feature_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The evidence behind the drift check: each feature's test and missing values in the last hour."""
+    return feature_report(_last_hour(spark, data_dir, *FEATURES), _training_rows(spark, data_dir))
+
+
 def drift_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drift check at the cutover, with its decision on retraining."""
     sources = SCORED_TRANSACTIONS.under(data_dir), TRAINING_ROWS.under(data_dir)

@@ -10,7 +10,7 @@ from riskloom.jobs.scoring import rescore_decisions, score_requests
 from riskloom.learning.feedback import QUEUE_ORDER, is_fed_back
 from riskloom.models.forest import STAGING
 from riskloom.models.registry import ModelRegistry
-from riskloom.models.requests import accepted_requests, calendar, decode_requests, request_features
+from riskloom.models.requests import accepted_requests, calendar, decode_requests, rejected_requests, request_features
 from riskloom.models.rescoring import blend_scores
 from riskloom.monitoring.shadow import is_mirrored
 from riskloom.operators.ordered import number_rows
@@ -43,6 +43,11 @@ def request_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted_requests(_decoded(spark, data_dir)).drop("received_at", "payload", "error")
 
 
+def request_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scoring requests that cannot be decoded, with the first field that is to blame."""
+    return rejected_requests(_decoded(spark, data_dir))
+
+
 def request_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted request's hour and weekday, and the field that they come from."""
     requests = accepted_requests(_decoded(spark, data_dir))

@@ -22,7 +22,7 @@ from riskloom.sources.tables import (
     TRAINING_ROWS,
 )
 from riskloom.streaming.joins import match_shadow_results
-from riskloom.streaming.scoring import serve_requests, serve_with_shadow
+from riskloom.streaming.scoring import serve_with_shadow
 
 CYCLES = (CUTOVER - timedelta(hours=1), CUTOVER)
 
@@ -66,10 +66,10 @@ def model_lifecycle_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of the lifecycle's last two hourly cycles, and who then served the live requests."""
     work = scratch_folder(spark, "lifecycle")
     registry = ModelRegistry(spark, f"{work}/registry").adopt(MODEL_TREES.load(spark, data_dir))
-    sources = [table.under(data_dir) for table in (SCORED_TRANSACTIONS, FRAUD_OUTCOMES, TRAINING_ROWS)]
+    sources = [table.under(data_dir) for table in (SCORED_TRANSACTIONS, SHADOW_RESULTS, FRAUD_OUTCOMES, TRAINING_ROWS)]
     logs = [run_cycle(spark, *sources, registry.location, f"{work}/cycles", at) for at in CYCLES]
-    requests = SCORING_REQUESTS.under(data_dir)
-    decisions = serve_requests(spark, requests, registry.location, f"{work}/serving", f"{work}/checkpoint")
+    outputs = f"{work}/primary", f"{work}/shadow", f"{work}/checkpoint"
+    decisions = serve_with_shadow(spark, SCORING_REQUESTS.under(data_dir), registry.location, *outputs)
     serving = decisions.groupBy("model_version").agg(
         instant(CUTOVER).alias("cycle_at"),
         F.lit("serving").alias("step"),

@@ -1,8 +1,9 @@
 -- uses: calls
+-- One call without timings makes every stage appear even for an empty log.
 WITH timings AS (
     SELECT unnest(['parse', 'lookup', 'prep', 'pool_wait', 'model_run', 'build', 'total']) AS stage, logged_at, log_id,
            unnest([parse_ms, lookup_ms, prep_ms, pool_wait_ms, model_run_ms, build_ms, latency_ms]) AS timing
-    FROM calls
+    FROM (SELECT * FROM calls UNION ALL BY NAME SELECT NULL AS log_id)
 ), scoped AS (
     SELECT stage, unnest(['all', 'recent']) AS sample_scope, unnest([timing, if(age <= 5000, timing, NULL)]) AS timing
     FROM (

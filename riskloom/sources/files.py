@@ -1,7 +1,7 @@
 """Folder operations on whichever file system a location names (HDFS, object store, local)."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -72,3 +72,22 @@ def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
     system, target = _resolve(spark, folder)
     if system.exists(target) or not system.rename(_resolve(spark, draft)[1], target):
         raise FileExistsError(f"cannot publish {folder}: another writer got there first")
+
+
+class OwnFolders:
+    """Publishes folders and remembers them, so that a long run can clear up after itself and nothing else."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._published = spark, set()
+
+    @contextmanager
+    def publishing(self, folder: str) -> Iterator[str]:
+        with publishing(self._spark, folder) as draft:
+            yield draft
+        self._published.add(folder)
+
+    def keep_only(self, still_used: Iterable[str]) -> None:
+        for folder in self._published - set(still_used):
+            system, path = _resolve(self._spark, folder)
+            system.delete(path, True)
+            self._published.remove(folder)

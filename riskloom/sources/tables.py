@@ -1,6 +1,7 @@
 """The platform's tables and their declared schemas. No read infers a schema."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ class Table:
     name: str
     ddl: str
 
-    @property
+    @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.ddl)
 

@@ -6,8 +6,8 @@ and a job may read the table that it writes. One job writes to a table at a time
 """
 
 import json
+from collections import deque
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,17 +16,23 @@ from riskloom.sources import files
 from riskloom.sources.scratch import checkpointed
 from riskloom.sources.sinks import distinct_values, empty_frame, write_files
 
+READABLE_VERSIONS = 10
+
 _VERSION = "table_version"
 _DESCRIPTION = "_table.json"
 
 
-@dataclass(frozen=True)
 class VersionedTable:
-    """A table at `location`, optionally split by a column whose values are plain folder names."""
+    """A table at `location`, optionally split by a column whose values are plain folder names.
+
+    Versions that this object wrote itself are removed once its last ten changes have not needed
+    them. Those of earlier runs are left to a retention policy.
+    """
 
-    spark: SparkSession
-    location: str
-    partition_by: str | None = None
+    def __init__(self, spark: SparkSession, location: str, partition_by: str | None = None):
+        self.spark, self.location, self.partition_by = spark, location, partition_by
+        self._own_folders = files.OwnFolders(spark)
+        self._recently_used: deque[set[str]] = deque(maxlen=READABLE_VERSIONS)
 
     def exists(self) -> bool:
         return self._next_version() > 0
@@ -40,7 +46,7 @@ class VersionedTable:
         return self._description()["folders"] if self.exists() else {}
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
-        """The current rows, or those of some partitions. Later changes do not affect the result."""
+        """The current rows, or those of some partitions. The next changes do not affect the result."""
         description = self._description()
         schema, folders = StructType.fromJson(description["schema"]), description["folders"]
         wanted = folders.keys() if partitions is None else folders.keys() & {str(value) for value in partitions}
@@ -56,7 +62,7 @@ class VersionedTable:
         """
         version = f"{_VERSION}={self._next_version()}"
         cleared = {str(value) for value in also_clear}
-        with files.publishing(self.spark, f"{self.location}/{version}") as draft:
+        with self._own_folders.publishing(f"{self.location}/{version}") as draft:
             write_files(rows, draft, self.partition_by)
             if self.partition_by:
                 folders = {value: folder for value, folder in self.current_folders().items() if value not in cleared}
@@ -66,6 +72,8 @@ class VersionedTable:
                 folders = {"all": version}
             description = {"schema": rows.schema.jsonValue(), "folders": folders, "notes": notes or {}}
             files.write_text(self.spark, f"{draft}/{_DESCRIPTION}", json.dumps(description))
+        self._recently_used.append({f"{self.location}/{name.split('/')[0]}" for name in (version, *folders.values())})
+        self._own_folders.keep_only(set().union(*self._recently_used))
         return self
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> "VersionedTable":

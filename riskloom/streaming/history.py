@@ -9,11 +9,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.clock import HOUR
 from riskloom.operators.rows import stack
 from riskloom.operators.skew import lookup
-from riskloom.sources.sinks import append_batch, batch_folder, empty_frame
+from riskloom.sources import files
+from riskloom.sources.sinks import batch_folder, empty_frame, write_files
 
 COMPACT_EVERY = 32
+PARTITION_LAG = HOUR
 
 
 class BatchHistory:
@@ -21,35 +24,46 @@ class BatchHistory:
 
     def __init__(self, spark: SparkSession, folder: str, compact_every: int = COMPACT_EVERY):
         self._spark, self._folder, self._compact_every = spark, folder, compact_every
+        self._own_folders = files.OwnFolders(spark)
 
     def before(self, batch_id: int, like: DataFrame) -> DataFrame:
         """The rows that earlier batches left, with the columns of `like`."""
-        if batch_id == 0:
+        folders = self._folders_before(batch_id)
+        if not folders:
             return empty_frame(self._spark, like.schema)
-        last_compaction = (batch_id - 1) // self._compact_every * self._compact_every
-        folders = [batch_folder(self._folder, number) for number in range(last_compaction, batch_id)]
         return self._spark.read.schema(like.schema).parquet(*folders)
 
     def record(self, batch_id: int, rows: DataFrame, still_needed: Callable[[DataFrame], DataFrame]) -> None:
+        folder = batch_folder(self._folder, batch_id)
+        if files.exists(self._spark, folder):
+            return
         if batch_id % self._compact_every == 0:
             rows = stack(rows, self.before(batch_id, rows))
-        append_batch(still_needed(rows), self._folder, batch_id)
+        with self._own_folders.publishing(folder) as draft:
+            write_files(still_needed(rows), draft)
+        self._own_folders.keep_only([*self._folders_before(batch_id), folder])
+
+    def _folders_before(self, batch_id: int) -> list[str]:
+        last_compaction = max(batch_id - 1, 0) // self._compact_every * self._compact_every
+        return [batch_folder(self._folder, number) for number in range(last_compaction, batch_id)]
 
 
 class RecentArrivals:
-    """The history of a stream that comes in order of `received_at` and forgets rows after `memory`."""
+    """The history of a stream that comes in order of `received_at` and forgets rows after `memory`.
+
+    One partition of a topic may be read up to `lag` behind another, so rows are stored that much longer.
+    """
 
-    def __init__(self, history: BatchHistory, key: str, memory: int):
-        self._history, self._key, self._memory = history, key, memory
+    def __init__(self, history: BatchHistory, key: str, memory: int, lag: int = PARTITION_LAG):
+        self._history, self._key, self._memory, self._lag = history, key, memory, lag
 
     def advance(self, batch_id: int, arrivals: DataFrame) -> DataFrame:
         """Remember a batch, and return the earlier rows of its keys that it can still see."""
         first, last = arrivals.agg(*[F.unix_micros(extreme("received_at")) for extreme in (F.min, F.max)]).first()
-        self._history.record(batch_id, arrivals, lambda rows: self._remembered_at(rows, last))
-        earlier = self._remembered_at(self._history.before(batch_id, arrivals), first)
+        self._history.record(batch_id, arrivals, lambda rows: _no_older_than(rows, self._memory + self._lag, last))
+        earlier = _no_older_than(self._history.before(batch_id, arrivals), self._memory, first)
         return lookup(earlier, arrivals.select(self._key).distinct(), [self._key], "left_semi")
 
-    def _remembered_at(self, rows: DataFrame, micros: int | None) -> DataFrame:
-        if micros is None:
-            return rows
-        return rows.filter(F.col("received_at") >= F.timestamp_micros(F.lit(micros - self._memory)))
+
+def _no_older_than(rows: DataFrame, age: int, now: int | None) -> DataFrame:
+    return rows if now is None else rows.filter(F.col("received_at") >= F.timestamp_micros(F.lit(now - age)))

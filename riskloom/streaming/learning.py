@@ -11,7 +11,7 @@ from riskloom.operators.ordered import number_rows
 from riskloom.operators.rows import stack
 from riskloom.operators.skew import lookup, spread
 from riskloom.payments.labels import standing_verdicts
-from riskloom.sources.scratch import checkpointed, staged_by
+from riskloom.sources.scratch import checkpointed
 from riskloom.sources.sinks import append_batch, read_output
 from riskloom.sources.tables import FEEDBACK_QUEUE, FRAUD_OUTCOMES, SCORED_TRANSACTIONS
 from riskloom.sources.versioned import VersionedTable
@@ -57,7 +57,7 @@ def _cut_into_batches(entries: DataFrame, first_batch_no: int) -> tuple[DataFram
     updates = min(entries.count() // BATCH_SIZE, MOST_UPDATES_PER_TRIGGER)
     batch_no = first_batch_no + floor_div((F.col("position") - 1) * updates, F.col("group_size"))
     numbered = number_rows(entries, [], QUEUE_ORDER).select(*entries.columns, batch_no.alias("batch_no"))
-    return staged_by(numbered, "batch_no"), updates
+    return checkpointed(numbered), updates
 
 
 def _describe_updates(entries: DataFrame) -> DataFrame:

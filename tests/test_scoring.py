@@ -43,6 +43,9 @@ def test_decoding_keeps_what_was_sent_fills_defaults_and_rejects_wrong_types(spa
     }
     changed = {"event_id": "evt-1", "amount": 42.5, "mcc": -1, "velocity": {**no_velocity, "tx_count_1m": 2.0}}
     assert sent == {**defaults, **changed, "request_id": 0}
+    errors = [row["error"] for row in rows_of(queries.request_rejections(spark, work.data_dir), "request_id")]
+    blamed = ["amount", "amount", "card_risk_score", "card_id", "mcc", "velocity", *["velocity.tx_count_1h"] * 2]
+    assert errors == [f"wrong_type:{field}" for field in blamed] + ["malformed"] * 3
 
 
 def test_calendar_features_follow_the_precedence_of_the_time_fields(spark, work):

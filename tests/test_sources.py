@@ -7,8 +7,9 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from riskloom.functions.clock import HOUR
 from riskloom.operators.rows import small_frame
-from riskloom.sources import kafka
+from riskloom.sources import kafka, versioned
 from riskloom.sources.scored import read_scored_since
 from riskloom.sources.scratch import scratch_folder, shared_folder
 from riskloom.sources.sinks import append_batch, append_new, read_output, write_files
@@ -41,6 +42,16 @@ def test_a_partition_can_be_emptied(spark, work):
     assert (emptied.columns, emptied.count()) == (["id", "text", "day"], 0)
 
 
+def test_a_long_run_removes_only_its_own_superseded_versions(spark, work, monkeypatch):
+    monkeypatch.setattr(versioned, "READABLE_VERSIONS", 2)
+    VersionedTable(spark, work / "table", "day").replace(dated(spark, (1, "earlier run", TUESDAY)))
+    table = VersionedTable(spark, work / "table", "day").replace(dated(spark, (2, "still current", MONDAY)))
+    for text in "abc":
+        table.replace(dated(spark, (1, text, TUESDAY)))
+    assert sorted(path.name[-1] for path in Path(work / "table").iterdir()) == list("0134")
+    assert sorted(row.text for row in table.read().collect()) == ["c", "still current"]
+
+
 def test_a_failed_write_leaves_rows_and_notes_as_they_were(spark, work):
     table = VersionedTable(spark, work / "table").replace(spark.range(3), notes={"load": 1})
     failing = spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error(F.lit("stop"))))
@@ -59,13 +70,14 @@ def test_appends_are_not_repeated(spark, work):
 
 def test_history_forgets_old_arrivals_when_it_compacts(spark, work):
     history = BatchHistory(spark, work / "history", compact_every=2)
-    recent = RecentArrivals(history, "key", memory=2 * 3_600_000_000)
+    recent = RecentArrivals(history, "key", memory=2 * HOUR, lag=0)
     seen = []
     for batch_id, hours in enumerate([[0], [1], [], [2], [3]]):
         batch = small_frame(spark, [("a", at(hours=hour)) for hour in hours], "key string, received_at timestamp")
         seen.append([row["received_at"].hour for row in rows_of(recent.advance(batch_id, batch), "received_at")])
     assert seen == [[], [0], [], [0, 1], [1, 2]]
     assert [row["received_at"].hour for row in rows_of(history.before(5, batch), "received_at")] == [1, 2, 3]
+    assert sorted(path.name for path in Path(work / "history").iterdir()) == ["batch_id=2", "batch_id=3", "batch_id=4"]
 
 
 def test_scored_files_may_lack_columns(spark, work):

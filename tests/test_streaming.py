@@ -140,7 +140,19 @@ def test_a_crashing_shadow_model_does_not_stop_the_primary(spark, work):
     source = work.add(SCORING_REQUESTS, [{"request_id": 1, "received_at": at(), "payload": "{}"}])
     decisions = scoring.serve_with_shadow(spark, source, models, work / "primary", work / "shadow", work / "checkpoint")
     assert decisions.count() == 1
-    assert SHADOW_RESULTS.read(spark, work / "shadow").count() == 0
+    assert not list(Path(work / "shadow").glob("batch_id=*"))
+
+
+def test_the_shadow_follows_the_staging_alias(spark, work):
+    trees = work.frame(MODEL_TREES, [stump(1, "production", "1", -1, 1), stump(2, "staging", "2", 1, 1)])
+    registry = ModelRegistry(spark, work / "registry").adopt(trees)
+    registry.unstage(at(hours=1))
+    registry.stage("1", at(hours=2))
+    requests = [{"request_id": hour, "received_at": at(hours=hour), "payload": "{}"} for hour in range(3)]
+    outputs = work / "primary", work / "shadow", work / "checkpoint"
+    scoring.serve_with_shadow(spark, work.add(SCORING_REQUESTS, requests), registry.location, *outputs)
+    results = spark.read.parquet(work / "shadow").select("request_id", "shadow_model_version")
+    assert sorted(results.collect()) == [(0, "2"), (2, "1")]
 
 
 def test_models_change_while_the_stream_keeps_running(spark, work):
