@@ -13,6 +13,7 @@ from riskloom.monitoring.shadow import disagreement, hourly_runs
 from riskloom.operators.rows import stack
 from riskloom.plans import CUTOVER
 from riskloom.sources.scratch import scratch_folder
+from riskloom.sources.sinks import read_output
 from riskloom.sources.tables import (
     FRAUD_OUTCOMES,
     MODEL_TREES,
@@ -32,7 +33,7 @@ def shadow_scoring_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "shadow-scoring")
     sources = SCORING_REQUESTS.under(data_dir), MODEL_TREES.under(data_dir)
     decisions = serve_with_shadow(spark, *sources, f"{work}/primary", f"{work}/shadow", f"{work}/checkpoint")
-    results = spark.read.schema(f"request_id bigint, {SHADOW_RESULTS.ddl}").parquet(f"{work}/shadow")
+    results = read_output(spark, f"{work}/shadow")
     request_id = F.col("decision_id").alias("request_id")
     primary = decisions.select(request_id, "event_id", "fraud_score", "is_fraud", "model_version")
     return primary.join(results.drop("event_id", "epoch_seconds"), "request_id", "left")
