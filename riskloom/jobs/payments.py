@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.clock import utc_date
+from riskloom.operators.concurrent import side_by_side
 from riskloom.operators.rows import stack
 from riskloom.operators.skew import spread
 from riskloom.payments.deliveries import ARCHIVE, LIVE, as_stored_payments, surviving_deliveries
@@ -27,8 +28,12 @@ from riskloom.velocity.measures import IDENTITY
 def validate_archive(spark: SparkSession, archive: str, output: str) -> DataFrame:
     """Split the archive into the tables `clean` and `quarantine` below `output`; returns both."""
     checked = validate_payments(CARD_TRANSACTIONS.read(spark, archive))
-    clean = save(checked.filter(checked.status == VALID), f"{output}/clean")
-    return clean.unionByName(save(checked.filter(checked.status != VALID), f"{output}/quarantine"))
+    clean, quarantined = side_by_side(
+        spark,
+        lambda: save(checked.filter(checked.status == VALID), f"{output}/clean"),
+        lambda: save(checked.filter(checked.status != VALID), f"{output}/quarantine"),
+    )
+    return clean.unionByName(quarantined)
 
 
 def publish_topic(spark: SparkSession, archive: str, output: str, partitions: int = TOPIC_PARTITIONS) -> DataFrame:

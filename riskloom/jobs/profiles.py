@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import folder_stamp, to_micros, utc_date
+from riskloom.operators.concurrent import side_by_side
 from riskloom.operators.rows import stack
 from riskloom.payments.validation import valid_payments
 from riskloom.profiles.build import card_profiles, merchant_profiles
-from riskloom.profiles.views import VERSION_ORDER, VIEWS
+from riskloom.profiles.views import CARD_VIEW, MERCHANT_VIEW, VERSION_ORDER, VIEWS, ProfileView
 from riskloom.sources.tables import CARD_STATS, CARD_TRANSACTIONS, FRAUD_OUTCOMES, MERCHANT_STATS
 from riskloom.sources.versioned import VersionedTable
 
@@ -46,18 +47,25 @@ def materialize_profiles(
     The store holds one row per card and merchant whose profile has not expired. A view's rows and
     its end time are stored in one step, so a stopped load can simply be run again.
     """
-    for view, source in zip(VIEWS, (card_stats, merchant_stats), strict=True):
-        table = VersionedTable(spark, f"{store}/{view.name}")
-        versions, loaded_until = view.table.read(spark, source), table.notes().get("loaded_until")
-        if loaded_until is not None:
-            if to_micros(end) <= loaded_until:
-                continue
-            newer = versions.filter(F.col("event_timestamp") > F.timestamp_micros(F.lit(loaded_until)))
-            versions = stack(table.read(), newer)
-        table.replace(view.served_at(versions, end), notes={"loaded_until": to_micros(end)})
+    side_by_side(
+        spark,
+        lambda: _load_view(spark, CARD_VIEW, card_stats, store, end),
+        lambda: _load_view(spark, MERCHANT_VIEW, merchant_stats, store, end),
+    )
     return read_online_store(spark, store)
 
 
+def _load_view(spark: SparkSession, view: ProfileView, source: str, store: str, end: datetime) -> None:
+    table = VersionedTable(spark, f"{store}/{view.name}")
+    versions, loaded_until = view.table.read(spark, source), table.notes().get("loaded_until")
+    if loaded_until is not None:
+        if to_micros(end) <= loaded_until:
+            return
+        newer = versions.filter(F.col("event_timestamp") > F.timestamp_micros(F.lit(loaded_until)))
+        versions = stack(table.read(), newer)
+    table.replace(view.served_at(versions, end), notes={"loaded_until": to_micros(end)})
+
+
 def read_online_store(spark: SparkSession, store: str) -> DataFrame:
     """Both views of the online store as one table, keyed by `feature_view` and `entity_id`."""
     parts = []

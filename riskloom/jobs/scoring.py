@@ -9,6 +9,7 @@ from riskloom.models.forest import PRODUCTION, with_decisions
 from riskloom.models.registry import load_model
 from riskloom.models.requests import accepted_requests, decode_requests, rejected_requests, request_features
 from riskloom.models.rescoring import rescore
+from riskloom.operators.concurrent import side_by_side
 from riskloom.operators.rows import stack
 from riskloom.operators.skew import spread
 from riskloom.sources.scored import SCORED_DATE, as_decision_log
@@ -34,9 +35,13 @@ def score_requests(
     forest = load_model(spark, models, alias)
     decoded = checkpointed(request_features(decode_requests(spread(SCORING_REQUESTS.read(spark, requests)))))
     rejected = rejected_requests(decoded).withColumn("received_date", utc_date("received_at"))
-    append_new(rejected, quarantine, "request_id", "received_date")
     scored = with_decisions(accepted_requests(decoded), forest, threshold)
-    append_new(as_decision_log(scored, "request_id", "batch", threshold), decisions, "decision_id", SCORED_DATE)
+    logged = as_decision_log(scored, "request_id", "batch", threshold)
+    side_by_side(
+        spark,
+        lambda: append_new(rejected, quarantine, "request_id", "received_date"),
+        lambda: append_new(logged, decisions, "decision_id", SCORED_DATE),
+    )
     answers = read_output(spark, decisions).select(
         F.col("decision_id").alias("request_id"),
         F.lit(200).alias("http_status"),

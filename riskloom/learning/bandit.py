@@ -47,11 +47,11 @@ def decision_contexts(scored: DataFrame, *columns: str) -> DataFrame:
     return decisions.select("decision_id", "scored_at", *logged, *columns)
 
 
-def played_arms(scored: DataFrame) -> DataFrame:
+def played_arms(scored: DataFrame, *columns: str) -> DataFrame:
     """Each logged decision with its event, flag, context and the `arm` nearest to its threshold."""
     chosen = F.coalesce("chosen_threshold", F.lit(FRAUD_THRESHOLD))
     arm = sum((chosen > round((lower + upper) / 2, 6)).cast("int") for lower, upper in pairwise(THRESHOLDS))
-    return decision_contexts(scored, "event_id", "is_fraud", "chosen_threshold").withColumn("arm", arm)
+    return decision_contexts(scored, "event_id", "is_fraud", "chosen_threshold", *columns).withColumn("arm", arm)
 
 
 def reward(flagged: Column) -> Column:

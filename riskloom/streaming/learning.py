@@ -88,10 +88,10 @@ def learn_thresholds(
             previous.withColumn("times", F.lit(-1)),
         )
         net = changes.groupBy("event_id", "actual_label").agg(F.sum("times").alias("times")).filter("times != 0")
-        affected = lookup(played_arms(SCORED_TRANSACTIONS.read(spark, decisions)), net, ["event_id"], "inner")
+        affected = lookup(SCORED_TRANSACTIONS.read(spark, decisions), net, ["event_id"], "inner")
         bandit = Bandit.from_table(table.read()) if table.exists() else Bandit.untrained()
         verdicts.record(batch_id, arrived, standing_verdicts)
-        learned = bandit.after_learning(affected, F.col("times"))
+        learned = bandit.after_learning(played_arms(affected, "actual_label", "times"), F.col("times"))
         table.replace(learned.to_table(spark), notes={"last_batch": [checkpoint, batch_id]})
 
     run_batches(read_stream(spark, FRAUD_OUTCOMES, outcomes, pace), handle, checkpoint, pace)

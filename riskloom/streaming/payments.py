@@ -14,6 +14,7 @@ from riskloom.functions.clock import shifted, utc_date, utc_hour, utc_weekday
 from riskloom.functions.features import PROFILE_FEATURES, VELOCITY_FEATURES, model_features
 from riskloom.models.forest import PRODUCTION, with_decisions
 from riskloom.models.registry import load_model
+from riskloom.operators.concurrent import side_by_side
 from riskloom.operators.rows import latest_per_key, stack
 from riskloom.operators.skew import spread
 from riskloom.payments.deliveries import REDELIVERY_MEMORY, drop_redeliveries
@@ -139,8 +140,11 @@ def enrich_payments(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         enriched = checkpointed(enrich(batch, batch_id).withColumn("event_date", utc_date("event_time")))
-        append_batch(enriched.drop("timestamp", "wall_clock"), f"{output}/offline", batch_id, "event_date")
-        append_batch(_as_published(enriched), f"{output}/enriched", batch_id, file_format="json")
+        side_by_side(
+            spark,
+            lambda: append_batch(enriched.drop("timestamp", "wall_clock"), f"{output}/offline", batch_id, "event_date"),
+            lambda: append_batch(_as_published(enriched), f"{output}/enriched", batch_id, file_format="json"),
+        )
         if topic:
             kafka.write_topic(_as_published(enriched), "card_id", topic)
 

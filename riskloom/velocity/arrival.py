@@ -7,7 +7,7 @@ An ordinary card is one group. A hot card is split twice: by hour of event time
 its windows, and by hour of arrival for the whole hours inside its 24-hour window.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from riskloom.functions.clock import DAY, HOUR
 from riskloom.functions.features import VELOCITY_FEATURES
 from riskloom.operators.rows import stack
+from riskloom.operators.skew import broadcast_if_small
 from riskloom.velocity import measures
 from riskloom.velocity.measures import DISTINCT_COUNTS, EDGE_HOURS, INNER_HOURS, MEASURES, TOTALS
 from riskloom.velocity.two_clocks import Arrivals, per_whole_groups
@@ -43,36 +44,42 @@ def with_velocity_at_arrival(
         points = stack(points, measures.as_points(earlier, None, *arrival).drop("payment"))
     hot = measures.hot_cards(points).overall
     no_inner_hours = {inner: F.lit(0).cast(points.schema[measure].dataType) for measure, inner in _INNER.items()}
-    if hot is None:
-        sliced = points.withColumns({**no_inner_hours, "slice": F.lit(0)})
-    else:
-        summed = stack(points.filter(~hot).withColumns(no_inner_hours), _with_inner_hours(points.filter(hot)))
-        sliced = measures.copied_to_hours(summed, "time", EDGE_HOURS, hot)
+    sliced = points.withColumns({**no_inner_hours, "slice": F.lit(0)})
+    if hot is not None:
+        busy = points.filter(hot)
+        summed = stack(_with_inner_hours(busy), sliced.filter(hot & F.col("payment").isNull()))
+        edges = _where_asked(measures.copied_to_hours(summed, "time", EDGE_HOURS), busy, "time")
+        sliced = stack(sliced.filter(~hot), edges)
     return measures.payments_with_features(_window_totals(sliced))
 
 
-def _in_arrival_order(sliced: DataFrame, compute, result: list[StructField]) -> DataFrame:
+def _where_asked(sliced: DataFrame, points: DataFrame, clock: str) -> DataFrame:
+    """The slices in which some payment needs features. In a running stream that is few of a card's hours."""
+    asked = points.dropna(subset=["payment"]).select("card_id", measures.hour_of(clock).alias("slice")).distinct()
+    return sliced.join(broadcast_if_small(asked), list(_SLICE), "left_semi")
+
+
+def _in_arrival_order(sliced: DataFrame, compute: Callable, result: list[StructField]) -> DataFrame:
     ordered = sliced.repartition(*_SLICE).sortWithinPartitions(*_SLICE, "arrival", "delivery_id")
     nullable = StructType([StructField(field.name, field.dataType) for field in result])
     return ordered.mapInArrow(per_whole_groups(_SLICE, compute), nullable)
 
 
 def _with_inner_hours(points: DataFrame) -> DataFrame:
-    """Add what each point sees of the whole hours inside its 24-hour window.
+    """The points that need features, with what they see of the whole hours inside their 24-hour window.
 
     Within one hour of arrival only two kinds of payment come into or go out of sight: those that
     arrive in it and those that arrived 25 hours earlier. The hours in between come as totals.
     """
     cells = points.groupBy("card_id", *[_hour_start(clock).alias(clock) for clock in ("time", "arrival")])
-    own_hour = F.col("slice") == measures.hour_of("arrival")
     sliced = stack(
         measures.copied_to_hours(points, "arrival", (0, MEMORY_HOURS)),
         measures.copied_to_hours(cells.agg(*measures.summed_measures()), "arrival", range(1, MEMORY_HOURS)),
-    ).withColumn("own_hour", own_hour)
+    )
     columns = points.columns
 
     def compute(rows: pa.Table, group: np.ndarray) -> pa.Table:
-        asked = np.flatnonzero(rows["own_hour"].to_numpy())
+        asked = np.flatnonzero(rows["payment"].is_valid().to_numpy())
         arrivals = Arrivals(group, rows["arrival"].to_numpy(), rows["time"].to_numpy(), MEMORY, asked)
         hour = arrivals.asked_time // HOUR
         since, until = (hour - INNER_HOURS[-1]) * HOUR, (hour - INNER_HOURS[0] + 1) * HOUR - 1
@@ -81,7 +88,8 @@ def _with_inner_hours(points: DataFrame) -> DataFrame:
 
     schema = sliced.schema
     added = [StructField(inner, schema[measure].dataType) for measure, inner in _INNER.items()]
-    return _in_arrival_order(sliced, compute, [*(schema[name] for name in columns), *added])
+    fields = [*(schema[name] for name in columns), *added]
+    return _in_arrival_order(_where_asked(sliced, points, "arrival"), compute, fields)
 
 
 def _hour_start(clock: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.clock import HOUR
 from riskloom.operators.rows import small_frame
 from riskloom.sources import kafka, versioned
-from riskloom.sources.scored import read_scored_since
+from riskloom.sources.scored import read_scored_window
 from riskloom.sources.scratch import scratch_folder, shared_folder
 from riskloom.sources.sinks import append_batch, append_new, read_output, write_files
 from riskloom.sources.tables import FRAUD_OUTCOMES, RAW_MESSAGES, SCORED_TRANSACTIONS
@@ -85,16 +85,16 @@ def test_scored_files_may_lack_columns(spark, work):
     write_files(logged.filter("decision_id = 0").drop("scored_at"), work / "scored")
     write_files(logged.filter("decision_id in (1, 2)").drop("online_model_score"), work / "scored")
     write_files(logged.filter("decision_id = 3"), work / "scored")
-    window = read_scored_since(spark, work / "scored", at(hours=2)).select("decision_id", "online_model_score")
+    window = read_scored_window(spark, work / "scored", at(hours=2)).select("decision_id", "online_model_score")
     assert sorted(window.collect()) == [(0, 0.3), (2, None), (3, 0.3)]
 
 
 def test_an_absent_or_empty_scored_folder_is_a_clear_error(spark, work):
     with pytest.raises(FileNotFoundError, match="scored_transactions not found"):
-        read_scored_since(spark, work / "scored", at())
+        read_scored_window(spark, work / "scored", at())
     Path(work / "scored").mkdir()
     with pytest.raises(FileNotFoundError, match="no scored files"):
-        read_scored_since(spark, work / "scored", at())
+        read_scored_window(spark, work / "scored", at())
 
 
 def test_scratch_space_lies_in_the_shared_folder_and_a_cluster_must_name_one(spark):

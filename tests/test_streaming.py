@@ -13,7 +13,7 @@ from riskloom.models.registry import ModelRegistry
 from riskloom.models.requests import decode_requests
 from riskloom.plans import CUTOVER
 from riskloom.plans.catalog import plain_sql
-from riskloom.sources.scored import read_scored_since
+from riskloom.sources.scored import read_scored_window
 from riskloom.sources.tables import (
     CARD_STATS,
     CARD_TRANSACTIONS,
@@ -114,7 +114,7 @@ def test_the_live_path_writes_decisions_that_the_drift_check_can_read(spark, wor
     decisions = run_with_a_crash(work, payments.score_raw_payments, feeds, *tables, profiles_at=CUTOVER)
     renamed = decisions.withColumnRenamed("decision_id", "message_id")
     assert_matches_sql(renamed, "raw_to_scored_stream_job", small_data_dir)
-    window = read_scored_since(spark, work / "output/decisions", at(days=2, hours=12))
+    window = read_scored_window(spark, work / "output/decisions", at(days=2, hours=12))
     assert_same_rows(window, decisions.filter(F.col("scored_at") >= at(days=2, hours=12)).select(*window.columns))
 
 
