@@ -22,10 +22,11 @@ from riskloom.jobs import (
     telemetry,
     training,
 )
+from riskloom.models.registry import NoPreviousVersion
 from riskloom.plans.catalog import all_queries
 from riskloom.session import build_session
 from riskloom.sources.versioned import save
-from riskloom.streaming import joins, metrics
+from riskloom.streaming import joins, metrics, replay
 from riskloom.streaming import learning as learning_streams
 from riskloom.streaming import payments as payment_streams
 from riskloom.streaming import scoring as scoring_streams
@@ -47,6 +48,7 @@ JOBS = (
     payments.merge_offline_store,
     payments.backfill_velocity,
     payments.correct_velocity,
+    replay.stage_replay,
     payment_streams.route_dead_letters,
     payment_streams.deduplicate_payments,
     payment_streams.stream_velocity,
@@ -141,6 +143,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     job, arguments = parse_command(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
-    result = job(SparkSession.getActiveSession() or build_session(f"riskloom {job.__name__}"), **arguments)
+    spark = SparkSession.getActiveSession() or build_session(f"riskloom {job.__name__}")
+    try:
+        result = job(spark, **arguments)
+    except (FileNotFoundError, NoPreviousVersion) as error:
+        logging.getLogger(__name__).error("%s", error)
+        return 1
     result.show(truncate=60)
     return 1 if job is training.run_quality_gate and not result.first().passed else 0

@@ -17,7 +17,7 @@ from riskloom.payments.messages import (
 from riskloom.payments.validation import VALID, rejected_payments, valid_payments, validate_payments
 from riskloom.sources import files
 from riskloom.sources.scratch import checkpointed
-from riskloom.sources.sinks import append_new, distinct_values, next_run_folder, read_output, write_sorted
+from riskloom.sources.sinks import append_new, next_run_folder, partitions_of, read_output, write_sorted
 from riskloom.sources.tables import CARD_TRANSACTIONS, RAW_MESSAGES
 from riskloom.sources.versioned import VersionedTable, save
 from riskloom.velocity.arrival import late_corrections
@@ -62,7 +62,7 @@ def merge_offline_store(spark: SparkSession, archive: str, messages: str, table:
     live = as_stored_payments(accepted_messages(decoded), LIVE, "message_id")
     # A redelivery can carry another date than the row it replaces, so both dates are rewritten.
     rivals = store.read().join(live.select("event_id").distinct(), "event_id", "left_semi")
-    dates = distinct_values(stack(live, rivals), "event_date")
+    dates = partitions_of(stack(live, rivals), "event_date")
     return store.replace(surviving_deliveries(stack(live, store.read(dates))), also_clear=dates).read()
 
 

@@ -18,7 +18,7 @@ from riskloom.functions.clock import HOUR, period_no, period_start, utc_hour
 from riskloom.functions.features import FRAUD_THRESHOLD, MERCHANT_CATEGORIES
 from riskloom.operators.rows import once_each, small_frame
 from riskloom.sources.scratch import staged_by
-from riskloom.sources.sinks import distinct_values
+from riskloom.sources.sinks import partitions_of
 
 # The arms, the weight of exploration, and what each outcome of a decision earns.
 THRESHOLDS = (0.30, 0.35, 0.40, 0.45, 0.50, 0.55, 0.60, 0.65, 0.70)
@@ -159,7 +159,7 @@ def replay(labelled_contexts: DataFrame) -> DataFrame:
     )
     aggregates = [*_state_sums(flagged, F.lit(1)), outcome.alias("outcome")]
     bandit, results = Bandit.untrained(), []
-    for hour in sorted(distinct_values(hours, "hour")):
+    for hour in sorted(map(int, partitions_of(hours, "hour"))):
         by_arm = bandit.choose(hours.filter(F.col("hour") == hour)).groupBy("arm").agg(*aggregates).collect()
         results += [(hour, sums.arm, sums.updates, *sums.outcome) for sums in by_arm]
         bandit = bandit.plus(by_arm)

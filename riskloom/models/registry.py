@@ -125,7 +125,10 @@ class ModelRegistry:
     def _record(self, alias: str, action: str, version: str | None, at: datetime) -> AliasChange:
         history, at = self.changes(alias), from_micros(to_micros(at))
         if history and at < history[-1].effective_at:
-            raise ValueError(f"{alias} last changed at {history[-1].effective_at}; its history cannot be rewritten")
+            if alias == PRODUCTION:
+                raise ValueError(f"{alias} last changed at {history[-1].effective_at}; its history cannot be rewritten")
+            # A training run may end after one that started later. The last to end is staged.
+            at = history[-1].effective_at
         change = AliasChange(alias, action, version, history[-1].model_version if history else None, at)
         number = files.next_number(self.spark, self._history, "change")
         with files.publishing(self.spark, f"{self._history}/change={number}") as draft:

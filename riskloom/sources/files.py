@@ -1,5 +1,7 @@
 """Folder operations on whichever file system a location names (HDFS, object store, local)."""
 
+import posixpath
+import time
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -22,11 +24,6 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.isFile(path)
 
 
-def make_folder(spark: SparkSession, location: str) -> None:
-    system, path = _resolve(spark, location)
-    system.mkdirs(path)
-
-
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
     """The values in the names of the folder's `column=value` children."""
     system, pattern = _resolve(spark, f"{folder}/{column}=*")
@@ -41,6 +38,14 @@ def next_number(spark: SparkSession, folder: str, column: str) -> int:
     return max(partition_numbers(spark, folder, column), default=-1) + 1
 
 
+def date_by_name(spark: SparkSession, pattern: str) -> None:
+    """Give files modification times in the order of their names, which is how a file stream orders them."""
+    system, path = _resolve(spark, pattern)
+    paths = sorted((status.getPath() for status in system.globStatus(path)), key=lambda file: file.getName())
+    for second, file in enumerate(paths, int(time.time()) - len(paths)):
+        system.setTimes(file, 1000 * second, -1)
+
+
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small file. An existing file is an error."""
     system, path = _resolve(spark, location)
@@ -66,12 +71,12 @@ def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
 
     Readers see all of the folder or nothing, wherever renaming a folder is atomic.
     """
-    draft = f"{folder.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
-    make_folder(spark, draft)
+    draft = posixpath.join(posixpath.dirname(folder.rstrip("/")), f"_draft-{uuid.uuid4().hex}")
+    (system, source), (_, target) = _resolve(spark, draft), _resolve(spark, folder)
+    system.mkdirs(source)
     yield draft
-    system, target = _resolve(spark, folder)
-    if system.exists(target) or not system.rename(_resolve(spark, draft)[1], target):
-        raise FileExistsError(f"cannot publish {folder}: another writer got there first")
+    if system.exists(target) or not system.rename(source, target):
+        raise FileExistsError(f"cannot publish {folder}: it exists already")
 
 
 class OwnFolders:

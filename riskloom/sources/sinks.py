@@ -60,9 +60,9 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
 
 
-def distinct_values(rows: DataFrame, partition_column: str) -> list:
-    """The partitions that the rows fall into: one value per folder, never per row."""
-    return [row[0] for row in rows.select(partition_column).distinct().collect()]
+def partitions_of(rows: DataFrame, column: str) -> list[str]:
+    """The partitions that the rows fall into, as they are named: one value per folder, never per row."""
+    return [row[0] for row in rows.select(column).distinct().select(F.col(column).cast("string")).collect()]
 
 
 def append_new(rows: DataFrame, table: str, key: str, partition_by: str) -> None:
@@ -71,7 +71,8 @@ def append_new(rows: DataFrame, table: str, key: str, partition_by: str) -> None
     batch_id = files.next_number(spark, table, BATCH_COLUMN)
     if batch_id > 0:
         rows = checkpointed(rows)
-        known = read_output(spark, table).filter(F.col(partition_by).isin(distinct_values(rows, partition_by)))
+        touched = F.col(partition_by).cast("string").isin(partitions_of(rows, partition_by))
+        known = read_output(spark, table).filter(touched)
         rows = rows.join(known, key, "left_anti").select(*rows.columns)
     append_batch(rows, table, batch_id, partition_by)
 

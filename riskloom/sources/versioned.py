@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from riskloom.sources import files
 from riskloom.sources.scratch import checkpointed
-from riskloom.sources.sinks import distinct_values, empty_frame, write_files
+from riskloom.sources.sinks import partitions_of, empty_frame, write_files
 
 READABLE_VERSIONS = 10
 
@@ -81,7 +81,7 @@ class VersionedTable:
         if not self.exists():
             return self.replace(rows)
         rows = checkpointed(rows)
-        stored = self.read(distinct_values(rows, self.partition_by) if self.partition_by else None)
+        stored = self.read(partitions_of(rows, self.partition_by) if self.partition_by else None)
         return self.replace(rows.unionByName(stored.join(rows, list(keys), "left_anti")))
 
     def _next_version(self) -> int:

@@ -12,7 +12,7 @@ from riskloom.functions.features import FEATURES
 from riskloom.monitoring.shadow import SHADOW_DEADLINE_MS, published_at
 from riskloom.operators.rows import earliest_per_key, stack
 from riskloom.sources.scratch import checkpointed
-from riskloom.sources.sinks import distinct_values
+from riskloom.sources.sinks import partitions_of
 from riskloom.sources.tables import FRAUD_OUTCOMES, SCORED_TRANSACTIONS, SHADOW_RESULTS
 from riskloom.sources.versioned import VersionedTable
 from riskloom.streaming.runner import DRAIN, Pace, read_stream, run_batches, start_file_sink, without_copies
@@ -92,7 +92,7 @@ def match_shadow_results(
 
     def handle(batch: DataFrame, _: int) -> None:
         batch = checkpointed(batch)
-        hours = distinct_values(batch, "hour")
+        hours = partitions_of(batch, "hour")
         known = stack(batch, pairs.read(hours)) if pairs.exists() else batch
         preference = ["timed_out", "delay_us", "shadow_score", "shadow_model_version"]
         pairs.replace(earliest_per_key(known, ["decision_id"], preference))

@@ -32,6 +32,11 @@ def test_a_query_can_be_run_by_name_and_stored(spark, work, small_data_dir):
     assert VersionedTable(spark, work / "out").read().columns == ["counter", "series", "total"]
 
 
+def test_a_refused_rollback_is_reported_without_a_traceback(work, caplog):
+    assert main(["roll-back-model", "--registry", work / "registry"]) == 1
+    assert "no earlier production version" in caplog.text
+
+
 def test_a_failed_quality_gate_writes_its_summary_and_exits_with_failure(work):
     rng = random.Random(8)
     noise = work.add(TRAINING_ROWS, [{**row, "is_fraud": int(rng.random() < 0.1)} for row in examples(500)])

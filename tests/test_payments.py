@@ -1,9 +1,11 @@
 import math
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from riskloom.functions.clock import to_micros
 from riskloom.jobs.payments import merge_offline_store
 from riskloom.payments.deliveries import lateness_by_day
 from riskloom.payments.labels import standing_verdicts
@@ -11,8 +13,9 @@ from riskloom.payments.messages import accepted_messages, decode_messages
 from riskloom.payments.validation import PAYMENT_FIELDS, validate_payments
 from riskloom.plans.catalog import plain_sql
 from riskloom.plans.payments.queries import keyed_topic_publish
-from riskloom.sources.tables import CARD_TRANSACTIONS, FRAUD_OUTCOMES, RAW_MESSAGES
+from riskloom.sources.tables import CARD_STATS, CARD_TRANSACTIONS, FRAUD_OUTCOMES, MERCHANT_STATS, RAW_MESSAGES
 from riskloom.sources.versioned import VersionedTable
+from riskloom.streaming.payments import enrich_payments
 from tests.builders import Workspace, at, message, payment, unruly_payments, verdict
 from tests.compare import assert_same_rows, rows_of, run_sql
 
@@ -108,3 +111,15 @@ def test_merging_moves_a_payment_between_dates_and_touches_no_other(spark, work)
     assert VersionedTable(spark, work / "table").current_folders()["2025-04-12"].startswith("table_version=0")
     assert spark.read.parquet(work / "quarantine/live").count() == 1
     assert VersionedTable(spark, work / "quarantine/archive").read().first().reason == "missing_field"
+
+
+def test_payments_at_the_ends_of_the_calendar_pass_through_every_store(spark, work):
+    stamps = ["0001-01-01T00:00:00+14:00", "1582-10-10T00:00:00Z", "9999-12-31T23:59:59.999999-12:00"]
+    feed = work.add(RAW_MESSAGES, [message(number, timestamp=stamp) for number, stamp in enumerate(stamps)])
+    profiles = work.add(CARD_STATS, []), work.add(MERCHANT_STATS, [])
+    expected = [(f"event-{n}", to_micros(datetime.fromisoformat(stamp))) for n, stamp in enumerate(stamps)]
+    for stored in (
+        merge_offline_store(spark, work.add(CARD_TRANSACTIONS, []), feed, work / "table", work / "quarantine"),
+        enrich_payments(spark, feed, *profiles, work / "enriched", work / "checkpoint"),
+    ):
+        assert sorted(stored.select("event_id", F.unix_micros("event_time")).collect()) == expected

@@ -136,5 +136,7 @@ def test_rollbacks_undo_promotions_one_by_one(spark, work):
     assert [registry.roll_back(at(hours=3)).model_version for _ in range(2)] == ["8", "7"]
     with pytest.raises(NoPreviousVersion):
         registry.roll_back(at(hours=4))
+    registry.stage("9", at(hours=5))
+    assert registry.stage("8", at(hours=4)).effective_at == at(hours=5)
     with registry.new_version() as (version, _):
         assert version == "10"

@@ -30,6 +30,7 @@ from riskloom.sources.tables import (
 )
 from riskloom.sources.versioned import VersionedTable
 from riskloom.streaming import joins, learning, metrics, payments, scoring
+from riskloom.streaming.replay import stage_replay
 from riskloom.streaming.runner import Pace
 from tests.builders import (
     at,
@@ -89,6 +90,14 @@ def test_velocity_does_not_depend_on_batch_boundaries(spark, work, finely_split)
     assert_matches_sql(result, "velocity_stream", work.data_dir)
 
 
+def test_a_staged_replay_feeds_an_unordered_table_batch_by_batch(spark, work):
+    archive = work.add(CARD_TRANSACTIONS, unruly_payments(300))
+    stage_replay(spark, "card_transactions", archive, work / "feed", pieces=6)
+    result = payments.stream_velocity(spark, work / "feed", work / "output", work / "checkpoint", Pace(batch_limit=2))
+    assert len(list(Path(work / "output").glob("batch_id=*"))) == 3
+    assert_matches_sql(result, "velocity_stream", work.data_dir)
+
+
 def test_the_velocity_view_survives_a_crash(work):
     feeds = {CARD_TRANSACTIONS: in_arrival_order(unruly_payments(300))}
     view = run_with_a_crash(work, payments.maintain_velocity_view, feeds)
