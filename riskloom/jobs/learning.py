@@ -9,16 +9,19 @@ from riskloom.learning.linear import TERMS, LinearModel, fit_to_convergence
 from riskloom.learning.store import LearnerStore
 from riskloom.operators.rows import once_each, small_frame
 from riskloom.operators.skew import spread
+from riskloom.sources.scratch import checkpointed
 from riskloom.sources.tables import FEEDBACK_QUEUE, SCORED_TRANSACTIONS
+from riskloom.sources.versioned import save
 
 
-def standardize_feedback(spark: SparkSession, queue: str, state: str) -> DataFrame:
-    """Fit the scaler on the queue's first batch, store it in `state`, and return the queue standardised."""
-    entries = usable_entries(spread(FEEDBACK_QUEUE.read(spark, queue)))
-    scaler = LinearModel.scaled_to(entries.orderBy(*QUEUE_ORDER).limit(BATCH_SIZE))
-    LearnerStore(spark, state).save(scaler)
+def standardize_feedback(spark: SparkSession, queue: str, scaler: str, output: str) -> DataFrame:
+    """Fit a scaler on the queue's first batch, and store it and the whole queue standardised with it."""
+    entries = checkpointed(usable_entries(spread(FEEDBACK_QUEUE.read(spark, queue))))
+    model = LinearModel.scaled_to(entries.orderBy(*QUEUE_ORDER).limit(BATCH_SIZE))
+    moments = list(zip(FEATURES, model.centers, model.spreads, strict=True))
+    save(small_frame(spark, moments, "feature string, mean double, deviation double"), scaler)
     columns = [F.col("features")[index].alias(name) for index, name in enumerate(FEATURES)]
-    return entries.withColumn("features", scaler.standardized()).select("entry_id", "label", *columns)
+    return save(entries.withColumn("features", model.standardized()).select("entry_id", "label", *columns), output)
 
 
 def refit_linear_model(spark: SparkSession, queue: str, state: str) -> DataFrame:
@@ -35,10 +38,11 @@ def refit_linear_model(spark: SparkSession, queue: str, state: str) -> DataFrame
     return small_frame(spark, rows, "term string, center double, spread double, weight double, objective double")
 
 
-def score_with_online_model(spark: SparkSession, decisions: str, state: str) -> DataFrame:
+def score_with_online_model(spark: SparkSession, decisions: str, state: str, output: str) -> DataFrame:
     """Give every logged decision the stored linear model's second opinion."""
     model = LearnerStore(spark, state).serving_model()
     logged = once_each(SCORED_TRANSACTIONS.read(spark, decisions), "decision_id", "event_id", *FEATURES)
-    return logged.withColumn("features", feature_vector("double")).select(
+    scores = logged.withColumn("features", feature_vector("double")).select(
         "decision_id", "event_id", model.score().alias("online_score"), model.cannot_score().alias("used_fallback")
     )
+    return save(scores, output)

@@ -18,6 +18,8 @@ SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 BEFORE = (Window.unboundedPreceding, -1)
 WHOLE_GROUP = (Window.unboundedPreceding, Window.unboundedFollowing)
 
+_PIECE = ["_group", "_range"]
+
 
 def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
@@ -57,10 +59,10 @@ def running_aggregates(
         carried[f"_{name}"] = running._replace(frame=WHOLE_GROUP if whole else BEFORE)
     # Only the first and last group of a range can span ranges: at most two rows per partition.
     several_ranges = F.lit(ranged.rdd.getNumPartitions() > 1)
-    spanning = F.broadcast(_pieces(ranged, keys, carried).filter(several_ranges & (F.col("_pieces") > 1)))
+    spanning = F.broadcast(_pieces(ranged, carried).filter(several_ranges & (F.col("_pieces") > 1)))
     # Hashing the range numbers would pile several ranges onto one task.
     by_range = ranged.repartitionById(shuffle_partitions(rows), "_range")
-    merged = by_range.join(spanning, _in_piece(keys), "left").withColumns(results)
+    merged = by_range.join(spanning, _PIECE, "left").withColumns(results)
     return merged.select(*dict.fromkeys([*rows.columns, *wanted]))
 
 
@@ -81,7 +83,7 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
         "group_size": Running.sum("_one", WHOLE_GROUP),
         "_first_serial": Running("_serial", F.min, F.least, (Window.currentRow, Window.currentRow)),
     }
-    placed = ranged.join(broadcast_if_small(_pieces(ranged, keys, carried)), _in_piece(keys))
+    placed = ranged.join(broadcast_if_small(_pieces(ranged, carried)), _PIECE)
     position = _add(F.col("_rows_before"), F.col("_serial") - F.col("_first_serial") + 1)
     return placed.select(*rows.columns, position.alias("position"), "group_size")
 
@@ -89,30 +91,23 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
 def _in_ranges(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], with_serials: bool = False
 ) -> DataFrame:
-    """The rows with their `_range`. Its bounds come from a sample, so a checkpoint has to fix them."""
+    """The rows with their `_group` and `_range`. Range bounds come from a sample, so a checkpoint fixes them."""
     ranged = rows.repartitionByRange(*keys, *order)
     if with_serials:
         ranged = ranged.sortWithinPartitions(*keys, *order).withColumn("_serial", F.monotonically_increasing_id())
-    return checkpointed(ranged.withColumn("_range", F.spark_partition_id()))
-
-
-def _group(keys: Sequence[str]) -> Column:
-    return F.struct(*keys) if keys else F.lit(0)
-
-
-def _in_piece(keys: Sequence[str]) -> Column:
-    return (_group(keys) == F.col("_group")) & (F.col("_range") == F.col("_piece"))
+    group = F.struct(*keys) if keys else F.lit(0)
+    return checkpointed(ranged.withColumns({"_group": group, "_range": F.spark_partition_id()}))
 
 
-def _pieces(ranged: DataFrame, keys: Sequence[str], wanted: Mapping[str, Running]) -> DataFrame:
+def _pieces(ranged: DataFrame, wanted: Mapping[str, Running]) -> DataFrame:
     """One row per group and range, with aggregates whose frames run over the group's ranges."""
-    pieces = ranged.groupBy(_group(keys).alias("_group"), F.col("_range").alias("_piece")).agg(
+    pieces = ranged.groupBy(*_PIECE).agg(
         *[running.aggregate(running.column).alias(name) for name, running in wanted.items()]
     )
     group = Window.partitionBy("_group")
-    across = {"_pieces": F.count("*").over(group.orderBy("_piece").rowsBetween(*WHOLE_GROUP))}
+    across = {"_pieces": F.count("*").over(group.orderBy("_range").rowsBetween(*WHOLE_GROUP))}
     for name, running in wanted.items():
-        in_order = group.orderBy(F.desc("_piece") if running.backwards else "_piece")
+        in_order = group.orderBy(F.desc("_range") if running.backwards else "_range")
         across[name] = running.aggregate(name).over(in_order.rowsBetween(*running.frame))
     return pieces.withColumns(across)
 

@@ -44,7 +44,8 @@ def feedback_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feedback_standardization(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feedback queue under the scaler of its first batch."""
-    return standardize_feedback(spark, FEEDBACK_QUEUE.under(data_dir), scratch_folder(spark, "scaler"))
+    work = scratch_folder(spark, "standardization")
+    return standardize_feedback(spark, FEEDBACK_QUEUE.under(data_dir), f"{work}/scaler", f"{work}/output")
 
 
 def online_gradient_steps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +68,7 @@ def online_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged decision's score under the model learned from the whole queue, beside its label."""
     work = scratch_folder(spark, "online-scoring")
     learn_online(spark, FEEDBACK_QUEUE.under(data_dir), f"{work}/state", f"{work}/output", f"{work}/checkpoint")
-    scores = score_with_online_model(spark, SCORED_TRANSACTIONS.under(data_dir), f"{work}/state")
+    scores = score_with_online_model(spark, SCORED_TRANSACTIONS.under(data_dir), f"{work}/state", f"{work}/scores")
     return with_labels(scores, FRAUD_OUTCOMES.load(spark, data_dir), "left").drop("event_id")
 
 

@@ -107,7 +107,7 @@ def feedback_queue_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The online learner's queue after the request stream, in the order in which a reader gets it."""
     work = scratch_folder(spark, "feedback-queue")
     sources = SCORING_REQUESTS.under(data_dir), MODEL_TREES.under(data_dir)
-    queue = feed_learner_queue(spark, *sources, f"{work}/queue", f"{work}/checkpoint")
+    queue = feed_learner_queue(spark, *sources, f"{work}/output", f"{work}/checkpoint")
     return number_rows(queue, [], QUEUE_ORDER).select(
         F.col("entry_id").alias("request_id"),
         F.col("position").cast("int").alias("queue_position"),

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import MILLISECOND, elapsed, hour_label, period_no
-from riskloom.functions.features import FEATURES
+from riskloom.functions.features import FEATURES, feature_vector
+from riskloom.learning.feedback import queue_entry
 from riskloom.monitoring.shadow import SHADOW_DEADLINE_MS, published_at
 from riskloom.operators.rows import earliest_per_key, stack
 from riskloom.sources.scratch import checkpointed
@@ -34,6 +35,7 @@ def match_delayed_labels(
 ) -> DataFrame:
     """Write each decision's features with every verdict that follows within the wait, as feedback.
 
+    Each row is also a queue entry, so the online learner can stream the output and learn true labels.
     The decisions of one event id are spread over `salts` tasks, and its verdicts go to all of them.
     """
     logged = read_stream(spark, SCORED_TRANSACTIONS, decisions, pace)
@@ -45,6 +47,7 @@ def match_delayed_labels(
     verdicts = verdicts.withColumn("salt", F.explode(F.lit(list(range(salts)))))
     same_event = (waiting.event_id == verdicts.event_id) & (waiting.salt == verdicts.salt)
     in_time = F.expr(f"labelled_at >= scored_at AND labelled_at <= scored_at + INTERVAL {24 * wait_days} HOURS")
+    entry_id = F.xxhash64("decision_id", "labelled_at", "actual_label")
     feedback = waiting.join(verdicts, same_event & in_time).select(
         "decision_id",
         "labelled_at",
@@ -54,6 +57,7 @@ def match_delayed_labels(
         "is_fraud",
         elapsed("scored_at", "labelled_at").alias("delay_us"),
         *FEATURES,
+        *queue_entry(entry_id, F.col("labelled_at"), feature_vector("double"), F.col("actual_label")),
     )
     start_file_sink(feedback, output, checkpoint, pace).awaitTermination()
     return spark.read.schema(feedback.schema).parquet(output)

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskloom.sources import files, kafka
 from riskloom.sources.tables import Table
+from riskloom.sources.versioned import VersionedTable
 
 
 @dataclass(frozen=True)
@@ -31,12 +32,14 @@ def read_stream(spark: SparkSession, table: Table, location: str, pace: Pace = D
         return kafka.read_topic(spark, table, location, pace.batch_limit)
     if not files.exists(spark, location):
         raise FileNotFoundError(f"{table.name} not found at {location}")
+    if VersionedTable(spark, location).exists():
+        raise ValueError(f"{location} is a versioned table; only outputs that are appended to can be streamed")
     if files.is_file(spark, location):
         # The file source takes folders and patterns only.
         folder, slash, name = location.rpartition("/")
         location = f"{folder}{slash}{{{name}}}"
     options = {"maxFilesPerTrigger": pace.batch_limit} if pace.batch_limit else {}
-    return spark.readStream.schema(table.ddl).options(**options).parquet(location).select(*table.schema.names)
+    return spark.readStream.schema(table.ddl).options(recursiveFileLookup=True, **options).parquet(location)
 
 
 def without_copies(stream: DataFrame, identity: list[str], time: str, max_lateness: str | None) -> DataFrame:

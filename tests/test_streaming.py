@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.features import FEATURES
 from riskloom.models.registry import ModelRegistry
 from riskloom.models.requests import decode_requests
 from riskloom.plans import CUTOVER
@@ -202,8 +203,20 @@ def test_the_queue_keeps_its_newest_entries_and_counts_the_rest(spark, work):
     models = work.add(MODEL_TREES, [stump(1, "production", "1", -1, 1)])
     queue = rows_of(run_with_a_crash(work, scoring.feed_learner_queue, feeds, models, capacity=5), "entry_id")
     assert [(row["entry_id"], '"label":1' in row["payload"]) for row in queue] == [(n, n > 99) for n in range(99, 104)]
-    notes = VersionedTable(spark, work / "output").notes()
+    notes = VersionedTable(spark, work / "output/queue").notes()
     assert (notes["enqueued"], notes["trimmed"], notes["sampled_out"]) == (104, 99, 0)
+    learner = work / "state", work / "learned", work / "learner"
+    assert learning.learn_online(spark, work / "output/pushed", *learner).count() == 104
+    with pytest.raises(ValueError, match="versioned table"):
+        learning.learn_online(spark, work / "output/queue", *learner)
+
+
+def test_matched_labels_can_be_streamed_on_as_feedback(spark, work):
+    decisions = work.add(SCORED_TRANSACTIONS, [decision(1, at(), **dict.fromkeys(FEATURES, 2)), decision(2, at())])
+    outcomes = work.add(FRAUD_OUTCOMES, [verdict(1, 1, at(days=7)), verdict(1, 0, at(days=7.1)), verdict(2, 0, at())])
+    assert joins.match_delayed_labels(spark, decisions, outcomes, work / "matches", work / "checkpoint").count() == 2
+    learning.learn_online(spark, work / "matches", work / "state", work / "learned", work / "learner")
+    assert VersionedTable(spark, work / "state").read().select("features", "label").collect() == [([2] * 21, 1)]
 
 
 @pytest.mark.parametrize("max_lateness", [None, "90 days"])
