@@ -3,32 +3,49 @@
 A payment sees itself and the earlier arrivals of its card from the last 25 hours, as far as their
 event times lie in its windows. A late payment therefore never changes an earlier result.
 
-An ordinary card is one group. A hot card is split twice: by hour of event time for the edges of
-its windows, and by hour of arrival for the whole hours inside its 24-hour window.
+An ordinary card is one group. A hot card is cut into slices of event time, and what a payment of
+such a slice sees falls into two parts:
+
+- the edge: payments that enter or leave a window during the slice. They are copied to the slice.
+- the core: payments that stay in the window throughout. They are summed in a pass before, which
+  cuts the card into slices of arrival in the same way.
+
+Slices hold equally many rows, even if all are copies of one payment. Beyond its share, a task
+receives only the distinct merchants and countries of one hour.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
-from riskloom.functions.clock import DAY, HOUR
+from riskloom.functions.clock import HOUR
 from riskloom.functions.features import VELOCITY_FEATURES
+from riskloom.functions.numbers import floor_div
+from riskloom.functions.sampling import in_sample
 from riskloom.operators.rows import stack
-from riskloom.operators.skew import broadcast_if_small
+from riskloom.operators.skew import broadcast_if_small, shuffle_partitions
+from riskloom.operators.spans import aggregate_per_slice
+from riskloom.sources.scratch import checkpointed
 from riskloom.velocity import measures
-from riskloom.velocity.measures import DISTINCT_COUNTS, EDGE_HOURS, INNER_HOURS, MEASURES, TOTALS
+from riskloom.velocity.measures import DISTINCT_COUNTS, MEASURES, TOTALS
+from riskloom.velocity.slices import Slices
 from riskloom.velocity.two_clocks import Arrivals, per_whole_groups
 
-MEMORY_HOURS = 25
-MEMORY = MEMORY_HOURS * HOUR
+MEMORY = 25 * HOUR
 REMEMBERED_COLUMNS = ("card_id", "event_time", "amount", "merchant_id", "country_code", "received_at")
 
 _SLICE = ("card_id", "slice")
-_INNER = {measure: f"inner_{measure}" for measure in MEASURES}
+_WIDTHS = sorted({width for _, width in TOTALS.values()})
+_MEASURES_BY_WIDTH = {w: {name: measure for name, (measure, width) in TOTALS.items() if width == w} for w in _WIDTHS}
+_TOTAL_TYPES = {**{name: MEASURES[measure] for name, (measure, _) in TOTALS.items()}, "amount_max_1h": "double"}
+_SLICES_PER_PARTITION = 8
+_MOST_SLICES = 50_000
+_SAMPLES_PER_SLICE = 10
 
 
 def with_velocity_at_arrival(
@@ -43,83 +60,148 @@ def with_velocity_at_arrival(
     if earlier is not None:
         points = stack(points, measures.as_points(earlier, None, *arrival).drop("payment"))
     hot = measures.hot_cards(points).overall
-    no_inner_hours = {inner: F.lit(0).cast(points.schema[measure].dataType) for measure, inner in _INNER.items()}
-    sliced = points.withColumns({**no_inner_hours, "slice": F.lit(0)})
+    ordinary = points if hot is None else points.filter(~hot)
+    parts = [_edge_totals(ordinary.withColumn("slice", F.lit(0)), Slices())]
     if hot is not None:
-        busy = points.filter(hot)
-        summed = stack(_with_inner_hours(busy), sliced.filter(hot & F.col("payment").isNull()))
-        edges = _where_asked(measures.copied_to_hours(summed, "time", EDGE_HOURS), busy, "time")
-        sliced = stack(sliced.filter(~hot), edges)
-    return measures.payments_with_features(_window_totals(sliced))
+        parts.append(_hot_card_totals(points.filter(hot)))
+    return measures.payments_with_features(stack(*parts))
+
+
+def _hot_card_totals(points: DataFrame) -> DataFrame:
+    rows, time_slices, arrival_slices = _slice_counts(points)
+    sampled = in_sample("delivery_id", rate=min(_SAMPLES_PER_SLICE * arrival_slices / rows, 1), purpose="slices")
+    sample = points.filter(sampled).select("time", "arrival", "delivery_id").collect()
+    by_time = Slices.balancing([(row.time, row.delivery_id) for row in sample], _WIDTHS, time_slices)
+    by_arrival = Slices.balancing([(row.arrival, row.delivery_id) for row in sample], [MEMORY], arrival_slices)
+    placements = {
+        "by_time": by_time.placement("time", "delivery_id", _WIDTHS),
+        "by_arrival": by_arrival.placement("arrival", "delivery_id", [MEMORY]),
+    }
+    placed = checkpointed(points.withColumns(placements))
+    with_cores = stack(_core_totals(placed, by_time), placed.filter(F.col("payment").isNull()))
+    sliced = stack(_copied_to_edges(with_cores, "by_time"), _core_stand_ins(placed))
+    sliced = _where_asked(sliced, placed, "by_time").drop(*placements)
+    return _edge_totals(sliced if time_slices == arrival_slices else _split_by_period(sliced), by_time)
+
+
+def _slice_counts(points: DataFrame) -> tuple[int, int, int]:
+    """The number of points, and how many slices of event time and of arrival are useful for them.
+
+    A slice should not be much smaller than what it receives about the others: up to one summary for
+    each of them, and the stand-ins of an hour.
+    """
+    stand_in = F.xxhash64("card_id", *DISTINCT_COUNTS.values(), _memory_period())
+    hours = points.groupBy(measures.hour_of("time")).agg(
+        F.count("*").alias("rows"), F.approx_count_distinct(stand_in, rsd=0.2).alias("stand_ins")
+    )
+    rows, stand_ins = hours.agg(F.sum("rows"), F.max("stand_ins")).first()
+    count = min(_SLICES_PER_PARTITION * shuffle_partitions(points), math.isqrt(rows), _MOST_SLICES)
+    return rows, min(count, len(_WIDTHS) * rows // stand_ins), count
 
 
-def _where_asked(sliced: DataFrame, points: DataFrame, clock: str) -> DataFrame:
-    """The slices in which some payment needs features. In a running stream that is few of a card's hours."""
-    asked = points.dropna(subset=["payment"]).select("card_id", measures.hour_of(clock).alias("slice")).distinct()
-    return sliced.join(broadcast_if_small(asked), list(_SLICE), "left_semi")
+def _memory_period() -> Column:
+    """Arrival in periods of 25 hours. What a payment remembers lies in its own period and the one before."""
+    return floor_div(F.col("arrival"), MEMORY)
 
 
-def _in_arrival_order(sliced: DataFrame, compute: Callable, result: list[StructField]) -> DataFrame:
-    ordered = sliced.repartition(*_SLICE).sortWithinPartitions(*_SLICE, "arrival", "delivery_id")
-    nullable = StructType([StructField(field.name, field.dataType) for field in result])
-    return ordered.mapInArrow(per_whole_groups(_SLICE, compute), nullable)
+def _split_by_period(sliced: DataFrame) -> DataFrame:
+    """Treat each period of a card as a card of its own, where event time could not be cut finely enough."""
+    period = _memory_period()
+    copies = sliced.withColumn("period", F.explode(F.array(period, period + 1)))
+    own_copy = F.when(F.col("period") == period, F.col("payment"))
+    return copies.withColumns({"card_id": F.concat_ws("/", "period", "card_id"), "payment": own_copy})
 
 
-def _with_inner_hours(points: DataFrame) -> DataFrame:
-    """The points that need features, with what they see of the whole hours inside their 24-hour window.
+def _copied_to_edges(placed: DataFrame, placement: str) -> DataFrame:
+    """One copy of each point per edge slice. Only the copy in its own slice keeps the `payment`."""
+    copies = placed.withColumn("slice", F.explode(F.array_distinct(f"{placement}.edges")))
+    return copies.withColumn("payment", F.when(F.col("slice") == F.col(f"{placement}.own"), F.col("payment")))
 
-    Within one hour of arrival only two kinds of payment come into or go out of sight: those that
-    arrive in it and those that arrived 25 hours earlier. The hours in between come as totals.
+
+def _where_asked(sliced: DataFrame, placed: DataFrame, placement: str) -> DataFrame:
+    """The slices in which some payment needs features. In a running stream those are few."""
+    asked = placed.dropna(subset=["payment"]).select("card_id", F.col(f"{placement}.own").alias("slice")).distinct()
+    return sliced.join(broadcast_if_small(asked), list(_SLICE), "left_semi")
+
+
+def _core_totals(placed: DataFrame, by_time: Slices) -> DataFrame:
+    """The points that need features, with the totals and maximum of what they see of their cores.
+
+    Payments that are remembered throughout a slice of arrival reach it as one summary per set of cores.
     """
-    cells = points.groupBy("card_id", *[_hour_start(clock).alias(clock) for clock in ("time", "arrival")])
-    sliced = stack(
-        measures.copied_to_hours(points, "arrival", (0, MEMORY_HOURS)),
-        measures.copied_to_hours(cells.agg(*measures.summed_measures()), "arrival", range(1, MEMORY_HOURS)),
+    summaries = aggregate_per_slice(
+        placed.withColumn("cores", F.concat_ws(",", "by_time.start", F.col("by_time.stops").cast("array<string>"))),
+        ["card_id", "cores"],
+        F.col("by_arrival.own") + 1,
+        F.col("by_arrival.stops")[0],
+        {**dict.fromkeys(MEASURES, F.sum), "amount": F.max, "time": F.min, "arrival": F.min},
     )
-    columns = points.columns
+    sliced = stack(_copied_to_edges(placed, "by_arrival"), summaries).drop("by_arrival", "cores")
+    first, last = by_time.first, by_time.last
 
-    def compute(rows: pa.Table, group: np.ndarray) -> pa.Table:
-        asked = np.flatnonzero(rows["payment"].is_valid().to_numpy())
-        arrivals = Arrivals(group, rows["arrival"].to_numpy(), rows["time"].to_numpy(), MEMORY, asked)
-        hour = arrivals.asked_time // HOUR
-        since, until = (hour - INNER_HOURS[-1]) * HOUR, (hour - INNER_HOURS[0] + 1) * HOUR - 1
-        totals = arrivals.totals([rows[measure].to_numpy() for measure in _INNER], since, until)
-        return pa.table([*rows.select(columns).take(asked).columns, *totals], [*columns, *_INNER.values()])
+    def compute(rows: pa.Table, arrivals: Arrivals) -> dict[str, np.ndarray]:
+        own, result = rows["by_time"].combine_chunks().field("own").take(arrivals.asked).to_numpy(), {}
+        for width, wanted in _MEASURES_BY_WIDTH.items():
+            weights = [rows[measure].to_numpy() for measure in wanted.values()]
+            result.update(zip(wanted, arrivals.totals(weights, last[own] - width, first[own]), strict=True))
+        return {**result, "amount_max_1h": arrivals.largest(rows["amount"].to_numpy(), last[own] - HOUR, first[own])}
 
-    schema = sliced.schema
-    added = [StructField(inner, schema[measure].dataType) for measure, inner in _INNER.items()]
-    fields = [*(schema[name] for name in columns), *added]
-    return _in_arrival_order(_where_asked(sliced, points, "arrival"), compute, fields)
+    carried = placed.drop("by_arrival").columns
+    return _in_arrival_order(_where_asked(sliced, placed, "by_arrival"), compute, carried, _TOTAL_TYPES)
 
 
-def _hour_start(clock: str) -> Column:
-    return measures.hour_of(clock) * HOUR
+def _core_stand_ins(placed: DataFrame) -> DataFrame:
+    """Weightless points that show a slice which merchants and countries its one-hour core holds.
 
-
-def _window_totals(sliced: DataFrame) -> DataFrame:
-    def compute(rows: pa.Table, group: np.ndarray) -> pa.Table:
-        asked = np.flatnonzero(rows["payment"].is_valid().to_numpy())
-        arrivals = Arrivals(group, rows["arrival"].to_numpy(), rows["time"].to_numpy(), MEMORY, asked)
-        time, result = arrivals.asked_time, {"payment": rows["payment"].take(asked)}
-        for window in sorted({width for _, width in TOTALS.values()}):
-            weights = {name: rows[measure].to_numpy() for name, (measure, width) in TOTALS.items() if width == window}
-            result.update(zip(weights, arrivals.totals(list(weights.values()), time - window, time), strict=True))
-        for name, (measure, width) in TOTALS.items():
-            if width == DAY:
-                result[name] += rows[_INNER[measure]].to_numpy()[asked]
-        result["amount_max_1h"] = arrivals.largest(rows["amount"].to_numpy(), HOUR)
+    A value's first and last arrival in each period decide for any payment whether it is remembered.
+    """
+    sighting = F.struct("arrival", "delivery_id", "time")
+    extremes = aggregate_per_slice(
+        placed.withColumns({"period": _memory_period(), "earliest": sighting, "latest": sighting}),
+        ["card_id", *DISTINCT_COUNTS.values(), "period"],
+        F.col("by_time.start"),
+        F.col("by_time.stops")[_WIDTHS.index(HOUR)],
+        {"earliest": F.min, "latest": F.max},
+    )
+    weightless = [F.lit(0).alias(name) for name in (*MEASURES, "amount")]
+    sightings = F.inline(F.array_distinct(F.array("earliest", "latest")))
+    return extremes.select(*_SLICE, *DISTINCT_COUNTS.values(), sightings, *weightless)
+
+
+def _edge_totals(sliced: DataFrame, by_time: Slices) -> DataFrame:
+    """Each `payment` with what it sees of its slice's points, on top of its core's totals if it has any."""
+    first, last = by_time.first, by_time.last
+
+    def compute(rows: pa.Table, arrivals: Arrivals) -> dict[str, np.ndarray]:
+        time, place, result = rows["time"].to_numpy(), rows["slice"].to_numpy(), {}
+        now = time[arrivals.asked]
+        for width, wanted in _MEASURES_BY_WIDTH.items():
+            in_core = (last[place] - width <= time) & (time <= first[place])
+            weights = [np.where(in_core, 0, rows[measure].to_numpy()) for measure in wanted.values()]
+            result.update(zip(wanted, arrivals.totals(weights, now - width, now), strict=True))
+        result["amount_max_1h"] = arrivals.largest(rows["amount"].to_numpy(), now - HOUR, now)
+        for name in result.keys() & set(rows.column_names):
+            merge = np.add if name in TOTALS else np.maximum
+            result[name] = merge(result[name], rows[name].take(arrivals.asked).to_numpy())
         for name, column in DISTINCT_COUNTS.items():
             result[name] = arrivals.distinct(rows[column].combine_chunks().dictionary_encode().indices.to_numpy(), HOUR)
-        return pa.table(result)
-
-    schema = sliced.schema
-    fields = [
-        schema["payment"],
-        *[StructField(name, schema[measure].dataType) for name, (measure, _) in TOTALS.items()],
-        StructField("amount_max_1h", DoubleType()),
-        *[StructField(name, LongType()) for name in DISTINCT_COUNTS],
-    ]
-    return _in_arrival_order(sliced, compute, fields)
+        return result
+
+    return _in_arrival_order(sliced, compute, ["payment"], _TOTAL_TYPES | dict.fromkeys(DISTINCT_COUNTS, "long"))
+
+
+def _in_arrival_order(sliced: DataFrame, compute: Callable, carried: list[str], added: dict[str, str]) -> DataFrame:
+    """The `carried` columns of the points that have a payment, and those `added` by `compute` per slice."""
+
+    def answer(rows: pa.Table, group: np.ndarray) -> pa.Table:
+        asked = np.flatnonzero(rows["payment"].is_valid().to_numpy())
+        results = compute(rows, Arrivals(group, rows["arrival"].to_numpy(), rows["time"].to_numpy(), MEMORY, asked))
+        return pa.table({name: rows[name].take(asked) for name in carried} | {name: results[name] for name in added})
+
+    kept = [StructField(field.name, field.dataType) for field in sliced.select(*carried).schema]
+    schema = StructType([*kept, *StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in added.items()))])
+    ordered = sliced.repartition(*_SLICE).sortWithinPartitions(*_SLICE, "arrival", "delivery_id")
+    return ordered.mapInArrow(per_whole_groups(_SLICE, answer), schema)
 
 
 def late_corrections(streamed: DataFrame, backfilled: DataFrame) -> DataFrame:

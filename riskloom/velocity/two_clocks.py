@@ -138,20 +138,20 @@ def _memory_spans(group: np.ndarray, arrival: np.ndarray, memory: int) -> tuple[
 class Arrivals:
     """Rows sorted by group and arrival. A row sees itself and its group's rows of the last `memory`.
 
-    Results are for the rows at the positions `asked`, whose event times are `asked_time`.
+    Results are for the rows at the positions `asked`.
     """
 
     def __init__(self, group: np.ndarray, arrival: np.ndarray, time: np.ndarray, memory: int, asked: np.ndarray):
         self._group, self._arrival, self._time, self._memory = group, arrival, time, memory
-        self._asked, self.asked_time = asked, time[asked]
+        self.asked = asked
         self._oldest = _memory_spans(group, arrival, memory)[0][asked]
         self._index = RangeIndex(group, time)
 
     def totals(self, weights: Sequence[np.ndarray], since: np.ndarray, until: np.ndarray) -> list[np.ndarray]:
         return self._index.totals(weights, self._seen(since, until))
 
-    def largest(self, values: np.ndarray, width: int) -> np.ndarray:
-        return self._index.largest(values, self._seen(self.asked_time - width, self.asked_time))
+    def largest(self, values: np.ndarray, since: np.ndarray, until: np.ndarray) -> np.ndarray:
+        return self._index.largest(values, self._seen(since, until))
 
     def distinct(self, codes: np.ndarray, width: int) -> np.ndarray:
         """The number of different codes that each row sees in its window of event time.
@@ -159,13 +159,13 @@ class Arrivals:
         On arrival a row adds its code to the windows that no remembered row of that code reaches.
         When it is forgotten, it takes the code from the windows that no later row reaches.
         """
-        added, taken = self._reached_alone(codes, width)
-        start = self._index.narrowed(self._seen(self.asked_time - width, self.asked_time)._replace(start=0)).start
-        arrived = self._seen(np.full_like(start, -_NEVER), self.asked_time)._replace(start=start)
+        now, (added, taken) = self._time[self.asked], self._reached_alone(codes, width)
+        start = self._index.narrowed(self._seen(now - width, now)._replace(start=0)).start
+        arrived = self._seen(np.full_like(start, -_NEVER), now)._replace(start=start)
         return self._count_covering(added, arrived) - self._count_covering(taken, arrived._replace(stop=self._oldest))
 
     def _seen(self, since: np.ndarray, until: np.ndarray) -> Questions:
-        return Questions(self._group[self._asked], self._oldest, self._asked + 1, since, until)
+        return Questions(self._group[self.asked], self._oldest, self.asked + 1, since, until)
 
     def _reached_alone(self, codes: np.ndarray, width: int) -> Iterator[np.ndarray]:
         """The window ends [begin, end) whose windows hold a row but no earlier, and no later, row of its code."""

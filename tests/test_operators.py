@@ -10,6 +10,7 @@ from riskloom.operators import skew
 from riskloom.operators.episodes import firing_episodes
 from riskloom.operators.ordered import describe_exactly, number_rows, running_totals
 from riskloom.operators.rows import small_frame
+from riskloom.operators.spans import aggregate_per_slice
 from riskloom.operators.timeline import as_of_join
 from tests.builders import at, settings
 from tests.compare import rows_of
@@ -104,6 +105,13 @@ def test_a_lookup_lets_adaptive_execution_split_a_hot_key(spark):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_rows_reach_exactly_the_slices_of_their_span(spark):
+    spans = [(start, stop, 1 + 31 * start + stop) for start in range(19) for stop in range(19)]
+    rows = small_frame(spark, spans, "a long, b long, value long")
+    sums = aggregate_per_slice(rows, [], F.col("a"), F.col("b"), {"value": F.sum})
+    assert dict(sums.collect()) == {n: sum(value for a, b, value in spans if a <= n < b) for n in range(18)}
+
+
 def test_an_episode_fires_only_after_its_hold(spark):
     spans = [("a", 0, 1, 0.2), ("a", 3, 3, 0.3), ("a", 4, 5, 0.9), ("b", 2, 2, 0.5)]
     frame = small_frame(spark, spans, "series string, first_minute long, last_minute long, value double")

@@ -1,7 +1,9 @@
+import random
 from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -47,10 +49,23 @@ def test_a_hot_card_is_spread_over_tasks(work, finely_split):
         assert largest_share_of_a_task(features) < 1 / 3
 
 
-def test_the_backfill_spreads_even_the_payments_of_one_instant(work, finely_split):
-    features = with_velocity(work.frame(CARD_TRANSACTIONS, [payment(number, at()) for number in range(800)]))
-    assert largest_share_of_a_task(features) < 1 / 3
-    assert features.select("tx_count_1m", "amount_sum_24h").distinct().collect() == [(800, 8000)]
+def test_even_the_copies_of_one_payment_are_spread_over_tasks(work, finely_split):
+    copies = work.frame(CARD_TRANSACTIONS, [payment(number, at()) for number in range(1, 801)])
+    with_hindsight, at_arrival = with_velocity(copies), with_velocity_at_arrival(copies, "record_id")
+    assert largest_share_of_a_task(with_hindsight) < 1 / 3 and largest_share_of_a_task(at_arrival) < 1 / 3
+    assert with_hindsight.select("tx_count_1m", "amount_sum_24h").distinct().collect() == [(800, 8000)]
+    seen = at_arrival.select("record_id", "tx_count_1m", "amount_sum_24h", "distinct_merchants_1h")
+    assert sorted(seen.collect()) == [(number, number, 10 * number, 1) for number in range(1, 801)]
+
+
+@pytest.mark.parametrize("shop_share", [1, 0.02], ids=["many merchants", "rare other merchants"])
+def test_a_burst_that_trickles_in_over_days_equals_brute_force(work, finely_split, shop_share):
+    rng, usual = random.Random(9), {"merchant_id": "shop-1", "country_code": "US"}
+    burst = [{**row, "card_id": "fleet", "event_time": at(seconds=20 * rng.randrange(250))} for row in PAYMENTS]
+    burst = [row if rng.random() < shop_share else row | usual for row in burst]
+    features = with_velocity_at_arrival(work.frame(CARD_TRANSACTIONS, burst), "record_id", keep=["record_id"])
+    expected = {row["record_id"]: brute_force.velocity(row, brute_force.remembered(row, burst)) for row in burst}
+    assert by_record(features) == expected
 
 
 def test_absurd_amounts_neither_fail_nor_blur_later_windows(work, any_layout):
@@ -98,7 +113,7 @@ def test_frames_on_two_clocks_equal_their_definition(rows):
     arrivals = Arrivals(group, arrival, time, memory, place)
     for total in arrivals.totals([code, code.astype(float)], time - width, time):
         assert total.tolist() == (sees @ code).tolist()
-    assert arrivals.largest(code.astype(float), width).tolist() == [code[seen].max() for seen in sees]
+    assert arrivals.largest(code.astype(float), time - width, time).tolist() == [code[seen].max() for seen in sees]
     assert arrivals.distinct(code, width).tolist() == [len(set(code[seen])) for seen in sees]
 
 
