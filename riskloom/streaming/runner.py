@@ -1,8 +1,9 @@
 """Opening streams and running them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -48,8 +49,17 @@ def without_copies(stream: DataFrame, identity: list[str], time: str, max_latene
     By default no row is ever too late, and Spark's state grows with the stream. `max_lateness`, such
     as "2 days", sets a watermark that bounds this and all later state and ignores rows behind it.
     """
-    bounded = stream.withWatermark(time, max_lateness) if max_lateness else stream
-    return bounded.dropDuplicates([*identity, time])
+    keys = [*identity, time]
+
+    # A stream's dropDuplicates shuffles every copy to one task, so most are dropped where they are read.
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("place", pa.arange(0, batch.num_rows))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("place", "min")])
+            yield batch.take(firsts["place_min"].combine_chunks())
+
+    thinned = stream.mapInArrow(drop_nearby_copies, stream.schema)
+    return (thinned.withWatermark(time, max_lateness) if max_lateness else thinned).dropDuplicates(keys)
 
 
 def start(writer: DataStreamWriter, checkpoint: str, pace: Pace) -> StreamingQuery:

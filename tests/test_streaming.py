@@ -32,7 +32,7 @@ from riskloom.sources.tables import (
 from riskloom.sources.versioned import VersionedTable
 from riskloom.streaming import joins, learning, metrics, payments, scoring
 from riskloom.streaming.replay import stage_replay
-from riskloom.streaming.runner import Pace
+from riskloom.streaming.runner import Pace, read_stream, start_file_sink, without_copies
 from tests.builders import (
     at,
     call,
@@ -247,6 +247,15 @@ def test_request_rates_count_late_rows_and_no_copies(work, small_data_dir):
     assert_matches_sql(rates, "request_rates_stream", small_data_dir)
 
 
+def test_a_flood_of_copies_is_thinned_before_it_is_shuffled(spark, work):
+    source = work.add(REQUEST_LOG, [call(1, at())] * 5000 + [call(2, at(), latency_ms=None)])
+    calls = without_copies(read_stream(spark, REQUEST_LOG, source), ["log_id"], "logged_at", None)
+    stream = start_file_sink(calls, work / "calls", work / "checkpoint", Pace())
+    stream.awaitTermination()
+    assert spark.read.parquet(work / "calls").count() == 2
+    assert stream.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
+
+
 def test_a_lateness_bound_ignores_only_the_rows_behind_it(spark, work):
     for minutes in ([0], [120], [121], [0, 119]):
         source = work.add(REQUEST_LOG, [call(10 * minute + len(minutes), at(minutes=minute)) for minute in minutes])
