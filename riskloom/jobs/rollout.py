@@ -27,7 +27,7 @@ def promote_shadow_models(
     shadow_minutes: int = SHADOW_MINUTES,
     tolerance: float = AUC_TOLERANCE,
 ) -> DataFrame:
-    """Judge every shadow version against the primary, and promote those that do not regress.
+    """Assess every shadow version against the primary, and promote those that do not regress.
 
     The comparison is added to the table `runs`. Versions are promoted from the oldest to the newest,
     and none that has been in production before, so a rerun repeats nothing and undoes no rollback.
@@ -35,8 +35,8 @@ def promote_shadow_models(
     scored, folder = SCORED_TRANSACTIONS.read(spark, decisions), f"{runs}/check={folder_stamp(checked_at)}"
     if not files.exists(spark, folder):
         results, verdicts = SHADOW_RESULTS.read(spark, shadow_results), FRAUD_OUTCOMES.read(spark, outcomes)
-        judged = promotion_verdicts(results, scored, verdicts, checked_at, shadow_minutes, tolerance)
-        write_once(judged.withColumn("checked_at", instant(checked_at)), folder)
+        assessed = promotion_verdicts(results, scored, verdicts, checked_at, shadow_minutes, tolerance)
+        write_once(assessed.withColumn("checked_at", instant(checked_at)), folder)
     comparison = read_output(spark, folder).drop("checked_at")
     models = ModelRegistry(spark, registry)
     if models.version_of(PRODUCTION) is None:
