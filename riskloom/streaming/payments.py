@@ -63,7 +63,8 @@ def _velocity_step(spark: SparkSession, checkpoint: str, delivery_id: str, keep:
 
     def add_velocity(payments: DataFrame, batch_id: int) -> DataFrame:
         earlier = cards.advance(batch_id, payments.select(delivery_id, *REMEMBERED_COLUMNS))
-        return with_velocity_at_arrival(payments, delivery_id, earlier, keep)
+        # The cards' history is read several times, so it is picked out of the whole history only once.
+        return with_velocity_at_arrival(payments, delivery_id, checkpointed(earlier) if batch_id else None, keep)
 
     return add_velocity
 

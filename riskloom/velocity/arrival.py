@@ -68,7 +68,9 @@ def with_velocity_at_arrival(
 
 
 def _hot_card_totals(points: DataFrame) -> DataFrame:
+    """Place the points on both clocks, sum their cores by arrival, then add their edges by event time."""
     rows, time_slices, arrival_slices = _slice_counts(points)
+    # The sample, about 500,000 rows at most, only places the cuts. Any cuts give the same features.
     sampled = in_sample("delivery_id", rate=min(_SAMPLES_PER_SLICE * arrival_slices / rows, 1), purpose="slices")
     sample = points.filter(sampled).select("time", "arrival", "delivery_id").collect()
     by_time = Slices.balancing([(row.time, row.delivery_id) for row in sample], _WIDTHS, time_slices)
@@ -96,7 +98,7 @@ def _slice_counts(points: DataFrame) -> tuple[int, int, int]:
     )
     rows, stand_ins = hours.agg(F.sum("rows"), F.max("stand_ins")).first()
     count = min(_SLICES_PER_PARTITION * shuffle_partitions(points), math.isqrt(rows), _MOST_SLICES)
-    return rows, min(count, len(_WIDTHS) * rows // stand_ins), count
+    return rows, min(count, len(_WIDTHS) * rows // max(stand_ins, 1)), count
 
 
 def _memory_period() -> Column:

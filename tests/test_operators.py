@@ -57,6 +57,14 @@ def test_no_task_numbers_a_whole_hot_group(skewed, finely_split):
     assert max(row[1] for row in numbered.groupBy(F.spark_partition_id()).count().collect()) < 600 / 4
 
 
+def test_running_totals_survive_the_loss_of_all_shuffle_output(spark, skewed, finely_split):
+    totals = running_totals(skewed, ["key"], ["id"], ["value"])
+    before = sorted(totals.collect(), key=lambda row: row.id)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(totals.collect(), key=lambda row: row.id) == before
+
+
 def test_exact_quantiles_interpolate_like_numpy(skewed, finely_split):
     described = describe_exactly(skewed, ["key"], "value", {"low": 0.0, "median": 0.5, "tail": 0.999}).collect()
     for row in described:
