@@ -46,6 +46,15 @@ def date_by_name(spark: SparkSession, pattern: str) -> None:
         system.setTimes(file, 1000 * second, -1)
 
 
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Rename the folder's files that end in `old`, for formats whose names Spark's writers do not know."""
+    system, pattern = _resolve(spark, f"{folder}/*{old}")
+    for status in system.globStatus(pattern) or []:
+        path = status.getPath()
+        if not system.rename(path, _resolve(spark, path.toString().removesuffix(old) + new)[1]):
+            raise OSError(f"cannot rename {path.toString()}")
+
+
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small file. An existing file is an error."""
     system, path = _resolve(spark, location)
@@ -85,6 +94,14 @@ class OwnFolders:
     def __init__(self, spark: SparkSession):
         self._spark, self._published = spark, set()
 
+    def create(self, parent: str, purpose: str) -> str:
+        """Make a folder under a new, random name."""
+        folder = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+        system, path = _resolve(self._spark, folder)
+        system.mkdirs(path)
+        self._published.add(folder)
+        return folder
+
     @contextmanager
     def publishing(self, folder: str) -> Iterator[str]:
         with publishing(self._spark, folder) as draft:

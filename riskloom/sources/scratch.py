@@ -2,10 +2,16 @@
 
 import tempfile
 import uuid
+from typing import Self
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.sources.files import OwnFolders
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ROW_GROUP_BYTES = 32 << 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This session's checkpoint folder. Only a single-machine session may do without the setting."""
@@ -37,3 +43,36 @@ def staged_by(rows: DataFrame, column: str) -> DataFrame:
     folder = scratch_folder(spark, column)
     rows.hint("rebalance", column).write.partitionBy(column).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """The rows as a compressed table in the shared folder, which later steps read column by column."""
+    return _as_table(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+class Scratch:
+    """Intermediate tables that are removed when the `with` block ends. Results must be `stored` before that."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folders = spark, OwnFolders(spark)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._folders.keep_only([])
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        return _as_table(rows, f"{self._folders.create(shared_folder(self._spark), 'step')}/rows")
+
+
+def _as_table(rows: DataFrame, folder: str) -> DataFrame:
+    """Once the table is written nothing needs the shuffle files behind it, so Spark is told to free them."""
+    spark = rows.sparkSession
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder, compression="zstd")
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(rows.schema).parquet(folder)
