@@ -124,7 +124,7 @@ def sliding(values: np.ndarray, size: int, combine: Callable[[np.ndarray, np.nda
 
 
 def window_hashes(values: np.ndarray, size: int) -> np.ndarray:
-    return scrambled(sliding(values, size, lambda left, right: scrambled(left) + right))
+    return scrambled(sliding(values, size, lambda left, right: scrambled(left) + right) + np.uint64(size))
 
 
 def window_codes(codes: np.ndarray, size: int) -> np.ndarray:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.core.arrays import run_bounds
 from riskloom.operators.rows import stack
-from riskloom.operators.skew import MOST_BROADCAST_ROWS, lookup
+from riskloom.operators.skew import MOST_BROADCAST_ROWS
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -48,7 +48,7 @@ def with_match(rows: DataFrame, key: Column, table: DataFrame, derive: Callable[
     """Add the fields of `derive(match)`, where `match` is the table's row with that `key`, or null."""
     key_name, match = spare_name(), spare_name()
     packed = table.select(F.col("key").alias(key_name), F.struct(*table.drop("key").columns).alias(match))
-    joined = lookup(rows.withColumn(key_name, key), packed, [key_name])
+    joined = rows.withColumn(key_name, key).join(packed, key_name, "left")
     return with_fields(joined, derive(F.col(match))).drop(key_name, match)
 
 

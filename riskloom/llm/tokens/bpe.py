@@ -120,12 +120,12 @@ class _MergedPieces(dict):
         if self._room < 0:
             self.clear()
             self._room = _CACHE_BYTES
-        ids = self[piece] = _merged(piece.encode(), self._rank_of)
+        ids = self[piece] = merge_piece(piece.encode(), self._rank_of)
         self._room -= _ENTRY_BYTES + len(piece) + 8 * len(ids)
         return ids
 
 
-def _merged(piece: bytes, rank_of: Callable[[bytes], int | None]) -> tuple[int, ...]:
+def merge_piece(piece: bytes, rank_of: Callable[[bytes], int | None]) -> tuple[int, ...]:
     """Merge the adjacent pair of lowest rank, the leftmost of equals, until no pair is a token."""
     size = len(piece)
     end_of, start_before = list(range(1, size + 2)), list(range(-1, size))
