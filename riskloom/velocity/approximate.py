@@ -1,8 +1,8 @@
 """Velocity that trades the exact start of a window for speed on cards with enormous traffic.
 
-A hot card's windows start at the beginning of a three-minute slot: up to three minutes early, never
-late. Its payments then leave the windows a slot at a time instead of one by one, which spares the
-sweep most of its rows. Other cards are cheap and stay exact.
+Every card's windows start at the beginning of a three-minute slot: up to three minutes early, never
+late. Payments then leave the windows a slot at a time instead of one by one, which spares the sweep
+over a hot card most of its rows. Being hot does not change a card's estimates.
 """
 
 from collections.abc import Sequence
@@ -26,7 +26,7 @@ def with_estimated_velocity(payments: DataFrame, keep: Sequence[str] | None = No
     """Add the hourly and daily counts and sums, and the hour's distinct merchants."""
     points = measures.as_points(payments, keep)
     hot = measures.hot_cards(points).overall
-    parts = [windowed_totals(points if hot is None else points.filter(~hot))]
+    parts = [windowed_totals(points if hot is None else points.filter(~hot), slot=SLOT)]
     if hot is not None:
         parts.append(swept_totals(points.filter(hot), _TOTALS, _DISTINCT_COUNTS, SLOT))
     return stack(*[measures.payments_with_features(part, ESTIMATED_FEATURES) for part in parts])

@@ -9,14 +9,17 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from riskloom.jobs.payments import backfill_velocity, correct_velocity
+from riskloom.models.examples import offline_features
+from riskloom.operators.skew import HOT_KEY_SETTING
 from riskloom.plans.velocity.queries import velocity_approx
-from riskloom.sources.tables import CARD_TRANSACTIONS
+from riskloom.sources.tables import CARD_STATS, CARD_TRANSACTIONS, MERCHANT_STATS
 from riskloom.sources.versioned import VersionedTable
 from riskloom.streaming.payments import stream_velocity
+from riskloom.velocity.approximate import with_estimated_velocity
 from riskloom.velocity.arrival import with_velocity_at_arrival
 from riskloom.velocity.backfill import with_velocity
 from riskloom.velocity.two_clocks import Arrivals, per_whole_groups
-from tests import brute_force
+from tests import brute_force, builders
 from tests.builders import at, payment, unruly_payments
 from tests.compare import assert_same_rows, rows_of
 
@@ -77,6 +80,31 @@ def test_absurd_amounts_neither_fail_nor_blur_later_windows(work, any_layout):
         assert sums[:4] == [(1e300, 1e300), (1e300, 5e299), (1e300, 1e300 / 3), (10.01, 0.01)]
 
 
+def test_the_mean_of_huge_amounts_is_rounded_to_the_even_cent(work):
+    amounts = [1e12 + 0.01, 0.04, 0.01]
+    payments = work.frame(CARD_TRANSACTIONS, [payment(n, at(seconds=n), amount=a) for n, a in enumerate(amounts)])
+    for features in (with_velocity(payments), with_velocity_at_arrival(payments, "record_id")):
+        means = [row["amount_avg_1h"] for row in rows_of(features, "record_id")]
+        assert means == [1_000_000_000_000.01, 500_000_000_000.02, 333_333_333_333.35]
+
+
+def test_without_hot_cards_the_payments_are_shuffled_by_card_once(work, capsys):
+    payments = work.frame(CARD_TRANSACTIONS, PAYMENTS)
+    for features in (with_velocity(payments), with_estimated_velocity(payments)):
+        features.explain()
+        assert capsys.readouterr().out.count("Exchange") == 1
+    profiles = [work.frame(table, []) for table in (CARD_STATS, MERCHANT_STATS)]
+    offline_features(payments.select("record_id"), payments, *profiles).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(card_id") == 1
+
+
+def test_estimates_do_not_depend_on_which_cards_are_hot(spark, work):
+    payments = work.frame(CARD_TRANSACTIONS, PAYMENTS)
+    without_hot_cards = with_estimated_velocity(payments).toArrow()
+    with builders.settings(spark, {HOT_KEY_SETTING: "20"}):
+        assert_same_rows(with_estimated_velocity(payments), without_hot_cards)
+
+
 def test_estimates_lie_between_the_exact_window_and_one_three_minutes_longer(spark, work, finely_split):
     work.add(CARD_TRANSACTIONS, [*PAYMENTS, payment(-1, None), payment(-2, at(), amount=-5.0)])
     estimates = by_record(velocity_approx(spark, work.data_dir))
