@@ -1,4 +1,4 @@
--- The requests whose body is an object in which every known field has a type that it may have.
+-- The requests whose body is an object in which every known field is null or has its declared type.
 SELECT request_id, received_at, body
 FROM (
     SELECT *, TRY_CAST(payload AS JSON) AS body,
@@ -8,14 +8,12 @@ FROM (
 )
 WHERE json_type(body) = 'OBJECT'
   AND coalesce(json_type(body, '$.velocity') IN ('OBJECT', 'NULL'), true)
-  AND coalesce(json_type(body, '$.mcc') IN ('UBIGINT', 'BIGINT'), true)
-  AND list_bool_and([coalesce(json_type(body, '$.' || field) = 'VARCHAR', true)
-                     FOR field IN ['event_id', 'card_id', 'merchant_id', 'merchant_category', 'currency',
+  AND list_bool_and([coalesce(json_type(body, '$.' || field) IN ('VARCHAR', 'NULL'), true)
+                     FOR field IN ['event_id', 'timestamp', 'card_id', 'merchant_id', 'merchant_category', 'currency',
                                    'country_code', 'pos_type']])
-  AND coalesce(json_type(body, '$.timestamp') IN ('VARCHAR', 'NULL'), true)
   AND list_bool_and([coalesce(json_type(body, '$.' || field) IN ('UBIGINT', 'BIGINT', 'NULL'), true)
-                     FOR field IN ['timestamp_unix_ms', 'timestamp_epoch_ms', 'hour_of_day', 'day_of_week']])
-  AND list_bool_and([coalesce(json_type(body, '$.' || field) IN ('UBIGINT', 'BIGINT', 'DOUBLE'), true)
+                     FOR field IN ['timestamp_unix_ms', 'timestamp_epoch_ms', 'hour_of_day', 'day_of_week', 'mcc']])
+  AND list_bool_and([coalesce(json_type(body, '$.' || field) IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'NULL'), true)
                      FOR field IN ['amount', 'card_risk_score', 'merchant_fraud_rate_30d', 'merchant_avg_amount',
                                    'card_avg_spend_30d']
                                   || ['velocity_' || suffix FOR suffix IN velocity_names]

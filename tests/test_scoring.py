@@ -26,12 +26,13 @@ def test_decoding_keeps_what_was_sent_fills_defaults_and_rejects_wrong_types(spa
     accepted = [
         {"event_id": "evt-1", "amount": 42.5, "mcc": -1, "velocity": {"tx_count_1m": 2, "other": "x"}, "memo": [1]},
         {"timestamp": None, "hour_of_day": None, "velocity": None},
+        {"card_risk_score": None, "currency": None, "mcc": None, "velocity": {"tx_count_1h": None}},
     ]
     # Deliberately broken bodies, made up for this test.
-    rejected = [{"amount": "31.9"}, {"amount": True}, {"card_risk_score": None}, {"card_id": 7}, {"mcc": 52.0}]
-    rejected += [{"velocity": [1]}, {"velocity": {"tx_count_1h": "many"}}, {"velocity": {"tx_count_1h": None}}]
+    rejected = [{"amount": "31.9"}, {"amount": True}, {"card_id": 7}, {"mcc": 52.0}]
+    rejected += [{"velocity": [1]}, {"velocity": {"tx_count_1h": "many"}}]
     add_requests(work, [*accepted, *rejected, "[]", '{"amount": 1', None])
-    sent, defaults = rows_of(queries.request_decode(spark, work.data_dir), "request_id")
+    sent, defaults, nulls = rows_of(queries.request_decode(spark, work.data_dir), "request_id")
     no_velocity = dict.fromkeys(VELOCITY_FEATURES, 0.0)
     assert {name: value for name, value in defaults.items() if value} == {
         "request_id": 1,
@@ -43,8 +44,9 @@ def test_decoding_keeps_what_was_sent_fills_defaults_and_rejects_wrong_types(spa
     }
     changed = {"event_id": "evt-1", "amount": 42.5, "mcc": -1, "velocity": {**no_velocity, "tx_count_1m": 2.0}}
     assert sent == {**defaults, **changed, "request_id": 0}
+    assert nulls == {**defaults, "request_id": 2}
     errors = [row["error"] for row in rows_of(queries.request_rejections(spark, work.data_dir), "request_id")]
-    blamed = ["amount", "amount", "card_risk_score", "card_id", "mcc", "velocity", *["velocity.tx_count_1h"] * 2]
+    blamed = ["amount", "amount", "card_id", "mcc", "velocity", "velocity.tx_count_1h"]
     assert errors == [f"wrong_type:{field}" for field in blamed] + ["malformed"] * 3
 
 
