@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.jobs import (
     artifacts,
+    audits,
     drift,
     learning,
     lifecycle,
     payments,
     profiles,
+    rehearsal,
     rollout,
     scoring,
     telemetry,
@@ -26,7 +28,7 @@ from riskloom.models.registry import NoPreviousVersion
 from riskloom.plans.catalog import all_queries
 from riskloom.session import build_session
 from riskloom.sources.versioned import save
-from riskloom.streaming import joins, metrics, replay
+from riskloom.streaming import joins, metrics, replay, results
 from riskloom.streaming import learning as learning_streams
 from riskloom.streaming import payments as payment_streams
 from riskloom.streaming import scoring as scoring_streams
@@ -61,7 +63,9 @@ JOBS = (
     scoring.score_requests,
     scoring.rescore_decisions,
     scoring_streams.serve_requests,
+    scoring_streams.serve_adaptively,
     scoring_streams.serve_with_shadow,
+    results.publish_results,
     scoring_streams.feed_learner_queue,
     training.build_training_set,
     training.train_model,
@@ -78,6 +82,9 @@ JOBS = (
     rollout.roll_back_model,
     rollout.alias_history,
     lifecycle.run_cycle,
+    rehearsal.rehearse_lifecycle,
+    audits.backtest_history,
+    audits.report_serving_skew,
     joins.match_delayed_labels,
     joins.match_shadow_results,
     learning.standardize_feedback,

@@ -1,6 +1,7 @@
 """Jobs on the payment archive and the live feed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.functions.clock import utc_date
 from riskloom.operators.concurrent import side_by_side
@@ -8,6 +9,7 @@ from riskloom.operators.rows import stack
 from riskloom.operators.skew import spread
 from riskloom.payments.deliveries import ARCHIVE, LIVE, as_stored_payments, surviving_deliveries
 from riskloom.payments.messages import (
+    PAYMENT_TOPIC,
     TOPIC_PARTITIONS,
     accepted_messages,
     dead_letters,
@@ -15,10 +17,11 @@ from riskloom.payments.messages import (
     topic_messages,
 )
 from riskloom.payments.validation import VALID, rejected_payments, valid_payments, validate_payments
-from riskloom.sources import files
+from riskloom.sources import files, kafka
 from riskloom.sources.scratch import checkpointed
-from riskloom.sources.sinks import append_new, next_run_folder, partitions_of, read_output, write_sorted
+from riskloom.sources.sinks import append_new, partitions_of, read_output
 from riskloom.sources.tables import CARD_TRANSACTIONS, RAW_MESSAGES
+from riskloom.sources.topics import send
 from riskloom.sources.versioned import VersionedTable, save
 from riskloom.velocity.arrival import late_corrections
 from riskloom.velocity.backfill import with_velocity
@@ -36,13 +39,13 @@ def validate_archive(spark: SparkSession, archive: str, output: str) -> DataFram
     return clean.unionByName(quarantined)
 
 
-def publish_topic(spark: SparkSession, archive: str, output: str, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
-    """Write the valid archive as JSON messages keyed by card: one folder per partition, in offset order."""
-    messages = topic_messages(valid_payments(CARD_TRANSACTIONS.read(spark, archive)), partitions)
-    folder = next_run_folder(spark, output)
-    with files.publishing(spark, folder) as draft:
-        write_sorted(messages, draft, ["partition_offset"], ["partition_no"], "parquet")
-    return spark.read.schema(messages.schema).parquet(folder).select(*messages.columns)
+def publish_topic(spark: SparkSession, archive: str, destination: str, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
+    """Send the valid archive as JSON messages keyed by card, in offset order, to a broker or a folder."""
+    messages = topic_messages(CARD_TRANSACTIONS.read(spark, archive), partitions)
+    to_broker = kafka.is_topic(destination)
+    run = "" if to_broker else f"run={files.next_number(spark, destination, 'run')}"
+    send(messages.withColumn("topic", F.lit(PAYMENT_TOPIC)), destination, run, ["partition_offset"])
+    return messages if to_broker else read_output(spark, f"{destination}/{run}").drop("topic")
 
 
 def merge_offline_store(spark: SparkSession, archive: str, messages: str, table: str, quarantine: str) -> DataFrame:

@@ -5,12 +5,13 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.clock import folder_stamp, to_micros, utc_date
+from riskloom.functions.clock import folder_stamp, instant, to_micros, utc_date
 from riskloom.operators.concurrent import side_by_side
 from riskloom.operators.rows import stack
 from riskloom.payments.validation import valid_payments
 from riskloom.profiles.build import card_profiles, merchant_profiles
-from riskloom.profiles.views import CARD_VIEW, MERCHANT_VIEW, VERSION_ORDER, VIEWS, ProfileView
+from riskloom.profiles.views import CARD_VIEW, MERCHANT_VIEW, PROFILE_LIFE, VERSION_ORDER, VIEWS, ProfileView
+from riskloom.sources.sinks import KEY_BUCKETS, bucket_of, partitions_of
 from riskloom.sources.tables import CARD_STATS, CARD_TRANSACTIONS, FRAUD_OUTCOMES, MERCHANT_STATS
 from riskloom.sources.versioned import VersionedTable
 
@@ -40,37 +41,43 @@ def build_merchant_profiles(
 
 
 def materialize_profiles(
-    spark: SparkSession, card_stats: str, merchant_stats: str, store: str, end: datetime
+    spark: SparkSession, card_stats: str, merchant_stats: str, store: str, end: datetime, buckets: int = KEY_BUCKETS
 ) -> DataFrame:
     """Bring the online store up to `end`, reading only the versions since each view's last load.
 
-    The store holds one row per card and merchant whose profile has not expired. A view's rows and
-    its end time are stored in one step, so a stopped load can simply be run again.
+    The store serves one row per card and merchant whose profile has not expired. A new store is split
+    into `buckets`, and a load rewrites only those with new versions. A view's rows and its end time
+    are stored in one step, so a stopped load can simply be run again.
     """
     side_by_side(
         spark,
-        lambda: _load_view(spark, CARD_VIEW, card_stats, store, end),
-        lambda: _load_view(spark, MERCHANT_VIEW, merchant_stats, store, end),
+        lambda: _load_view(spark, CARD_VIEW, card_stats, store, end, buckets),
+        lambda: _load_view(spark, MERCHANT_VIEW, merchant_stats, store, end, buckets),
     )
     return read_online_store(spark, store)
 
 
-def _load_view(spark: SparkSession, view: ProfileView, source: str, store: str, end: datetime) -> None:
-    table = VersionedTable(spark, f"{store}/{view.name}")
-    versions, loaded_until = view.table.read(spark, source), table.notes().get("loaded_until")
-    if loaded_until is not None:
-        if to_micros(end) <= loaded_until:
+def _load_view(spark: SparkSession, view: ProfileView, source: str, store: str, end: datetime, buckets: int) -> None:
+    table = VersionedTable(spark, f"{store}/{view.name}", "bucket")
+    notes = {"buckets": buckets, **table.notes()}
+    versions, changed = view.table.read(spark, source).select("*", bucket_of(view.key, notes["buckets"])), []
+    if "loaded_until" in notes:
+        if to_micros(end) <= notes["loaded_until"]:
             return
-        newer = versions.filter(F.col("event_timestamp") > F.timestamp_micros(F.lit(loaded_until)))
-        versions = stack(table.read(), newer)
-    table.replace(view.served_at(versions, end), notes={"loaded_until": to_micros(end)})
+        time = F.col("event_timestamp")
+        newer = versions.filter((time > F.timestamp_micros(F.lit(notes["loaded_until"]))) & (time <= instant(end)))
+        changed = partitions_of(newer, "bucket")
+        versions = stack(table.read(changed), newer)
+    table.replace(view.served_at(versions, end), changed, notes={**notes, "loaded_until": to_micros(end)})
 
 
 def read_online_store(spark: SparkSession, store: str) -> DataFrame:
     """Both views of the online store as one table, keyed by `feature_view` and `entity_id`."""
     parts = []
     for view in VIEWS:
-        served = VersionedTable(spark, f"{store}/{view.name}").read()
+        table = VersionedTable(spark, f"{store}/{view.name}")
+        oldest = F.timestamp_micros(F.lit(table.notes()["loaded_until"] - PROFILE_LIFE))
+        served = table.read().filter(F.col("event_timestamp") >= oldest).drop("bucket")
         values = served.drop(view.key, *VERSION_ORDER).columns
         identity = F.lit(view.name).alias("feature_view"), F.col(view.key).alias("entity_id")
         parts.append(served.select(*identity, *VERSION_ORDER, *values))

@@ -1,5 +1,6 @@
 """Moving models into and out of production."""
 
+import logging
 from dataclasses import astuple
 from datetime import UTC, datetime
 
@@ -12,9 +13,11 @@ from riskloom.models.registry import ModelRegistry
 from riskloom.monitoring.shadow import AUC_TOLERANCE, SHADOW_MINUTES, promotion_verdicts
 from riskloom.operators.rows import small_frame
 from riskloom.sources import files
-from riskloom.sources.sinks import read_output, write_once
+from riskloom.sources.sinks import read_output, require_parameters, write_once
 from riskloom.sources.tables import FRAUD_OUTCOMES, MODEL_TREES, SCORED_TRANSACTIONS, SHADOW_RESULTS
 
+_log = logging.getLogger(__name__)
+
 
 def promote_shadow_models(
     spark: SparkSession,
@@ -31,21 +34,28 @@ def promote_shadow_models(
 
     The comparison is added to the table `runs`. Versions are promoted from the oldest to the newest,
     and none that has been in production before, so a rerun repeats nothing and undoes no rollback.
+    A registry that holds models never gets a production version that it cannot load.
     """
     scored, folder = SCORED_TRANSACTIONS.read(spark, decisions), f"{runs}/check={folder_stamp(checked_at)}"
+    inputs = {"shadow_results": shadow_results, "decisions": decisions, "outcomes": outcomes}
+    asked = {**inputs, "shadow_minutes": shadow_minutes, "tolerance": tolerance}
     if not files.exists(spark, folder):
         results, verdicts = SHADOW_RESULTS.read(spark, shadow_results), FRAUD_OUTCOMES.read(spark, outcomes)
         assessed = promotion_verdicts(results, scored, verdicts, checked_at, shadow_minutes, tolerance)
-        write_once(assessed.withColumn("checked_at", instant(checked_at)), folder)
+        write_once(assessed.withColumn("checked_at", instant(checked_at)), folder, parameters=asked)
+    require_parameters(spark, folder, asked)
     comparison = read_output(spark, folder).drop("checked_at")
     models = ModelRegistry(spark, registry)
     if models.version_of(PRODUCTION) is None:
         served = scored.filter(F.col("scored_at") <= instant(checked_at))
-        if latest := served.orderBy(F.desc("scored_at"), F.desc("decision_id")).select("model_version").first():
+        latest = served.orderBy(F.desc("scored_at"), F.desc("decision_id")).select("model_version").first()
+        if latest and models.can_serve(latest.model_version):
             models.start_history(PRODUCTION, latest.model_version)
     winners = comparison.filter(F.col("verdict") == "promote")
     for _, version in sorted(winners.select(F.unix_micros("started_at"), "shadow_model_version").collect()):
-        if not models.has_held(PRODUCTION, version):
+        if not models.can_serve(version):
+            _log.warning("version %s has earned promotion, but %s does not hold it", version, registry)
+        elif not models.has_held(PRODUCTION, version):
             models.promote(version, checked_at)
     return comparison
 

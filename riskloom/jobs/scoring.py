@@ -12,7 +12,7 @@ from riskloom.models.rescoring import rescore
 from riskloom.operators.concurrent import side_by_side
 from riskloom.operators.rows import stack
 from riskloom.operators.skew import spread
-from riskloom.sources.scored import SCORED_DATE, as_decision_log
+from riskloom.sources.scored import SCORED_DATE, as_decision_log, response
 from riskloom.sources.scratch import checkpointed
 from riskloom.sources.sinks import append_new, read_output
 from riskloom.sources.tables import SCORED_TRANSACTIONS, SCORING_REQUESTS
@@ -29,14 +29,15 @@ def score_requests(
 ) -> DataFrame:
     """Score requests and store them in `decisions` or `quarantine` below `output`, each only once.
 
-    `models` is a registry or a table of trees. Returns the response to every stored request.
+    `models` is a registry or a table of trees. A decision is stored with its JSON `response`. Returns the
+    outcome of every stored request.
     """
     decisions, quarantine = f"{output}/decisions", f"{output}/quarantine"
     forest = load_model(spark, models, alias)
     decoded = checkpointed(request_features(decode_requests(spread(SCORING_REQUESTS.read(spark, requests)))))
     rejected = rejected_requests(decoded).withColumn("received_date", utc_date("received_at"))
     scored = with_decisions(accepted_requests(decoded), forest, threshold)
-    logged = as_decision_log(scored, "request_id", "batch", threshold)
+    logged = as_decision_log(scored, "request_id", "batch", threshold, keep=[response()])
     side_by_side(
         spark,
         lambda: append_new(rejected, quarantine, "request_id", "received_date"),

@@ -5,17 +5,17 @@ different batches add up and subtract.
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import HOUR, period_no, period_start, utc_hour
 from riskloom.functions.features import FRAUD_THRESHOLD, MERCHANT_CATEGORIES
+from riskloom.functions.numbers import doubles
 from riskloom.operators.rows import once_each, small_frame
 from riskloom.sources.scratch import staged_by
 from riskloom.sources.sinks import partitions_of
@@ -112,20 +112,28 @@ class Bandit:
     def choose(self, contexts: DataFrame) -> DataFrame:
         """Add the best `arm` for each context, its `threshold`, `upper_bound` and `expected_reward`."""
         inverses = np.linalg.inv(self.a)
-        coefficients = np.einsum("aij,aj->ia", inverses, self.b)
-        fields = ["arm", "threshold", "upper_bound", "expected_reward"]
-
-        @F.arrow_udf("arm int, threshold double, upper_bound double, expected_reward double")
-        def best_arm(vectors: pa.Array) -> pa.Array:
-            x = vectors.flatten().to_numpy().reshape(-1, len(CONTEXT))
-            means = x @ coefficients
-            bounds = means + EXPLORATION * np.sqrt(np.maximum(((x @ inverses) * x).sum(axis=2).T, 0))
-            highest = bounds.max(axis=1)
-            arm = np.argmax(bounds >= highest[:, None] - _TIE_TOLERANCE, axis=1)
-            values = arm.astype(np.int32), np.take(THRESHOLDS, arm), highest, means[np.arange(len(x)), arm]
-            return pa.StructArray.from_arrays(values, fields)
-
-        return contexts.withColumn("_choice", best_arm(F.array(*CONTEXT))).select("*", "_choice.*").drop("_choice")
+        squares = [f"{first} * {second}" for first in CONTEXT for second in CONTEXT]
+        means = _per_arm(np.einsum("aij,aj->ai", inverses, self.b), CONTEXT)
+        variances = _per_arm(inverses.reshape(len(THRESHOLDS), -1), squares)
+        bounds = [F.col("_means")[arm] + EXPLORATION * F.sqrt(F.col("_variances")[arm]) for arm in range(len(self.a))]
+        highest = F.array_max("_bounds")
+        good_enough = [F.col("_bounds")[arm] >= highest - _TIE_TOLERANCE for arm in range(len(self.a))]
+        arm = F.col("arm")
+        return (
+            contexts.withColumns({"_means": means, "_variances": variances})
+            .withColumn("_bounds", F.array(*bounds))
+            .withColumn("arm", F.array_position(F.array(*good_enough), True).cast("int") - 1)
+            .withColumns(
+                {"threshold": doubles(THRESHOLDS)[arm], "upper_bound": highest, "expected_reward": F.col("_means")[arm]}
+            )
+            .drop("_means", "_variances", "_bounds")
+        )
+
+
+def _per_arm(weights: np.ndarray, terms: Sequence[str]) -> Column:
+    """An array of weighted sums of the terms, written as SQL to build it in one call to the JVM."""
+    sums = (" + ".join(f"{w!r}D * {term}" for w, term in zip(row, terms, strict=True)) for row in weights.tolist())
+    return F.expr(f"array({', '.join(sums)})")
 
 
 def reaches_threshold() -> Column:

@@ -4,7 +4,9 @@ Rows carry their 21 values in the array `features`. The model is 22 numbers; all
 computed in Spark.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from datetime import date
 from typing import NamedTuple
 
 import numpy as np
@@ -56,16 +58,17 @@ class LinearModel:
         centered = F.zip_with("features", doubles(self.centers), lambda value, center: value - center)
         return F.zip_with(centered, doubles(self.spreads), lambda value, spread: value / spread)
 
-    def margin(self) -> Column:
-        products = F.zip_with(self.standardized(), doubles(self.weights[:-1]), lambda value, weight: value * weight)
-        return F.aggregate(products, F.lit(self.weights[-1]), lambda total, product: total + product)
+    def margin(self, weights: Column) -> Column:
+        products = F.zip_with(F.array_append(self.standardized(), 1.0), weights, lambda value, weight: value * weight)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
     def cannot_score(self) -> Column:
         return F.lit(self.updates == 0) | ~F.forall("features", is_finite)
 
-    def score(self) -> Column:
-        """The fraud probability; 0.5 before the first update and for a row with a missing feature."""
-        probability = F.nanvl(sigmoid(self.margin()), F.lit(UNINFORMED_SCORE))
+    def score(self, weights: Column | None = None) -> Column:
+        """The fraud probability, also under other weights; 0.5 before the first update or with a feature missing."""
+        margin = self.margin(doubles(self.weights) if weights is None else weights)
+        probability = F.nanvl(sigmoid(margin), F.lit(UNINFORMED_SCORE))
         return F.when(self.cannot_score(), UNINFORMED_SCORE).otherwise(probability)
 
     def after_learning(self, batch: DataFrame, learning_rate: float = LEARNING_RATE) -> "LinearModel":
@@ -105,13 +108,22 @@ class Objective(NamedTuple):
     hessian: np.ndarray
 
 
-def daily_weights(entries: DataFrame, learning_rate: float = LEARNING_RATE) -> DataFrame:
-    """Learn from each day's entries in turn and list all weights after every step."""
+def daily_models(entries: DataFrame, learning_rate: float = LEARNING_RATE) -> Iterator[tuple[date, int, LinearModel]]:
+    """Learn from each day's entries in turn, and yield the day, its number of entries and the model after it."""
     days = staged_by(entries.select("features", "label", utc_date("enqueued_at").alias("batch_date")), "batch_date")
-    model, history = LinearModel.untrained(), []
+    model = LinearModel.untrained()
     for day, size in sorted(days.groupBy("batch_date").count().collect()):
         model = model.after_learning(days.filter(F.col("batch_date") == day), learning_rate)
-        history += [(day, term, size, weight) for term, weight in zip(TERMS, model.weights, strict=True)]
+        yield day, size, model
+
+
+def daily_weights(entries: DataFrame, learning_rate: float = LEARNING_RATE) -> DataFrame:
+    """All weights after every step of `daily_models`."""
+    history = [
+        (day, term, size, weight)
+        for day, size, model in daily_models(entries, learning_rate)
+        for term, weight in zip(TERMS, model.weights, strict=True)
+    ]
     return small_frame(entries.sparkSession, history, "batch_date date, term string, batch_size bigint, weight double")
 
 

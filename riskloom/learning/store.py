@@ -1,4 +1,4 @@
-"""The online learner's state: model, scaler and waiting entries, always stored in one step."""
+"""The learners' states. The linear model, its scaler and its waiting entries are always stored in one step."""
 
 import logging
 from dataclasses import asdict
@@ -7,6 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from riskloom.learning.bandit import Bandit
 from riskloom.learning.linear import LinearModel
 from riskloom.sources.sinks import empty_frame
 from riskloom.sources.versioned import VersionedTable
@@ -14,6 +15,14 @@ from riskloom.sources.versioned import VersionedTable
 _log = logging.getLogger(__name__)
 
 _ENTRY_COLUMNS = "enqueued_at timestamp, entry_id bigint, features array<double>, label int"
+# Only these mean that the state is gone. After any other failure of the storage it may still be good.
+_LOST = ("FileNotFoundException", "ChecksumException")
+
+
+def load_bandit(spark: SparkSession, location: str) -> Bandit:
+    """The stored bandit, or an untrained one where none is stored."""
+    table = VersionedTable(spark, location)
+    return Bandit.from_table(table.read()) if table.exists() else Bandit.untrained()
 
 
 class LearnerStore:
@@ -26,7 +35,7 @@ class LearnerStore:
         self._table.replace(entries, notes={"model": asdict(model), "last_batch": last_batch})
 
     def load(self) -> tuple[LinearModel, DataFrame]:
-        """The stored model and the entries that wait for a full batch; a fresh start if unreadable."""
+        """The stored model and the entries that wait for a full batch; a fresh start if absent or corrupt."""
         notes = self._readable_notes()
         if not notes:
             return LinearModel.untrained(), self._no_entries
@@ -46,5 +55,7 @@ class LearnerStore:
             notes = self._table.notes()
             return notes and {**notes, "model": LinearModel(**notes["model"])}
         except (KeyError, TypeError, ValueError, Py4JJavaError) as error:
+            if isinstance(error, Py4JJavaError) and error.java_exception.getClass().getSimpleName() not in _LOST:
+                raise
             _log.warning("no readable model at %s, starting afresh: %s", self._table.location, error)
             return {}

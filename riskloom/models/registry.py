@@ -102,7 +102,13 @@ class ModelRegistry:
     def unstage(self, at: datetime) -> AliasChange:
         return self._record(STAGING, UNSTAGE, None, at)
 
+    def can_serve(self, version: str) -> bool:
+        """A registry without models only keeps the history of models that are stored elsewhere."""
+        return version in (self.versions() or [version])
+
     def promote(self, version: str, at: datetime) -> AliasChange:
+        if not self.can_serve(version):
+            raise LookupError(f"{self.location} has no version {version!r}")
         return self._record(PRODUCTION, PROMOTE, version, at)
 
     def previous_production(self) -> str | None:

@@ -1,6 +1,6 @@
 """Second looks at logged decisions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.features import FEATURES, FRAUD_THRESHOLD
@@ -26,12 +26,17 @@ def rescore(scored: DataFrame, forest: Forest) -> DataFrame:
     )
 
 
-def blend_scores(scored: DataFrame, primary_weight: float = PRIMARY_WEIGHT) -> DataFrame:
-    """Blend each decision's tree score with its online score, where it has one."""
+def ensemble_score(primary_weight: float = PRIMARY_WEIGHT) -> Column:
+    """A decision's tree score blended with its online score, where it has one."""
     # 1 - 0.8 is not the double 0.2; rounding restores the weight that the caller means.
     online_weight = round(1 - primary_weight, 12)
     blend = primary_weight * F.col("fraud_score") + online_weight * F.col("online_model_score")
-    score = published_score(F.coalesce(blend, "fraud_score"))
+    return published_score(F.coalesce(blend, "fraud_score"))
+
+
+def blend_scores(scored: DataFrame, primary_weight: float = PRIMARY_WEIGHT) -> DataFrame:
+    """Each decision's ensemble score, and whether that would change its flag."""
+    score = ensemble_score(primary_weight)
     flagged = score >= FRAUD_THRESHOLD
     return once_each(scored, "decision_id", "event_id", "fraud_score", "online_model_score", "is_fraud").select(
         "decision_id",

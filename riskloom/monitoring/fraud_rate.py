@@ -1,10 +1,12 @@
 """Each serving replica's exponentially smoothed share of flagged decisions.
 
-Unrolled, the recurrence is a sum: a flag that is k decisions old adds 0.1 * 0.9^k. After 400
-decisions that is below 1e-19, far under the resolution of the rate. So the rate at a decision is a
-function of its last 400, and a replica's log can be processed in independent blocks.
+Unrolled, the recurrence is a sum: with smoothing s, a flag that is k decisions old adds s * (1 - s)^k.
+From some age on, that is zero in double precision. So the rate at a decision is a function of those
+within this horizon, and a replica's log can be processed in independent blocks.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,32 +15,37 @@ from riskloom.operators.ordered import number_rows
 from riskloom.operators.rows import once_each
 
 SMOOTHING = 0.1
-HORIZON = 400
 
-_DECAY = 1 - SMOOTHING
+
+def horizon(smoothing: float) -> int:
+    """The age from which a flag weighs less than the smallest double."""
+    if not 0 < smoothing < 1:
+        raise ValueError("smoothing must lie between 0 and 1")
+    return math.ceil(math.log(math.ulp(0)) / math.log1p(-smoothing))
 
 
-def with_smoothed_rate(scored: DataFrame) -> DataFrame:
+def with_smoothed_rate(scored: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
     """Each decision with its replica's unrounded `fraud_rate` just after it."""
     decisions = once_each(scored, "decision_id", "replica_name", "scored_at", "is_fraud")
     numbered = number_rows(decisions, ["replica_name"], ["scored_at", "decision_id"])
-    own_block = floor_div(F.col("position"), HORIZON)
-    # A flag is still felt in the next block, so it is copied there.
-    blocks = F.when(F.col("is_fraud"), F.array(own_block, own_block + 1)).otherwise(F.array(own_block))
-    offset = F.col("position") - F.col("block") * HORIZON
+    # Blocks of half a horizon keep the powers below finite. A flag is copied to the two in which it is still felt.
+    size, decay = horizon(smoothing) // 2 + 1, 1 - smoothing
+    own_block = floor_div(F.col("position"), size)
+    blocks = F.sequence(own_block, own_block + F.when(F.col("is_fraud"), 2).otherwise(0))
+    offset = F.col("position") - F.col("block") * size
     so_far = Window.partitionBy("replica_name", "block").orderBy("position")
-    grown = F.sum(F.when(F.col("is_fraud"), SMOOTHING * F.pow(_DECAY, -offset)).otherwise(0.0)).over(so_far)
+    grown = F.sum(F.when(F.col("is_fraud"), smoothing * F.pow(decay, -offset)).otherwise(0.0)).over(so_far)
     return (
         numbered.withColumn("block", F.explode(blocks))
-        .withColumn("fraud_rate", F.least(grown * F.pow(_DECAY, offset), F.lit(1.0)))
+        .withColumn("fraud_rate", F.least(grown * F.pow(decay, offset), F.lit(1.0)))
         .filter(F.col("block") == own_block)
         .select("decision_id", "replica_name", "scored_at", "fraud_rate")
     )
 
 
-def rate_after(flags: Column) -> Column:
+def rate_after(flags: Column, smoothing: float = SMOOTHING) -> Column:
     """The rate after an array of flags, oldest first."""
-    return F.aggregate(flags, F.lit(0.0), lambda rate, flag: _DECAY * rate + SMOOTHING * flag.cast("double"))
+    return F.aggregate(flags, F.lit(0.0), lambda rate, flag: (1 - smoothing) * rate + smoothing * flag.cast("double"))
 
 
 def displayed_rate(rate: Column) -> Column:

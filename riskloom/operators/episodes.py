@@ -31,3 +31,13 @@ def firing_episodes(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
         period_start(F.col("last_minute"), MINUTE).alias("last_true_at"),
         "peak",
     )
+
+
+def joined_where_overlapping(episodes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Make one of a series' episodes that overlap in time: the earliest, lasting as long as any of them."""
+    series = Window.partitionBy(*keys).orderBy("pending_since")
+    reached = F.max("last_true_at").over(series.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("pending_since") > reached, F.lit(True))
+    numbered = episodes.withColumn("_opens", opens).withColumn("_episode", F.count_if("_opens").over(series))
+    extended = numbered.withColumn("last_true_at", F.max("last_true_at").over(Window.partitionBy(*keys, "_episode")))
+    return extended.filter("_opens").select(*episodes.columns)

@@ -10,10 +10,18 @@ from riskloom.functions import strict_json
 from riskloom.functions.clock import iso_offset, iso_text, iso_wall_clock, shifted
 from riskloom.operators.ordered import number_rows
 from riskloom.operators.rows import computed_once
-from riskloom.payments.validation import OPTIONAL_FIELDS, PAYMENT_FIELDS, assigned_id, cleaned_values, value_fault
+from riskloom.payments.validation import (
+    OPTIONAL_FIELDS,
+    PAYMENT_FIELDS,
+    assigned_id,
+    cleaned_values,
+    valid_payments,
+    value_fault,
+)
+from riskloom.sources.topics import partition_of
 
 MESSAGE_FIELDS = tuple("timestamp" if name == "event_time" else name for name in PAYMENT_FIELDS)
-TOPIC_PARTITIONS = 12
+PAYMENT_TOPIC, TOPIC_PARTITIONS = "transactions-raw", 12
 
 _NUMBER_TYPES = {"amount": "double", "mcc": "int"}
 
@@ -64,14 +72,16 @@ def dead_letters(decoded: DataFrame) -> DataFrame:
     )
 
 
-def topic_messages(payments: DataFrame, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
-    """Encode valid archived payments and place each in a topic partition, in order of arrival.
+def topic_messages(deliveries: DataFrame, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
+    """Encode the valid archived payments and place each in a topic partition, in order of arrival.
 
-    A card always maps to the same partition, so a consumer sees its payments in order.
+    A card always maps to the same partition, so a consumer sees its payments in order. An amount that
+    rounds to 0 is sent unrounded, since a consumer would reject the 0.
     """
-    partition_no = F.pmod(F.xxhash64("card_id"), F.lit(partitions)).cast("int")
-    placed = payments.withColumn("partition_no", partition_no)
-    encoded = {"event_id": assigned_id("record_id"), "timestamp": iso_text("event_time")}
+    payments = valid_payments(deliveries.withColumn("archived_amount", F.col("amount")))
+    placed = payments.select("*", partition_of("card_id", partitions))
+    amount = F.when(F.col("amount") == 0, F.col("archived_amount")).otherwise(F.col("amount"))
+    encoded = {"event_id": assigned_id("record_id"), "timestamp": iso_text("event_time"), "amount": amount}
     return number_rows(placed, ["partition_no"], ["received_at", "record_id"]).select(
         "record_id",
         F.col("card_id").alias("message_key"),

@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.features import feature_vector
+from riskloom.jobs.audits import backtest_history, report_serving_skew
 from riskloom.jobs.scoring import rescore_decisions, score_requests
-from riskloom.learning.feedback import QUEUE_ORDER, is_fed_back
+from riskloom.learning.bandit import Bandit, played_arms
+from riskloom.learning.feedback import QUEUE_ORDER, is_fed_back, usable_entries
+from riskloom.learning.linear import daily_models
+from riskloom.learning.store import LearnerStore
 from riskloom.models.forest import STAGING
 from riskloom.models.registry import ModelRegistry
 from riskloom.models.requests import accepted_requests, calendar, decode_requests, rejected_requests, request_features
@@ -15,18 +19,25 @@ from riskloom.models.rescoring import blend_scores
 from riskloom.monitoring.shadow import is_mirrored
 from riskloom.operators.ordered import number_rows
 from riskloom.operators.skew import spread
+from riskloom.payments.labels import with_labels
 from riskloom.plans import CUTOVER
 from riskloom.sources.scratch import scratch_folder
 from riskloom.sources.tables import (
     CARD_STATS,
+    CARD_TRANSACTIONS,
+    FEEDBACK_QUEUE,
+    FRAUD_OUTCOMES,
     MERCHANT_STATS,
     MODEL_TREES,
     RAW_MESSAGES,
     SCORED_TRANSACTIONS,
     SCORING_REQUESTS,
+    SHADOW_RESULTS,
 )
+from riskloom.sources.versioned import save
 from riskloom.streaming.payments import score_raw_payments
-from riskloom.streaming.scoring import feed_learner_queue, serve_requests
+from riskloom.streaming.results import publish_results
+from riskloom.streaming.scoring import feed_learner_queue, serve_adaptively, serve_requests
 
 SHADOW_RATIO = 0.25
 FEEDBACK_RATE = 0.5
@@ -114,3 +125,46 @@ def feedback_queue_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "enqueued_at",
         F.inline(F.array(F.from_json("payload", "features array<float>, label int"))),
     )
+
+
+def adaptive_scoring_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer to every live request, with both learners first trained on all that came before."""
+    work = scratch_folder(spark, "adaptive-scoring")
+    states = learner, bandit = f"{work}/learner", f"{work}/bandit"
+    for *_, model in list(daily_models(usable_entries(spread(FEEDBACK_QUEUE.load(spark, data_dir)))))[-1:]:
+        LearnerStore(spark, learner).save(model)
+    played = with_labels(played_arms(SCORED_TRANSACTIONS.load(spark, data_dir)), FRAUD_OUTCOMES.load(spark, data_dir))
+    save(Bandit.untrained().after_learning(played).to_table(spark), bandit)
+    sources = SCORING_REQUESTS.under(data_dir), MODEL_TREES.under(data_dir)
+    return serve_adaptively(spark, *sources, *states, f"{work}/output", f"{work}/checkpoint").select(
+        F.col("decision_id").alias("request_id"),
+        "event_id",
+        "fraud_score",
+        "online_model_score",
+        "ensemble_score",
+        "chosen_threshold",
+        "is_fraud",
+        "model_version",
+        "inference_latency_ms",
+        "response",
+    )
+
+
+def result_topics_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every decision and shadow result as a JSON message on its topic."""
+    work = scratch_folder(spark, "result-topics")
+    sources = SCORED_TRANSACTIONS.under(data_dir), SHADOW_RESULTS.under(data_dir)
+    return publish_results(spark, *sources, f"{work}/topics", f"{work}/checkpoint")
+
+
+def training_serving_skew_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how often each feature, the score and the flag were served otherwise than training computes them."""
+    tables = RAW_MESSAGES, CARD_TRANSACTIONS, CARD_STATS, MERCHANT_STATS, MODEL_TREES
+    sources = [table.under(data_dir) for table in tables]
+    return report_serving_skew(spark, *sources, scratch_folder(spark, "serving-skew"), profiles_at=CUTOVER)
+
+
+def history_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of the archive, the fraud that the production and the staging model would have caught or missed."""
+    tables = CARD_TRANSACTIONS, CARD_STATS, MERCHANT_STATS, FRAUD_OUTCOMES, MODEL_TREES
+    return backtest_history(spark, *[table.under(data_dir) for table in tables], scratch_folder(spark, "backtest"))

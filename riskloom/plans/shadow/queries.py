@@ -1,31 +1,29 @@
 """Queries on shadow models and the model lifecycle."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.clock import instant
-from riskloom.jobs.lifecycle import run_cycle
+from riskloom.jobs.rehearsal import rehearse_lifecycle
 from riskloom.jobs.rollout import promote_shadow_models
 from riskloom.models.registry import ModelRegistry
 from riskloom.monitoring.shadow import disagreement, hourly_runs
-from riskloom.operators.rows import stack
 from riskloom.plans import CUTOVER
 from riskloom.sources.scratch import scratch_folder
-from riskloom.sources.sinks import read_output
 from riskloom.sources.tables import (
     FRAUD_OUTCOMES,
     MODEL_TREES,
+    REQUEST_OUTCOMES,
     SCORED_TRANSACTIONS,
     SCORING_REQUESTS,
     SHADOW_RESULTS,
     TRAINING_ROWS,
 )
 from riskloom.streaming.joins import match_shadow_results
-from riskloom.streaming.scoring import serve_with_shadow
+from riskloom.streaming.scoring import serve_with_shadow, shadow_results_so_far
 
-CYCLES = (CUTOVER - timedelta(hours=1), CUTOVER)
+# Verdicts come in at noon and midnight, and a new model needs days of them to differ from the last.
+CYCLE_HOURS = 12
+RETRAINING_PAUSE_MINUTES = 48 * 60
 
 
 def shadow_scoring_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +31,7 @@ def shadow_scoring_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "shadow-scoring")
     sources = SCORING_REQUESTS.under(data_dir), MODEL_TREES.under(data_dir)
     decisions = serve_with_shadow(spark, *sources, f"{work}/primary", f"{work}/shadow", f"{work}/checkpoint")
-    results = read_output(spark, f"{work}/shadow")
+    results = shadow_results_so_far(spark, f"{work}/shadow")
     request_id = F.col("decision_id").alias("request_id")
     primary = decisions.select(request_id, "event_id", "fraud_score", "is_fraud", "model_version")
     return primary.join(results.drop("event_id", "epoch_seconds"), "request_id", "left")
@@ -64,16 +62,9 @@ def shadow_promotion_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_lifecycle_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log of the lifecycle's last two hourly cycles, and who then served the live requests."""
+    """What the lifecycle does over the scored log and the live requests, and who serves between its cycles."""
     work = scratch_folder(spark, "lifecycle")
     registry = ModelRegistry(spark, f"{work}/registry").adopt(MODEL_TREES.load(spark, data_dir))
-    sources = [table.under(data_dir) for table in (SCORED_TRANSACTIONS, SHADOW_RESULTS, FRAUD_OUTCOMES, TRAINING_ROWS)]
-    logs = [run_cycle(spark, *sources, registry.location, f"{work}/cycles", at) for at in CYCLES]
-    outputs = f"{work}/primary", f"{work}/shadow", f"{work}/checkpoint"
-    decisions = serve_with_shadow(spark, SCORING_REQUESTS.under(data_dir), registry.location, *outputs)
-    serving = decisions.groupBy("model_version").agg(
-        instant(CUTOVER).alias("cycle_at"),
-        F.lit("serving").alias("step"),
-        F.format_string("%d requests scored, %d flagged", F.count("*"), F.count_if("is_fraud")).alias("outcome"),
-    )
-    return stack(logs[-1], serving)
+    tables = SCORING_REQUESTS, REQUEST_OUTCOMES, SCORED_TRANSACTIONS, SHADOW_RESULTS, FRAUD_OUTCOMES, TRAINING_ROWS
+    sources = [table.under(data_dir) for table in tables]
+    return rehearse_lifecycle(spark, *sources, registry.location, work, CYCLE_HOURS, RETRAINING_PAUSE_MINUTES)

@@ -52,8 +52,16 @@ def rows_as_records(rows: DataFrame, key: str) -> DataFrame:
     return rows.select(F.col(key).alias("key"), F.to_json(F.struct("*"), TEXT_OPTIONS).alias("value"))
 
 
+def messages_as_records(messages: DataFrame) -> DataFrame:
+    renamed = {"message_key": "key", "payload": "value", "partition_no": "partition"}
+    return messages.select("topic", *renamed).withColumnsRenamed(renamed)
+
+
+def write_records(records: DataFrame, location: str) -> None:
+    """Send records to their own topics. A retry may send them again, so consumers drop redeliveries."""
+    records.write.format("kafka").option("kafka.bootstrap.servers", _brokers_and_topic(location)[0]).save()
+
+
 def write_topic(rows: DataFrame, key: str, location: str) -> None:
-    """Send rows as JSON. A retry may send them again, so consumers drop redeliveries."""
-    brokers, topic = _brokers_and_topic(location)
-    writer = rows_as_records(rows, key).write.format("kafka")
-    writer.option("kafka.bootstrap.servers", brokers).option("topic", topic).save()
+    """Send rows as JSON to the location's topic."""
+    write_records(rows_as_records(rows, key).withColumn("topic", F.lit(_brokers_and_topic(location)[1])), location)

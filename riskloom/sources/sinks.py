@@ -3,7 +3,7 @@
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,8 +12,10 @@ from riskloom.sources.scratch import checkpointed
 
 BATCH_COLUMN = "batch_id"
 TEXT_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+SCHEMA_FILE = "_schema.json"
+KEY_BUCKETS = 32
 
-_SCHEMA_FILE = "_schema.json"
+_PARAMETER_FILE = "_parameters.json"
 
 
 def write_files(rows: DataFrame, folder: str, partition_by: str | None = None, file_format: str = "parquet") -> None:
@@ -22,7 +24,13 @@ def write_files(rows: DataFrame, folder: str, partition_by: str | None = None, f
     writer.mode("append").format(file_format).options(**TEXT_OPTIONS).save(folder)
 
 
-def write_once(rows: DataFrame, folder: str, partition_by: str | None = None, file_format: str = "parquet") -> None:
+def write_once(
+    rows: DataFrame,
+    folder: str,
+    partition_by: str | None = None,
+    file_format: str = "parquet",
+    parameters: dict | None = None,
+) -> None:
     """Publish the rows as a new folder, unless an earlier attempt already did.
 
     The schema is stored beside them, since a split output without rows has no file to tell it.
@@ -31,7 +39,20 @@ def write_once(rows: DataFrame, folder: str, partition_by: str | None = None, fi
     if not files.exists(spark, folder):
         with files.publishing(spark, folder) as draft:
             write_files(rows, draft, partition_by, file_format)
-            files.write_text(spark, f"{draft}/{_SCHEMA_FILE}", rows.schema.json())
+            files.write_text(spark, f"{draft}/{SCHEMA_FILE}", rows.schema.json())
+            if parameters:
+                files.write_text(spark, f"{draft}/{_PARAMETER_FILE}", json.dumps(parameters, sort_keys=True))
+
+
+def require_parameters(spark: SparkSession, folder: str, parameters: dict) -> None:
+    """Refuse to pass off a stored result as the answer to other parameters than it was written with."""
+    stored = files.read_text(spark, f"{folder}/{_PARAMETER_FILE}")
+    if stored != json.dumps(parameters, sort_keys=True):
+        raise ValueError(f"{folder} was computed with other parameters: {stored}")
+
+
+def bucket_of(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).alias("bucket")
 
 
 def batch_folder(table: str, batch_id: int) -> str:
@@ -48,7 +69,7 @@ def append_batch(
 def read_output(spark: SparkSession, location: str) -> DataFrame:
     """Read a Parquet folder from `write_once` or a table from `append_batch`, under its stored schema."""
     batches = files.partition_numbers(spark, location, BATCH_COLUMN)
-    schema_file = f"{batch_folder(location, batches[-1]) if batches else location}/{_SCHEMA_FILE}"
+    schema_file = f"{batch_folder(location, batches[-1]) if batches else location}/{SCHEMA_FILE}"
     if not files.exists(spark, schema_file):
         raise FileNotFoundError(f"nothing has been written to {location}")
     schema = StructType.fromJson(json.loads(files.read_text(spark, schema_file)))

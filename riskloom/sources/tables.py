@@ -68,6 +68,7 @@ MERCHANT_STATS = Table(
     event_timestamp timestamp, created timestamp""",
 )
 FRAUD_OUTCOMES = Table("fraud_outcomes", "event_id string, actual_label int, labelled_at timestamp, reported_by string")
+REQUEST_OUTCOMES = Table("request_outcomes", FRAUD_OUTCOMES.ddl)
 SCORING_REQUESTS = Table("scoring_requests", "request_id bigint, received_at timestamp, payload string")
 SCORED_TRANSACTIONS = Table(
     "scored_transactions",

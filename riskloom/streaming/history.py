@@ -1,69 +1,87 @@
-"""What a stream remembers of its earlier batches, as a table instead of keyed state.
+"""What a stream remembers of its earlier batches, as Parquet folders instead of keyed state.
 
 Keyed state confines a key to one task. A table can be joined and aggregated with the same
 skew-safe operators as any batch, and a repeated batch sees exactly what its first attempt saw.
+A batch reads only the folders of its own time span, and in them only the buckets of its own keys.
 """
 
-from collections.abc import Callable
+import json
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.clock import HOUR
+from riskloom.functions.clock import from_micros
 from riskloom.operators.rows import stack
 from riskloom.operators.skew import lookup
 from riskloom.sources import files
+from riskloom.sources.scratch import checkpointed
 from riskloom.sources.sinks import batch_folder, empty_frame, write_files
 
-COMPACT_EVERY = 32
-PARTITION_LAG = HOUR
+MERGE_EVERY = 32
+BUCKETS = 1024
 
 
-class BatchHistory:
-    """Most batches add only their own rows. Every 32nd also takes over what is still needed."""
+class HistoryGone(RuntimeError):
+    """A batch lags so far behind earlier ones that rows which it needs have been forgotten."""
 
-    def __init__(self, spark: SparkSession, folder: str, compact_every: int = COMPACT_EVERY):
-        self._spark, self._folder, self._compact_every = spark, folder, compact_every
-        self._own_folders = files.OwnFolders(spark)
 
-    def before(self, batch_id: int, like: DataFrame) -> DataFrame:
-        """The rows that earlier batches left, with the columns of `like`."""
-        folders = self._folders_before(batch_id)
-        if not folders:
-            return empty_frame(self._spark, like.schema)
-        return self._spark.read.schema(like.schema).parquet(*folders)
-
-    def record(self, batch_id: int, rows: DataFrame, still_needed: Callable[[DataFrame], DataFrame]) -> None:
-        folder = batch_folder(self._folder, batch_id)
-        if files.exists(self._spark, folder):
-            return
-        if batch_id % self._compact_every == 0:
-            rows = stack(rows, self.before(batch_id, rows))
-        with self._own_folders.publishing(folder) as draft:
-            write_files(still_needed(rows), draft)
-        self._own_folders.keep_only([*self._folders_before(batch_id), folder])
-
-    def _folders_before(self, batch_id: int) -> list[str]:
-        last_compaction = max(batch_id - 1, 0) // self._compact_every * self._compact_every
-        return [batch_folder(self._folder, number) for number in range(last_compaction, batch_id)]
-
-
-class RecentArrivals:
-    """The history of a stream that comes in order of `received_at` and forgets rows after `memory`.
+class History:
+    """Rows matter to those with the same `key` whose `time` is at most `reach` away.
 
-    One partition of a topic may be read up to `lag` behind another, so rows are stored that much longer.
+    Without `max_lag` nothing is ever forgotten. With it, a batch may lag that far behind the newest
+    row, as one partition of a topic does behind another; a batch that lags further raises an error.
     """
 
-    def __init__(self, history: BatchHistory, key: str, memory: int, lag: int = PARTITION_LAG):
-        self._history, self._key, self._memory, self._lag = history, key, memory, lag
-
-    def advance(self, batch_id: int, arrivals: DataFrame) -> DataFrame:
-        """Remember a batch, and return the earlier rows of its keys that it can still see."""
-        first, last = arrivals.agg(*[F.unix_micros(extreme("received_at")) for extreme in (F.min, F.max)]).first()
-        self._history.record(batch_id, arrivals, lambda rows: _no_older_than(rows, self._memory + self._lag, last))
-        earlier = _no_older_than(self._history.before(batch_id, arrivals), self._memory, first)
-        return lookup(earlier, arrivals.select(self._key).distinct(), [self._key], "left_semi")
-
-
-def _no_older_than(rows: DataFrame, age: int, now: int | None) -> DataFrame:
-    return rows if now is None else rows.filter(F.col("received_at") >= F.timestamp_micros(F.lit(now - age)))
+    def __init__(
+        self, spark: SparkSession, folder: str, key: str, time: str, reach: float = 0, max_lag: float = math.inf
+    ):
+        self._spark, self._folder, self._own_folders = spark, folder, files.OwnFolders(spark)
+        self._key, self._time, self._reach, self._max_lag = key, time, reach, max_lag
+
+    def advance(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Remember a batch, and return at least the earlier rows that matter to it."""
+        bucketed, time = rows.withColumn("bucket", F.pmod(F.hash(self._key), F.lit(BUCKETS))), F.unix_micros(self._time)
+        first, last, buckets = bucketed.agg(F.min(time), F.max(time), F.collect_set("bucket")).first()
+        spans, intact_from = self._index(batch_id - 1)
+        since, until = (math.inf, -math.inf) if first is None else (first - self._reach, last + self._reach)
+        if since < intact_from:
+            raise HistoryGone(f"{self._folder} has forgotten rows before {from_micros(intact_from)}; allow a longer lag")
+        if not files.exists(self._spark, batch_folder(self._folder, batch_id)):
+            self._record(batch_id, bucketed, [] if first is None else [[batch_id, first, last]], spans, intact_from)
+        earlier = self._read([span for span in spans if span[2] >= since and span[1] <= until], bucketed)
+        in_buckets = F.expr(f"bucket IN ({','.join(map(str, [-1, *buckets]))})")
+        nearby = earlier.filter(in_buckets & time.between(since, until)).drop("bucket")
+        return lookup(nearby, rows.select(self._key).distinct(), [self._key], "left_semi")
+
+    def unseen(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """The rows, once each, whose key no earlier batch had. Rows of one key must be copies."""
+        distinct = checkpointed(rows.distinct())
+        seen = self.advance(batch_id, distinct.select(self._key, self._time))
+        return distinct.join(seen, self._key, "left_anti").select(*rows.columns)
+
+    def _record(self, batch_id: int, rows: DataFrame, own: list, earlier: list, intact_from: float) -> None:
+        """Every 32nd batch takes over the small folders since the last such batch. Older ones are never rewritten."""
+        horizon = max((last for _, _, last in earlier + own), default=0) - self._reach - self._max_lag
+        intact_from = max([intact_from, *(last + 1 for _, _, last in earlier if last < horizon)])
+        spans = [span for span in earlier if span[2] >= horizon]
+        small = [span for span in spans if span[0] > batch_id - MERGE_EVERY]
+        if small and (batch_id + 1) % MERGE_EVERY == 0:
+            rows, spans = stack(rows, self._read(small, rows)).hint("rebalance", "bucket"), spans[: -len(small)]
+            own = [[batch_id, min(span[1] for span in small + own), max(span[2] for span in small + own)]]
+        with self._own_folders.publishing(batch_folder(self._folder, batch_id)) as draft:
+            write_files(rows.sortWithinPartitions("bucket"), draft)
+            files.write_text(self._spark, f"{draft}/_index.json", json.dumps([spans + own, intact_from]))
+        still_needed = [batch_id, batch_id - 1, *(number for number, _, _ in earlier)]
+        self._own_folders.keep_only(batch_folder(self._folder, number) for number in still_needed)
+
+    def _index(self, batch_id: int) -> list:
+        """After that batch: each live folder's number, first and last time, and since when no row is gone."""
+        if batch_id < 0:
+            return [[], -math.inf]
+        return json.loads(files.read_text(self._spark, f"{batch_folder(self._folder, batch_id)}/_index.json"))
+
+    def _read(self, spans: list, like: DataFrame) -> DataFrame:
+        if not spans:
+            return empty_frame(self._spark, like.schema)
+        return self._spark.read.schema(like.schema).parquet(*(batch_folder(self._folder, span[0]) for span in spans))

@@ -1,25 +1,47 @@
 """Joining the stream of decisions with the streams that answer them.
 
-Without `max_lateness` no match is ever lost, whichever side comes first. With it, Spark drops the
-state of rows whose time bound has passed.
+Each side is remembered in a table, and a batch is joined with the stored rows of its own events and time
+span. So no match is lost, whichever side comes first, no state grows in the executors, and adaptive
+execution splits a hot event id as in any batch join.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.clock import MILLISECOND, elapsed, hour_label, period_no
+from riskloom.functions.clock import DAY, MILLISECOND, elapsed, hour_label
 from riskloom.functions.features import FEATURES, feature_vector
 from riskloom.learning.feedback import queue_entry
 from riskloom.monitoring.shadow import SHADOW_DEADLINE_MS, published_at
 from riskloom.operators.rows import earliest_per_key, stack
+from riskloom.operators.timeline import as_of_join
 from riskloom.sources.scratch import checkpointed
-from riskloom.sources.sinks import partitions_of
+from riskloom.sources.sinks import append_batch, partitions_of, read_output
 from riskloom.sources.tables import FRAUD_OUTCOMES, SCORED_TRANSACTIONS, SHADOW_RESULTS
 from riskloom.sources.versioned import VersionedTable
-from riskloom.streaming.runner import DRAIN, Pace, read_stream, run_batches, start_file_sink, without_copies
+from riskloom.streaming.history import History
+from riskloom.streaming.runner import DRAIN, Pace, read_stream, run_batches
 
 LABEL_WAIT_DAYS = 7
-EVENT_SALTS = 4
+
+
+def with_earlier_rows(spark: SparkSession, folder: str, reach: float) -> Callable[[DataFrame, int], DataFrame]:
+    """A step from a batch to its distinct rows and the earlier ones of its `event_id`s within `reach` of its `time`s.
+
+    `is_new` marks the rows that no earlier batch had.
+    """
+    history = History(spark, folder, "event_id", "time", reach)
+
+    def widen(batch: DataFrame, batch_id: int) -> DataFrame:
+        arrived = checkpointed(batch.distinct())
+        earlier, new = history.advance(batch_id, arrived), arrived.withColumn("is_new", F.lit(True))
+        if batch_id == 0:
+            return new
+        both = stack(new, earlier.withColumn("is_new", F.lit(False)))
+        return checkpointed(both.groupBy(*batch.columns).agg(F.min("is_new").alias("is_new")))
+
+    return widen
 
 
 def match_delayed_labels(
@@ -29,38 +51,40 @@ def match_delayed_labels(
     output: str,
     checkpoint: str,
     wait_days: int = LABEL_WAIT_DAYS,
-    salts: int = EVENT_SALTS,
-    max_lateness: str | None = None,
     pace: Pace = DRAIN,
 ) -> DataFrame:
     """Write each decision's features with every verdict that follows within the wait, as feedback.
 
     Each row is also a queue entry, so the online learner can stream the output and learn true labels.
-    The decisions of one event id are spread over `salts` tasks, and its verdicts go to all of them.
     """
-    logged = read_stream(spark, SCORED_TRANSACTIONS, decisions, pace)
-    logged = logged.select("decision_id", "event_id", "scored_at", "fraud_score", "is_fraud", *FEATURES)
-    waiting = without_copies(logged, ["decision_id"], "scored_at", max_lateness)
-    waiting = waiting.withColumn("salt", F.pmod(F.hash("decision_id"), F.lit(salts)))
-    decided = read_stream(spark, FRAUD_OUTCOMES, outcomes, pace).dropna(subset=["actual_label"]).drop("reported_by")
-    verdicts = without_copies(decided, ["event_id", "actual_label"], "labelled_at", max_lateness)
-    verdicts = verdicts.withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    same_event = (waiting.event_id == verdicts.event_id) & (waiting.salt == verdicts.salt)
-    in_time = F.expr(f"labelled_at >= scored_at AND labelled_at <= scored_at + INTERVAL {24 * wait_days} HOURS")
-    entry_id = F.xxhash64("decision_id", "labelled_at", "actual_label")
-    feedback = waiting.join(verdicts, same_event & in_time).select(
-        "decision_id",
-        "labelled_at",
-        "actual_label",
-        waiting.event_id,
-        "fraud_score",
-        "is_fraud",
-        elapsed("scored_at", "labelled_at").alias("delay_us"),
-        *FEATURES,
-        *queue_entry(entry_id, F.col("labelled_at"), feature_vector("double"), F.col("actual_label")),
-    )
-    start_file_sink(feedback, output, checkpoint, pace).awaitTermination()
-    return spark.read.schema(feedback.schema).parquet(output)
+    decided = "decision_id", "event_id", "fraud_score", "is_fraud", *FEATURES
+    logged = read_stream(spark, SCORED_TRANSACTIONS, decisions, pace).select(*decided, F.col("scored_at").alias("time"))
+    labels = read_stream(spark, FRAUD_OUTCOMES, outcomes, pace).dropna(subset=["actual_label"])
+    labels = labels.select("event_id", "actual_label", F.col("labelled_at").alias("time"))
+    widen = with_earlier_rows(spark, f"{checkpoint}/events", wait_days * DAY)
+    delay, entry_id = elapsed("time", "labelled_at"), F.xxhash64("decision_id", "labelled_at", "actual_label")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = widen(batch, batch_id)
+        verdicts = rows.dropna(subset=["actual_label"]).select(
+            "event_id", "actual_label", F.col("time").alias("labelled_at"), F.col("is_new").alias("verdict_is_new")
+        )
+        pairs = rows.dropna(subset=["decision_id"]).drop("actual_label").join(verdicts, "event_id")
+        feedback = pairs.filter(delay.between(0, wait_days * DAY) & (F.col("is_new") | F.col("verdict_is_new"))).select(
+            "decision_id",
+            "labelled_at",
+            "actual_label",
+            "event_id",
+            "fraud_score",
+            "is_fraud",
+            delay.alias("delay_us"),
+            *FEATURES,
+            *queue_entry(entry_id, F.col("labelled_at"), feature_vector("double"), F.col("actual_label")),
+        )
+        append_batch(feedback, output, batch_id)
+
+    run_batches(stack(logged, labels), handle, checkpoint, pace)
+    return read_output(spark, output)
 
 
 def match_shadow_results(
@@ -70,53 +94,49 @@ def match_shadow_results(
     output: str,
     checkpoint: str,
     deadline_ms: int = SHADOW_DEADLINE_MS,
-    max_lateness: str | None = None,
     pace: Pace = DRAIN,
 ) -> DataFrame:
     """Pair each decision with its first shadow result within the deadline, or mark it as timed out.
 
-    An outer join would hold back the newest decisions until the watermark passes them. Here a
+    An outer join would hold back the newest decisions until a watermark passes them. Here a
     decision is stored at once as timed out, and its row improves when a result comes. Writes `pairs`
     and `timeouts` below `output`, both by hour.
     """
     pairs, timeouts = VersionedTable(spark, f"{output}/pairs", "hour"), VersionedTable(spark, f"{output}/timeouts")
     logged = read_stream(spark, SCORED_TRANSACTIONS, decisions, pace)
-    logged = logged.select("decision_id", "event_id", "scored_at", "fraud_score")
+    logged = logged.select("decision_id", "event_id", "fraud_score", F.col("scored_at").alias("time"))
     results = read_stream(spark, SHADOW_RESULTS, shadow_results, pace)
-    candidates = stack(_results_in_time(logged, results, deadline_ms, max_lateness), logged).select(
-        "decision_id",
-        "event_id",
-        "fraud_score",
-        "shadow_score",
-        "shadow_model_version",
-        "delay_us",
-        F.col("delay_us").isNull().alias("timed_out"),
-        hour_label("scored_at").alias("hour"),
-    )
+    results = results.select("event_id", "shadow_score", "shadow_model_version", published_at().alias("time"))
+    widen = with_earlier_rows(spark, f"{checkpoint}/events", deadline_ms * MILLISECOND)
 
-    def handle(batch: DataFrame, _: int) -> None:
-        batch = checkpointed(batch)
-        hours = partitions_of(batch, "hour")
-        known = stack(batch, pairs.read(hours)) if pairs.exists() else batch
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        found = checkpointed(_with_next_result(widen(batch, batch_id), deadline_ms * MILLISECOND))
+        hours = partitions_of(found, "hour")
+        known = stack(found, pairs.read(hours)) if pairs.exists() else found
         preference = ["timed_out", "delay_us", "shadow_score", "shadow_model_version"]
         pairs.replace(earliest_per_key(known, ["decision_id"], preference))
         counts = F.count("*").alias("decisions"), F.count_if("timed_out").alias("timeouts")
         timeouts.upsert(pairs.read(hours).groupBy("hour").agg(*counts), ["hour"])
 
-    run_batches(candidates, handle, checkpoint, pace)
+    run_batches(stack(logged, results), handle, checkpoint, pace)
     return pairs.read().drop("hour")
 
 
-def _results_in_time(logged: DataFrame, results: DataFrame, deadline_ms: int, max_lateness: str | None) -> DataFrame:
-    """Joining on a slot of one deadline as well spreads a hot event id and keeps its comparisons few."""
-    deadline = deadline_ms * MILLISECOND
+def _with_next_result(rows: DataFrame, deadline: int) -> DataFrame:
+    """An as-of join on a clock that runs backwards, so the decisions and results of one event are never paired up."""
+    mirrored = rows.withColumn("time", F.timestamp_micros(-F.unix_micros("time")))
     answer = ["shadow_score", "shadow_model_version"]
-    timed = results.select(F.col("event_id").alias("answered_event"), *answer, published_at().alias("published_at"))
-    answers = without_copies(timed, ["answered_event", *answer], "published_at", max_lateness)
-    own_slot = period_no("published_at", deadline)
-    same_slot = (F.col("event_id") == F.col("answered_event")) & (period_no("scored_at", deadline) == F.col("slot"))
-    in_time = F.expr(f"published_at >= scored_at AND published_at <= scored_at + INTERVAL {deadline_ms} MILLISECONDS")
-    matches = without_copies(logged, ["decision_id"], "scored_at", max_lateness).join(
-        answers.withColumn("slot", F.explode(F.array(own_slot, own_slot - 1))), same_slot & in_time
+    results = mirrored.filter(F.col("decision_id").isNull()).select("event_id", F.col("time").alias("at"), *answer)
+    decisions = mirrored.dropna(subset=["decision_id"]).drop(*answer)
+    best = earliest_per_key(results, ["event_id", "at"], answer)
+    delay = elapsed("next.at", "time")
+    in_time = F.coalesce(delay <= deadline, F.lit(False))
+    return as_of_join(decisions, best, "event_id", "time", "decision_id", ["at"], "next").select(
+        "decision_id",
+        "event_id",
+        "fraud_score",
+        *[F.when(in_time, F.col("next")[name]).alias(name) for name in answer],
+        F.when(in_time, delay).alias("delay_us"),
+        (~in_time).alias("timed_out"),
+        hour_label(F.timestamp_micros(-F.unix_micros("time"))).alias("hour"),
     )
-    return matches.select(*logged.columns, *answer, elapsed("scored_at", "published_at").alias("delay_us"))

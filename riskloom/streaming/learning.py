@@ -1,63 +1,78 @@
 """Learners that update their state from a stream and keep it across restarts."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import floor_div
-from riskloom.learning.bandit import Bandit, played_arms
+from riskloom.learning.bandit import played_arms
 from riskloom.learning.feedback import BATCH_SIZE, QUEUE_ORDER, usable_entries
-from riskloom.learning.store import LearnerStore
+from riskloom.learning.linear import LinearModel
+from riskloom.learning.store import LearnerStore, load_bandit
 from riskloom.operators.ordered import number_rows
-from riskloom.operators.rows import stack
-from riskloom.operators.skew import lookup, spread
-from riskloom.payments.labels import standing_verdicts
-from riskloom.sources.scratch import checkpointed
+from riskloom.operators.rows import small_frame, stack
+from riskloom.operators.skew import spread
+from riskloom.payments.labels import with_labels
+from riskloom.sources.scratch import checkpointed, staged_by
 from riskloom.sources.sinks import append_batch, read_output
 from riskloom.sources.tables import FEEDBACK_QUEUE, FRAUD_OUTCOMES, SCORED_TRANSACTIONS
 from riskloom.sources.versioned import VersionedTable
-from riskloom.streaming.history import BatchHistory
-from riskloom.streaming.runner import DRAIN, Pace, read_stream, run_batches
+from riskloom.streaming.joins import with_earlier_rows
+from riskloom.streaming.runner import DRAIN, Pace, batch_mark, read_stream, run_batches
 
-MOST_UPDATES_PER_TRIGGER = 8
+# Small batches share a folder of about this many entries, so an update reads little more than its own.
+_ENTRIES_PER_FOLDER = 20_000
 
 
 def learn_online(
-    spark: SparkSession, queue: str, state: str, output: str, checkpoint: str, pace: Pace = DRAIN
+    spark: SparkSession,
+    queue: str,
+    state: str,
+    output: str,
+    checkpoint: str,
+    batch_size: int = BATCH_SIZE,
+    pace: Pace = DRAIN,
 ) -> DataFrame:
     """Update the linear model from the feedback queue, scoring each entry before learning from it.
 
-    The entries of one trigger form up to eight equal batches of at least 100. Fewer than 100 wait in
-    the state for the next trigger. Writes `scores` and `updates` below `output`; returns the scores.
+    The entries of one trigger form as many equal batches of at least `batch_size` as they can; fewer wait
+    in the state for the next trigger. Each batch is one Spark job, so a busy queue calls for a larger size.
+    Writes `scores` and `updates` below `output`; returns the scores.
     """
     store = LearnerStore(spark, state)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if store.last_batch() == [checkpoint, batch_id]:
+        if store.last_batch() == batch_mark(batch, batch_id):
             return
         model, waiting = store.load()
-        arrived = usable_entries(spread(batch)).withColumn("is_new", F.lit(True))
-        entries, updates = _cut_into_batches(checkpointed(stack(arrived, waiting)), first_batch_no=model.updates + 1)
-        scores = [F.when(F.col("batch_no") == model.updates + 1, model.score())]
-        for _ in range(updates):
-            model = model.after_learning(entries.filter(F.col("batch_no") == model.updates + 1))
-            scores.append(F.when(F.col("batch_no") == model.updates + 1, model.score()))
-        score = F.coalesce(*scores).alias("online_score")
-        scored = entries.filter("is_new").select("entry_id", "label", "batch_no", score)
-        append_batch(scored, f"{output}/scores", batch_id)
+        entries = checkpointed(stack(usable_entries(spread(batch)).withColumn("is_new", F.lit(True)), waiting))
+        updates = entries.count() // batch_size
+        batch_no = model.updates + 1 + floor_div((F.col("position") - 1) * updates, F.col("group_size"))
+        entries = number_rows(entries, [], QUEUE_ORDER).select(*entries.columns, batch_no.alias("batch_no"))
+        model, scored = _learn_in_turn(model, entries, updates, max(_ENTRIES_PER_FOLDER // batch_size, 1))
+        scores = scored.filter("is_new").select("entry_id", "label", "batch_no", "online_score")
+        append_batch(scores, f"{output}/scores", batch_id)
         if updates:
-            append_batch(_describe_updates(entries), f"{output}/updates", batch_id)
-        store.save(model, None if updates else entries, last_batch=[checkpoint, batch_id])
+            append_batch(_describe_updates(scored), f"{output}/updates", batch_id)
+        store.save(model, None if updates else scored, batch_mark(batch, batch_id))
 
     run_batches(read_stream(spark, FEEDBACK_QUEUE, queue, pace), handle, checkpoint, pace)
     return read_output(spark, f"{output}/scores")
 
 
-def _cut_into_batches(entries: DataFrame, first_batch_no: int) -> tuple[DataFrame, int]:
-    """The entries with their `batch_no`, and the number of batches that are large enough to learn from."""
-    updates = min(entries.count() // BATCH_SIZE, MOST_UPDATES_PER_TRIGGER)
-    batch_no = first_batch_no + floor_div((F.col("position") - 1) * updates, F.col("group_size"))
-    numbered = number_rows(entries, [], QUEUE_ORDER).select(*entries.columns, batch_no.alias("batch_no"))
-    return checkpointed(numbered), updates
+def _learn_in_turn(
+    model: LinearModel, entries: DataFrame, updates: int, batches_per_folder: int
+) -> tuple[LinearModel, DataFrame]:
+    """The model after its next updates, and the entries with their score under the weights from before their batch."""
+    staged = staged_by(entries.withColumn("folder", floor_div(F.col("batch_no"), batches_per_folder)), "folder")
+    weights = [(model.updates + 1, model.weights)]
+    for number in range(model.updates + 1, model.updates + 1 + updates):
+        own = (F.col("folder") == number // batches_per_folder) & (F.col("batch_no") == number)
+        model = model.after_learning(staged.filter(own))
+        weights.append((number + 1, model.weights))
+    earlier = small_frame(entries.sparkSession, weights, "batch_no long, weights array<double>")
+    return model, staged.join(earlier, "batch_no").withColumn("online_score", model.score(F.col("weights")))
 
 
 def _describe_updates(entries: DataFrame) -> DataFrame:
@@ -71,28 +86,28 @@ def _describe_updates(entries: DataFrame) -> DataFrame:
 def learn_thresholds(
     spark: SparkSession, outcomes: str, decisions: str, state: str, checkpoint: str, pace: Pace = DRAIN
 ) -> DataFrame:
-    """Update the threshold bandit from a stream of verdicts on stored decisions.
+    """Update the threshold bandit from the streams of verdicts and of the decisions that they judge.
 
-    When a verdict overturns an earlier one, the earlier one's effect is subtracted. A decision must
-    be stored before the first verdict on its event is read.
+    For each event that a batch touches, its effect so far is taken back and its effect now is added. So an
+    overturned verdict replaces the earlier one, and a decision counts even if it comes after its verdict.
     """
-    table, verdicts = VersionedTable(spark, state), BatchHistory(spark, f"{checkpoint}/verdicts")
+    table, widen = VersionedTable(spark, state), with_earlier_rows(spark, f"{checkpoint}/events", math.inf)
+    played = "decision_id", "event_id", "fraud_score", "is_fraud", "chosen_threshold", "merchant_category_encoded"
+    logged = read_stream(spark, SCORED_TRANSACTIONS, decisions, pace).select(*played, F.col("scored_at").alias("time"))
+    labels = read_stream(spark, FRAUD_OUTCOMES, outcomes, pace).dropna(subset=["actual_label"])
+    labels = labels.select("event_id", "actual_label", F.col("labelled_at").alias("time"))
+
+    def effects(rows: DataFrame, times: int) -> DataFrame:
+        arms = played_arms(rows.dropna(subset=["decision_id"]).withColumnRenamed("time", "scored_at"))
+        return with_labels(arms, rows.withColumnRenamed("time", "labelled_at")).withColumn("times", F.lit(times))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if table.notes().get("last_batch") == [checkpoint, batch_id]:
+        if table.notes().get("last_batch") == batch_mark(batch, batch_id):
             return
-        arrived = checkpointed(standing_verdicts(batch))
-        previous = standing_verdicts(verdicts.before(batch_id, arrived).join(arrived, "event_id", "left_semi"))
-        changes = stack(
-            standing_verdicts(stack(previous, arrived)).withColumn("times", F.lit(1)),
-            previous.withColumn("times", F.lit(-1)),
-        )
-        net = changes.groupBy("event_id", "actual_label").agg(F.sum("times").alias("times")).filter("times != 0")
-        affected = lookup(SCORED_TRANSACTIONS.read(spark, decisions), net, ["event_id"], "inner")
-        bandit = Bandit.from_table(table.read()) if table.exists() else Bandit.untrained()
-        verdicts.record(batch_id, arrived, standing_verdicts)
-        learned = bandit.after_learning(played_arms(affected, "actual_label", "times"), F.col("times"))
-        table.replace(learned.to_table(spark), notes={"last_batch": [checkpoint, batch_id]})
-
-    run_batches(read_stream(spark, FRAUD_OUTCOMES, outcomes, pace), handle, checkpoint, pace)
-    return table.read() if table.exists() else Bandit.untrained().to_table(spark)
+        rows = widen(batch, batch_id)
+        changes = stack(effects(rows, 1), effects(rows.filter(~F.col("is_new")), -1))
+        learned = load_bandit(spark, state).after_learning(changes, F.col("times"))
+        table.replace(learned.to_table(spark), notes={"last_batch": batch_mark(batch, batch_id)})
+
+    run_batches(stack(logged, labels), handle, checkpoint, pace)
+    return load_bandit(spark, state).to_table(spark)

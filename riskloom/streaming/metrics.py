@@ -1,32 +1,59 @@
-"""Live metrics. Each is kept in Spark's state and upserted into a table whenever it changes."""
+"""Live metrics. Each batch adds its own rows to a stored table, so a late row counts in its own window."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from riskloom.functions.clock import SECOND, utc_date
 from riskloom.functions.statistics import binary_psi
 from riskloom.monitoring.drift import DEFAULT_POLICY, reference_fraud_rate
-from riskloom.monitoring.fraud_rate import HORIZON, displayed_rate, rate_after
+from riskloom.monitoring.fraud_rate import SMOOTHING, displayed_rate, horizon, rate_after
 from riskloom.monitoring.service import RATE_WINDOW, is_error
+from riskloom.operators.rows import stack
+from riskloom.sources.scratch import checkpointed
+from riskloom.sources.sinks import partitions_of
 from riskloom.sources.tables import REQUEST_LOG, SCORED_TRANSACTIONS, TRAINING_ROWS
 from riskloom.sources.versioned import VersionedTable
-from riskloom.streaming.runner import DRAIN, Pace, read_stream, run_batches, without_copies
+from riskloom.streaming.history import History
+from riskloom.streaming.runner import DRAIN, Pace, batch_mark, read_stream, run_batches
 
-GAUGE_SHARDS = 16
 
-_SHARD_STATE = "decisions long, flagged long, time array<long>, decision_id array<long>, is_fraud array<boolean>"
+def fold_into_table(
+    log: DataFrame,
+    table: VersionedTable,
+    update: Callable[[DataFrame], DataFrame],
+    checkpoint: str,
+    max_lateness: str | None,
+    pace: Pace,
+) -> DataFrame:
+    """Keep keyed state in a table: `update` turns each batch's new rows into the table's new partitions.
+
+    The log's first two columns are its id and time, and each of its rows counts exactly once. By default no row
+    is too late, and copies are looked up in a table of ids. `max_lateness`, such as "2 days", keeps the ids in
+    Spark's state instead, with a watermark that expires them and ignores the rows behind it.
+    """
+    spark, identity = log.sparkSession, log.columns[:2]
+    seen = History(spark, f"{checkpoint}/seen", *identity)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows, mark = checkpointed(batch) if max_lateness else seen.unseen(batch_id, batch), batch_mark(batch, batch_id)
+        if table.notes().get("last_batch") != mark:
+            table.replace(update(rows), notes={"last_batch": mark})
 
+    stream = log.withWatermark(identity[1], max_lateness).dropDuplicates(identity) if max_lateness else log
+    run_batches(stream, handle, checkpoint, pace)
+    return table.read()
 
-def _upsert_by_date(changes: DataFrame, keys: list[str], output: str, checkpoint: str, pace: Pace) -> DataFrame:
-    """Run an aggregating stream into a table that is split by the date of its first key."""
-    table = VersionedTable(changes.sparkSession, output, "metric_date")
-    dated = changes.withColumn("metric_date", utc_date(keys[0]))
-    run_batches(dated, lambda batch, _: table.upsert(batch, keys), checkpoint, pace, mode="update")
-    return table.read().drop("metric_date")
+
+def _added_to_stored(table: VersionedTable, rows: DataFrame, keys: list[str], counts: dict[str, Column]) -> DataFrame:
+    """The rows' counts plus the stored ones of the same dates. The first key is a time."""
+    dated = rows.withColumn(table.partition_by, utc_date(keys[0])).groupBy(*keys, table.partition_by)
+    added = checkpointed(dated.agg(*[count.alias(name) for name, count in counts.items()]))
+    if not table.exists():
+        return added
+    both = stack(added, table.read(partitions_of(added, table.partition_by)))
+    return both.groupBy(*keys, table.partition_by).agg(*[F.sum(name).alias(name) for name in counts])
 
 
 def track_request_rates(
@@ -34,21 +61,16 @@ def track_request_rates(
 ) -> DataFrame:
     """Keep the request rate and error ratio per serving path over five minutes, sliding by the minute."""
     log = read_stream(spark, REQUEST_LOG, source, pace).select("log_id", "logged_at", "serving_path", "http_status")
-    seconds = RATE_WINDOW // SECOND
-    windows = (
-        without_copies(log, ["log_id"], "logged_at", max_lateness)
-        .groupBy(F.window("logged_at", f"{seconds} seconds", "1 minute"), "serving_path")
-        .agg(F.count("*").alias("requests"), F.count_if(is_error()).alias("errors"))
-    )
-    rates = windows.select(
-        F.col("window.end").alias("window_end"),
-        "serving_path",
-        "requests",
-        "errors",
-        (F.col("requests") / seconds).alias("requests_per_second"),
-        (F.col("errors") / F.col("requests")).alias("error_ratio"),
-    )
-    return _upsert_by_date(rates, ["window_end", "serving_path"], output, checkpoint, pace)
+    table, seconds = VersionedTable(spark, output, "metric_date"), RATE_WINDOW // SECOND
+
+    def update(calls: DataFrame) -> DataFrame:
+        windowed = calls.withColumn("window_end", F.window("logged_at", f"{seconds} seconds", "1 minute")["end"])
+        counts = {"requests": F.count("*"), "errors": F.count_if(is_error())}
+        return _added_to_stored(table, windowed, ["window_end", "serving_path"], counts).withColumns(
+            {"requests_per_second": F.col("requests") / seconds, "error_ratio": F.col("errors") / F.col("requests")}
+        )
+
+    return fold_into_table(log, table, update, checkpoint, max_lateness, pace).drop("metric_date")
 
 
 def track_target_drift(
@@ -64,20 +86,16 @@ def track_target_drift(
     """Keep, hour by hour, the PSI between the share of flagged payments and the training fraud rate."""
     training_rate = reference_fraud_rate(TRAINING_ROWS.read(spark, reference))
     log = read_stream(spark, SCORED_TRANSACTIONS, source, pace).select("decision_id", "scored_at", "is_fraud")
-    hours = (
-        without_copies(log, ["decision_id"], "scored_at", max_lateness)
-        .groupBy(F.window("scored_at", "1 hour"))
-        .agg(F.count("*").alias("decisions"), F.count_if("is_fraud").alias("flagged"))
-    )
+    table = VersionedTable(spark, output, "metric_date")
     psi = binary_psi(F.col("flagged") / F.col("decisions"), F.lit(training_rate))
-    drift = hours.select(
-        F.col("window.start").alias("hour_start"),
-        "decisions",
-        "flagged",
-        psi.alias("target_psi"),
-        (psi > psi_limit).alias("drifted"),
-    )
-    return _upsert_by_date(drift, ["hour_start"], output, checkpoint, pace)
+
+    def update(decisions: DataFrame) -> DataFrame:
+        hourly = decisions.withColumn("hour_start", F.window("scored_at", "1 hour")["start"])
+        counts = {"decisions": F.count("*"), "flagged": F.count_if("is_fraud")}
+        hours = _added_to_stored(table, hourly, ["hour_start"], counts)
+        return hours.withColumns({"target_psi": psi, "drifted": psi > psi_limit})
+
+    return fold_into_table(log, table, update, checkpoint, max_lateness, pace).drop("metric_date")
 
 
 def track_fraud_rate(
@@ -85,60 +103,45 @@ def track_fraud_rate(
     source: str,
     output: str,
     checkpoint: str,
-    shards: int = GAUGE_SHARDS,
+    smoothing: float = SMOOTHING,
     max_lateness: str | None = None,
     pace: Pace = DRAIN,
 ) -> DataFrame:
-    """Keep each replica's decision and flag counters and its smoothed fraud rate in `output`/gauges.
+    """Keep each replica's decision and flag counters and its smoothed fraud rate.
 
-    A replica's state is spread over `shards` keys. Each keeps its newest decisions, which between
-    them include all that still move the rate, so a late decision simply takes its place in line.
+    A replica's row also holds its `recent` decisions, all that can still move the rate, so a late
+    decision simply takes its place in line.
     """
-    shard_table, gauges = VersionedTable(spark, f"{output}/shards"), VersionedTable(spark, f"{output}/gauges")
+    line = ["scored_at", "decision_id", "is_fraud"]
     log = read_stream(spark, SCORED_TRANSACTIONS, source, pace)
-    log = log.select("decision_id", "scored_at", "replica_name", "is_fraud")
-    changed_shards = (
-        without_copies(log, ["decision_id"], "scored_at", max_lateness)
-        .withColumns({"time": F.unix_micros("scored_at"), "shard": F.pmod(F.hash("decision_id"), F.lit(shards))})
-        .drop("scored_at")
-        .groupBy("replica_name", "shard")
-        .applyInPandasWithState(
-            _shard_updater(HORIZON),
-            f"replica_name string, shard int, {_SHARD_STATE}",
-            _SHARD_STATE,
-            "update",
-            GroupStateTimeout.NoTimeout,
+    table = VersionedTable(spark, output)
+    age = F.row_number().over(Window.partitionBy("replica_name").orderBy(*map(F.desc, line)))
+
+    def update(decisions: DataFrame) -> DataFrame:
+        counters = decisions.select("replica_name", F.lit(1).alias("decisions"), F.col("is_fraud").cast("long"))
+        counters = counters.withColumnRenamed("is_fraud", "flagged")
+        if table.exists():
+            counters = stack(counters, table.read().select(*counters.columns))
+            decisions = stack(decisions, table.read().select("replica_name", F.inline("recent")))
+        newest = _newest_candidates(decisions, horizon(smoothing)).withColumn("age", age)
+        recent = newest.filter(F.col("age") <= horizon(smoothing)).groupBy("replica_name")
+        recent = recent.agg(F.sort_array(F.collect_list(F.struct(*line))).alias("recent"))
+        totals = counters.groupBy("replica_name").agg(*[F.sum(name).alias(name) for name in ("decisions", "flagged")])
+        return totals.join(recent, "replica_name").withColumns(
+            {
+                "last_scored_at": F.array_max("recent.scored_at"),
+                "fraud_rate": displayed_rate(rate_after(F.col("recent.is_fraud"), smoothing)),
+            }
         )
-    )
-
-    def handle(batch: DataFrame, _: int) -> None:
-        gauges.replace(_merge_shards(shard_table.upsert(batch, ["replica_name", "shard"]).read()))
-
-    run_batches(changed_shards, handle, checkpoint, pace, mode="update")
-    return gauges.read()
 
-
-def _shard_updater(horizon: int) -> Callable:
-    columns = ["time", "decision_id", "is_fraud"]
-
-    def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        decisions, flagged, *kept = state.get if state.exists else (0, 0)
-        newest = pd.DataFrame(dict(zip(columns, kept, strict=True))) if kept else None
-        for chunk in chunks:
-            decisions, flagged = decisions + len(chunk), flagged + int(chunk["is_fraud"].sum())
-            newest = pd.concat([newest, chunk[columns]]).sort_values(columns).tail(horizon)
-        values = (decisions, flagged, *(newest[name].tolist() for name in columns))
-        state.update(values)
-        yield pd.DataFrame([(*key, *values)], columns=["replica_name", "shard", "decisions", "flagged", *columns])
-
-    return update
+    log = log.select("decision_id", "scored_at", "replica_name", "is_fraud")
+    return fold_into_table(log, table, update, checkpoint, max_lateness, pace).drop("recent")
 
 
-def _merge_shards(shards: DataFrame) -> DataFrame:
-    in_order = F.sort_array(F.flatten(F.collect_list(F.arrays_zip("time", "decision_id", "is_fraud"))))
-    return shards.groupBy("replica_name").agg(
-        F.sum("decisions").alias("decisions"),
-        F.sum("flagged").alias("flagged"),
-        F.timestamp_micros(F.max(F.array_max("time"))).alias("last_scored_at"),
-        displayed_rate(rate_after(in_order["is_fraud"])).alias("fraud_rate"),
-    )
+def _newest_candidates(decisions: DataFrame, wanted: int) -> DataFrame:
+    """The decisions of each replica's last seconds, as many as hold the `wanted` newest. Counts find them."""
+    timed = decisions.withColumn("second", F.unix_seconds("scored_at"))
+    later = Window.partitionBy("replica_name").orderBy(F.desc("second"))
+    seconds = timed.groupBy("replica_name", "second").count().withColumn("since", F.sum("count").over(later))
+    needed = seconds.filter(F.col("since") - F.col("count") < wanted)
+    return timed.join(needed, ["replica_name", "second"], "left_semi")

@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.clock import shifted, utc_date, utc_hour, utc_weekday
+from riskloom.functions.clock import HOUR, shifted, utc_date, utc_hour, utc_weekday
 from riskloom.functions.features import PROFILE_FEATURES, VELOCITY_FEATURES, model_features
 from riskloom.models.forest import PRODUCTION, with_decisions
 from riskloom.models.registry import load_model
@@ -24,10 +24,10 @@ from riskloom.profiles.enrich import with_served_profiles
 from riskloom.sources import kafka
 from riskloom.sources.scored import SCORED_DATE, as_decision_log
 from riskloom.sources.scratch import checkpointed
-from riskloom.sources.sinks import append_batch, read_output
+from riskloom.sources.sinks import KEY_BUCKETS, append_batch, bucket_of, partitions_of, read_output
 from riskloom.sources.tables import CARD_STATS, CARD_TRANSACTIONS, MERCHANT_STATS, RAW_MESSAGES
 from riskloom.sources.versioned import VersionedTable
-from riskloom.streaming.history import BatchHistory, RecentArrivals
+from riskloom.streaming.history import History
 from riskloom.streaming.runner import DRAIN, Pace, read_stream, run_batches, start_file_sink
 from riskloom.velocity.arrival import MEMORY, REMEMBERED_COLUMNS, with_velocity_at_arrival
 from riskloom.velocity.measures import IDENTITY
@@ -46,9 +46,10 @@ def deduplicate_payments(
     spark: SparkSession, source: str, output: str, checkpoint: str, pace: Pace = DRAIN
 ) -> DataFrame:
     """Drop the deliveries whose event id had already arrived in the last 25 hours."""
-    seen = RecentArrivals(BatchHistory(spark, f"{checkpoint}/seen_events"), "event_id", REDELIVERY_MEMORY)
+    seen = _arrivals(spark, f"{checkpoint}/seen_events", "event_id", REDELIVERY_MEMORY, pace)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = checkpointed(batch)
         earlier = seen.advance(batch_id, batch.dropna(subset=["event_id"]).select("event_id", "received_at"))
         kept = drop_redeliveries(stack(batch, earlier)).dropna(subset=["record_id"])
         append_batch(kept, output, batch_id)
@@ -57,9 +58,15 @@ def deduplicate_payments(
     return read_output(spark, output)
 
 
-def _velocity_step(spark: SparkSession, checkpoint: str, delivery_id: str, keep: Sequence[str] | None = None) -> Step:
-    """A step that adds velocity to each batch of valid payments and keeps the cards' history."""
-    cards = RecentArrivals(BatchHistory(spark, f"{checkpoint}/card_history"), "card_id", MEMORY)
+def _arrivals(spark: SparkSession, folder: str, key: str, memory: int, pace: Pace) -> History:
+    return History(spark, folder, key, "received_at", memory, pace.max_lag_hours * HOUR)
+
+
+def _velocity_step(
+    spark: SparkSession, checkpoint: str, pace: Pace, delivery_id: str, keep: Sequence[str] | None = None
+) -> Step:
+    """A step that adds velocity to each stored batch of valid payments and keeps the cards' history."""
+    cards = _arrivals(spark, f"{checkpoint}/card_history", "card_id", MEMORY, pace)
 
     def add_velocity(payments: DataFrame, batch_id: int) -> DataFrame:
         earlier = cards.advance(batch_id, payments.select(delivery_id, *REMEMBERED_COLUMNS))
@@ -75,37 +82,52 @@ def _valid_payment_stream(spark: SparkSession, source: str, pace: Pace) -> DataF
 
 def stream_velocity(spark: SparkSession, source: str, output: str, checkpoint: str, pace: Pace = DRAIN) -> DataFrame:
     """Give each valid payment its card's velocity at the moment it arrives."""
-    add_velocity = _velocity_step(spark, checkpoint, "record_id", IDENTITY)
+    add_velocity = _velocity_step(spark, checkpoint, pace, "record_id", IDENTITY)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_batch(add_velocity(batch, batch_id), output, batch_id)
+        append_batch(add_velocity(checkpointed(batch), batch_id), output, batch_id)
 
     run_batches(_valid_payment_stream(spark, source, pace), handle, checkpoint, pace)
     return read_output(spark, output)
 
 
 def maintain_velocity_view(
-    spark: SparkSession, source: str, view: str, checkpoint: str, pace: Pace = DRAIN
+    spark: SparkSession, source: str, view: str, checkpoint: str, buckets: int = KEY_BUCKETS, pace: Pace = DRAIN
 ) -> DataFrame:
-    """Keep a table with the velocity of each card's latest payment. A late payment replaces nothing."""
-    add_velocity = _velocity_step(spark, checkpoint, "record_id", [*IDENTITY, "received_at"])
-    table = VersionedTable(spark, view)
+    """Keep a table with the velocity of each card's latest payment. A late payment replaces nothing.
+
+    A new table is split into `buckets` by card, and a batch rewrites only the buckets of its own cards.
+    """
+    add_velocity = _velocity_step(spark, checkpoint, pace, "record_id", [*IDENTITY, "received_at"])
+    table = VersionedTable(spark, view, "bucket")
+    buckets = table.notes().get("buckets", buckets)
     columns = ["card_id", "record_id", "event_time", shifted("received_at", MEMORY).alias("expires_at")]
 
+    def latest(rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, ["card_id"], ["event_time", "expires_at", "record_id"])
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = add_velocity(batch, batch_id).select(*columns, *VELOCITY_FEATURES)
-        candidates = stack(rows, table.read()) if table.exists() else rows
-        table.replace(latest_per_key(candidates, ["card_id"], ["event_time", "expires_at", "record_id"]))
+        batch, bucket = checkpointed(batch), bucket_of("card_id", buckets)
+        rows = add_velocity(batch, batch_id).select(*columns, *VELOCITY_FEATURES, bucket)
+        if table.exists():
+            rows = stack(rows, table.read(partitions_of(batch.select(bucket), "bucket")))
+        table.replace(latest(rows), notes={"buckets": buckets})
 
     run_batches(_valid_payment_stream(spark, source, pace), handle, checkpoint, pace)
-    return table.read()
+    return table.read().drop("bucket")
 
 
 def _enrichment_step(
-    spark: SparkSession, cards: str, merchants: str, output: str, checkpoint: str, profiles_at: datetime | None
+    spark: SparkSession,
+    cards: str,
+    merchants: str,
+    output: str,
+    checkpoint: str,
+    profiles_at: datetime | None,
+    pace: Pace,
 ) -> Step:
     """A step that quarantines a batch's bad messages and adds velocity and profiles to the rest."""
-    add_velocity = _velocity_step(spark, checkpoint, "message_id")
+    add_velocity = _velocity_step(spark, checkpoint, pace, "message_id")
 
     def enrich(messages: DataFrame, batch_id: int) -> DataFrame:
         decoded = checkpointed(decode_messages(spread(messages)))
@@ -137,7 +159,7 @@ def enrich_payments(
     optionally sends the JSON to a Kafka `topic`. Profiles are read afresh for every batch; without
     `profiles_at` they are those in force at that time.
     """
-    enrich = _enrichment_step(spark, card_stats, merchant_stats, output, checkpoint, profiles_at)
+    enrich = _enrichment_step(spark, card_stats, merchant_stats, output, checkpoint, profiles_at, pace)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         enriched = checkpointed(enrich(batch, batch_id).withColumn("event_date", utc_date("event_time")))
@@ -172,7 +194,7 @@ def score_raw_payments(
     pace: Pace = DRAIN,
 ) -> DataFrame:
     """Run the whole live path, from raw JSON to `decisions` and `quarantine` below `output`."""
-    enrich = _enrichment_step(spark, card_stats, merchant_stats, output, checkpoint, profiles_at)
+    enrich = _enrichment_step(spark, card_stats, merchant_stats, output, checkpoint, profiles_at, pace)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         features = enrich(batch, batch_id).select(

@@ -1,9 +1,8 @@
 """Opening streams and running them."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -18,10 +17,13 @@ class Pace:
 
     With an `interval` such as "10 seconds" it runs until it is stopped. Without one it works off
     what is there and returns. `batch_limit` bounds a batch, in files or in Kafka records.
+    Streams that remember payments let one partition of their source lag `max_lag_hours` behind
+    another, and fail rather than give a wrong result beyond that.
     """
 
     interval: str | None = None
     batch_limit: int | None = None
+    max_lag_hours: int = 7 * 24
 
 
 DRAIN = Pace()
@@ -43,23 +45,9 @@ def read_stream(spark: SparkSession, table: Table, location: str, pace: Pace = D
     return spark.readStream.schema(table.ddl).options(recursiveFileLookup=True, **options).parquet(location)
 
 
-def without_copies(stream: DataFrame, identity: list[str], time: str, max_lateness: str | None) -> DataFrame:
-    """Each row of a stream once.
-
-    By default no row is ever too late, and Spark's state grows with the stream. `max_lateness`, such
-    as "2 days", sets a watermark that bounds this and all later state and ignores rows behind it.
-    """
-    keys = [*identity, time]
-
-    # A stream's dropDuplicates shuffles every copy to one task, so most are dropped where they are read.
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("place", pa.arange(0, batch.num_rows))
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("place", "min")])
-            yield batch.take(firsts["place_min"].combine_chunks())
-
-    thinned = stream.mapInArrow(drop_nearby_copies, stream.schema)
-    return (thinned.withWatermark(time, max_lateness) if max_lateness else thinned).dropDuplicates(keys)
+def batch_mark(batch: DataFrame, batch_id: int) -> list:
+    """Names the batch that is being handled by its stream's id, which lasts as long as the checkpoint does."""
+    return [batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id]
 
 
 def start(writer: DataStreamWriter, checkpoint: str, pace: Pace) -> StreamingQuery:
@@ -67,11 +55,9 @@ def start(writer: DataStreamWriter, checkpoint: str, pace: Pace) -> StreamingQue
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def run_batches(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, pace: Pace, mode: str = "append"
-) -> None:
+def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, pace: Pace) -> None:
     """Hand each batch to `handle`. After a failure the same batch comes again under the same id."""
-    start(stream.writeStream.outputMode(mode).foreachBatch(handle), checkpoint, pace).awaitTermination()
+    start(stream.writeStream.foreachBatch(handle), checkpoint, pace).awaitTermination()
 
 
 def start_file_sink(stream: DataFrame, folder: str, checkpoint: str, pace: Pace) -> StreamingQuery:

@@ -46,6 +46,8 @@ def test_a_check_reports_missing_values_and_appends_nothing_twice(spark, work):
     assert check_drift(spark, *sources, work / "drift", at()).isEmpty()
     counts = [spark.read.parquet(work / f"drift/{name}").count() for name in ("feature_reports", "metrics", "triggers")]
     assert counts == [21, 1, 1]
+    with pytest.raises(ValueError, match="other parameters"):
+        check_drift(spark, *sources, work / "drift", CUTOVER, window_hours=2)
     with pytest.raises(FileNotFoundError, match="training_rows not found"):
         check_drift(spark, sources[0], work / "nowhere", work / "drift", at(hours=1))
 
@@ -82,7 +84,8 @@ def test_estimated_drift_is_within_a_hundredth_of_the_exact_statistic(spark, wor
             assert (row["ks_estimate"], row["drifted"]) == (None, False)
 
 
-def test_the_blockwise_fraud_rate_equals_the_recurrence(work, finely_split):
+@pytest.mark.parametrize("smoothing", [0.001, 0.1, 0.9])
+def test_the_blockwise_fraud_rate_equals_the_recurrence(work, finely_split, smoothing):
     rng = random.Random(4)
     flags = {"busy": [rng.random() < 0.3 for _ in range(700)] + [True] * 500 + [False] * 900, "idle": [False, True]}
     log = [
@@ -90,11 +93,12 @@ def test_the_blockwise_fraud_rate_equals_the_recurrence(work, finely_split):
         for replica in flags
         for number, flag in enumerate(flags[replica])
     ]
-    rates = rows_of(with_smoothed_rate(work.frame(SCORED_TRANSACTIONS, log + log[:99])), "decision_id")
+    rates = rows_of(with_smoothed_rate(work.frame(SCORED_TRANSACTIONS, log + log[:99]), smoothing), "decision_id")
     for replica, sequence in flags.items():
-        expected = list(accumulate(sequence, lambda rate, flag: 0.9 * rate + 0.1 * flag, initial=0))[1:]
+        _, *expected = accumulate(sequence, lambda rate, flag: (1 - smoothing) * rate + smoothing * flag, initial=0)
         actual = [row["fraud_rate"] for row in rates if row["replica_name"] == replica]
         assert actual == pytest.approx(expected, rel=0, abs=1e-13)
+        assert actual == pytest.approx(expected, rel=1e-9, abs=1e-300)
 
 
 def test_the_drift_gauge_holds_its_value_across_gaps(spark):

@@ -7,15 +7,30 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from riskloom.functions.features import FEATURES
 from riskloom.jobs.learning import refit_linear_model
+from riskloom.learning.linear import LinearModel
 from riskloom.learning.store import LearnerStore
 from riskloom.plans.learning import queries
-from riskloom.sources.tables import FEEDBACK_QUEUE, FRAUD_OUTCOMES, SCORED_TRANSACTIONS
-from riskloom.streaming.learning import learn_online
+from riskloom.plans.scoring.queries import adaptive_scoring_stream_job, request_feature_vectors
+from riskloom.sources import files
+from riskloom.sources.tables import FEEDBACK_QUEUE, FRAUD_OUTCOMES, MODEL_TREES, SCORED_TRANSACTIONS, SCORING_REQUESTS
+from riskloom.streaming.learning import learn_online, learn_thresholds
+from riskloom.streaming.scoring import serve_adaptively
 from tests import brute_force
-from tests.builders import at, features, labelled_traffic, labels_by_event, lose_last_commit, once, shuffled
+from tests.builders import (
+    at,
+    features,
+    labelled_traffic,
+    labels_by_event,
+    lose_last_commit,
+    once,
+    shuffled,
+    stump,
+    verdict,
+)
 from tests.compare import rows_of
 
 LABELS = np.array([int(number % 12 == 5) for number in range(1200)])
@@ -100,10 +115,10 @@ def test_online_learning_continues_from_a_refit_and_a_refit_needs_both_labels(sp
 def test_entries_are_scored_before_they_are_learned(spark, work):
     add_queue(work)
     scored = rows_of(queries.online_learning_stream_job(spark, work.data_dir), "entry_id")
-    assert [row["batch_no"] for row in scored] == [number // 150 + 1 for number in range(1200)]
-    x = design(VALUES, VALUES[:150])
-    weights = weights_by_batch(x, 150)
-    expected = [probability(x[number], weights[number // 150]) for number in range(1200)]
+    assert [row["batch_no"] for row in scored] == [number // 100 + 1 for number in range(1200)]
+    x = design(VALUES, VALUES[:100])
+    weights = weights_by_batch(x, 100)
+    expected = [probability(x[number], weights[number // 100]) for number in range(1200)]
     assert [row["online_score"] for row in scored] == pytest.approx(expected)
     assert brute_force.roc_auc((row["online_score"], row["label"]) for row in scored[600:]) > 0.9
 
@@ -125,6 +140,19 @@ def test_short_batches_wait_and_none_is_learned_twice(spark, work):
     assert LearnerStore(spark, work / "state").serving_model().updates == 0
 
 
+def test_the_batch_size_sets_the_number_of_updates(spark, work):
+    scores = learn_online(spark, add_queue(work), work / "state", work / "output", work / "checkpoint", batch_size=400)
+    assert Counter(row["batch_no"] for row in rows_of(scores)) == {1: 400, 2: 400, 3: 400}
+
+
+def test_a_failure_of_the_storage_does_not_reset_the_learner(spark, work, monkeypatch):
+    store = LearnerStore(spark, work / "state")
+    store.save(LinearModel.untrained())
+    monkeypatch.setattr(files, "read_text", lambda spark, _: files.exists(spark, "unreachable://store/state"))
+    with pytest.raises(Py4JJavaError):
+        store.load()
+
+
 @pytest.mark.parametrize("entries", [1200, 99, 0])
 def test_logged_decisions_get_a_second_opinion_or_the_fallback(spark, work, entries):
     add_queue(work, stop=entries)
@@ -176,12 +204,17 @@ def history(work) -> list[dict]:
     return rows
 
 
-def test_threshold_choices_and_the_policy_equal_a_plain_bandit(spark, work, history):
+def taught_by(history: list[dict]) -> PlainBandit:
     plain = PlainBandit()
     for row in history:
         if row["label"] is not None:
             arm = np.argmin(np.abs(np.array(plain.THRESHOLDS) - (row["chosen_threshold"] or 0.5)))
             plain.learn(arm, row["x"], row["label"], row["is_fraud"])
+    return plain
+
+
+def test_threshold_choices_and_the_policy_equal_a_plain_bandit(spark, work, history):
+    plain = taught_by(history)
     choices = sorted(queries.bandit_threshold_choice(spark, work.data_dir).collect())
     for row, choice in zip(history, choices, strict=True):
         arm, bound, _ = plain.choose(row["x"])
@@ -205,3 +238,42 @@ def test_the_replay_learns_only_after_each_hour(spark, work, history):
     replayed = [list(row.values()) for row in rows_of(queries.bandit_replay(spark, work.data_dir), "hour_start", "arm")]
     assert replayed == [[*key, *np.round(totals, 1)] for key, totals in sorted(expected.items())]
     assert replayed[0][1] == 0 and replayed[1][0] > replayed[0][0]
+
+
+def live_request(number: int, **body) -> dict:
+    payload = json.dumps({"event_id": f"event-{number}", **body})
+    return {"request_id": number, "received_at": at(days=1, hours=number), "payload": payload}
+
+
+def test_live_requests_get_the_online_score_and_the_threshold_of_a_plain_bandit(spark, work, history):
+    add_queue(work)
+    work.add(MODEL_TREES, [stump(1, "production", "7", -0.5, 0.5)])
+    requests = [live_request(n, amount=10.1 * n, merchant_category=["food", "atm"][n % 2]) for n in range(24)]
+    work.add(SCORING_REQUESTS, [*requests, live_request(24, amount=1e300), live_request(25, amount="broken")])
+    answers = rows_of(adaptive_scoring_stream_job(spark, work.data_dir), "request_id")
+    vectors = np.array([row["features"] for row in rows_of(request_feature_vectors(spark, work.data_dir), "request_id")])
+    weights, plain = weights_by_batch(design(VALUES, VALUES[:300]), 300)[-1], taught_by(history)
+    online = [*probability(design(vectors[:-1], VALUES[:300]), weights), 0.5]
+    for hour, (row, vector, second_opinion) in enumerate(zip(answers, vectors, online, strict=True)):
+        score = 0.622459 if vector[0] >= 100 else 0.377541
+        threshold = plain.THRESHOLDS[plain.choose(plain.context(hour, vector[3], score))[0]]
+        assert (row["fraud_score"], row["chosen_threshold"], row["is_fraud"]) == (score, threshold, score >= threshold)
+        assert row["online_model_score"] == pytest.approx(second_opinion, abs=1e-9)
+        assert row["ensemble_score"] == round(0.8 * score + 0.2 * second_opinion, 6)
+        assert row["inference_latency_ms"] == round(row["inference_latency_ms"], 2) >= 0
+        answered = "event_id", "fraud_score", "is_fraud", "model_version", "inference_latency_ms"
+        assert json.loads(row["response"]) == {name: row[name] for name in answered}
+
+
+def test_the_bandit_learns_from_adaptive_decisions_and_the_stream_follows_it(spark, work):
+    models = work.add(MODEL_TREES, [stump(1, "production", "7", -0.75, 0.5)])
+    locations = models, work / "learner", work / "bandit", work / "served", work / "serving"
+    serve_adaptively(spark, work.add(SCORING_REQUESTS, [live_request(0)]), *locations)
+    outcomes = work.add(FRAUD_OUTCOMES, [verdict(0, 0, at(days=2))])
+    learn_thresholds(spark, outcomes, work / "served/decisions", work / "bandit", work / "learning")
+    lose_last_commit(work / "serving")
+    served = serve_adaptively(spark, work.add(SCORING_REQUESTS, [live_request(1)]), *locations)
+    decided = served.select("decision_id", "online_model_score", "chosen_threshold", "is_fraud")
+    assert sorted(decided.collect()) == [(0, 0.5, 0.3, True), (1, 0.5, 0.35, False)]
+    responses = spark.read.json(work / "served/responses").select("event_id", "is_fraud")
+    assert sorted(responses.collect()) == [("event-0", True), ("event-1", False)]

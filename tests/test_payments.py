@@ -64,6 +64,7 @@ def test_published_messages_decode_to_the_cleaned_payments_in_card_order(spark,
         payment(-1, at(microseconds=1), merchant_id='ミ "quoted"\n\\😀', amount=2.675, currency=None, event_id=None),
         payment(-2, at(), amount=12_345_678_901.25),
         payment(-3, None),
+        payment(-4, at(), amount=0.004),
     ]
     checked = validate_payments(work.frame(CARD_TRANSACTIONS, unruly_payments(200) + odd))
     published = keyed_topic_publish(spark, work.data_dir)

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.clock import HOUR
 from riskloom.operators.rows import small_frame
-from riskloom.sources import kafka, versioned
+from riskloom.sources import kafka, topics, versioned
 from riskloom.sources.scored import read_scored_window
 from riskloom.sources.scratch import scratch_folder, shared_folder
 from riskloom.sources.sinks import append_batch, append_new, read_output, write_files
 from riskloom.sources.tables import FRAUD_OUTCOMES, RAW_MESSAGES, SCORED_TRANSACTIONS
 from riskloom.sources.versioned import VersionedTable
-from riskloom.streaming.history import BatchHistory, RecentArrivals
+from riskloom.streaming import history
+from riskloom.streaming.history import History, HistoryGone
 from tests.builders import at, decision
 from tests.compare import rows_of
 
@@ -68,16 +69,28 @@ def test_appends_are_not_repeated(spark, work):
     assert spark.read.parquet(work / "batches").count() == 3
 
 
-def test_history_forgets_old_arrivals_when_it_compacts(spark, work):
-    history = BatchHistory(spark, work / "history", compact_every=2)
-    recent = RecentArrivals(history, "key", memory=2 * HOUR, lag=0)
+def arrivals(spark, *hours: int):
+    return small_frame(spark, [("a", at(hours=hour)) for hour in hours], "key string, received_at timestamp")
+
+
+def test_history_merges_small_folders_and_a_batch_reads_only_those_of_its_time(spark, work, monkeypatch):
+    monkeypatch.setattr(history, "MERGE_EVERY", 2)
+    recent = History(spark, work / "history", "key", "received_at", reach=2 * HOUR)
     seen = []
-    for batch_id, hours in enumerate([[0], [1], [], [2], [3]]):
-        batch = small_frame(spark, [("a", at(hours=hour)) for hour in hours], "key string, received_at timestamp")
-        seen.append([row["received_at"].hour for row in rows_of(recent.advance(batch_id, batch), "received_at")])
-    assert seen == [[], [0], [], [0, 1], [1, 2]]
-    assert [row["received_at"].hour for row in rows_of(history.before(5, batch), "received_at")] == [1, 2, 3]
-    assert sorted(path.name for path in Path(work / "history").iterdir()) == ["batch_id=2", "batch_id=3", "batch_id=4"]
+    for batch_id, hours in enumerate([[0], [1], [], [2], [50], [51], [3], [52]]):
+        earlier = recent.advance(batch_id, arrivals(spark, *hours))
+        seen.append([row["received_at"] for row in rows_of(earlier, "received_at")])
+    assert seen == [[at(hours=h) for h in hours] for hours in ([], [0], [], [0, 1], [], [50], [1, 2], [50, 51])]
+    assert {Path(path).parent.name for path in earlier.inputFiles()} == {"batch_id=5"}
+    assert sorted(path.name[-1] for path in Path(work / "history").iterdir()) == list("13567")
+
+
+def test_a_batch_that_needs_forgotten_history_fails_loudly(spark, work):
+    recent = History(spark, work / "history", "key", "received_at", reach=HOUR, max_lag=5 * HOUR)
+    for batch_id, hour in enumerate([0, 6, 1, 8, 3]):
+        recent.advance(batch_id, arrivals(spark, hour))
+    with pytest.raises(HistoryGone):
+        recent.advance(5, arrivals(spark, 2))
 
 
 def test_scored_files_may_lack_columns(spark, work):
@@ -112,3 +125,15 @@ def test_kafka_records_become_rows_and_back(spark):
     assert [(row["message_key"], row["payload"]) for row in raw] == [("card", value.decode()), (None, value.decode())]
     sent = kafka.rows_as_records(kafka.records_as_rows(records, FRAUD_OUTCOMES), "event_id").first()
     assert (sent.key, json.loads(sent.value)) == ("e", json.loads(value))
+
+
+def test_messages_reach_a_broker_in_order_with_their_topic_and_partition(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(kafka, "write_records", lambda records, location: sent.extend(rows_of(records)))
+    columns = "topic string, message_key string, partition_no int, payload string, place int"
+    messages = small_frame(spark, [("t", None, 3, "second", 2), ("t", "card", 3, "first", 1)], columns)
+    topics.send(messages, "kafka://broker.invalid:9092", "run=0", ["place"])
+    assert sent == [
+        {"topic": "t", "key": "card", "value": "first", "partition": 3},
+        {"topic": "t", "key": None, "value": "second", "partition": 3},
+    ]

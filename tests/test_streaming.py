@@ -1,5 +1,7 @@
 """Streams give the same result however their input is cut into batches and whenever they die."""
 
+import json
+import math
 import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -14,6 +16,7 @@ from riskloom.models.registry import ModelRegistry
 from riskloom.models.requests import decode_requests
 from riskloom.plans import CUTOVER
 from riskloom.plans.catalog import plain_sql
+from riskloom.plans.shadow.queries import shadow_scoring_stream_job
 from riskloom.sources.scored import read_scored_window
 from riskloom.sources.tables import (
     CARD_STATS,
@@ -30,9 +33,9 @@ from riskloom.sources.tables import (
     Table,
 )
 from riskloom.sources.versioned import VersionedTable
-from riskloom.streaming import joins, learning, metrics, payments, scoring
+from riskloom.streaming import joins, learning, metrics, payments, results, scoring
 from riskloom.streaming.replay import stage_replay
-from riskloom.streaming.runner import Pace, read_stream, start_file_sink, without_copies
+from riskloom.streaming.runner import Pace
 from tests.builders import (
     at,
     call,
@@ -91,6 +94,15 @@ def test_velocity_does_not_depend_on_batch_boundaries(spark, work, finely_split)
     assert_matches_sql(result, "velocity_stream", work.data_dir)
 
 
+def test_a_card_keeps_its_history_while_another_partition_runs_ahead(spark, work):
+    work.add(CARD_TRANSACTIONS, [payment(1, at()), payment(2, at(hours=27), card_id="card-b")])
+    source = work.add(CARD_TRANSACTIONS, [payment(3, at(minutes=10), event_id="event-1")])
+    features = payments.stream_velocity(spark, source, work / "features", work / "velocity", Pace(batch_limit=1))
+    kept = payments.deduplicate_payments(spark, source, work / "kept", work / "dedup", Pace(batch_limit=1))
+    assert [row["tx_count_1h"] for row in rows_of(features, "record_id")] == [1, 1, 2]
+    assert [row["record_id"] for row in rows_of(kept, "record_id")] == [1, 2]
+
+
 def test_a_staged_replay_feeds_an_unordered_table_batch_by_batch(spark, work):
     archive = work.add(CARD_TRANSACTIONS, unruly_payments(300))
     stage_replay(spark, "card_transactions", archive, work / "feed", pieces=6)
@@ -105,6 +117,17 @@ def test_the_velocity_view_survives_a_crash(work):
     assert_matches_sql(view, "card_velocity_view_stream", work.data_dir)
 
 
+def test_a_small_batch_rewrites_one_bucket_of_the_view_and_a_late_payment_replaces_nothing(spark, work):
+    others = [payment(number, at(), card_id=f"other-{number}") for number in range(10, 200)]
+    work.add(CARD_TRANSACTIONS, [payment(1, at(hours=2)), payment(2, at(hours=2), amount=30.0), *others])
+    source = work.add(CARD_TRANSACTIONS, [payment(3, at(hours=1.5), received_at=at(hours=3))])
+    view = payments.maintain_velocity_view(spark, source, work / "view", work / "checkpoint", 8, Pace(batch_limit=1))
+    [card] = rows_of(view.filter("card_id = 'card-a'"))
+    assert list(card.values()) == ["card-a", 2, at(hours=2), at(hours=27), 2, 2, 2, 2, 40.0, 20.0, 30.0, 40.0, 1, 1]
+    folders = VersionedTable(spark, work / "view").current_folders().values()
+    assert sorted(folder.partition("/")[0][-1] for folder in folders) == list("00000001")
+
+
 def test_enrichment_writes_every_output_once(spark, work, small_data_dir):
     messages = stored_rows(small_data_dir, RAW_MESSAGES, "received_at", "message_id")
     profiles = CARD_STATS.under(small_data_dir), MERCHANT_STATS.under(small_data_dir)
@@ -151,6 +174,7 @@ def test_a_crashing_shadow_model_does_not_stop_the_primary(spark, work):
     decisions = scoring.serve_with_shadow(spark, source, models, work / "primary", work / "shadow", work / "checkpoint")
     assert decisions.count() == 1
     assert not list(Path(work / "shadow").glob("batch_id=*"))
+    assert shadow_scoring_stream_job(spark, work.data_dir).collect() == [(1, "", 0.268941, False, "1", None, None, None)]
 
 
 def test_the_shadow_follows_the_staging_alias(spark, work):
@@ -161,8 +185,8 @@ def test_the_shadow_follows_the_staging_alias(spark, work):
     requests = [{"request_id": hour, "received_at": at(hours=hour), "payload": "{}"} for hour in range(3)]
     outputs = work / "primary", work / "shadow", work / "checkpoint"
     scoring.serve_with_shadow(spark, work.add(SCORING_REQUESTS, requests), registry.location, *outputs)
-    results = spark.read.parquet(work / "shadow").select("request_id", "shadow_model_version")
-    assert sorted(results.collect()) == [(0, "2"), (2, "1")]
+    mirrored = spark.read.parquet(work / "shadow").select("request_id", "shadow_model_version")
+    assert sorted(mirrored.collect()) == [(0, "2"), (2, "1")]
 
 
 def test_models_change_while_the_stream_keeps_running(spark, work):
@@ -219,24 +243,22 @@ def test_matched_labels_can_be_streamed_on_as_feedback(spark, work):
     assert VersionedTable(spark, work / "state").read().select("features", "label").collect() == [([2] * 21, 1)]
 
 
-@pytest.mark.parametrize("max_lateness", [None, "90 days"])
-def test_no_label_is_lost_whichever_side_comes_first(work, small_data_dir, max_lateness):
-    feeds = {table: shuffled(stored_rows(small_data_dir, table)) for table in (SCORED_TRANSACTIONS, FRAUD_OUTCOMES)}
-    feedback = run_with_a_crash(work, joins.match_delayed_labels, feeds, max_lateness=max_lateness)
+def test_no_label_is_lost_whichever_side_comes_first(work, small_data_dir):
+    feeds = {table: shuffled(stored_rows(small_data_dir, table) * 2) for table in (SCORED_TRANSACTIONS, FRAUD_OUTCOMES)}
+    feedback = run_with_a_crash(work, joins.match_delayed_labels, feeds)
     assert_matches_sql(feedback, "delayed_label_stream_join", small_data_dir)
 
 
-@pytest.mark.parametrize("max_lateness", [None, "2 days"])
-def test_a_timed_out_decision_is_corrected_when_its_result_turns_up(spark, work, max_lateness):
+def test_a_timed_out_decision_is_corrected_when_its_result_turns_up(spark, work):
     def result(event: int, micros: int, score: float) -> dict:
         published = {"epoch_seconds": at(milliseconds=70, microseconds=micros).timestamp()}
         return {"event_id": f"event-{event}", "shadow_score": score, "shadow_model_version": "2", **published}
 
     decisions = [decision(number, at(milliseconds=70)) for number in (1, 2, 3, 3, 4, 5)]
-    results = [result(1, 900, 0.1), result(4, 0, 0.4), result(5, -1, 0.5)]
-    results += [result(1, 800, 0.9), result(2, 100_000, 0.2), result(3, 100_001, 0.3)]
-    feeds = {SCORED_TRANSACTIONS: decisions, SHADOW_RESULTS: results}
-    pairs = rows_of(run_with_a_crash(work, joins.match_shadow_results, feeds, max_lateness=max_lateness), "decision_id")
+    answers = [result(1, 900, 0.1), result(4, 0, 0.4), result(5, -1, 0.5)]
+    answers += [result(1, 800, 0.9), result(2, 100_000, 0.2), result(3, 100_001, 0.3)]
+    feeds = {SCORED_TRANSACTIONS: decisions, SHADOW_RESULTS: answers}
+    pairs = rows_of(run_with_a_crash(work, joins.match_shadow_results, feeds), "decision_id")
     assert [row["delay_us"] for row in pairs] == [800, 100_000, None, 0, None]
     assert VersionedTable(spark, work / "output/timeouts").read().collect() == [("2025-04-14T00", 5, 2)]
 
@@ -247,13 +269,12 @@ def test_request_rates_count_late_rows_and_no_copies(work, small_data_dir):
     assert_matches_sql(rates, "request_rates_stream", small_data_dir)
 
 
-def test_a_flood_of_copies_is_thinned_before_it_is_shuffled(spark, work):
+def test_a_repeated_batch_is_known_however_the_checkpoint_is_spelt(spark, work):
     source = work.add(REQUEST_LOG, [call(1, at())] * 5000 + [call(2, at(), latency_ms=None)])
-    calls = without_copies(read_stream(spark, REQUEST_LOG, source), ["log_id"], "logged_at", None)
-    stream = start_file_sink(calls, work / "calls", work / "checkpoint", Pace())
-    stream.awaitTermination()
-    assert spark.read.parquet(work / "calls").count() == 2
-    assert stream.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
+    metrics.track_request_rates(spark, source, work / "rates", work / "checkpoint")
+    lose_last_commit(work / "checkpoint")
+    rates = metrics.track_request_rates(spark, source, work / "rates", f"file://{work / 'checkpoint'}")
+    assert {row["requests"] for row in rows_of(rates)} == {2}
 
 
 def test_a_lateness_bound_ignores_only_the_rows_behind_it(spark, work):
@@ -272,13 +293,46 @@ def test_target_drift_counts_late_rows_in_their_own_hour(work, small_data_dir):
 
 def test_the_gauge_puts_late_decisions_in_their_place(work):
     feeds = {SCORED_TRANSACTIONS: shuffled(labelled_traffic(1500, range(2))[0])}
-    gauges = run_with_a_crash(work, metrics.track_fraud_rate, feeds, shards=2, max_lateness="1 day")
+    gauges = run_with_a_crash(work, metrics.track_fraud_rate, feeds)
     assert_matches_sql(gauges, "fraud_rate_gauge_stream", work.data_dir)
 
 
-def test_an_overturned_verdict_replaces_its_effect_on_the_bandit(work):
+def test_the_bandit_ends_alike_in_whatever_order_decisions_and_verdicts_come(work):
     decisions, verdicts = labelled_traffic(200, range(24))
     overturned = [verdict(event, event % 2, at(days=5)) for event in range(120)]
-    feeds = {FRAUD_OUTCOMES: shuffled(verdicts + overturned * 2)}
-    state = run_with_a_crash(work, learning.learn_thresholds, feeds, work.add(SCORED_TRANSACTIONS, decisions))
+    feeds = {FRAUD_OUTCOMES: shuffled(verdicts + overturned * 2), SCORED_TRANSACTIONS: shuffled(decisions)}
+    state = run_with_a_crash(work, learning.learn_thresholds, feeds)
     assert_matches_sql(state, "bandit_learning_stream_job", work.data_dir)
+
+
+def test_a_decision_between_its_verdict_and_the_overturning_one_counts_once(spark, work):
+    steps = ([verdict(1, 1, at())], []), ([], [decision(1, at(hours=6))]), ([verdict(1, 0, at(days=1))], [])
+    for verdicts, decisions in steps:
+        sources = work.add(FRAUD_OUTCOMES, verdicts), work.add(SCORED_TRANSACTIONS, decisions)
+    state = learning.learn_thresholds(spark, *sources, work / "state", work / "checkpoint", Pace(batch_limit=1))
+    [arm] = rows_of(state.filter("arm = 4 AND matrix_row = 0"))
+    assert (arm["updates"], arm["b"]) == (1, pytest.approx(0.1))
+
+
+def test_each_result_is_published_once_with_all_its_fields(work):
+    plain = decision(1, at(microseconds=7), card_id="kärtchen", online_model_score=0.6)
+    odd = decision(2, at(days=-9), card_id="kärtchen", inference_latency_ms=math.inf)
+    shadow = {"event_id": "e", "shadow_is_fraud": True, "shadow_model_version": "2", "epoch_seconds": 1744588800.123456}
+    shadows = [{**shadow, "shadow_score": number / 1000} for number in range(1000)]
+    feeds = {SCORED_TRANSACTIONS: [plain, plain, odd, plain], SHADOW_RESULTS: shuffled(shadows * 2)}
+    messages = run_with_a_crash(work, results.publish_results, feeds)
+
+    first, second = rows_of(messages.filter("topic = 'transactions-scored'"), "decision_id")
+    assert json.loads(first["payload"]) == {
+        **{name: plain[name] for name in ("event_id", "card_id", "fraud_score", "is_fraud", "model_version")},
+        "timestamp": "2025-04-14T00:00:00.000007Z",
+        "inference_latency_ms": 5.0,
+        "online_model_score": 0.6,
+        "ensemble_score": 0.2,
+    }
+    assert list(json.loads(second["payload"]).values())[-3:] == [None, None, 0.1]
+    assert (first["message_key"], first["partition_no"]) == ("kärtchen", second["partition_no"])
+    unkeyed = rows_of(messages.filter("topic = 'shadow-results' AND message_key IS NULL AND decision_id IS NULL"))
+    payloads = sorted((json.loads(row["payload"]) for row in unkeyed), key=lambda payload: payload["shadow_score"])
+    assert [{"epoch_seconds": payload.pop("timestamp"), **payload} for payload in payloads] == shadows
+    assert all(100 <= sum(row["partition_no"] == number for row in unkeyed) <= 250 for number in range(6))

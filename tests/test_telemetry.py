@@ -9,7 +9,7 @@ from riskloom.monitoring.service import windowed_latency_quantiles
 from riskloom.monitoring.traces import slowest_kernels, summarize_traces
 from riskloom.plans.telemetry.queries import latency_percentiles_approx
 from riskloom.sources.tables import REQUEST_LOG
-from tests.builders import at, call
+from tests.builders import Workspace, at, call
 from tests.compare import rows_of
 
 
@@ -29,6 +29,17 @@ def test_a_rerun_extends_an_episode_instead_of_repeating_it(spark, work):
     }
 
 
+def test_late_calls_move_or_dissolve_an_episode_and_a_shorter_log_keeps_the_past(spark, work):
+    def spans(log: str) -> list[tuple]:
+        episodes = rows_of(raise_serving_alerts(spark, log, work / "alerts"), "pending_since")
+        return [(row["pending_since"].minute, row["last_true_at"].minute) for row in episodes]
+
+    failures = {minute: call(minute, at(minutes=minute), http_status=500) for minute in (1, 3, 7, 30)}
+    assert spans(work.add(REQUEST_LOG, [failures[3], failures[30]])) == [(4, 8), (31, 35)]
+    assert spans(work.add(REQUEST_LOG, [failures[1], *(call(n, at(minutes=30)) for n in range(100, 199))])) == [(2, 8)]
+    assert spans(Workspace(spark, work.root / "later").add(REQUEST_LOG, [failures[3], failures[7]])) == [(2, 12)]
+
+
 def test_a_load_test_without_successes_still_gets_a_summary(spark, work):
     steady = [call(n, at(seconds=n), run_label="steady", latency_ms=ms) for n, ms in enumerate([10.0, 20.0, 300.0])]
     log = work.add(REQUEST_LOG, [*steady, steady[0], call(8, at(), run_label="a/b", http_status=500), call(9, at())])
