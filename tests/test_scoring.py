@@ -132,6 +132,9 @@ def test_rollbacks_undo_promotions_one_by_one(spark, work):
     assert load_model(spark, registry.location, "production").leaf_value.tolist() == [0, -2, 0]
     registry.promote("8", at(hours=1))
     assert load_model(spark, registry.location, "production").version == "8"
+    with pytest.raises(LookupError, match="no version"):
+        registry.promote("9", at(hours=2))
+    registry.adopt(work.frame(MODEL_TREES, [stump(9, "candidate", "9", 0, 0)]))
     assert registry.promote("9", at(hours=2)).replaced_version == "8"
     with pytest.raises(ValueError, match="cannot be rewritten"):
         registry.roll_back(at(hours=1))
