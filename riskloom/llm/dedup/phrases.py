@@ -39,7 +39,7 @@ from riskloom.llm.core.frames import (
     whole_text,
     with_facts,
 )
-from riskloom.llm.dedup.stretches import MOST_VARIANTS, WORDS, suspect_stretches
+from riskloom.llm.dedup.stretches import MOST_VARIANTS, WORDS, grouped_stretches, suspect_places
 from riskloom.sources.scratch import Scratch, stored
 
 _RESULT = "n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>, kept_text string"
@@ -62,7 +62,8 @@ def remove_repeated_phrases(
     both rows lose them. The last three parameters bound the work of a task and never change a result.
     """
     with Scratch(docs.sparkSession) as scratch:
-        stretches = suspect_stretches(docs, WORDS, min_words, most_variants, scratch)
+        places = suspect_places(docs, WORDS, min_words, scratch)
+        stretches = grouped_stretches(docs, places, WORDS, min_words, most_variants, scratch)
         variants = stretches.groupBy("fingerprint", "content").count()
         confirm = partial(_recurring_passages, size=min_words)
         passages = scratch.store(map_small_groups(variants, "fingerprint", confirm, "fingerprint long, content string"))

@@ -60,21 +60,41 @@ WORDS = Unit(
 )
 
 
-def suspect_stretches(docs: DataFrame, unit: Unit, size: int, most_variants: int, scratch: Scratch) -> DataFrame:
-    """Every stretch that may hold a window of `size` units which occurs twice in the corpus.
+def suspect_places(docs: DataFrame, unit: Unit, size: int, scratch: Scratch) -> DataFrame:
+    """Per document key, the `stretches` that may hold a window of `size` units which occurs twice in the corpus.
 
-    Columns: the document's key, the `first` window's position, the number of `windows` (at most `size`),
-    their `content`, and `periodic` if two of them may be equal. Equal windows lie in stretches of equal
-    `fingerprint`, and a fingerprint has at most `most_variants` different contents: where a common line
-    gives an anchor more, its stretches are cut again by longer anchors, and finally by whole windows.
+    Each has its anchor's `fingerprint`, its `first` window's position, its number of `windows` (at most `size`),
+    and is `periodic` if two of them may be equal.
+    """
+    locate = _locator(unit, size, _anchor_sizes(size)[0])
+    marked = batch_function(
+        docs, lambda batch: with_known_repeats(locate(batch)), f"array<struct<{_FIELDS}, known: boolean>>"
+    )
+    with Scratch(docs.sparkSession) as own:
+        located = own.store(docs.select(*document_key(), marked(whole_text()).alias("stretches")))
+        suspects = recurring(located.select(*KEY, F.inline("stretches")), also=F.col("periodic"))
+        places = F.collect_set(F.struct("fingerprint", "first", "windows", "periodic"))
+        return scratch.store(suspects.groupBy(*KEY).agg(places.alias("stretches")))
+
+
+def grouped_stretches(
+    docs: DataFrame,
+    places: DataFrame,
+    unit: Unit,
+    size: int,
+    most_variants: int,
+    scratch: Scratch,
+    fold: Callable[[DataFrame], DataFrame] = lambda stretches: stretches,
+) -> DataFrame:
+    """The stretches at the `suspect_places` as rows with their `content`; `fold` may thin out their copies.
+
+    Equal windows lie in stretches of equal `fingerprint`, and a fingerprint has at most `most_variants`
+    different contents. Where a common line gives an anchor more, its stretches are cut again by longer
+    anchors, and finally by whole windows.
     """
-    if size < 2:
-        raise ValueError("a window needs at least two units")
-    shortest, *longer = sorted({max(1, size * 8 // 25), size - size // 10, size})
     texts = docs.select(*document_key(), F.lit(0).alias("first"), whole_text().alias("content"))
-    wanted = _recurring_anchors(texts, unit, size, shortest, scratch)
-    stretches, settled = scratch.store(_cut(texts.join(wanted, list(KEY)), unit, size)), []
-    for anchor in longer:
+    stretches, settled = scratch.store(fold(_cut(texts.join(places, list(KEY)), unit, size))), []
+    for anchor in _anchor_sizes(size)[1:]:
         variants = stretches.groupBy("fingerprint").agg(F.count_distinct(F.xxhash64("content")).alias("variants"))
         crowded = scratch.store(variants.filter(F.col("variants") > most_variants).select("fingerprint"))
         if crowded.isEmpty():
@@ -82,22 +102,17 @@ def suspect_stretches(docs: DataFrame, unit: Unit, size: int, most_variants: int
         crowded = broadcast_if_few(crowded)
         settled.append(stretches.join(crowded, "fingerprint", "anti"))
         locate = batch_function(docs, _locator(unit, size, anchor), f"array<struct<{_FIELDS}>>")
-        located = stretches.join(crowded, "fingerprint", "semi").withColumn("stretches", locate("content"))
-        stretches = scratch.store(_cut(located, unit, size))
+        too_many = stretches.join(crowded, "fingerprint", "semi")
+        located = too_many.withColumn("stretches", F.explode(F.array(locate("content"))))
+        stretches = scratch.store(fold(_cut(located, unit, size)))
     return stack(*settled, stretches)
 
 
-def _recurring_anchors(texts: DataFrame, unit: Unit, size: int, anchor: int, scratch: Scratch) -> DataFrame:
-    """Per document, the places of the stretches whose anchor occurs more than once."""
-    locate = _locator(unit, size, anchor)
-    marked = batch_function(
-        texts, lambda batch: with_known_repeats(locate(batch)), f"array<struct<{_FIELDS}, known: boolean>>"
-    )
-    with Scratch(texts.sparkSession) as own:
-        located = own.store(texts.select(*KEY, marked("content").alias("stretches")))
-        suspects = recurring(located.select(*KEY, F.inline("stretches")), also=F.col("periodic"))
-        places = F.collect_set(F.struct("fingerprint", "first", "windows", "periodic"))
-        return scratch.store(suspects.groupBy(*KEY).agg(places.alias("stretches")))
+def _anchor_sizes(size: int) -> list[int]:
+    """Short anchors give few stretches and long ones small groups, so they lengthen only step by step."""
+    if size < 2:
+        raise ValueError("a window needs at least two units")
+    return sorted({max(1, size * percent // 100) for percent in (32, 64, 88, 100)})
 
 
 def _cut(rows: DataFrame, unit: Unit, size: int) -> DataFrame:

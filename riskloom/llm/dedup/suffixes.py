@@ -26,11 +26,12 @@ from riskloom.llm.core.arrays import (
     run_bounds,
 )
 from riskloom.llm.core.frames import KEY, Batches, batch_function, map_small_groups, whole_text, with_facts
-from riskloom.llm.dedup.stretches import BYTES, MOST_VARIANTS, suspect_stretches
+from riskloom.llm.dedup.stretches import BYTES, MOST_VARIANTS, grouped_stretches, suspect_places
 from riskloom.llm.dedup.suffix_sort import suffix_arrays
 from riskloom.sources.scratch import Scratch, stored
 
 _PLACE = [*KEY, "first", "windows"]
+_PLACE_TYPES = "doc_order long, text_hash long, first int, windows int"
 _RESULT = """n_bytes long, n_removed long, removed_spans array<struct<start: long, end: long>>,
     kept_bytes binary, kept_text string"""
 _SORT_BYTES = 1 << 19
@@ -47,23 +48,22 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100, most_variants:
     than the other, and a null id comes last. `most_variants` bounds a suffix array and never changes a result.
     """
     with Scratch(docs.sparkSession) as scratch:
-        stretches = suspect_stretches(docs, BYTES, min_bytes, most_variants, scratch)
-        variants = stretches.groupBy("fingerprint", "content", "windows", "periodic")
-        earliest = variants.agg(F.min(F.struct(*KEY, "first")).alias("at")).select("*", "at.*").drop("at")
-        originals = map_small_groups(
-            earliest,
-            "fingerprint",
-            partial(_original_windows, size=min_bytes),
-            "doc_order long, text_hash long, first int, windows int",
-        )
-        runs = F.collect_set(F.struct("first", "windows", "original")).alias("runs")
-        suspects = stretches.select(*_PLACE, F.lit(False).alias("original"))
-        verdicts = suspects.unionByName(originals.withColumn("original", F.lit(True))).groupBy(*KEY).agg(runs)
-        verdicts = stored(verdicts, "repeated-bytes")
+        places = suspect_places(docs, BYTES, min_bytes, scratch)
+        variants = grouped_stretches(docs, places, BYTES, min_bytes, most_variants, scratch, fold=_earliest_copies)
+        originals = map_small_groups(variants, "fingerprint", partial(_original_windows, size=min_bytes), _PLACE_TYPES)
+        suspect = F.transform("stretches", lambda stretch: stretch.dropFields("fingerprint", "periodic"))
+        original = F.collect_list(F.struct("first", "windows"))
+        runs = places.select(*KEY, suspect.alias("runs")).union(originals.groupBy(*KEY).agg(original))
+        verdicts = stored(runs.groupBy(*KEY).agg(F.flatten(F.collect_list("runs")).alias("runs")), "repeated-bytes")
     cut = batch_function(docs, partial(_without_repeats, size=min_bytes), _RESULT)
     return with_facts(docs, verdicts, lambda verdict: cut(whole_text(), verdict["runs"]))
 
 
+def _earliest_copies(stretches: DataFrame) -> DataFrame:
+    copies = stretches.groupBy("fingerprint", "content", "windows", "periodic")
+    return copies.agg(F.min(F.struct(*KEY, "first")).alias("earliest")).select("*", "earliest.*").drop("earliest")
+
+
 def _original_windows(stretches: pa.RecordBatch, groups: np.ndarray, size: int) -> Batches:
     """The runs of windows that start nowhere earlier. A lone stretch without a period has nothing to compare."""
     sizes = np.diff(groups)
