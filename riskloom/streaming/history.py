@@ -46,7 +46,7 @@ class History:
         spans, intact_from = self._index(batch_id - 1)
         since, until = (math.inf, -math.inf) if first is None else (first - self._reach, last + self._reach)
         if since < intact_from:
-            raise HistoryGone(f"{self._folder} has forgotten rows before {from_micros(intact_from)}; allow a longer lag")
+            raise HistoryGone(f"{self._folder} has lost rows before {from_micros(intact_from)}; allow a longer lag")
         if not files.exists(self._spark, batch_folder(self._folder, batch_id)):
             self._record(batch_id, bucketed, [] if first is None else [[batch_id, first, last]], spans, intact_from)
         earlier = self._read([span for span in spans if span[2] >= since and span[1] <= until], bucketed)

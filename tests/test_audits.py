@@ -38,7 +38,8 @@ def test_the_backtest_counts_each_payment_once_and_a_rerun_replaces_its_dates(sp
             ("production", at().date(), "7", 6, 1, 0, 1, 0, 2, 1, 100.0, 0.0, 0.3),
             ("staging", at().date(), "8", 6, 4, 3, 1, 1, 2, 0, 100.0, 60.1, 0.3),
         ]
-    assert [VersionedTable(spark, work / f"backtest/{name}").read().count() for name in ("scores", "quarantine")] == [6, 1]
+    scores, quarantine = (VersionedTable(spark, work / f"backtest/{name}").read() for name in ("scores", "quarantine"))
+    assert (scores.count(), quarantine.count()) == (6, 1)
 
 
 def test_skew_stems_from_local_hours_unseen_payments_and_newer_profiles(spark, work):

@@ -251,7 +251,7 @@ def test_live_requests_get_the_online_score_and_the_threshold_of_a_plain_bandit(
     requests = [live_request(n, amount=10.1 * n, merchant_category=["food", "atm"][n % 2]) for n in range(24)]
     work.add(SCORING_REQUESTS, [*requests, live_request(24, amount=1e300), live_request(25, amount="broken")])
     answers = rows_of(adaptive_scoring_stream_job(spark, work.data_dir), "request_id")
-    vectors = np.array([row["features"] for row in rows_of(request_feature_vectors(spark, work.data_dir), "request_id")])
+    vectors = np.array([row.features for row in sorted(request_feature_vectors(spark, work.data_dir).collect())])
     weights, plain = weights_by_batch(design(VALUES, VALUES[:300]), 300)[-1], taught_by(history)
     online = [*probability(design(vectors[:-1], VALUES[:300]), weights), 0.5]
     for hour, (row, vector, second_opinion) in enumerate(zip(answers, vectors, online, strict=True)):

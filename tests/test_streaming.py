@@ -174,7 +174,7 @@ def test_a_crashing_shadow_model_does_not_stop_the_primary(spark, work):
     decisions = scoring.serve_with_shadow(spark, source, models, work / "primary", work / "shadow", work / "checkpoint")
     assert decisions.count() == 1
     assert not list(Path(work / "shadow").glob("batch_id=*"))
-    assert shadow_scoring_stream_job(spark, work.data_dir).collect() == [(1, "", 0.268941, False, "1", None, None, None)]
+    assert shadow_scoring_stream_job(spark, work.data_dir).collect() == [(1, "", 0.268941, False, "1", *[None] * 3)]
 
 
 def test_the_shadow_follows_the_staging_alias(spark, work):
