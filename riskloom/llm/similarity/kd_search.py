@@ -10,11 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.numbers import is_finite
 from riskloom.llm.core.arrays import list_offsets, owners, ranges
 from riskloom.llm.core.frames import probe_shards
 from riskloom.sources.scratch import Scratch, stored
 
-NO_FLOOR = -(2**63)
+NO_FLOOR, HIGHEST_SCORE = -(2**63), 2**63 - 1
 
 _HITS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
@@ -28,7 +29,7 @@ def top_inner_products(
     integers. Ties go to the smaller id, a query never finds its own id, and with fewer than `k` candidates it
     gets them all. Shorter vectors, including empty ones, continue with zeros. A repeated row counts once;
     different queries under one id share one ranking. Other columns are not returned. A row takes no part if its
-    id or vector is null, or a component is null, not finite or so large that a score could overflow.
+    id or vector is null, or a component is null or not finite. Numbers beyond 64 bits stop at their limits.
 
     Shards hold about `shard_values` components. The first shard is searched first, and each query's k-th score
     there is the floor below which all other shards prune.
@@ -78,6 +79,7 @@ class KdTree:
             self._children.append((len(self._spans), len(self._spans) + 1))
             self._spans += [(start, start + half), (start + half, end)]
         self._ids, self._points, self._lows, self._highs = ids[order], points[order], np.array(lows), np.array(highs)
+        self._extent = np.maximum(-lows[0].astype(float), highs[0])
 
     def search(self, query: np.ndarray, own_id: int, k: int, floor: int = NO_FLOOR) -> list[tuple[int, int]]:
         """Up to `k` best pairs of id and score, of scores from `floor` up.
@@ -85,7 +87,9 @@ class KdTree:
         Nodes are opened in the order of the highest score that their box allows, and the search ends when
         that cannot displace the k-th best hit. Hits are kept as (score, -id), so the greater is the better.
         """
-        bounds = (self._highs @ np.maximum(query, 0) + self._lows @ np.minimum(query, 0)).tolist()
+        if np.abs(query.astype(float)) @ self._extent > HIGHEST_SCORE / 2:
+            query = query.astype(object)
+        bounds = _saturated(self._highs @ np.maximum(query, 0) + self._lows @ np.minimum(query, 0)).tolist()
         best, waiting = [(floor, -math.inf)] * k, [(-bounds[0], self._least_ids[0], 0)]
         while waiting:
             _, least_id, node = heappop(waiting)
@@ -95,7 +99,7 @@ class KdTree:
                 heappush(waiting, (-bounds[child], self._least_ids[child], child))
             if not self._children[node]:
                 leaf = slice(*self._spans[node])
-                scores = self._points[leaf] @ query
+                scores = _saturated(self._points[leaf] @ query)
                 good = (scores >= best[0][0]).nonzero()
                 for score, vec_id in zip(scores[good].tolist(), self._ids[leaf][good].tolist(), strict=True):
                     if vec_id != own_id:
@@ -103,11 +107,14 @@ class KdTree:
         return [(-negated, score) for score, negated in sorted(best, reverse=True) if negated != -math.inf]
 
 
+def _saturated(scores: np.ndarray) -> np.ndarray:
+    """Scores that could overflow are computed as Python integers."""
+    return scores.clip(NO_FLOOR, HIGHEST_SCORE).astype(np.int64) if scores.dtype == object else scores
+
+
 def _quantized(rows: DataFrame, scale: int) -> DataFrame:
-    limit = F.sqrt(F.lit(2.0**62) / F.greatest(F.size("embedding"), F.lit(1)))
-    in_range = F.forall("embedding", lambda x: F.abs(x.cast("double") * scale) < limit)
     vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
-    usable = rows.filter(F.col("vec_id").isNotNull() & in_range)
+    usable = rows.filter(F.col("vec_id").isNotNull() & F.forall("embedding", is_finite))
     return usable.select(F.col("vec_id").cast("long"), vector.alias("vector")).distinct()
 
 

@@ -17,7 +17,8 @@ def vectors(spark, rows):
 
 
 def best(query, own_id, candidates, k):
-    scores = [(vec_id, sum(a * b for a, b in zip(query, vector, strict=False))) for vec_id, vector in candidates]
+    exact = [(vec_id, sum(a * b for a, b in zip(query, vector, strict=False))) for vec_id, vector in candidates]
+    scores = [(vec_id, min(max(score, -(2**63)), 2**63 - 1)) for vec_id, score in exact]
     return sorted((hit for hit in scores if hit[0] != own_id), key=lambda hit: (-hit[1], hit[0]))[:k]
 
 
@@ -35,9 +36,10 @@ def test_a_tree_finds_what_a_scan_finds_also_above_a_floor(width, spread):
 
 def test_sharded_search_equals_brute_force_when_a_third_of_the_vectors_are_equal(spark):
     draw = np.random.default_rng(1)
-    usable = [(vec_id, [0.9, 0.9, -0.5] if vec_id % 3 == 0 else draw.normal(size=3).tolist()) for vec_id in range(-20, 400)]
+    usable = [(n, [0.9, 0.9, -0.5] if n % 3 == 0 else draw.normal(size=3).tolist()) for n in range(-20, 400)]
     usable += [(500, []), (510, [2.0]), (520, [0.1, 0.1, 0.1, 7.0]), (530, [-0.0001, 0.0, 0.0])]
-    unusable = [(600, None), (610, [1.0, None]), (620, [math.nan]), (630, [math.inf]), (640, [1e30]), (None, [9.0])]
+    usable += [(540, [1e7, 0.0, -1e7]), (550, [1e7, 1.0, -1e7]), (560, [-1e15])]
+    unusable = [(600, None), (610, [1.0, None]), (620, [math.nan]), (630, [math.inf]), (None, [9.0])]
     table = vectors(spark, [*usable, *usable[:30], *unusable])
     found = top_inner_products(table, table.filter("vec_id % 10 = 0"), k=10, shard_values=100)
     points = [(vec_id, [math.floor(1024 * x) for x in vector]) for vec_id, vector in usable]
