@@ -23,6 +23,7 @@ from riskloom.llm.core.arrays import (
     list_sums,
     offsets_of,
     owners,
+    ranges,
     text_blocks,
     window_codes,
     window_starts,
@@ -66,7 +67,7 @@ class Rules(NamedTuple):
     most_repeated_percent: int = 50
     chars_per_token_ratio: float = 1.45
     tokens_per_word_ratio: float = 1.5
-    entropy_ratio: float = 1.17
+    entropy_ratio: float = 1.1
     fallback_margin: float = 0.15
 
 
@@ -76,7 +77,7 @@ _MEASURES = ", ".join([*(f"{name} long" for name in _COUNTS), "script string", *
 _SYMBOLS = list(b"#*$%&|<>")
 _WORD_LEAD_BYTES = [byte for byte in range(256) if not bytes([byte]).isspace() and not 0x80 <= byte < 0xC0]
 _REPEAT_WORDS = 3
-_ENTROPY_SCALE_TOKENS = 512
+_ENTROPY_WINDOW = 96
 _BLOCK_BYTES = 1 << 18
 
 
@@ -88,8 +89,8 @@ def judge_quality(
     Counts: `n_words`, `word_chars`, `n_symbols`, `n_dup_lines` (lines with a word that equal an earlier line) and
     `n_repeat_words` (words in three-word windows found twice or more); `base_failed` marks too few or too
     repetitive words. Fertility, as the mean over both vocabularies: `chars_per_token`, `tokens_per_word`,
-    `fallback_share` (tokens that are raw bytes) and `token_entropy` (bits over log2 of the number of tokens, that
-    number taken as 512 from there on). `rejection` names the first rule that a document breaks.
+    `fallback_share` (tokens that are raw bytes) and `token_entropy` (within windows of 96 tokens, as a
+    share of the most possible). `rejection` names the first rule that a document breaks.
 
     A text without words has null fertility and fails the base rules. A null `lang` is a language of its own.
     Medians cover all rows that pass the base rules, repeated ones each time. A value on a limit passes.
@@ -184,10 +185,19 @@ def _fertility(
     ids: np.ndarray, offsets: np.ndarray, fallback: np.ndarray, words: np.ndarray, chars: np.ndarray
 ) -> list[np.ndarray]:
     tokens = np.maximum(np.diff(offsets), 1)
-    kinds, times = np.unique(owners(offsets) << 32 | ids, return_counts=True)
-    bits = np.log2(tokens) - np.bincount(kinds >> 32, times * np.log2(times), len(tokens)) / tokens
-    entropy = bits / np.log2(np.clip(tokens, 2, _ENTROPY_SCALE_TOKENS))
-    return [chars / tokens, tokens / np.maximum(words, 1), list_sums(fallback[ids], offsets) / tokens, entropy]
+    fallback_share = list_sums(fallback[ids], offsets) / tokens
+    return [chars / tokens, tokens / np.maximum(words, 1), fallback_share, _entropy(ids, offsets)]
+
+
+def _entropy(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The mean entropy of windows that cover each text, which unlike that of a whole text does not rise with length."""
+    windows = -(-np.diff(offsets) // _ENTROPY_WINDOW)
+    sizes = np.minimum(np.diff(offsets), _ENTROPY_WINDOW).repeat(windows)
+    starts = offsets[:-1].repeat(windows) + _ENTROPY_WINDOW * ranges(0, windows)
+    covered = ids[ranges(np.minimum(starts, offsets[1:].repeat(windows) - sizes), sizes)]
+    kinds, times = np.unique(owners(offsets_of(sizes)) << 32 | covered, return_counts=True)
+    bits = np.log2(sizes) - np.bincount(kinds >> 32, times * np.log2(times), len(sizes)) / sizes
+    return list_sums(bits / np.log2(np.maximum(sizes, 2)), offsets_of(windows)) / np.maximum(windows, 1)
 
 
 def _counts(texts: pa.Array) -> pa.StructArray:

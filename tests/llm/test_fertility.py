@@ -52,7 +52,7 @@ def test_fertility_is_the_mean_over_both_vocabularies(spark):
     pieces = SentencePieceProcessor(model_file=str(vocabulary_file(SENTENCE_PIECES)))
     vocabularies = [
         (pieces.encode(text), pieces.is_byte),
-        (library().encode_ordinary(f" {text}"), lambda token: "�" in library().decode([token])),
+        (library().encode_ordinary(f" {text}"), lambda token: "\ufffd" in library().decode([token])),
     ]
 
     def measures(ids: list[int], is_fallback) -> tuple:
@@ -70,9 +70,9 @@ def test_each_language_has_its_own_bands(spark):
 
     # The junk is made up: mis-decoded bytes, symbol spam, and a list that is mostly separators.
     junk = {
-        -1: " ".join(f"{word}" for word in english(1)),
+        -1: " ".join(f"{word}\ue000\ue001" for word in english(1)),
         -2: " ".join(f"{word}~^" for word in english(2)),
-        -3: " ".join(f"{word} |" for word in random.Random(3).choices(ENGLISH, k=25) + ENGLISH[40:]).replace("|", "and"),
+        -3: " and ".join(ENGLISH),
         -4: prose(0, 300),
     }
     docs = [*junk.items(), *((seed, " ".join(english(seed))) for seed in range(60))]
