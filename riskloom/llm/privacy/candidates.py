@@ -57,7 +57,8 @@ FINDERS = (
     Finder(
         "birth_date",
         "digit",
-        rf"(?=[0-9]){_NOT_IN_NUMBER}(?:[0-9]{{4}}(?:-[0-9]{{2}}){{2}}|(?:[0-9]{{1,2}}[./]){{2}}[0-9]{{4}}){_NUMBER_ENDS}",
+        rf"(?=[0-9]){_NOT_IN_NUMBER}(?:[0-9]{{4}}(?:-[0-9]{{2}}){{2}}|(?:[0-9]{{1,2}}[./]){{2}}[0-9]{{4}})"
+        + _NUMBER_ENDS,
     ),
     Finder("address", "digit", rf"[0-9](?<![\w.-].)[0-9]{{0,4}}+(?: {_CAPITALISED}){{2,4}}+"),
     Finder("secret", "digit", r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]{20,}+"),

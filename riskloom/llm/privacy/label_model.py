@@ -50,7 +50,8 @@ def span_features(span: Column) -> Column:
 
 def fit_span_model(candidates: DataFrame) -> SpanModel:
     """Fit on the column `span` of all rows. Without rows the model is a plain vote of equally reliable labelers."""
-    table = sorted(candidates.select(span_features(F.col("span")).alias("features")).groupBy("features").count().collect())
+    described = candidates.select(span_features(F.col("span")).alias("features"))
+    table = sorted(described.groupBy("features").count().collect())
     features = np.array([row[0] for row in table], float).reshape(-1, _WIDTH)
     counts = np.array([row[1] for row in table], float)
     votes = features[:, : len(LABELERS)]
@@ -79,7 +80,7 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _fit_logistic(features: np.ndarray, labels: np.ndarray, counts: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """Logistic regression on soft labels, drawn towards `prior`. Steps use the greatest curvature, so none overshoots."""
+    """Fit soft labels with weights drawn towards `prior`. Steps assume the greatest curvature, so none overshoots."""
     step_matrix = np.linalg.inv(features.T @ (features * counts[:, None]) / 4 + _RIDGE * np.eye(len(prior)))
     weights = prior
     for _ in range(_MOST_STEPS):

@@ -37,7 +37,8 @@ def token_counts(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
                 columns = [encoded.dictionary, cells[::2] + cells[1::2], cells[1::2]]
                 yield pa.record_batch(columns, ["token", "uses", "count"])
 
-    counts = map_batches(texts.select("text", "training"), count, f"token {tokenizer.token_type}, uses long, count long")
+    returns = f"token {tokenizer.token_type}, uses long, count long"
+    counts = map_batches(texts.select("text", "training"), count, returns)
     return counts.groupBy("token").agg(F.sum("uses").alias("uses"), F.sum("count").alias("count"))
 
 

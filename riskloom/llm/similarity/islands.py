@@ -39,7 +39,8 @@ def signatures(sets: list[np.ndarray], threshold: Fraction) -> pa.ListArray:
 def find_islands(texts: DataFrame, scratch: Scratch) -> DataFrame:
     """`text_hash` and `island` for those rows of a stored table of `signatures` that may resemble another text."""
     with Scratch(texts.sparkSession) as own:
-        offered = own.store(recurring(texts.select(F.col("text_hash").alias("node"), F.inline("signatures"))).distinct())
+        offered = texts.select(F.col("text_hash").alias("node"), F.inline("signatures"))
+        offered = own.store(recurring(offered).distinct())
         holders = offered.groupBy("fingerprint").agg(F.count("*").alias("holders"), F.min("node").alias("other"))
         shared = lookup(offered, holders.filter(F.col("holders") > 1), ["fingerprint"], "inner")
         size_class = F.col("fingerprint").bitwiseAND(2**_CLASS_BITS - 1)

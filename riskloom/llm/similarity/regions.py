@@ -41,8 +41,8 @@ def join_regions(sets: DataFrame, threshold: Fraction, task_weight: int, scratch
         leaves.append(marked.filter(F.col("dense").isNull()).select(*_MEMBER))
         if True in kinds:
             leaves.append(_tiles(marked.filter("dense"), task_weight))
-            core_links = (F.col("core_copies") - F.col("copies")).alias("links")
-            cliques.append(marked.filter("dense AND core").select("node", F.col("core_node").alias("other"), core_links))
+            within_core = F.col("core_node").alias("other"), (F.col("core_copies") - F.col("copies")).alias("links")
+            cliques.append(marked.filter("dense AND core").select("node", *within_core))
         if False not in kinds:
             break
         rows = _split(marked.filter("NOT dense"), threshold, task_weight, level)

@@ -18,7 +18,7 @@ ODD_TEXTS = [
     "",
     " \t\r\n\x0b\x0c",
     "one",
-    "non breaking spaces \x1c stay \x00 in words",
+    "non\u00a0breaking\u2003spaces \x1c stay \x00 in words",
     "日本語のテキスト 🙂🙂 İSTANBUL ǅ é",
     "  leading and trailing\n\n",
 ]

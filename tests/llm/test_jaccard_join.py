@@ -79,7 +79,7 @@ def test_components_and_link_counts_equal_brute_force(spark, size, percent, task
 def test_one_row_of_each_group_stays_and_a_tie_with_the_threshold_links(spark):
     words, long = [f"w{number}" for number in range(40)], prose(1, 100_000)
     docs = [
-        *((1, " ".join(words[:14])), (2, " ".join(words[:12])), (3, " ".join(words[20:34])), (4, " ".join(words[20:31]))),
+        *enumerate(map(" ".join, (words[:14], words[:12], words[20:34], words[20:31])), 1),
         *((5, "twice"), (5, "twice"), (6, None), (7, None), (9, long), (8, edited(long, 1, 500))),
         (10, long[:400_000] + prose(2, 40_000)),
     ]
@@ -100,7 +100,8 @@ def test_the_least_similar_linked_sets_share_more_signatures_than_they_may_disre
     shingles = np.random.default_rng(seed).integers(2**64, size=shared + apart, dtype=np.uint64)
     cut = round(split * apart)
     pair = [np.sort(shingles[: cut + shared]), np.sort(shingles[cut:])]
-    first, second = ({one["fingerprint"] for one in own} for own in signatures(pair, Fraction(percent, 100)).to_pylist())
+    offered = signatures(pair, Fraction(percent, 100)).to_pylist()
+    first, second = ({one["fingerprint"] for one in own} for own in offered)
     size_class = max(map(len, pair)).bit_length()
     assert sum(signature % 32 == size_class for signature in first & second) > 2**size_class // 24
 

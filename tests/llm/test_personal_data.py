@@ -64,8 +64,9 @@ def test_the_classifier_adds_personal_spans_and_leaves_look_alikes(spark):
         "+1 (202) 555-0143 192.0.2.100": "<PHONE> <IP>",
         "+1.2.3.4@192.0.2.7!": "<EMAIL>!",
     }
-    clean = ["order 1234567812345678", "the New York Public Library", "released on 2024-03-01", "Chapter 12 The Long Night"]
-    clean += ["commit 0123456789abcdef0123456789abcdef01234567", "Quorvin Talsby", "000-12-3456", prose(1, 500), *ODD_TEXTS]
+    clean = ["order 1234567812345678", "the New York Public Library", "released on 2024-03-01", "000-12-3456"]
+    clean += ["commit 0123456789abcdef0123456789abcdef01234567", "Quorvin Talsby", "Chapter 12 The Long Night"]
+    clean += [prose(1, 500), *ODD_TEXTS]
     texts = {**masked, **{text: text for text in clean}}
     table = documents(spark, list(enumerate(texts)))
     result = mask_personal_data(table)

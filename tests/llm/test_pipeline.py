@@ -34,7 +34,8 @@ def test_every_decision_reaches_the_packed_tokens(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("name", "rows_left"), [("quality_rules", 3), ("jaccard_join", 9), ("suffix_array_dedup", 10), ("personal_data", 10)]
+    ("name", "rows_left"),
+    [("quality_rules", 3), ("jaccard_join", 9), ("suffix_array_dedup", 10), ("personal_data", 10)],
 )
 def test_a_stage_returns_documents_from_odd_rows(spark, name, rows_left):
     docs = [*numbered(ODD_TEXTS), (None, prose(1, 80)), (50, prose(2, 80)), (50, prose(2, 80))]

@@ -43,10 +43,10 @@ def brute_force(docs, trains, order: int) -> list[tuple]:
     training = [text for doc_id, text in docs if trains(doc_id)]
     model = TextbookPpm(training, order)
     counts = Counter(token for text in training for token in [*words_of(ascii_lower(text)), END])
-    results = []
+    smoothed_total, results = counts.total() + len(counts) + 1, []
     for doc_id, text in docs:
         seen = [counts[token] for token in [*words_of(ascii_lower(text)), END]]
-        base = sum(map(math.log10, (count + 1 for count in seen))) - len(seen) * math.log10(counts.total() + len(counts) + 1)
+        base = sum(math.log10((count + 1) / smoothed_total) for count in seen)
         known = sum(count > 0 for count in seen)
         results.append((doc_id, not trains(doc_id), len(seen), known, counts.total(), base, model.score(text)))
     return sorted(results, key=repr)
@@ -64,7 +64,8 @@ def assert_scores(actual: list[tuple], expected: list[tuple]) -> None:
 )
 def test_scores_equal_a_symbol_by_symbol_model(spark, order, head_bytes):
     texts = [*ODD_TEXTS * 2, *(prose(seed, 5 * seed) for seed in range(25)), "end END End", "never seen: #ß"]
-    docs = [*numbered(texts), (300, "#ß"), (301, prose(40, 9)), (301, prose(40, 9)), (None, "x"), (303, prose(1, 200_000))]
+    docs = [*numbered(texts), (300, "#ß"), (301, prose(40, 9)), (301, prose(40, 9)), (None, "x")]
+    docs.append((303, prose(1, 200_000)))
     scores = score_documents(documents(spark, docs), F.pmod("doc_id", F.lit(3)) != 0, order, head_bytes)
     assert_scores(table_of(scores, *RESULT), brute_force(docs, lambda doc_id: bool(doc_id and doc_id % 3), order))
 
