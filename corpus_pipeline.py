@@ -4,6 +4,8 @@ Each stage takes `(spark, docs, data_dir)` and works on all that the stage befor
 the columns of `documents` and no others; an empty table passes through every stage as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,15 +14,16 @@ from riskloom.llm.privacy.personal_data import mask_personal_data
 from riskloom.llm.scoring.fertility import judge_quality
 from riskloom.llm.similarity.jaccard import drop_near_duplicates
 from riskloom.llm.tables import DOCUMENTS
-from riskloom.llm.tokens.packing import pack_documents
+from riskloom.llm.tokens.packing import assemble_sequences, pack_documents
 from riskloom.llm.tokens.vocabularies import BYTE_PAIRS, MULTILINGUAL_RANKS, SENTENCE_PIECES, vocabulary_file
+from riskloom.session import build_session
 from riskloom.sources.scratch import Scratch, stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop what the quality rules reject, null and empty texts among it. Repeated rows stay or go together."""
-    judged = judge_quality(DOCUMENTS.conform(docs), vocabulary_file(SENTENCE_PIECES), vocabulary_file(MULTILINGUAL_RANKS))
-    return DOCUMENTS.conform(judged.filter("kept"))
+    vocabularies = vocabulary_file(SENTENCE_PIECES), vocabulary_file(MULTILINGUAL_RANKS)
+    return DOCUMENTS.conform(judge_quality(DOCUMENTS.conform(docs), *vocabularies).filter("kept"))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -66,3 +69,15 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_text(docs: DataFrame, text: Column) -> DataFrame:
     return DOCUMENTS.conform(docs.withColumns({"text": text, "n_chars": F.length(text)}))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the sequences")
+    arguments = parser.parse_args()
+    assemble_sequences(run(build_session("corpus pipeline"), arguments.data_dir)).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
