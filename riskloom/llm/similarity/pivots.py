@@ -26,10 +26,13 @@ Sets = Sequence[np.ndarray]
 
 
 def choose_pivots(sample: Sets, radius: float) -> list[np.ndarray]:
-    """One pivot per clump of the sample: the shingles that most of its sets have, which is about its centre."""
+    """One pivot per clump of the sample: the shingles that most of its sets have, which is about its centre.
+
+    Two pivots in one clump would lie in each other's windows and only double the work.
+    """
     pivots = []
     while sample:
-        near = distances(sample, sample[:1])[:, 0] <= 2 * radius
+        near = distances(sample, sample[:1])[:, 0] <= _far(radius)
         shingles, times = np.unique(np.concatenate([sample[at] for at in np.flatnonzero(near)]), return_counts=True)
         majority = shingles[2 * times > near.sum()]
         pivots.append(majority if len(majority) else sample[0])
@@ -51,7 +54,7 @@ def assign(sets: Sets, pivots: Sets, radius: float) -> tuple[np.ndarray, np.ndar
     The last region has an imaginary pivot at one distance from everything. It takes the sets that are far
     from all real pivots, which would otherwise lie in every window.
     """
-    apart = np.column_stack([distances(sets, pivots), np.full(len(sets), 0.5 + radius)])
+    apart = np.column_stack([distances(sets, pivots), np.full(len(sets), _far(radius))])
     home = apart.argmin(axis=1)
     in_window = apart <= apart.min(axis=1, keepdims=True) + 2 * radius + _ROUNDING
     rows, regions = np.nonzero(in_window & (np.arange(apart.shape[1]) >= home[:, None]))
@@ -76,6 +79,11 @@ def join_region(sets: Sets, visits: np.ndarray, threshold: Fraction) -> Iterator
     yield np.arange(len(sets)), links
 
 
+def _far(radius: float) -> float:
+    """The distance beyond which a set has nothing to do with a pivot: two thirds of the way from linked to disjoint."""
+    return (2 + radius) / 3
+
+
 def _similar(sets: Sets, threshold: Fraction) -> np.ndarray:
     """Exact comparison by a matrix product over the shingles that several, but not all, of the sets have."""
     sizes = np.array([len(own) for own in sets])
