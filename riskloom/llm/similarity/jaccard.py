@@ -56,7 +56,7 @@ def similarity_classes(
     is the largest, so a component has a null id only if all of its rows do. Other columns are not returned.
     `task_weight` bounds the shingles that meet in a task and never changes a result.
     """
-    classes = _classes(docs, shingle_words, threshold, task_weight)
+    classes = _classes(docs, shingle_words, threshold, task_weight, count_links=True)
     component = F.nullif("leader.doc_order", F.lit(NULL_ID_ORDER))
     return classes.select("doc_id", "n_shingles", component.alias("component_id"), "n_links")
 
@@ -66,13 +66,13 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each of the `similarity_classes` the row of smallest id, with all its columns. A repeated row stays once."""
     name = spare_name()
-    classes = _classes(docs, shingle_words, threshold, task_weight)
+    classes = _classes(docs, shingle_words, threshold, task_weight, count_links=False)
     leaders = classes.filter(F.col("key") == F.col("leader")).select(F.col("key").alias(name)).distinct()
     keyed = docs.withColumn(name, F.struct(*document_key())).dropDuplicates([name])
     return keyed.join(leaders, name, "semi").drop(name)
 
 
-def _classes(docs: DataFrame, shingle_words: int, threshold: float, task_weight: int) -> DataFrame:
+def _classes(docs: DataFrame, shingle_words: int, threshold: float, task_weight: int, count_links: bool) -> DataFrame:
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need at least one word, and the threshold must be above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(1_000_000)
@@ -92,7 +92,7 @@ def _classes(docs: DataFrame, shingle_words: int, threshold: float, task_weight:
         islanders = scratch.store(islanders.select("node", "copies", F.hex("island").alias("region")))
         sets = texts.select(key.alias("node"), "text").join(broadcast_if_few(islanders), "node").distinct()
         sets = sets.select("region", "node", "copies", F.explode(F.array(shingle("text"))).alias("shingles"))
-        links = scratch.store(join_regions(sets, least, task_weight, scratch))
+        links = scratch.store(join_regions(sets, least, task_weight, count_links, scratch))
 
         totals = links.groupBy("node").agg(F.sum("links").alias("links"))
         linked = totals.join(smallest_reachable(links, scratch), "node", "left")

@@ -17,9 +17,10 @@ PIVOT_SAMPLE = 16
 # A split is worth it if it leaves at most this share of the pairs.
 WORTHWHILE = 0.9
 VISIT_BITS = 62
+# Distances are doubles, so every conclusion from them leaves this much room.
+ROUNDING = 1e-9
 
 _SMALLEST_SPLIT = 8
-_ROUNDING = 1e-9
 _COLUMNS_AT_ONCE = 2048
 
 Sets = Sequence[np.ndarray]
@@ -49,16 +50,16 @@ def distances(sets: Sets, pivots: Sets) -> np.ndarray:
 
 
 def assign(sets: Sets, pivots: Sets, radius: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each placement's set, its region, whether it is a visit, and whether it is within half a radius of the pivot.
+    """Each placement's set, its region, whether it is a visit, and its distance to the region's pivot.
 
     The last region has an imaginary pivot at one distance from everything. It takes the sets that are far
     from all real pivots, which would otherwise lie in every window.
     """
     apart = np.column_stack([distances(sets, pivots), np.full(len(sets), _far(radius))])
     home = apart.argmin(axis=1)
-    in_window = apart <= apart.min(axis=1, keepdims=True) + 2 * radius + _ROUNDING
+    in_window = apart <= apart.min(axis=1, keepdims=True) + 2 * radius + ROUNDING
     rows, regions = np.nonzero(in_window & (np.arange(apart.shape[1]) >= home[:, None]))
-    return rows, regions, regions != home[rows], apart[rows, regions] <= radius / 2 - _ROUNDING
+    return rows, regions, regions != home[rows], apart[rows, regions]
 
 
 def join_region(sets: Sets, visits: np.ndarray, threshold: Fraction) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.core.arrays import list_offsets
 from riskloom.llm.core.frames import Batches, broadcast_if_few, map_small_groups, probe_shards
-from riskloom.llm.similarity.pivots import PIVOT_SAMPLE, VISIT_BITS, WORTHWHILE, assign, choose_pivots, join_region
+from riskloom.llm.similarity.pivots import (
+    PIVOT_SAMPLE,
+    ROUNDING,
+    VISIT_BITS,
+    WORTHWHILE,
+    assign,
+    choose_pivots,
+    join_region,
+)
 from riskloom.operators.rows import stack
 from riskloom.sources.scratch import Scratch
 
@@ -23,16 +31,18 @@ _MEMBER = ["region", "node", "copies", "visits", "shingles"]
 _LEFT_SIDE, _RIGHT_SIDE, _FIRST_LEVEL = 1, 2, 2
 
 
-def join_regions(sets: DataFrame, threshold: Fraction, task_weight: int, scratch: Scratch) -> DataFrame:
+def join_regions(
+    sets: DataFrame, threshold: Fraction, task_weight: int, count_links: bool, scratch: Scratch
+) -> DataFrame:
     """Join the `shingles` of the `node`s within each `region`; a node stands for `copies` documents.
 
     Each result row gives a `node`, some of its `links` to other documents, and an `other` node that it is
-    connected with. The links add up to the node's total and the connections span every component, so
-    similar pairs are counted but never listed.
+    connected with. The connections span every component, and with `count_links` the links add up to the
+    node's total. So similar pairs are counted but never listed.
     """
-    start = {"visits": F.lit(0).cast("long"), "core": F.lit(False), "parent": F.col("region")}
-    rows = sets.withColumns({**start, "parent_weight": F.lit(None).cast("long")})
-    leaves, cliques = [], []
+    unsplit = {"to_pivot": F.lit(None).cast("double"), "parent_weight": F.lit(None).cast("long")}
+    rows = sets.withColumns({**unsplit, "visits": F.lit(0).cast("long"), "parent": F.col("region")})
+    leaves, cores = [], []
     for level in count(_FIRST_LEVEL):
         rows = scratch.store(rows.withColumn("weight", F.size("shingles") + SET_WEIGHT))
         large = scratch.store(_large_regions(rows, task_weight, level))
@@ -40,28 +50,21 @@ def join_regions(sets: DataFrame, threshold: Fraction, task_weight: int, scratch
         marked = rows.join(broadcast_if_few(large), "region", "left")
         leaves.append(marked.filter(F.col("dense").isNull()).select(*_MEMBER))
         if True in kinds:
-            leaves.append(_tiles(marked.filter("dense"), task_weight))
-            within_core = F.col("core_node").alias("other"), (F.col("core_copies") - F.col("copies")).alias("links")
-            cliques.append(marked.filter("dense AND core").select("node", *within_core))
+            dense = _with_cores(marked.filter("dense"), 1 - float(threshold), count_links, scratch)
+            leaves.append(_tiles(dense, task_weight))
+            within_core = F.col("hub.node").alias("other"), (F.col("core_copies") - F.col("copies")).alias("links")
+            cores.append(dense.filter("core").select("node", *within_core))
         if False not in kinds:
             break
         rows = _split(marked.filter("NOT dense"), threshold, task_weight, level)
     returns = f"node {_NODE}, other {_NODE}, links long"
-    return stack(map_small_groups(stack(*leaves), "region", partial(_links, threshold=threshold), returns), *cliques)
+    return stack(map_small_groups(stack(*leaves), "region", partial(_links, threshold=threshold), returns), *cores)
 
 
 def _large_regions(rows: DataFrame, task_weight: int, level: int) -> DataFrame:
     """The regions too heavy for a task. They are `dense` if the split that made them saved too little."""
-
-    def of_core(name: str) -> Column:
-        return F.when(F.col("core"), F.col(name))
-
     sizes = rows.groupBy("region", "parent", "parent_weight").agg(
-        F.count("*").alias("members"),
-        F.sum("weight").alias("total"),
-        F.coalesce(F.sum(of_core("weight")), F.lit(0)).alias("core_weight"),
-        F.sum(of_core("copies")).alias("core_copies"),
-        F.min(of_core("node")).alias("core_node"),
+        F.count("*").alias("members"), F.sum("weight").alias("total"), F.min(F.struct("to_pivot", "node")).alias("hub")
     )
     pairs_left = F.sum(F.pow(F.col("total") / F.col("parent_weight"), 2)).over(Window.partitionBy("parent"))
     dense = F.coalesce(pairs_left > WORTHWHILE, F.lit(False)) | F.lit(level >= VISIT_BITS)
@@ -69,6 +72,18 @@ def _large_regions(rows: DataFrame, task_weight: int, level: int) -> DataFrame:
     return large.drop("parent", "parent_weight")
 
 
+def _with_cores(rows: DataFrame, radius: float, count_links: bool, scratch: Scratch) -> DataFrame:
+    """Mark each region's `core`, the sets that the triangle inequality spares any comparison with each other.
+
+    Within half a radius of the pivot all sets are linked. Where links need no counting, it is enough that
+    all are linked with the `hub`, the set nearest to the pivot, and the core reaches up to a whole radius.
+    """
+    reach = F.lit(radius / 2) if count_links else radius - F.col("hub.to_pivot")
+    rows = rows.withColumn("core", (F.col("visits") == 0) & (F.col("to_pivot") <= reach - ROUNDING))
+    totals = [F.sum(F.col(name) * F.col("core").cast("int")).alias(f"core_{name}") for name in ("weight", "copies")]
+    return rows.join(broadcast_if_few(scratch.store(rows.groupBy("region").agg(*totals))), "region")
+
+
 def _slices(weight: Column, slice_weight: float) -> Column:
     return F.least(F.ceil(weight / slice_weight), "members")
 
@@ -89,12 +104,12 @@ def _split(rows: DataFrame, threshold: Fraction, task_weight: int, level: int) -
         def place(batch: pa.RecordBatch) -> pa.RecordBatch:
             own, *placement = assign(_sets(batch), pivots, radius)
             placed = batch.select([*_MEMBER, "total"]).take(own)
-            return pa.record_batch([*placed.columns, *placement], [*placed.schema.names, "pivot", "visiting", "near"])
+            return pa.record_batch([*placed.columns, *placement], [*placed.schema.names, "pivot", "visiting", "apart"])
 
         return place
 
     returns = f"""region string, node {_NODE}, copies long, visits long, shingles array<long>, total long,
-        pivot long, visiting boolean, near boolean"""
+        pivot long, visiting boolean, apart double"""
     visits = F.col("visits") + F.col("visiting").cast("long") * (1 << level)
     return probe_shards(sample, sliced, build, returns).select(
         F.concat_ws(".", "region", "pivot").alias("region"),
@@ -102,18 +117,14 @@ def _split(rows: DataFrame, threshold: Fraction, task_weight: int, level: int) -
         "copies",
         visits.alias("visits"),
         "shingles",
-        (F.col("near") & (visits == 0)).alias("core"),
+        F.col("apart").alias("to_pivot"),
         F.col("region").alias("parent"),
         F.col("total").alias("parent_weight"),
     )
 
 
 def _tiles(rows: DataFrame, task_weight: int) -> DataFrame:
-    """Cut a region that pivots cannot divide into slices, and let two slices at a time meet in a tile.
-
-    Its core, the sets within half a radius of the pivot, is all linked by the triangle inequality. So core
-    slices do not meet each other, and a crowd of close copies costs no comparisons among itself.
-    """
+    """Cut a region that pivots cannot divide into slices, and let two at a time meet unless both are of its core."""
     inner = _slices(F.col("core_weight"), task_weight / 2)
     outer = _slices(F.col("total") - F.col("core_weight"), task_weight / 2)
     draw, core = F.xxhash64("node"), F.col("core")

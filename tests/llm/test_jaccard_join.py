@@ -76,6 +76,12 @@ def test_components_and_link_counts_equal_brute_force(spark, size, percent, task
     assert table_of(classes, *RESULT) == brute_force(docs, size, percent)
 
 
+def test_dropping_near_duplicates_finds_the_same_groups_without_counting_links(spark):
+    docs = clustered_documents()
+    kept = drop_near_duplicates(documents(spark, docs), task_weight=25_000)
+    assert table_of(kept, "doc_id") == in_order({(component,) for _, _, component, _ in brute_force(docs, 5, 80)})
+
+
 def test_one_row_of_each_group_stays_and_a_tie_with_the_threshold_links(spark):
     words, long = [f"w{number}" for number in range(40)], prose(1, 100_000)
     docs = [
