@@ -1,26 +1,25 @@
 """Byte-level BPE as a tree reduction: encodings of texts form a monoid under `BytePairCodec.join`."""
 
-from collections.abc import Callable, Sequence
-from heapq import heapify, heappop, heappush
-from itertools import chain, pairwise
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.core.arrays import list_offsets
+from riskloom.llm.core.arrays import as_lists, flat_bytes, list_offsets
 from riskloom.llm.core.frames import task_function, whole_text, with_fields
-from riskloom.llm.tokens.vocabularies import ID_LISTS, SPLIT_PATTERN, read_ranks
+from riskloom.llm.tokens.merges import MergeTable, merge_piece, merge_pieces, merge_table
+from riskloom.llm.tokens.vocabularies import ID_LISTS, SPLIT_PATTERN, WordCache, read_ranks, spaced_words
 
 # Places at which a text can be cut without moving any boundary between the matches of SPLIT_PATTERN: after a
 # visible character and clear of contractions, well inside white space, or well inside a run of apostrophes.
 _CLEAN_CUT = r"(?<=\S)(?<!'.{0,2})(?=[^'])|(?<=\s)(?=\s\s)|(?<=')(?='')"
 # This many tokens hold at least the bytes that _CLEAN_CUT looks at on either side.
 _CUT_CONTEXT = 4
-_CACHE_BYTES = 64 << 20
-_ENTRY_BYTES = 130
 
 
 def encode_documents(docs: DataFrame, ranks_file: Path | str, leaf_size: int = 1024) -> DataFrame:
@@ -28,21 +27,21 @@ def encode_documents(docs: DataFrame, ranks_file: Path | str, leaf_size: int = 1
 
     Rows are encoded one by one, so ids, ties and repeated rows play no part. `leaf_size` never changes a result.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_file))
+    table = _shared_table(docs, ranks_file)
 
     def prepare() -> Callable[[pa.Array], pa.Array]:
-        codec = BytePairCodec(ranks.value, leaf_size)
-        return lambda texts: pa.array(map(codec.encode, texts.to_pylist()), ID_LISTS, size=len(texts))
+        codec = BytePairCodec(MergeTable(*table.value), leaf_size)
+        return lambda texts: pa.array(codec.encode(texts.to_pylist()), ID_LISTS, size=len(texts))
 
     return with_fields(docs, F.struct(task_function(docs, prepare, "array<int>")(whole_text()).alias("token_ids")))
 
 
 def decode_documents(rows: DataFrame, ranks_file: Path | str, leaf_size: int = 1024) -> DataFrame:
     """Add `decoded`, the bytes of `token_ids`. Null lists and null ids are empty; an unknown id is an error."""
-    ranks = rows.sparkSession.sparkContext.broadcast(read_ranks(ranks_file))
+    table = _shared_table(rows, ranks_file)
 
     def prepare() -> Callable[[pa.Array], pa.Array]:
-        codec = BytePairCodec(ranks.value, leaf_size)
+        codec = BytePairCodec(MergeTable(*table.value), leaf_size)
 
         def decode(lists: pa.ListArray) -> pa.Array:
             ids, bounds = lists.flatten(), pairwise(list_offsets(lists))
@@ -53,22 +52,33 @@ def decode_documents(rows: DataFrame, ranks_file: Path | str, leaf_size: int = 1
     return with_fields(rows, F.struct(task_function(rows, prepare, "binary")("token_ids").alias("decoded")))
 
 
+def _shared_table(rows: DataFrame, ranks_file: Path | str) -> Broadcast:
+    """A plain tuple, since executors could not unpickle a class of this package."""
+    return rows.sparkSession.sparkContext.broadcast(tuple(merge_table(read_ranks(ranks_file))))
+
+
 class BytePairCodec:
     """Encodes halves recursively and mends their seam. Every token must be reachable by merges, as in trained BPE."""
 
-    def __init__(self, ranks: dict[bytes, int], leaf_size: int = 1024):
+    def __init__(self, table: MergeTable, leaf_size: int = 1024):
         if leaf_size < 1:
             raise ValueError("leaf_size must be positive")
-        self._bytes_of = {rank: token for token, rank in ranks.items()}.__getitem__
-        self._ids_of = _MergedPieces(ranks).__getitem__
+        self._table, self._leaf_size, self._known_words = table, leaf_size, WordCache([self._encode_words])
+        self._bytes_of = {rank: token for token, rank in table.ranks.items()}.__getitem__
         self._pieces, self._clean_cut = regex.compile(SPLIT_PATTERN).findall, regex.compile(_CLEAN_CUT).match
-        self._leaf_size = leaf_size
 
-    def encode(self, text: str) -> list[int]:
-        if len(text) <= self._leaf_size:
-            return self._encode_directly(text)
-        middle = len(text) // 2
-        return self.join(self.encode(text[:middle]), self.encode(text[middle:]))
+    def encode(self, texts: Sequence[str]) -> Iterator[list[int]]:
+        """The ids of each text. The leaves of all their trees are encoded together, and each tree is then reduced."""
+
+        def halved(text: str, leaf: Callable, combine: Callable):
+            if len(text) <= self._leaf_size:
+                return leaf(text)
+            return combine(halved(text[: len(text) // 2], leaf, combine), halved(text[len(text) // 2 :], leaf, combine))
+
+        leaves = [leaf for text in texts for leaf in halved(text, lambda part: [part], list.__add__)]
+        [(ids, offsets)] = self._known_words.encode(*spaced_words(pa.array(leaves, pa.string())))
+        encoded = (ids[start:end].tolist() for start, end in pairwise(offsets))
+        return (halved(text, lambda _: next(encoded), self.join) for text in texts)
 
     def decode(self, ids: Sequence[int]) -> bytes:
         if len(ids) <= self._leaf_size:
@@ -90,7 +100,8 @@ class BytePairCodec:
         while True:
             start = next((at for at in range(len(left) - back, 0, -1) if self._can_cut(left, at)), 0)
             end = next((at for at in range(ahead, len(right)) if self._can_cut(right, at)), len(right))
-            window = self._encode_directly(self.decode(left[start:] + right[:end]).decode())
+            pieces = self._pieces(self.decode(left[start:] + right[:end]).decode())
+            window = [rank for piece in pieces for rank in merge_piece(piece.encode(), self._table.ranks.get)]
             if start > 0 and window[0] != left[start]:
                 back = 2 * (len(left) - start)
             elif end < len(right) and window[-1] != right[end - 1]:
@@ -105,45 +116,7 @@ class BytePairCodec:
         before = self.decode(ids[max(at - _CUT_CONTEXT, 0) : at]).decode(errors="replace")
         return self._clean_cut(before + after.decode(errors="replace"), len(before)) is not None
 
-    def _encode_directly(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self._ids_of, self._pieces(text))))
-
-
-class _MergedPieces(dict):
-    """The ids of each piece, merged on first use and remembered within a memory limit."""
-
-    def __init__(self, ranks: dict[bytes, int]):
-        super().__init__()
-        self._rank_of, self._room = ranks.get, _CACHE_BYTES
-
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        if self._room < 0:
-            self.clear()
-            self._room = _CACHE_BYTES
-        ids = self[piece] = merge_piece(piece.encode(), self._rank_of)
-        self._room -= _ENTRY_BYTES + len(piece) + 8 * len(ids)
-        return ids
-
-
-def merge_piece(piece: bytes, rank_of: Callable[[bytes], int | None]) -> tuple[int, ...]:
-    """Merge the adjacent pair of lowest rank, the leftmost of equals, until no pair is a token."""
-    size = len(piece)
-    end_of, start_before = list(range(1, size + 2)), list(range(-1, size))
-    pairs = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
-    heapify(pairs)
-    while pairs:
-        _, start, end = heappop(pairs)
-        middle = end_of[start]
-        if end_of[middle] != end:
-            continue
-        # A swallowed part points at the end of the piece, so no waiting pair can start there any more.
-        end_of[start], end_of[middle], start_before[end] = end, size, start
-        if start and (rank := rank_of(piece[start_before[start] : end])) is not None:
-            heappush(pairs, (rank, start_before[start], end))
-        if end < size and (rank := rank_of(piece[start : end_of[end]])) is not None:
-            heappush(pairs, (rank, start, end_of[end]))
-    ids, start = [], 0
-    while start < size:
-        ids.append(rank_of(piece[start : end_of[start]]))
-        start = end_of[start]
-    return tuple(ids)
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        pieces = pa.array(list(map(self._pieces, words)), pa.list_(pa.string()))
+        ids, offsets = merge_pieces(*flat_bytes(pieces.flatten()), self._table)
+        return as_lists(ids, offsets[list_offsets(pieces)])

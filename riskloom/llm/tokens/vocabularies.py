@@ -12,7 +12,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 
-from riskloom.llm.core.arrays import list_offsets
+from riskloom.llm.core.arrays import cut_bytes, flat_bytes, list_offsets
 
 # The vocabulary files that the ready-made queries and the pipeline use.
 BYTE_PAIRS = "byte_bpe_50k.json"
@@ -27,6 +27,8 @@ ID_LISTS = pa.list_(pa.int32())
 Encoder = Callable[[list[str]], pa.ListArray]
 
 _WORDS_PER_CALL = 2048
+# The UTF-8 lead bytes of white space outside ASCII.
+_WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -43,6 +45,28 @@ def read_ranks(path: Path | str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line)}
 
 
+def word_cuts(data: np.ndarray) -> np.ndarray:
+    """For each position up to the end, whether a space leads a word there or a line break follows one.
+
+    No match of SPLIT_PATTERN crosses such a cut or depends on what lies beyond it.
+    """
+    visible = np.arange(256) > 0x20
+    visible[_WIDE_SPACE_LEADS] = False
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[:-2] = (data[:-1] == 0x20) & visible[data[1:]]
+    cuts[1:-1] |= (data[1:] == 0x0A) & (data[:-1] > 0x20) & (data[:-1] < 0x80)
+    return cuts
+
+
+def spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The parts of the texts between their `word_cuts`, and each text's offset among them."""
+    data, offsets = flat_bytes(texts)
+    cuts = word_cuts(data)
+    cuts[offsets] = True
+    cuts = np.flatnonzero(cuts)
+    return cut_bytes(data, cuts), np.searchsorted(cuts, offsets)
+
+
 class WordCache:
     """Remembers the ids that each encoder gave to the words of earlier batches.
 

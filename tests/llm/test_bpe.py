@@ -5,14 +5,15 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from riskloom.llm.tokens.bpe import BytePairCodec, decode_documents, encode_documents, merge_piece
+from riskloom.llm.tokens.bpe import BytePairCodec, decode_documents, encode_documents
+from riskloom.llm.tokens.merges import merge_piece, merge_table
 from riskloom.llm.tokens.vocabularies import MULTILINGUAL_RANKS, SPLIT_PATTERN, read_ranks, vocabulary_file
 from riskloom.operators.rows import small_frame
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, numbered, prose, table_of
 
 # Bits of text whose pieces depend on what stands next to them.
-AWKWARD = ["'", "'s", "'re", "'ll", "l", "e", "s", "the", "aaaa", " ", "   ", "\n", " ", "　", "\x1c", "\x85"]
-AWKWARD += ["0", "1234", "!", "....", "é", "日本", "🙂", "�", "<|endoftext|>"]
+AWKWARD = ["'", "'s", "'re", "'ll", "l", "e", "s", "the", "aaaa", " ", "   ", "\n", "\u00a0", "\u3000", "\x1c", "\x85"]
+AWKWARD += ["0", "1234", "!", "....", "é", "日本", "🙂", "\ufffd", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(AWKWARD), max_size=50).map("".join)
 
 
@@ -23,7 +24,7 @@ def ranks() -> dict[bytes, int]:
 
 @cache
 def codec(leaf_size: int) -> BytePairCodec:
-    return BytePairCodec(ranks(), leaf_size)
+    return BytePairCodec(merge_table(ranks()), leaf_size)
 
 
 @cache
@@ -34,7 +35,7 @@ def library() -> tiktoken.Encoding:
 @settings(deadline=None, max_examples=1500)
 @given(TEXTS, st.sampled_from([1, 3, 16]))
 def test_any_tree_gives_the_ids_of_tiktoken_and_decodes_back(text, leaf_size):
-    ids = codec(leaf_size).encode(text)
+    [ids] = codec(leaf_size).encode([text])
     assert ids == library().encode_ordinary(text)
     assert codec(leaf_size).decode(ids) == text.encode()
 
@@ -42,14 +43,14 @@ def test_any_tree_gives_the_ids_of_tiktoken_and_decodes_back(text, leaf_size):
 @settings(deadline=None, max_examples=200)
 @given(TEXTS, TEXTS, TEXTS)
 def test_joining_is_associative(a, b, c):
-    join, (x, y, z) = codec(64).join, map(codec(64).encode, (a, b, c))
+    join, (x, y, z) = codec(64).join, codec(64).encode([a, b, c])
     assert join(join(x, y), z) == join(x, join(y, z)) == library().encode_ordinary(a + b + c)
 
 
 @pytest.mark.parametrize("unit", ["a", " ", "'", "7", "=", "語", "a'", prose(1, 300).replace(" ", "")], ids=len)
 def test_the_window_grows_through_one_very_long_piece(unit):
     text = "x" + unit * (9001 // len(unit)) + "y"
-    assert codec(100).encode(text) == library().encode_ordinary(text)
+    assert next(codec(100).encode([text])) == library().encode_ordinary(text)
 
 
 def test_every_token_of_the_vocabulary_is_reachable_by_merges():
@@ -60,7 +61,7 @@ def test_documents_make_the_round_trip(spark):
     docs = [*numbered([*ODD_TEXTS, prose(1, 100_000)]), (None, "no id"), (50, "twice"), (50, "twice")]
     file = vocabulary_file(MULTILINGUAL_RANKS)
     result = decode_documents(encode_documents(documents(spark, docs), file), file)
-    expected = [(doc_id, library().encode_ordinary(text or ""), (text or "").encode(), "extra") for doc_id, text in docs]
+    expected = [(n, library().encode_ordinary(text or ""), (text or "").encode(), "extra") for n, text in docs]
     assert table_of(result, "doc_id", "token_ids", "decoded", "ids") == in_order(expected)
     assert table_of(decode_documents(encode_documents(documents(spark, []), file), file), "decoded") == []
 
