@@ -3,6 +3,7 @@
 Ids are held as little-endian unsigned 32-bit numbers in binary columns, as training shards store them.
 """
 
+import os
 from collections.abc import Callable
 from functools import partial
 from itertools import accumulate
@@ -18,14 +19,13 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from riskloom.llm.core.arrays import as_lists, as_struct, cut_bytes, flat_bytes, offsets_of
 from riskloom.llm.core.frames import broadcast_if_few, task_function, whole_text
-from riskloom.llm.tokens.vocabularies import WordCache
+from riskloom.llm.tokens.vocabularies import ID_LISTS, WordCache, spaced_words, word_cuts
 from riskloom.operators.rows import small_frame
 from riskloom.sources.scratch import stored
 
 ID_BYTES = 4
 
-# The UTF-8 lead bytes of white space outside ASCII.
-_WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+_WORDS_PER_STRING = 128
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: Path | str, length: int = 1024, separator: int = 0) -> DataFrame:
@@ -44,10 +44,11 @@ def pack_documents(docs: DataFrame, tokenizer_file: Path | str, length: int = 10
     if length < 1:
         raise ValueError("length must be positive")
     spark = docs.sparkSession
-    tokenizer = spark.sparkContext.broadcast(Tokenizer.from_file(str(tokenizer_file)))
-    tokenize = task_function(
-        docs, partial(_tokenizing, tokenizer, separator), "part int, within long, doc_tokens long, ids binary"
-    )
+    tokenizer = Tokenizer.from_file(str(tokenizer_file))
+    shared = spark.sparkContext.broadcast((tokenizer, _token_bytes(tokenizer)))
+    returns = "part int, within long, doc_tokens long, ids binary"
+    # The offsets depend on the rows before, so the optimizer must neither move nor copy this function.
+    tokenize = task_function(docs, partial(_tokenizing, shared, separator), returns).asNondeterministic()
     tokens = docs.select("doc_id", tokenize(whole_text()).alias("tokens")).select("doc_id", "tokens.*")
     tokens = stored(tokens, "token-ids")
 
@@ -90,15 +91,19 @@ def assemble_sequences(pieces: DataFrame, length: int = 1024, padding: int = 0)
 
 
 def _tokenizing(shared: Broadcast, separator: int) -> Callable[[pa.Array], pa.StructArray]:
-    tokenizer = shared.value
+    # Spark already runs one task per core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer, token_bytes = shared.value
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    cache, by_word, total = WordCache([partial(_encode_each, tokenizer)]), _is_cut_at_spaces(tokenizer), 0
+    by_word, total = _is_cut_at_spaces(tokenizer), 0
+    encode = partial(_encode_words, tokenizer, token_bytes) if by_word else partial(_encode_texts, tokenizer)
+    cache = WordCache([encode])
 
     def tokenize(texts: pa.Array) -> pa.StructArray:
         nonlocal total
-        [(ids, offsets)] = cache.encode(*(_spaced_words(texts) if by_word else (texts, np.arange(len(texts) + 1))))
+        [(ids, offsets)] = cache.encode(*(spaced_words(texts) if by_word else (texts, np.arange(len(texts) + 1))))
         ids, offsets = np.insert(ids, offsets[1:], separator).astype("<u4"), offsets + np.arange(len(offsets))
         within, total = total + offsets[:-1], total + offsets[-1]
         return as_struct(
@@ -111,27 +116,25 @@ def _tokenizing(shared: Broadcast, separator: int) -> Callable[[pa.Array], pa.St
     return tokenize
 
 
-def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
-    encoding = tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-    lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(texts))
-    return as_lists(np.array(encoding.ids, np.int32), offsets_of(lengths))
+def _encode_texts(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
+    return pa.array([own.ids for own in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], ID_LISTS)
+
+
+def _encode_words(tokenizer: Tokenizer, token_bytes: np.ndarray, words: list[str]) -> pa.ListArray:
+    """A call costs as much as a word, so words are strung together where they would be cut apart again."""
+    data, offsets = flat_bytes(pa.array(words, pa.string()))
+    strings = cut_bytes(data, np.union1d(offsets[~word_cuts(data)[offsets]], offsets[::_WORDS_PER_STRING]))
+    ids = _encode_texts(tokenizer, strings.cast(pa.string()).to_pylist()).flatten()
+    return as_lists(ids, np.searchsorted(offsets_of(token_bytes[ids.to_numpy()]), offsets))
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """The number of bytes behind each id; a byte-level vocabulary spells each byte as one character."""
+    return np.array([len(tokenizer.id_to_token(number) or "") for number in range(tokenizer.get_vocab_size())])
 
 
 def _is_cut_at_spaces(tokenizer: Tokenizer) -> bool:
-    """Whether the ids of a text are those of its `_spaced_words`, as for plain byte-level tokenizers."""
+    """Whether the ids of a text are those of its `spaced_words`, as for plain byte-level tokenizers."""
     splitter = tokenizer.pre_tokenizer
     plain = tokenizer.normalizer is None and all(t.special for t in tokenizer.get_added_tokens_decoder().values())
     return plain and isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-
-
-def _spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts, cut before a space that leads a word and before a line break that follows one."""
-    data, offsets = flat_bytes(texts)
-    visible = np.arange(256) > 0x20
-    visible[_WIDE_SPACE_LEADS] = False
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[:-2] = (data[:-1] == 0x20) & visible[data[1:]]
-    cuts[1:-1] |= (data[1:] == 0x0A) & (data[:-1] > 0x20) & (data[:-1] < 0x80)
-    cuts[offsets] = True
-    cuts = np.flatnonzero(cuts)
-    return cut_bytes(data, cuts), np.searchsorted(cuts, offsets)
