@@ -10,7 +10,6 @@ from riskloom.sources.scratch import checkpointed
 
 HOT_KEY_SETTING = "spark.riskloom.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
-MOST_HOT_KEYS = 10_000
 MOST_BROADCAST_ROWS = 500_000
 
 
@@ -28,20 +27,20 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def find_hot_keys(rows: DataFrame, key: str, hour: Column) -> HotKeys:
     """The keys with more rows than `spark.riskloom.hotKeyRows` and than a quarter of a shuffle partition.
 
-    Being hot changes where a row is processed and never its result. So it is enough to know the
-    hashes of the 10,000 largest keys: any other holds at most one row in 10,000.
+    Being hot changes where a row is processed and never its result, so it is enough to know the keys'
+    hashes. There cannot be more of them than four for each shuffle partition.
     """
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    key_hash = F.xxhash64(key)
+    key_hash, quarters = F.xxhash64(key), 4 * shuffle_partitions(rows)
     sizes = rows.groupBy(key_hash).count().filter(F.col("count") > threshold)
-    candidates = [row[0] for row in sizes.orderBy(F.desc("count")).limit(MOST_HOT_KEYS).collect()]
+    candidates = [row[0] for row in sizes.orderBy(F.desc("count")).limit(quarters).collect()]
     if not candidates:
         return HotKeys()
     # All other keys fall into one group, which only adds to the total.
     candidate = key_hash.isin(candidates)
     hourly = rows.groupBy(F.when(candidate, key_hash).alias("key_hash"), F.when(candidate, hour)).count()
     profiles = hourly.groupBy("key_hash").agg(F.sum("count").alias("total"), F.max("count").alias("peak")).collect()
-    limit = max(threshold, sum(row.total for row in profiles) / shuffle_partitions(rows) / 4)
+    limit = max(threshold, sum(row.total for row in profiles) / quarters)
 
     def above_limit(size: str) -> Column | None:
         hashes = [row.key_hash for row in profiles if row.key_hash is not None and row[size] > limit]

@@ -72,9 +72,9 @@ def _hot_card_totals(points: DataFrame) -> DataFrame:
     rows, time_slices, arrival_slices = _slice_counts(points)
     # The sample, about 500,000 rows at most, only places the cuts. Any cuts give the same features.
     sampled = in_sample("delivery_id", rate=min(_SAMPLES_PER_SLICE * arrival_slices / rows, 1), purpose="slices")
-    sample = points.filter(sampled).select("time", "arrival", "delivery_id").collect()
-    by_time = Slices.balancing([(row.time, row.delivery_id) for row in sample], _WIDTHS, time_slices)
-    by_arrival = Slices.balancing([(row.arrival, row.delivery_id) for row in sample], [MEMORY], arrival_slices)
+    sample = checkpointed(points.filter(sampled).select("time", "arrival", "delivery_id"))
+    by_time = Slices.balancing(sample, "time", "delivery_id", _WIDTHS, time_slices)
+    by_arrival = Slices.balancing(sample, "arrival", "delivery_id", [MEMORY], arrival_slices)
     placements = {
         "by_time": by_time.placement("time", "delivery_id", _WIDTHS),
         "by_arrival": by_arrival.placement("arrival", "delivery_id", [MEMORY]),

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BEFORE_ALL_IDS = np.iinfo(np.int64).min
@@ -24,10 +24,13 @@ class Slices:
         self.last = np.append(self.first[1:] - (self._ids[1:] == _BEFORE_ALL_IDS), _END_OF_TIME)
 
     @classmethod
-    def balancing(cls, sample: Sequence[tuple[int, int]], lives: Sequence[int], count: int) -> "Slices":
-        """About `count` slices in which equally many of the sampled rows occur or end one of their `lives`."""
-        marks = sorted([*sample, *((at + life + 1, _BEFORE_ALL_IDS) for at, _ in sample for life in lives)])
-        return cls(marks[len(marks) * number // count] for number in range(1, count) if marks)
+    def balancing(cls, sample: DataFrame, clock: str, row_id: str, lives: Sequence[int], count: int) -> "Slices":
+        """About `count` slices in which equally many rows of a small sample occur or end one of their `lives`."""
+        marks = [(F.col(clock), F.col(row_id)), *((F.col(clock) + life + 1, F.lit(_BEFORE_ALL_IDS)) for life in lives)]
+        mark = F.explode(F.array(*[F.struct(at.alias("at"), tie.alias("id")) for at, tie in marks])).alias("mark")
+        dealt = sample.select(mark).withColumn("slice", F.ntile(max(count, 1)).over(Window.orderBy("mark")))
+        cuts = dealt.filter(F.col("slice") > 1).groupBy("slice").agg(F.min("mark").alias("cut"))
+        return cls(map(tuple, cuts.select("cut.*").collect()))
 
     def placement(self, clock: str, row_id: str, lives: Sequence[int]) -> Column:
         """Where a row matters that counts from its instant for each of `lives`, as a struct.
