@@ -39,7 +39,7 @@ from riskloom.llm.core.frames import (
     whole_text,
     with_facts,
 )
-from riskloom.llm.dedup.stretches import MOST_VARIANTS, WORDS, grouped_stretches, suspect_places
+from riskloom.llm.dedup.stretches import WORDS, grouped_stretches, suspect_places
 from riskloom.sources.scratch import Scratch, stored
 
 _RESULT = "n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>, kept_text string"
@@ -50,7 +50,7 @@ def remove_repeated_phrases(
     min_words: int = 35,
     automaton_bytes: int = 1 << 17,
     stretches_per_replica: int = 20_000,
-    most_variants: int = MOST_VARIANTS,
+    most_variants: int = 1024,
 ) -> DataFrame:
     """Remove each word covered by a sequence of `min_words` words that also starts anywhere else in the corpus.
 
@@ -63,7 +63,7 @@ def remove_repeated_phrases(
     """
     with Scratch(docs.sparkSession) as scratch:
         places = suspect_places(docs, WORDS, min_words, scratch)
-        stretches = grouped_stretches(docs, places, WORDS, min_words, most_variants, scratch)
+        stretches = grouped_stretches(docs, places, WORDS, min_words, most_variants, scratch, with_copies=True)
         variants = stretches.groupBy("fingerprint", "content").count()
         confirm = partial(_recurring_passages, size=min_words)
         passages = scratch.store(map_small_groups(variants, "fingerprint", confirm, "fingerprint long, content string"))
@@ -75,11 +75,14 @@ def remove_repeated_phrases(
     return with_facts(docs, occurrences, lambda found: cut(whole_text(), found["spans"]))
 
 
-def _recurring_passages(variants: pa.RecordBatch, _: np.ndarray, size: int) -> Batches:
-    """The longest parts of the stretches in which every window occurs at least twice."""
+def _recurring_passages(variants: pa.RecordBatch, groups: np.ndarray, size: int) -> Batches:
+    """The longest parts of the stretches in which every window occurs at least twice within its group.
+
+    Each group gets its own word codes, since one occurrence can also be in a second group, cut more finely.
+    """
     words, offsets = flat_words(variants["content"])
     windows, bounds = window_starts(offsets, size)
-    codes = window_codes(dense_codes(words), size)[windows]
+    codes = window_codes(dense_codes(owners(offsets[groups]) << 32 | dense_codes(words)), size)[windows]
     times = np.bincount(codes, variants["count"].to_numpy()[owners(bounds)])
     repeated = windows[times[codes] > 1]
     starts, ends = merged_spans(repeated, repeated + 1)

@@ -2,8 +2,8 @@
 
 A window's anchor is its shorter sub-window of smallest hash (its minimizer), so equal windows have equal
 anchors. Neighbouring windows mostly share theirs and travel together as one stretch. A stretch whose anchor
-occurs nowhere else holds no repeated window and is never cut out of its text. Hashes only route stretches:
-a collision costs time and cannot change a result.
+occurs nowhere else holds no repeated window and is never cut out of its text. Hashes only route stretches;
+windows are compared by their content.
 """
 
 from collections.abc import Callable
@@ -32,8 +32,6 @@ from riskloom.llm.core.recurrence import recurring, with_known_repeats
 from riskloom.operators.rows import stack
 from riskloom.sources.scratch import Scratch
 
-MOST_VARIANTS = 64
-
 _FIELDS = "fingerprint: long, first: int, windows: int, periodic: boolean"
 _BLOCK_BYTES = 1 << 16
 _POSITION_BITS = np.uint64(2**32 - 1)
@@ -78,22 +76,17 @@ def suspect_places(docs: DataFrame, unit: Unit, size: int, scratch: Scratch) ->
 
 
 def grouped_stretches(
-    docs: DataFrame,
-    places: DataFrame,
-    unit: Unit,
-    size: int,
-    most_variants: int,
-    scratch: Scratch,
-    fold: Callable[[DataFrame], DataFrame] = lambda stretches: stretches,
+    docs: DataFrame, places: DataFrame, unit: Unit, size: int, most_variants: int, scratch: Scratch, with_copies: bool
 ) -> DataFrame:
-    """The stretches at the `suspect_places` as rows with their `content`; `fold` may thin out their copies.
+    """The stretches at the `suspect_places` as rows with their `content`: all, or of equal ones the earliest.
 
-    Equal windows lie in stretches of equal `fingerprint`, and a fingerprint has at most `most_variants`
-    different contents. Where a common line gives an anchor more, its stretches are cut again by longer
-    anchors, and finally by whole windows.
+    Equal windows meet in stretches of equal `fingerprint`, and a fingerprint has at most `most_variants`
+    different contents. Where a common line gives an anchor more, one copy of each is cut again by longer
+    anchors, and finally by whole windows. Its copies need only meet each other, so they stay uncut.
     """
+    kept = (lambda rows: rows) if with_copies else _earliest_copies
     texts = docs.select(*document_key(), F.lit(0).alias("first"), whole_text().alias("content"))
-    stretches, settled = scratch.store(fold(_cut(texts.join(places, list(KEY)), unit, size))), []
+    stretches, settled = scratch.store(kept(_cut(texts.join(places, list(KEY)), unit, size))), []
     for anchor in _anchor_sizes(size)[1:]:
         variants = stretches.groupBy("fingerprint").agg(F.count_distinct(F.xxhash64("content")).alias("variants"))
         crowded = scratch.store(variants.filter(F.col("variants") > most_variants).select("fingerprint"))
@@ -101,13 +94,21 @@ def grouped_stretches(
             break
         crowded = broadcast_if_few(crowded)
         settled.append(stretches.join(crowded, "fingerprint", "anti"))
-        locate = batch_function(docs, _locator(unit, size, anchor), f"array<struct<{_FIELDS}>>")
         too_many = stretches.join(crowded, "fingerprint", "semi")
+        if with_copies:
+            settled.append(too_many.withColumn("fingerprint", F.xxhash64("content", F.lit(anchor))))
+            too_many = _earliest_copies(too_many)
+        locate = batch_function(docs, _locator(unit, size, anchor), f"array<struct<{_FIELDS}>>")
         located = too_many.withColumn("stretches", F.explode(F.array(locate("content"))))
-        stretches = scratch.store(fold(_cut(located, unit, size)))
+        stretches = scratch.store(kept(_cut(located, unit, size)))
     return stack(*settled, stretches)
 
 
+def _earliest_copies(stretches: DataFrame) -> DataFrame:
+    copies = stretches.groupBy("fingerprint", "content", "windows", "periodic")
+    return copies.agg(F.min(F.struct(*KEY, "first")).alias("earliest")).select("*", "earliest.*").drop("earliest")
+
+
 def _anchor_sizes(size: int) -> list[int]:
     """Short anchors give few stretches and long ones small groups, so they lengthen only step by step."""
     if size < 2:

@@ -26,7 +26,7 @@ from riskloom.llm.core.arrays import (
     run_bounds,
 )
 from riskloom.llm.core.frames import KEY, Batches, batch_function, map_small_groups, whole_text, with_facts
-from riskloom.llm.dedup.stretches import BYTES, MOST_VARIANTS, grouped_stretches, suspect_places
+from riskloom.llm.dedup.stretches import BYTES, grouped_stretches, suspect_places
 from riskloom.llm.dedup.suffix_sort import suffix_arrays
 from riskloom.sources.scratch import Scratch, stored
 
@@ -37,7 +37,7 @@ _RESULT = """n_bytes long, n_removed long, removed_spans array<struct<start: lon
 _SORT_BYTES = 1 << 19
 
 
-def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100, most_variants: int = MOST_VARIANTS) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100, most_variants: int = 64) -> DataFrame:
     """Remove each UTF-8 byte covered by a string of `min_bytes` bytes that also starts earlier in the corpus.
 
     Earlier means in a document of smaller id, or further left in the same document; strings may overlap, never
@@ -49,7 +49,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100, most_variants:
     """
     with Scratch(docs.sparkSession) as scratch:
         places = suspect_places(docs, BYTES, min_bytes, scratch)
-        variants = grouped_stretches(docs, places, BYTES, min_bytes, most_variants, scratch, fold=_earliest_copies)
+        variants = grouped_stretches(docs, places, BYTES, min_bytes, most_variants, scratch, with_copies=False)
         originals = map_small_groups(variants, "fingerprint", partial(_original_windows, size=min_bytes), _PLACE_TYPES)
         suspect = F.transform("stretches", lambda stretch: stretch.dropFields("fingerprint", "periodic"))
         original = F.collect_list(F.struct("first", "windows"))
@@ -59,11 +59,6 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100, most_variants:
     return with_facts(docs, verdicts, lambda verdict: cut(whole_text(), verdict["runs"]))
 
 
-def _earliest_copies(stretches: DataFrame) -> DataFrame:
-    copies = stretches.groupBy("fingerprint", "content", "windows", "periodic")
-    return copies.agg(F.min(F.struct(*KEY, "first")).alias("earliest")).select("*", "earliest.*").drop("earliest")
-
-
 def _original_windows(stretches: pa.RecordBatch, groups: np.ndarray, size: int) -> Batches:
     """The runs of windows that start nowhere earlier. A lone stretch without a period has nothing to compare."""
     sizes = np.diff(groups)
