@@ -84,9 +84,16 @@ def grouped_stretches(
     different contents. Where a common line gives an anchor more, one copy of each is cut again by longer
     anchors, and finally by whole windows. Its copies need only meet each other, so they stay uncut.
     """
-    kept = (lambda rows: rows) if with_copies else _earliest_copies
+
+    def cut(rows: DataFrame) -> DataFrame:
+        if with_copies:
+            return scratch.store(_cut(rows, unit, size))
+        # Storing the copies first frees the shuffled texts before the stretches are shuffled.
+        with Scratch(docs.sparkSession) as own:
+            return scratch.store(_earliest_copies(own.store(_cut(rows, unit, size))))
+
     texts = docs.select(*document_key(), F.lit(0).alias("first"), whole_text().alias("content"))
-    stretches, settled = scratch.store(kept(_cut(texts.join(places, list(KEY)), unit, size))), []
+    stretches, settled = cut(texts.join(places, list(KEY))), []
     for anchor in _anchor_sizes(size)[1:]:
         variants = stretches.groupBy("fingerprint").agg(F.count_distinct(F.xxhash64("content")).alias("variants"))
         crowded = scratch.store(variants.filter(F.col("variants") > most_variants).select("fingerprint"))
@@ -99,8 +106,7 @@ def grouped_stretches(
             settled.append(too_many.withColumn("fingerprint", F.xxhash64("content", F.lit(anchor))))
             too_many = _earliest_copies(too_many)
         locate = batch_function(docs, _locator(unit, size, anchor), f"array<struct<{_FIELDS}>>")
-        located = too_many.withColumn("stretches", F.explode(F.array(locate("content"))))
-        stretches = scratch.store(kept(_cut(located, unit, size)))
+        stretches = cut(too_many.withColumn("stretches", F.explode(F.array(locate("content")))))
     return stack(*settled, stretches)
 
 
