@@ -18,11 +18,11 @@ from riskloom.llm.core.arrays import (
     as_lists,
     as_struct,
     flat_bytes,
+    offsets_of,
     owners,
     ranges,
     run_bounds,
     sliding,
-    text_blocks,
     window_hashes,
     window_starts,
     word_hashes,
@@ -33,7 +33,7 @@ from riskloom.operators.rows import stack
 from riskloom.sources.scratch import Scratch
 
 _FIELDS = "fingerprint: long, first: int, windows: int, periodic: boolean"
-_BLOCK_BYTES = 1 << 16
+_WINDOWS_AT_ONCE = 1 << 15
 _POSITION_BITS = np.uint64(2**32 - 1)
 
 
@@ -45,12 +45,7 @@ class Unit(NamedTuple):
     part: Callable[[Column, Column, Column], Column]
 
 
-def _byte_numbers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = flat_bytes(texts)
-    return data.astype(np.uint64), offsets
-
-
-BYTES = Unit(_byte_numbers, lambda text: text.cast("binary"), F.substring)
+BYTES = Unit(flat_bytes, lambda text: text.cast("binary"), F.substring)
 WORDS = Unit(
     word_hashes,
     lambda text: F.regexp_extract_all(text, F.lit(WORD), 0),
@@ -135,19 +130,25 @@ def _cut(rows: DataFrame, unit: Unit, size: int) -> DataFrame:
 
 
 def _locator(unit: Unit, size: int, anchor: int) -> Callable[[pa.Array], pa.ListArray]:
-    numbers = unit.numbers
+    """A function from texts to their stretches. It goes through a few windows at a time, even in one long text."""
+    numbered = unit.numbers
 
     def locate(texts: pa.Array) -> pa.ListArray:
-        blocks = text_blocks(texts, _BLOCK_BYTES)
-        return pa.concat_arrays([_stretch_places(*numbers(texts[block]), size, anchor) for block in blocks])
+        numbers, offsets = numbered(texts)
+        parts = [
+            _stretch_places(numbers[start : start + _WINDOWS_AT_ONCE + size - 1], offsets - start, size, anchor)
+            for start in range(0, len(numbers) + 1, _WINDOWS_AT_ONCE)
+        ]
+        return as_lists(pa.concat_arrays([found for found, _ in parts]), offsets_of(sum(counts for _, counts in parts)))
 
     return locate
 
 
-def _stretch_places(numbers: np.ndarray, offsets: np.ndarray, size: int, anchor: int) -> pa.ListArray:
-    hashes = window_hashes(numbers, anchor)
+def _stretch_places(numbers: np.ndarray, offsets: np.ndarray, size: int, anchor: int) -> tuple[pa.Array, np.ndarray]:
+    """The stretches within these units, and how many each text has. Texts may reach beyond them on both sides."""
+    hashes = window_hashes(numbers.astype(np.uint64), anchor)
     ranked = hashes & ~_POSITION_BITS | np.arange(len(hashes), dtype=np.uint64)
-    windows, text_bounds = window_starts(offsets, size)
+    windows, text_bounds = window_starts(offsets.clip(0, len(numbers)), size)
     places = (sliding(ranked, size - anchor + 1, np.minimum)[windows] & _POSITION_BITS).view(np.int64)
     anchors = hashes[places].view(np.int64)
 
@@ -158,8 +159,8 @@ def _stretch_places(numbers: np.ndarray, offsets: np.ndarray, size: int, anchor:
     bounds = np.searchsorted(starts, text_bounds)
     stretches = as_struct(
         fingerprint=anchors[starts],
-        first=(starts - text_bounds[owners(bounds)]).astype(np.int32),
+        first=(windows[starts] - offsets[owners(bounds)]).astype(np.int32),
         windows=lengths.astype(np.int32),
         periodic=places[starts] != places[starts + lengths - 1],
     )
-    return as_lists(stretches, bounds)
+    return stretches, np.diff(bounds)
