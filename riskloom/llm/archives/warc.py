@@ -51,9 +51,14 @@ _BATCH_BYTES = 4 << 20
 
 
 def write_archives(
-    pages: DataFrame, folder: str, captured_at: datetime | None = None, revisit_bytes: int = 100, level: int = 3
+    pages: DataFrame,
+    folder: str,
+    captured_at: datetime | None = None,
+    revisit_bytes: int = 100,
+    level: int = 3,
+    records_per_file: int = 5000,
 ) -> None:
-    """Write one record per row of `page_id`, `url` and `html` into a new folder, one `.warc.gz` file per task.
+    """Write one record per row of `page_id`, `url` and `html` into a new folder of `.warc.gz` files.
 
     Of pages with equal payloads of at least `revisit_bytes` bytes, that of smallest id is a response and the
     others are revisits of it, without the payload. A null html is empty, a null url is `about:blank`, and other
@@ -75,8 +80,9 @@ def write_archives(
         rows = rows.join(broadcast_if_few(scratch.store(repeats.drop("pages"))), "digest", "left")
         refers_to = F.when(order > F.col("original"), F.col("original"))
         lines = rows.select(members("page_id", "url", "payload", "digest", refers_to).cast("string"))
+        writer = lines.write.mode("append").option("maxRecordsPerFile", records_per_file)
         # The text writer copies bytes unchanged, and its line end restores the zero that each member left off.
-        lines.write.mode("append").text(draft, compression="none", lineSep="\0")
+        writer.text(draft, compression="none", lineSep="\0")
         files.change_suffix(spark, draft, ".txt", ".warc.gz")
 
 
