@@ -78,6 +78,8 @@ _SYMBOLS = list(b"#*$%&|<>")
 _WORD_LEAD_BYTES = [byte for byte in range(256) if not bytes([byte]).isspace() and not 0x80 <= byte < 0xC0]
 _REPEAT_WORDS = 3
 _ENTROPY_WINDOW = 96
+# The look-ahead only matters between words, and it overflows the matcher's stack on a long run of wide spaces.
+_WORD_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)|", "")
 _BLOCK_BYTES = 1 << 18
 
 
@@ -152,7 +154,7 @@ def _load(sentencepiece_file: Path | str, ranks_file: Path | str) -> tuple:
     pieces, ranks = SentencePieceProcessor(model_file=str(sentencepiece_file)), read_ranks(ranks_file)
     fragments = np.zeros(max(ranks.values()) + 1, bool)
     fragments[[rank for token, rank in ranks.items() if token.decode(errors="ignore").encode() != token]] = True
-    pairs = tiktoken.Encoding("fertility", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    pairs = tiktoken.Encoding("fertility", pat_str=_WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return pieces, pairs, [np.array(pieces.is_byte(list(range(len(pieces))))), fragments]
 
 

@@ -41,7 +41,8 @@ def test_base_measures_equal_brute_force_at_their_limits(spark):
 
     texts = [*ODD_TEXTS, distinct(49), distinct(50), "a <b> #|$\n\n \n \na <b> #|$\na <b> #|$\r\n", "x x x", "x x x x"]
     texts += [f"{distinct(15)} {distinct(others, 'v')} {distinct(15)}" for others in (29, 30)]
-    docs = [*numbered([*texts, prose(1, 150_000), "y" * 30_000]), (None, "no id"), (90, "twice"), (90, "twice")]
+    texts += [prose(1, 150_000), "y" * 30_000, "\u00a0" * 1_200_000]
+    docs = [*numbered(texts), (None, "no id"), (90, "twice"), (90, "twice")]
     result = judged(documents(spark, docs).withColumn("lang", F.when(F.col("doc_id") % 2 == 0, "en")))
     assert table_of(result, *BASE) == in_order(base_measures(*doc) for doc in docs)
     assert result.filter("base_failed AND kept OR kept IS NULL OR (n_words = 0) != isnull(token_entropy)").count() == 0
