@@ -70,7 +70,7 @@ def clustered_documents() -> Docs:
     [(4, 85, 1_000_000), (5, 80, 25_000)],
     ids=["regions within a task", "regions across tasks"],
 )
-def test_components_and_link_counts_equal_brute_force(spark, size, percent, task_weight):
+def test_components_and_link_counts_equal_brute_force(spark, small_batches, size, percent, task_weight):
     docs = clustered_documents()
     classes = similarity_classes(documents(spark, docs), size, percent / 100, task_weight)
     assert table_of(classes, *RESULT) == brute_force(docs, size, percent)

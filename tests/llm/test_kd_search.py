@@ -34,7 +34,7 @@ def test_a_tree_finds_what_a_scan_finds_also_above_a_floor(width, spread):
         assert tree.search(np.array(query), own_id, 10, floor) == [hit for hit in expected if hit[1] >= floor]
 
 
-def test_sharded_search_equals_brute_force_when_a_third_of_the_vectors_are_equal(spark):
+def test_sharded_search_equals_brute_force_when_a_third_of_the_vectors_are_equal(spark, small_batches):
     draw = np.random.default_rng(1)
     usable = [(n, [0.9, 0.9, -0.5] if n % 3 == 0 else draw.normal(size=3).tolist()) for n in range(-20, 400)]
     usable += [(500, []), (510, [2.0]), (520, [0.1, 0.1, 0.1, 7.0]), (530, [-0.0001, 0.0, 0.0])]

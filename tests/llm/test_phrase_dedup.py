@@ -27,7 +27,7 @@ def brute_force(docs: Docs, size: int) -> list[tuple]:
     [(35, {}), (35, {"automaton_bytes": 2000, "stretches_per_replica": 10, "most_variants": 1}), (3, {})],
     ids=["one automaton", "many shards and replicas", "short phrases"],
 )
-def test_removal_equals_brute_force(spark, finely_split, size, limits):
+def test_removal_equals_brute_force(spark, finely_split, small_batches, size, limits):
     docs = numbered(repetitive_texts())
     docs += [(1000, prose(500, 40)), (1000, prose(500, 40)), (None, prose(501, 50)), (None, prose(501, 36))]
     cleaned = remove_repeated_phrases(documents(spark, docs), size, **limits)

@@ -41,7 +41,7 @@ def test_each_text_gets_its_suffixes_in_order(texts):
 
 
 @pytest.mark.parametrize(("size", "most_variants"), [(100, 64), (100, 1), (7, 3)])
-def test_removal_equals_brute_force_however_groups_are_split(spark, finely_split, size, most_variants):
+def test_removal_equals_brute_force_however_groups_are_split(spark, finely_split, small_batches, size, most_variants):
     docs = numbered(repetitive_texts())
     docs += [(1000, prose(500, 40)), (1000, prose(500, 40)), (None, prose(500, 30) + prose(501, 30))]
     cleaned = remove_repeated_bytes(documents(spark, docs), size, most_variants)
