@@ -40,6 +40,16 @@ def test_incremental_loads_equal_one_full_load_and_repeat_harmlessly(spark, work
     assert_same_rows(served, materialize_profiles(spark, *sources, work / "full", at(days=40)))
 
 
+def test_a_load_rewrites_only_the_buckets_with_new_versions(spark, work):
+    versions = [*(card_version(1, 0.25, f"card-{number}") for number in range(100)), card_version(2, 0.5, "card-7")]
+    sources = work.add(CARD_STATS, versions), work.add(MERCHANT_STATS, [])
+    for day in (1, 2):
+        served = materialize_profiles(spark, *sources, work / "store", at(days=day), buckets=4)
+    folders = VersionedTable(spark, work / "store/card_stats").current_folders().values()
+    assert sorted(folder.partition("/")[0][-1] for folder in folders) == list("0001")
+    assert dict(served.groupBy("risk_score").count().collect()) == {0.25: 99, 0.5: 1}
+
+
 def test_a_rerun_replaces_the_card_versions_of_its_time(spark, work):
     countries = ["US", "US", "de", "DE", "JP"]
     archive = work.add(CARD_TRANSACTIONS, [payment(n, at(), country_code=code) for n, code in enumerate(countries)])

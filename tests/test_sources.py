@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.clock import HOUR
 from riskloom.operators.rows import small_frame
-from riskloom.sources import kafka, topics, versioned
+from riskloom.sources import files, kafka, topics, versioned
 from riskloom.sources.scored import read_scored_window
-from riskloom.sources.scratch import scratch_folder, shared_folder
+from riskloom.sources.scratch import Scratch, scratch_folder, shared_folder, stored
 from riskloom.sources.sinks import append_batch, append_new, read_output, write_files
 from riskloom.sources.tables import FRAUD_OUTCOMES, RAW_MESSAGES, SCORED_TRANSACTIONS
 from riskloom.sources.versioned import VersionedTable
@@ -117,6 +117,15 @@ def test_scratch_space_lies_in_the_shared_folder_and_a_cluster_must_name_one(spa
         shared_folder(cluster)
 
 
+def test_intermediate_tables_are_removed_even_after_a_failure_and_results_stay(spark):
+    with pytest.raises(ZeroDivisionError), Scratch(spark) as scratch:
+        step = scratch.store(spark.range(10).groupBy((F.col("id") % 2).alias("odd")).count())
+        result, step_files = stored(step, "test"), step.inputFiles()
+        raise ZeroDivisionError
+    assert step_files and not any(files.exists(spark, path) for path in step_files)
+    assert sorted(result.collect()) == [(0, 5), (1, 5)]
+
+
 def test_kafka_records_become_rows_and_back(spark):
     value = b'{"event_id":"e","actual_label":1,"labelled_at":"2025-04-14T01:00:00.000001Z"}'
     columns = "key binary, value binary, partition int, offset long, timestamp timestamp"
