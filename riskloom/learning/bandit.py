@@ -112,28 +112,28 @@ class Bandit:
     def choose(self, contexts: DataFrame) -> DataFrame:
         """Add the best `arm` for each context, its `threshold`, `upper_bound` and `expected_reward`."""
         inverses = np.linalg.inv(self.a)
-        squares = [f"{first} * {second}" for first in CONTEXT for second in CONTEXT]
-        means = _per_arm(np.einsum("aij,aj->ai", inverses, self.b), CONTEXT)
-        variances = _per_arm(inverses.reshape(len(THRESHOLDS), -1), squares)
-        bounds = [F.col("_means")[arm] + EXPLORATION * F.sqrt(F.col("_variances")[arm]) for arm in range(len(self.a))]
-        highest = F.array_max("_bounds")
-        good_enough = [F.col("_bounds")[arm] >= highest - _TIE_TOLERANCE for arm in range(len(self.a))]
+        coefficients = np.einsum("aij,aj->ai", inverses, self.b)
+        quadratic = np.stack([inverses[:, i, j] * (1 if i == j else 2) for i, j in _PAIRS], axis=1)
+        # Terms that cannot be null keep the generated code small enough for the JVM to compile.
+        x = {f"_{name}": F.coalesce(name, F.lit(0.0)) for name in CONTEXT}
+        means = _weighted_sums(coefficients, list(x))
+        variances = _weighted_sums(quadratic, [f"_{CONTEXT[i]} * _{CONTEXT[j]}" for i, j in _PAIRS])
+        bounds = [f"{mean} + {EXPLORATION}D * sqrt(abs({var}))" for mean, var in zip(means, variances, strict=True)]
+        good_enough = [F.get("_bounds", arm) >= F.col("upper_bound") - _TIE_TOLERANCE for arm in range(len(bounds))]
         arm = F.col("arm")
         return (
-            contexts.withColumns({"_means": means, "_variances": variances})
-            .withColumn("_bounds", F.array(*bounds))
+            contexts.withColumns(x)
+            .withColumn("_bounds", F.array(*map(F.expr, bounds)))
+            .withColumn("upper_bound", F.array_max("_bounds"))
             .withColumn("arm", F.array_position(F.array(*good_enough), True).cast("int") - 1)
-            .withColumns(
-                {"threshold": doubles(THRESHOLDS)[arm], "upper_bound": highest, "expected_reward": F.col("_means")[arm]}
-            )
-            .drop("_means", "_variances", "_bounds")
+            .withColumns({"threshold": doubles(THRESHOLDS)[arm], "expected_reward": F.array(*map(F.expr, means))[arm]})
+            .drop("_bounds", *x)
         )
 
 
-def _per_arm(weights: np.ndarray, terms: Sequence[str]) -> Column:
-    """An array of weighted sums of the terms, written as SQL to build it in one call to the JVM."""
-    sums = (" + ".join(f"{w!r}D * {term}" for w, term in zip(row, terms, strict=True)) for row in weights.tolist())
-    return F.expr(f"array({', '.join(sums)})")
+def _weighted_sums(weights: np.ndarray, terms: Sequence[str]) -> list[str]:
+    """One sum per row of weights, as SQL, which takes one call to the JVM instead of one per operation."""
+    return [" + ".join(f"{w!r}D * {term}" for w, term in zip(row, terms, strict=True)) for row in weights.tolist()]
 
 
 def reaches_threshold() -> Column:
