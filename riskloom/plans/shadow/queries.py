@@ -21,8 +21,8 @@ from riskloom.sources.tables import (
 from riskloom.streaming.joins import match_shadow_results
 from riskloom.streaming.scoring import serve_with_shadow, shadow_results_so_far
 
-# Verdicts come in at noon and midnight, and a new model needs days of them to differ from the last.
-CYCLE_HOURS = 12
+# Most verdicts come in at midnight, and a new model needs days of them to differ from the last.
+CYCLE_HOURS = 24
 RETRAINING_PAUSE_MINUTES = 48 * 60
 
 
