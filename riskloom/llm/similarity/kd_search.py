@@ -1,23 +1,26 @@
-"""Exact top-k search by inner product, with one KD-tree per shard of the vectors."""
+"""Exact top-k search by inner product, with one KD-tree per shard of the vectors.
+
+Shards are searched in waves. Each query takes its k-th score so far into the next wave, as the floor below
+which those shards prune. A task meets one shard and one equally bounded slice of the queries, and a wave has
+only so many shards that it shuffles about twice the table.
+"""
 
 import math
 from collections.abc import Callable
 from functools import partial
-from heapq import heappop, heappush, heappushpop
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import is_finite
 from riskloom.llm.core.arrays import list_offsets, owners, ranges
 from riskloom.llm.core.frames import probe_shards
+from riskloom.llm.similarity.kd_tree import NO_FLOOR, KdTree
 from riskloom.sources.scratch import Scratch, stored
 
-NO_FLOOR, HIGHEST_SCORE = -(2**63), 2**63 - 1
-
-_HITS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
+_QUERIES_AT_ONCE = 2048
 
 
 def top_inner_products(
@@ -30,86 +33,26 @@ def top_inner_products(
     gets them all. Shorter vectors, including empty ones, continue with zeros. A repeated row counts once;
     different queries under one id share one ranking. Other columns are not returned. A row takes no part if its
     id or vector is null, or a component is null or not finite. Numbers beyond 64 bits stop at their limits.
+    If either table is empty, so is the result.
 
-    Shards hold about `shard_values` components. The first shard is searched first, and each query's k-th score
-    there is the floor below which all other shards prune.
+    Shards and slices of queries hold about `shard_values` components, which never changes a result.
     """
     if k < 1:
         raise ValueError("k must be positive")
-    spark = vectors.sparkSession
-    with Scratch(spark) as scratch:
-        points = scratch.store(_quantized(vectors, scale))
-        asked = scratch.store(_quantized(queries, scale))
-        rows, width = points.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
-        shards = max(math.ceil(rows * width / shard_values), spark.sparkContext.defaultParallelism + 1)
-        points = points.withColumn("shard", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(shards)))
-        build = partial(_searcher, k=k, width=width)
-        returns = "query_id long, vec_id long, score long"
-
-        unbounded = asked.withColumns({"shard": F.lit(0), "floor": F.lit(NO_FLOOR)})
-        first = scratch.store(probe_shards(points.filter("shard = 0"), unbounded, build, returns))
-        floors = _ranked(first, k).filter(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
-        bounded = asked.join(floors, "vec_id", "left").select(
-            *asked.columns,
-            F.coalesce("score", F.lit(NO_FLOOR)).alias("floor"),
-            F.explode(F.sequence(F.lit(1), F.lit(shards - 1))).alias("shard"),
-        )
-        others = probe_shards(points.filter("shard > 0"), bounded, build, returns)
-        return stored(_ranked(first.unionByName(others), k), "nearest-vectors")
-
-
-class KdTree:
-    """Points split at the median of their widest dimension, with the tight bounding box of every node."""
-
-    def __init__(self, ids: np.ndarray, points: np.ndarray, leaf_size: int = 256):
-        order, self._spans, self._children = np.arange(len(ids)), [(0, len(ids))], []
-        lows, highs, self._least_ids = [], [], []
-        while len(self._children) < len(self._spans):
-            start, end = self._spans[len(self._children)]
-            own = order[start:end]
-            box = points[own]
-            lows.append(box.min(axis=0))
-            highs.append(box.max(axis=0))
-            self._least_ids.append(int(ids[own].min()))
-            if len(own) <= leaf_size:
-                self._children.append(())
-                continue
-            half = len(own) // 2
-            order[start:end] = own[box[:, (highs[-1] - lows[-1]).argmax()].argpartition(half)]
-            self._children.append((len(self._spans), len(self._spans) + 1))
-            self._spans += [(start, start + half), (start + half, end)]
-        self._ids, self._points, self._lows, self._highs = ids[order], points[order], np.array(lows), np.array(highs)
-        self._extent = np.maximum(-lows[0].astype(float), highs[0])
-
-    def search(self, query: np.ndarray, own_id: int, k: int, floor: int = NO_FLOOR) -> list[tuple[int, int]]:
-        """Up to `k` best pairs of id and score, of scores from `floor` up.
-
-        Nodes are opened in the order of the highest score that their box allows, and the search ends when
-        that cannot displace the k-th best hit. Hits are kept as (score, -id), so the greater is the better.
-        """
-        if np.abs(query.astype(float)) @ self._extent > HIGHEST_SCORE / 2:
-            query = query.astype(object)
-        bounds = _saturated(self._highs @ np.maximum(query, 0) + self._lows @ np.minimum(query, 0)).tolist()
-        best, waiting = [(floor, -math.inf)] * k, [(-bounds[0], self._least_ids[0], 0)]
-        while waiting:
-            _, least_id, node = heappop(waiting)
-            if (bounds[node], -least_id) < best[0]:
-                break
-            for child in self._children[node]:
-                heappush(waiting, (-bounds[child], self._least_ids[child], child))
-            if not self._children[node]:
-                leaf = slice(*self._spans[node])
-                scores = _saturated(self._points[leaf] @ query)
-                good = (scores >= best[0][0]).nonzero()
-                for score, vec_id in zip(scores[good].tolist(), self._ids[leaf][good].tolist(), strict=True):
-                    if vec_id != own_id:
-                        heappushpop(best, (score, -vec_id))
-        return [(-negated, score) for score, negated in sorted(best, reverse=True) if negated != -math.inf]
-
-
-def _saturated(scores: np.ndarray) -> np.ndarray:
-    """Scores that could overflow are computed as Python integers."""
-    return scores.clip(NO_FLOOR, HIGHEST_SCORE).astype(np.int64) if scores.dtype == object else scores
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    with Scratch(vectors.sparkSession) as scratch:
+        points, asked = scratch.store(_quantized(vectors, scale)), scratch.store(_quantized(queries, scale))
+        n_points, width = points.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
+        n_asked = max(asked.count(), 1)
+        shards = range(max(math.ceil(n_points * width / shard_values), cores + 1))
+        points = points.withColumn("part", _dealt(len(shards)))
+        search = partial(_search_wave, points, slices=math.ceil(n_asked * width / shard_values), k=k, width=width)
+
+        hits, per_wave = search(asked.withColumn("floor", F.lit(NO_FLOOR)), shards[:1]), max(n_points // n_asked, cores)
+        for first in shards[1::per_wave]:
+            best = scratch.store(_ranked(hits, k))
+            hits = best.drop("rank").unionByName(search(_with_floors(asked, best, k), shards[first : first + per_wave]))
+        return stored(_ranked(hits, k), "nearest-vectors")
 
 
 def _quantized(rows: DataFrame, scale: int) -> DataFrame:
@@ -118,6 +61,32 @@ def _quantized(rows: DataFrame, scale: int) -> DataFrame:
     return usable.select(F.col("vec_id").cast("long"), vector.alias("vector")).distinct()
 
 
+def _dealt(count: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(count))
+
+
+def _search_wave(points: DataFrame, asked: DataFrame, wave: range, slices: int, k: int, width: int) -> DataFrame:
+    """The hits of every query in each shard of the wave."""
+
+    def each_of(numbers: range) -> Column:
+        return F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1]).cast("long")))
+
+    task = (F.col("part") * slices + F.col("slice")).alias("shard")
+    entries = points.filter(F.col("part").between(wave[0], wave[-1])).withColumn("slice", each_of(range(slices)))
+    probes = asked.withColumn("slice", _dealt(slices)).withColumn("part", each_of(wave))
+    return probe_shards(
+        entries.select(task, "vec_id", "vector"),
+        probes.select(task, "vec_id", "vector", "floor"),
+        partial(_searcher, k=k, width=width),
+        "query_id long, vec_id long, score long",
+    )
+
+
+def _with_floors(asked: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    floors = best.filter(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
+    return asked.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("score", F.lit(NO_FLOOR)))
+
+
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= k)
@@ -134,10 +103,13 @@ def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
 def _searcher(shard: pa.RecordBatch, k: int, width: int) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
     tree = KdTree(shard["vec_id"].to_numpy(), _matrix(shard["vector"], width))
 
+    def search_block(block: pa.RecordBatch) -> pa.RecordBatch:
+        own_ids = block["vec_id"].to_numpy()
+        rows, ids, scores = tree.search(_matrix(block["vector"], width), own_ids, block["floor"].to_numpy(), k)
+        return pa.record_batch({"query_id": own_ids[rows], "vec_id": ids, "score": scores})
+
     def search(queries: pa.RecordBatch) -> pa.RecordBatch:
-        ids, floors = queries["vec_id"].to_pylist(), queries["floor"].to_pylist()
-        asked = zip(_matrix(queries["vector"], width), ids, floors, strict=True)
-        hits = [(own_id, *hit) for query, own_id, floor in asked for hit in tree.search(query, own_id, k, floor)]
-        return pa.record_batch(list(np.array(hits, np.int64).reshape(-1, 3).T), _HITS)
+        starts = range(0, len(queries), _QUERIES_AT_ONCE)
+        return pa.concat_batches([search_block(queries.slice(start, _QUERIES_AT_ONCE)) for start in starts])
 
     return search

@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.llm.similarity.kd_search import KdTree, top_inner_products
+from riskloom.llm.similarity import kd_tree
+from riskloom.llm.similarity.kd_search import top_inner_products
+from riskloom.llm.similarity.kd_tree import NO_FLOOR, KdTree
 from riskloom.operators.rows import small_frame
 from tests.llm.corpus import in_order, table_of
 
@@ -22,16 +24,37 @@ def best(query, own_id, candidates, k):
     return sorted((hit for hit in scores if hit[0] != own_id), key=lambda hit: (-hit[1], hit[0]))[:k]
 
 
-@pytest.mark.parametrize(("width", "spread"), [(2, 1000), (3, 2), (40, 100)], ids=["prunable", "ties", "wide"])
+def searched(tree: KdTree, queries: np.ndarray, own_ids: np.ndarray, floors: list[int]) -> list[list[tuple]]:
+    rows, ids, scores = tree.search(queries, own_ids, np.array(floors), k=10)
+    return [list(zip(ids[rows == row], scores[rows == row], strict=True)) for row in range(len(queries))]
+
+
+@pytest.mark.parametrize(
+    ("width", "spread"),
+    [(2, 1000), (3, 2), (40, 100), (3, 2**26), (3, 2**30), (3, 2**63)],
+    ids=["prunable", "ties", "wide", "at the limit of doubles", "beyond doubles", "beyond 64 bits"],
+)
 def test_a_tree_finds_what_a_scan_finds_also_above_a_floor(width, spread):
     draw = np.random.default_rng(width)
     ids, points = draw.permutation(600), draw.integers(-spread, spread, (600, width))
     tree, candidates = KdTree(ids, points, leaf_size=4), list(zip(ids.tolist(), points.tolist(), strict=True))
-    for own_id, query in candidates[:25]:
-        expected = best(query, own_id, candidates, 10)
-        assert tree.search(np.array(query), own_id, 10) == expected
-        floor = expected[3][1]
-        assert tree.search(np.array(query), own_id, 10, floor) == [hit for hit in expected if hit[1] >= floor]
+    expected = [best(query, own_id, candidates, 10) for own_id, query in candidates[:25]]
+    assert searched(tree, points[:25], ids[:25], [NO_FLOOR] * 25) == expected
+    above = [[hit for hit in hits if hit[1] >= hits[3][1]] for hits in expected]
+    assert searched(tree, points[:25], ids[:25], [hits[3][1] for hits in expected]) == above
+
+
+def test_boxes_spare_most_comparisons_in_few_dimensions(monkeypatch):
+    ids, points = np.arange(20_000), np.random.default_rng(1).integers(-1000, 1000, (20_000, 3))
+    products, compared = kd_tree._products, []
+
+    def counting(queries: np.ndarray, others: np.ndarray) -> np.ndarray:
+        compared.append(len(queries) * len(others))
+        return products(queries, others)
+
+    monkeypatch.setattr(kd_tree, "_products", counting)
+    searched(KdTree(ids, points, leaf_size=64), points[:100], ids[:100], [NO_FLOOR] * 100)
+    assert sum(compared) < 100 * len(points) / 10
 
 
 def test_sharded_search_equals_brute_force_when_a_third_of_the_vectors_are_equal(spark, small_batches):
