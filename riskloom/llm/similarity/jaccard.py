@@ -1,7 +1,7 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
-Copies of a text are joined once. `islands` parts the texts without losing a pair, and `regions` joins each
-island in metric space. Shingles are compared by their 64-bit hashes.
+Copies of a text are joined once. `islands` parts the texts without losing a pair, `twins` folds the pages of
+a template, and `regions` joins each island in metric space. Shingles are compared by their 64-bit hashes.
 """
 
 from fractions import Fraction
@@ -34,7 +34,7 @@ from riskloom.llm.core.frames import (
     whole_text,
 )
 from riskloom.llm.similarity.islands import SIGNATURES, find_islands, signatures
-from riskloom.llm.similarity.regions import join_regions
+from riskloom.llm.similarity.twins import join_islands
 from riskloom.operators.skew import lookup
 from riskloom.sources.scratch import Scratch, stored
 
@@ -92,7 +92,7 @@ def _classes(docs: DataFrame, shingle_words: int, threshold: float, task_weight:
         islanders = scratch.store(islanders.select("node", "copies", F.hex("island").alias("region")))
         sets = texts.select(key.alias("node"), "text").join(broadcast_if_few(islanders), "node").distinct()
         sets = sets.select("region", "node", "copies", F.explode(F.array(shingle("text"))).alias("shingles"))
-        links = scratch.store(join_regions(sets, least, task_weight, count_links, scratch))
+        links = scratch.store(join_islands(sets, least, task_weight, count_links, scratch))
 
         totals = links.groupBy("node").agg(F.sum("links").alias("links"))
         linked = totals.join(smallest_reachable(links, scratch), "node", "left")

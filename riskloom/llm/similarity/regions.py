@@ -31,20 +31,23 @@ _MEMBER = ["region", "node", "copies", "visits", "shingles"]
 _LEFT_SIDE, _RIGHT_SIDE, _FIRST_LEVEL = 1, 2, 2
 
 
+def weighed(sets: DataFrame) -> DataFrame:
+    return sets.withColumn("weight", F.size("shingles") + SET_WEIGHT)
+
+
 def join_regions(
     sets: DataFrame, threshold: Fraction, task_weight: int, count_links: bool, scratch: Scratch
 ) -> DataFrame:
     """Join the `shingles` of the `node`s within each `region`; a node stands for `copies` documents.
 
-    Each result row gives a `node`, some of its `links` to other documents, and an `other` node that it is
-    connected with. The connections span every component, and with `count_links` the links add up to the
-    node's total. So similar pairs are counted but never listed.
+    The sets are a stored, `weighed` table. Each result row gives a `node`, some of its `links` to other
+    documents, and an `other` node that it is connected with. The connections span every component, and with
+    `count_links` the links add up to the node's total. So similar pairs are counted but never listed.
     """
     unsplit = {"to_pivot": F.lit(None).cast("double"), "parent_weight": F.lit(None).cast("long")}
     rows = sets.withColumns({**unsplit, "visits": F.lit(0).cast("long"), "parent": F.col("region")})
     leaves, cores = [], []
     for level in count(_FIRST_LEVEL):
-        rows = scratch.store(rows.withColumn("weight", F.size("shingles") + SET_WEIGHT))
         large = scratch.store(_large_regions(rows, task_weight, level))
         kinds = {row.dense for row in large.select("dense").distinct().collect()}
         marked = rows.join(broadcast_if_few(large), "region", "left")
@@ -56,7 +59,7 @@ def join_regions(
             cores.append(dense.filter("core").select("node", *within_core))
         if False not in kinds:
             break
-        rows = _split(marked.filter("NOT dense"), threshold, task_weight, level)
+        rows = scratch.store(weighed(_split(marked.filter("NOT dense"), threshold, task_weight, level)))
     returns = f"node {_NODE}, other {_NODE}, links long"
     return stack(map_small_groups(stack(*leaves), "region", partial(_links, threshold=threshold), returns), *cores)
 

@@ -1,0 +1,80 @@
+"""Joining only one of the sets that differ in nothing but shingles of their own.
+
+Pages made from one template differ in a name, a date or a counter. They are all equally far apart, so no pivot
+divides them. But a shingle that only one set holds is in no intersection. Sets that agree in their size and in
+all other shingles are twins, with the same similarity to everything else, and the first stands for them all.
+"""
+
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.llm.core.frames import KEY, broadcast_if_few
+from riskloom.llm.similarity.regions import join_regions, weighed
+from riskloom.operators.rows import stack
+from riskloom.operators.skew import lookup
+from riskloom.sources.scratch import Scratch
+
+
+def join_islands(
+    sets: DataFrame, threshold: Fraction, task_weight: int, count_links: bool, scratch: Scratch
+) -> DataFrame:
+    """The result of `join_regions`, with the twins folded in every region that is too heavy for a task."""
+    sets = scratch.store(weighed(sets))
+    totals = sets.groupBy("region").agg(F.sum("weight").alias("total"))
+    heavy = scratch.store(totals.filter(F.col("total") > task_weight))
+    if heavy.isEmpty():
+        return join_regions(sets, threshold, task_weight, count_links, scratch)
+    twins = find_twins(sets.join(broadcast_if_few(heavy), "region", "semi"), threshold, scratch)
+    standing = sets.join(broadcast_if_few(twins.select("node", "stands_for")), "node", "left")
+    standing = standing.withColumn("copies", F.coalesce("stands_for", "copies")).filter(F.col("copies") > 0)
+    links = join_regions(scratch.store(standing.drop("stands_for")), threshold, task_weight, count_links, scratch)
+    return _with_links_of_twins(scratch.store(links), twins)
+
+
+def find_twins(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
+    """Each `node` with its `first_twin`, its `twin_links` to its twins, and the documents that it `stands_for`.
+
+    That is none for a later twin, and none for a set with too many shingles of its own to be linked at all.
+    """
+    size, shared = F.col("shape.size"), F.col("shape.shared")
+
+    def linked_at(union: Column) -> Column:
+        return shared * threshold.denominator >= union * threshold.numerator
+
+    shapes = scratch.store(_shapes(sets))
+    classes = shapes.groupBy("shape").agg(F.min("node").alias("first_twin"), F.sum("copies").alias("all_copies"))
+    stands = (F.col("node") == F.col("first_twin")) & linked_at(size)
+    twins = lookup(shapes, classes, ["shape"]).select(
+        "node",
+        "first_twin",
+        F.when(linked_at(2 * size - shared), F.col("all_copies") - F.col("copies")).otherwise(0).alias("twin_links"),
+        F.when(stands, F.col("all_copies")).otherwise(0).alias("stands_for"),
+    )
+    return scratch.store(twins)
+
+
+def _shapes(sets: DataFrame) -> DataFrame:
+    """Each set's region and size, and the number and a 128-bit digest of the shingles that another set holds too.
+
+    A set's own shingles are listed a second time, which takes them out of the exclusive-or again.
+    """
+    held = sets.select("node.*", F.explode("shingles").alias("shingle"), F.lit(1).alias("sign"))
+    holders = held.groupBy("shingle").agg(*(F.min(name).alias(name) for name in KEY), (-F.count("*")).alias("sign"))
+    digest = F.struct(F.bit_xor("shingle").alias("low"), F.bit_xor(F.xxhash64("shingle")).alias("high"))
+    shared = stack(held, holders.filter(F.col("sign") == -1)).groupBy(*KEY)
+    shared = shared.agg(F.sum("sign").alias("shared"), digest.alias("digest")).withColumn("node", F.struct(*KEY))
+    sizes = sets.select("node", "copies", "region", F.size("shingles").cast("long").alias("size"))
+    shape = F.struct("region", "size", "shared", "digest").alias("shape")
+    return sizes.join(shared, "node").select("node", "copies", shape)
+
+
+def _with_links_of_twins(links: DataFrame, twins: DataFrame) -> DataFrame:
+    """A later twin has the links of the first, and any link at all connects the two."""
+    totals = links.groupBy(F.col("node").alias("first_twin")).agg(F.sum("links").alias("total"))
+    inherited = F.coalesce(F.when(F.col("node") != F.col("first_twin"), F.col("total")), F.lit(0))
+    added = lookup(twins, totals, ["first_twin"]).select(
+        "node", F.col("first_twin").alias("other"), (inherited + F.col("twin_links")).alias("links")
+    )
+    return stack(links, added.filter(F.col("links") > 0))
