@@ -5,6 +5,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from typing import NamedTuple
 
 HEADER_END = b"\r\n\r\n"
@@ -19,6 +20,8 @@ _REQUIRED = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
 _MOST_HEADER_BYTES = 1 << 20
 _INFLATE_STEP = 1 << 13
+# The step that meets an error returns nothing, so a damaged member is inflated again in small ones.
+_RESCUE_STEP = 64
 
 
 class Record(NamedTuple):
@@ -31,11 +34,15 @@ class Record(NamedTuple):
 
 
 class Gap(NamedTuple):
-    """Bytes in which no intact record starts, with the check that failed at their beginning."""
+    """Bytes in which no intact record or member starts, with the check that failed at their beginning.
+
+    A gap between the records of one member has that member's place, and its own `inflated` bytes.
+    """
 
     offset: int
     length: int
     reason: str
+    inflated: bytes | None = None
 
 
 class Damage(Exception):
@@ -50,25 +57,33 @@ def compressed_record(fields: dict[str, str], block: bytes, level: int) -> bytes
     return zlib.compress(header + HEADER_END + block + HEADER_END, level, _GZIP_WINDOW)
 
 
-def salvage(archive: bytes, most_record_bytes: int = MOST_RECORD_BYTES) -> Iterator[Record | Gap]:
-    """The records and gaps of a compressed, plain or mixed archive, which together account for every byte.
+def salvage(archive: bytes, most_record_bytes: int = MOST_RECORD_BYTES, plain: bool = False) -> Iterator[Record | Gap]:
+    """The records and gaps of a compressed, `plain` or mixed archive, which together account for every byte.
 
     After a failed check the search resumes one byte further, at the next gzip member or version line. So a
-    cut-off record or a wrong length cannot swallow the records behind it.
+    cut-off record or a wrong length cannot swallow the records behind it. The same holds within a member of
+    several records, such as a file that was compressed as a whole.
     """
     position, damaged_from, reason = 0, None, ""
     while position < len(archive):
+        compressed = not plain and archive.startswith(_GZIP_MAGIC, position)
         try:
-            records, end = _read_unit(archive, position, most_record_bytes)
+            if compressed:
+                items, end = _read_member(archive, position, most_record_bytes)
+            else:
+                record = _read_record(archive, position, most_record_bytes)
+                items, end = [record], position + record.length
         except Damage as damage:
             if damaged_from is None:
                 damaged_from, reason = position, str(damage)
+            if compressed:
+                yield from _rescued(archive, position, most_record_bytes)
             candidate = _RECORD_START.search(archive, position + 1)
             position = candidate.start() if candidate else len(archive)
             continue
         if damaged_from is not None:
             yield Gap(damaged_from, position - damaged_from, reason)
-        yield from (Record(position, end - position, *record) for record in records)
+        yield from items
         position, damaged_from = end, None
     if damaged_from is not None:
         yield Gap(damaged_from, position - damaged_from, reason)
@@ -80,23 +95,42 @@ def header_fields(header: bytes) -> dict[str, str]:
     return {name.lower(): value.strip(" \t") for name, _, value in (line.partition(":") for line in lines)}
 
 
-def _read_unit(archive: bytes, start: int, most_bytes: int) -> tuple[list[tuple[dict[str, str], bytes]], int]:
-    """The records of the gzip member, or the plain record, that starts here, and where it ends."""
-    if not archive.startswith(_GZIP_MAGIC, start):
-        fields, block, end = _read_record(archive, start, most_bytes)
-        return [(fields, block)], end
-    content, end = _inflate(archive, start, most_bytes)
-    records, position = [], 0
-    while position < len(content):
-        fields, block, position = _read_record(content, position, most_bytes)
-        records.append((fields, block))
-    return records, end
+def _read_member(archive: bytes, start: int, most_bytes: int) -> tuple[list[Record | Gap], int]:
+    """The records of the gzip member that starts here, the gaps between them, and where it ends."""
+    inflated = bytearray()
+    end = _inflate(archive, start, most_bytes, _INFLATE_STEP, inflated)
+    content = bytes(inflated)
+    items = list(salvage(content, most_bytes, plain=True))
+    if len(items) == 1 and isinstance(items[0], Gap):
+        raise Damage(items[0].reason)
+
+    def placed(item: Record | Gap) -> Record | Gap:
+        if isinstance(item, Gap):
+            return Gap(start, end - start, item.reason, content[item.offset : item.offset + item.length])
+        return Record(start, end - start, item.fields, item.block)
+
+    return list(map(placed, items)), end
 
 
-def _inflate(archive: bytes, start: int, most_bytes: int) -> tuple[bytes, int]:
-    member, content, position = zlib.decompressobj(_GZIP_WINDOW), bytearray(), start
+def _rescued(archive: bytes, start: int, most_bytes: int) -> Iterator[Record]:
+    """What a damaged member still proves: records that match their block digest and that another one follows.
+
+    They have no length of their own, since the whole member is quarantined as well.
+    """
+    inflated = bytearray()
+    with suppress(Damage):
+        _inflate(archive, start, most_bytes, _RESCUE_STEP, inflated)
+    for item in salvage(bytes(inflated), most_bytes, plain=True):
+        verified = isinstance(item, Record) and _stated_digest(item.fields)[0] in _DIGESTS
+        if verified and _VERSION_LINE.match(inflated, item.offset + item.length):
+            yield Record(start, 0, item.fields, item.block)
+
+
+def _inflate(archive: bytes, start: int, most_bytes: int, step_bytes: int, content: bytearray) -> int:
+    """Append a member to `content`, as far as it can be read, and return where it ends."""
+    member, position = zlib.decompressobj(_GZIP_WINDOW), start
     while not member.eof:
-        step = archive[position : position + _INFLATE_STEP]
+        step = archive[position : position + step_bytes]
         if not step:
             raise Damage("truncated_member")
         try:
@@ -106,10 +140,10 @@ def _inflate(archive: bytes, start: int, most_bytes: int) -> tuple[bytes, int]:
         if len(content) > most_bytes:
             raise Damage("oversized")
         position += len(step)
-    return bytes(content), position - len(member.unused_data)
+    return position - len(member.unused_data)
 
 
-def _read_record(data: bytes, start: int, most_bytes: int) -> tuple[dict[str, str], bytes, int]:
+def _read_record(data: bytes, start: int, most_bytes: int) -> Record:
     if not _VERSION_LINE.match(data, start):
         raise Damage("no_version_line")
     header_end = data.find(HEADER_END, start, start + _MOST_HEADER_BYTES)
@@ -127,14 +161,18 @@ def _read_record(data: bytes, start: int, most_bytes: int) -> tuple[dict[str, st
     if block_end - start > most_bytes:
         raise Damage("oversized")
     block = data[block_start:block_end]
-    if not _has_digest(block, fields.get("warc-block-digest", "")):
+    if not _has_digest(block, *_stated_digest(fields)):
         raise Damage("bad_digest")
-    return fields, block, block_end + len(HEADER_END)
+    return Record(start, block_end + len(HEADER_END) - start, fields, block)
+
+
+def _stated_digest(fields: dict[str, str]) -> tuple[str, str]:
+    algorithm, _, value = fields.get("warc-block-digest", "").lower().partition(":")
+    return algorithm, value
 
 
-def _has_digest(block: bytes, stated: str) -> bool:
+def _has_digest(block: bytes, algorithm: str, value: str) -> bool:
     """Whether the block has the stated digest, in Base16 or Base32. An absent or unknown kind is not checked."""
-    algorithm, _, value = stated.lower().partition(":")
     if algorithm not in _DIGESTS:
         return True
     digest = hashlib.new(algorithm, block).digest()

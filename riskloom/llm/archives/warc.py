@@ -94,6 +94,10 @@ def read_archives(spark: SparkSession, location: str, most_record_bytes: int = M
     record, `payload` is its block without any HTTP header, while `payload_bytes` and `stated_digest` describe the
     full payload even for a revisit. Fields that a record lacks are null, and an empty file has no rows.
 
+    The rows from a gzip member of several records all have that member's place, and a gap among them holds
+    inflated bytes. If such a member is cut off, corrupt or above `most_record_bytes`, it is quarantined whole,
+    and the records in its readable part that match their block digest are returned too, with a `length` of 0.
+
     A task holds one file at a time in memory, and Spark reads binary files of up to 2 GB.
     """
     reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
@@ -160,7 +164,8 @@ def _read(archives: Batches, most_bytes: int) -> Batches:
 
 def _described(item: Record | Gap, archive: bytes) -> dict:
     if isinstance(item, Gap):
-        return {"record_type": GAP, "damage": item.reason, "payload": archive[item.offset : item.offset + item.length]}
+        quarantined = item.inflated or archive[item.offset : item.offset + item.length]
+        return {"record_type": GAP, "damage": item.reason, "payload": quarantined}
     fields, http, payload = item.fields, b"", item.block
     if fields.get("content-type", "").startswith("application/http"):
         http, _, payload = item.block.partition(HEADER_END)
