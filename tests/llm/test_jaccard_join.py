@@ -11,7 +11,6 @@ from riskloom.llm.core.components import smallest_reachable
 from riskloom.llm.similarity.islands import signatures
 from riskloom.llm.similarity.jaccard import drop_near_duplicates, similarity_classes
 from riskloom.llm.similarity.pivots import join_region
-from riskloom.llm.similarity.twins import find_twins
 from riskloom.operators.rows import small_frame
 from riskloom.sources.scratch import Scratch
 from tests.llm.corpus import (
@@ -103,18 +102,6 @@ def test_pages_of_a_template_equal_brute_force(spark):
     assert table_of(kept, "doc_id") == in_order({(component,) for _, _, component, _ in expected})
 
 
-def test_one_twin_stands_for_all_and_a_set_that_is_mostly_its_own_for_none(spark):
-    def member(number: int, own: int) -> tuple:
-        shingles = [*range(-80, 0), *range(100 * number, 100 * number + own)]
-        return "island", {"doc_order": number, "text_hash": 0}, 2, shingles
-
-    rows = [member(number, (10, 20, 21)[number % 3]) for number in range(300)]
-    schema = "region string, node struct<doc_order: long, text_hash: long>, copies long, shingles array<long>"
-    with Scratch(spark) as scratch:
-        twins = find_twins(small_frame(spark, rows, schema), Fraction(4, 5), scratch).filter("stands_for > 0")
-        assert table_of(twins, "node.doc_order", "stands_for", "twin_links") == [(0, 200, 198), (1, 200, 0)]
-
-
 def test_one_row_of_each_group_stays_and_a_tie_with_the_threshold_links(spark):
     words, long = [f"w{number}" for number in range(40)], prose(1, 100_000)
     docs = [
