@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.clock import MINUTE
 from riskloom.jobs.rehearsal import rehearse_lifecycle
 from riskloom.jobs.rollout import promote_shadow_models
 from riskloom.models.registry import ModelRegistry
+from riskloom.monitoring.drift import CHECK_INTERVAL
 from riskloom.monitoring.shadow import disagreement, hourly_runs
 from riskloom.plans import CUTOVER
 from riskloom.sources.scratch import scratch_folder
@@ -21,10 +23,6 @@ from riskloom.sources.tables import (
 from riskloom.streaming.joins import match_shadow_results
 from riskloom.streaming.scoring import serve_with_shadow, shadow_results_so_far
 
-# Most verdicts come in at midnight, and a new model needs days of them to differ from the last.
-CYCLE_HOURS = 24
-RETRAINING_PAUSE_MINUTES = 48 * 60
-
 
 def shadow_scoring_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted request's decision by the production model, beside the staging model's result."""
@@ -67,4 +65,4 @@ def model_lifecycle_job(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = ModelRegistry(spark, f"{work}/registry").adopt(MODEL_TREES.load(spark, data_dir))
     tables = SCORING_REQUESTS, REQUEST_OUTCOMES, SCORED_TRANSACTIONS, SHADOW_RESULTS, FRAUD_OUTCOMES, TRAINING_ROWS
     sources = [table.under(data_dir) for table in tables]
-    return rehearse_lifecycle(spark, *sources, registry.location, work, CYCLE_HOURS, RETRAINING_PAUSE_MINUTES)
+    return rehearse_lifecycle(spark, *sources, registry.location, work, check_minutes=CHECK_INTERVAL // MINUTE)
