@@ -59,8 +59,7 @@ SCRIPTS = {
 class Rules(NamedTuple):
     """Base limits, and how far a document may lie from the median of its language and script.
 
-    The ratios and the fallback margin hold for large groups. They widen for a group of n documents by a
-    power or factor of 1 + 2 / sqrt(n), since the median of few is uncertain.
+    The ratios and the fallback margin are the same for groups of every size.
     """
 
     least_words: int = 50
@@ -110,7 +109,7 @@ def judge_quality(
     # Rounding makes a median the merge of small histograms, however many documents a language has.
     medians = [F.median(F.round(name, 2)).alias(f"usual_{name}") for name in _FERTILITY]
     usual = measured.filter(~F.col("base_failed")).groupBy("language", "script")
-    usual = broadcast_if_few(stored(usual.agg(F.count("*").alias("peers"), *medians), "fertility-medians"))
+    usual = broadcast_if_few(stored(usual.agg(*medians), "fertility-medians"))
     verdicts = measured.join(usual, ["language", "script"], "left").select(
         F.struct(*KEY, "language").alias("key"),
         *_COUNTS,
@@ -129,15 +128,13 @@ def _rejection(rules: Rules) -> Column:
         pairs = chain.from_iterable((name, getattr(script, field)) for name, script in SCRIPTS.items())
         return F.create_map(*map(F.lit, pairs))[F.col("script")]
 
-    doubt = 1 + 2 / F.sqrt("peers")
-
     def above(name: str, ratio: float) -> Column:
-        return F.col(name) > F.col(f"usual_{name}") * F.pow(F.lit(ratio), doubt)
+        return F.col(name) > F.col(f"usual_{name}") * ratio
 
     def below(name: str, ratio: float) -> Column:
-        return F.col(name) < F.col(f"usual_{name}") / F.pow(F.lit(ratio), doubt)
+        return F.col(name) < F.col(f"usual_{name}") / ratio
 
-    most_fallback = F.col("usual_fallback_share") + rules.fallback_margin * doubt
+    most_fallback = F.col("usual_fallback_share") + rules.fallback_margin
     return (
         F.when(F.col("base_failed"), "base")
         .when(F.col("fallback_share") > F.least(most_fallback, of_script("most_fallback_share")), "byte_fallback")

@@ -87,6 +87,20 @@ def test_each_language_has_its_own_bands(spark):
     }
 
 
+def test_junk_gets_the_same_verdict_among_few_and_many_peers(spark):
+    clean = [random.Random(seed).choices(ENGLISH, k=90) for seed in range(20)]
+    # The junk is made up: stray symbols on two words in three, which puts it just outside the bands.
+    symbols = "!?.,:;()[]/-+=*%&#"
+    junk = " ".join(word + symbols[at % len(symbols)] if at % 3 else word for at, word in enumerate(clean[0]))
+
+    def rejected(peers: int) -> list[tuple]:
+        docs = [(-1, junk), *((number, " ".join(clean[number % len(clean)])) for number in range(peers))]
+        result = judged(documents(spark, docs).withColumn("lang", F.lit("en")))
+        return table_of(result.filter("NOT kept"), "doc_id", "rejection")
+
+    assert rejected(20) == rejected(20_000) == [(-1, "shattered_words")]
+
+
 def test_verdicts_agree_with_quality_labels_that_the_rules_never_see(spark, data_dir):
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     decided = judged(DOCUMENTS.load(spark, data_dir)).filter("NOT base_failed").join(labels, "doc_id")
