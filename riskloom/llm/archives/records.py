@@ -4,8 +4,7 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
-from contextlib import suppress
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 HEADER_END = b"\r\n\r\n"
@@ -14,11 +13,13 @@ MOST_RECORD_BYTES = 1 << 28
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_WINDOW = 16 + zlib.MAX_WBITS
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
+_VERSION_LINE_BYTES = len(b"WARC/1.1\r\n")
 _RECORD_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
 _FOLD = re.compile(r"\r\n[ \t]+")
 _REQUIRED = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
 _MOST_HEADER_BYTES = 1 << 20
+_SMALL_MEMBER_BYTES = 1 << 22
 _INFLATE_STEP = 1 << 13
 # The step that meets an error returns nothing, so a damaged member is inflated again in small ones.
 _RESCUE_STEP = 64
@@ -62,8 +63,11 @@ def salvage(archive: bytes, most_record_bytes: int = MOST_RECORD_BYTES, plain: b
 
     After a failed check the search resumes one byte further, at the next gzip member or version line. So a
     cut-off record or a wrong length cannot swallow the records behind it. The same holds within a member of
-    several records, such as a file that was compressed as a whole.
+    several records, such as a file that was compressed as a whole. `most_record_bytes` bounds each record,
+    while a member may inflate to any size.
     """
+    if most_record_bytes < 1:
+        raise ValueError("most_record_bytes must be positive")
     position, damaged_from, reason = 0, None, ""
     while position < len(archive):
         compressed = not plain and archive.startswith(_GZIP_MAGIC, position)
@@ -95,21 +99,86 @@ def header_fields(header: bytes) -> dict[str, str]:
     return {name.lower(): value.strip(" \t") for name, _, value in (line.partition(":") for line in lines)}
 
 
-def _read_member(archive: bytes, start: int, most_bytes: int) -> tuple[list[Record | Gap], int]:
-    """The records of the gzip member that starts here, the gaps between them, and where it ends."""
-    inflated = bytearray()
-    end = _inflate(archive, start, most_bytes, _INFLATE_STEP, inflated)
-    content = bytes(inflated)
-    items = list(salvage(content, most_bytes, plain=True))
-    if len(items) == 1 and isinstance(items[0], Gap):
-        raise Damage(items[0].reason)
+class _Member:
+    """One pass over a gzip member, which is inflated only as far as it is read.
 
-    def placed(item: Record | Gap) -> Record | Gap:
-        if isinstance(item, Gap):
-            return Gap(start, end - start, item.reason, content[item.offset : item.offset + item.length])
-        return Record(start, end - start, item.fields, item.block)
+    `ahead` holds the bytes not yet consumed. Once inflating stops, either `end` or `damage` is set.
+    """
 
-    return list(map(placed, items)), end
+    def __init__(self, archive: bytes, start: int, step_bytes: int = _INFLATE_STEP):
+        self._archive, self._position, self._step_bytes = archive, start, step_bytes
+        self._inflater = zlib.decompressobj(_GZIP_WINDOW)
+        self.ahead, self.end, self.damage = bytearray(), None, None
+
+    def fill(self, size: int) -> bool:
+        """Inflate until so many bytes lie ahead, and tell whether they do."""
+        while len(self.ahead) < size and not (self.end or self.damage):
+            step = self._archive[self._position : self._position + self._step_bytes]
+            self._position += len(step)
+            try:
+                self.ahead += self._inflater.decompress(step)
+            except zlib.error:
+                self.damage = "corrupt_member"
+            if self._inflater.eof:
+                self.end = self._position - len(self._inflater.unused_data)
+            elif not step:
+                self.damage = "truncated_member"
+        return len(self.ahead) >= size
+
+    def items(self, most_bytes: int, offset: int, length: int) -> Iterator[Record | Gap]:
+        """The records and gaps, all with the given place. A gap comes in pieces of at most `most_bytes`."""
+        gap, reason = bytearray(), ""
+        self.fill(_MOST_HEADER_BYTES)
+        while self.ahead:
+            try:
+                record = _read_record(self.ahead, 0, most_bytes, self.fill)
+            except Damage as damage:
+                reason, candidate = reason or str(damage), _VERSION_LINE.search(self.ahead, 1)
+                # The last bytes may be the beginning of a version line.
+                skipped = candidate.start() if candidate else max(len(self.ahead) - _VERSION_LINE_BYTES, 1)
+                gap += self.ahead[:skipped]
+                self._consume(skipped)
+                while len(gap) > most_bytes:
+                    yield Gap(offset, length, reason, bytes(memoryview(gap)[:most_bytes]))
+                    del gap[:most_bytes]
+                continue
+            if gap:
+                yield Gap(offset, length, reason, bytes(gap))
+                gap, reason = bytearray(), ""
+            self._consume(record.length)
+            yield Record(offset, length, record.fields, record.block)
+        if gap:
+            yield Gap(offset, length, reason, bytes(gap))
+
+    def _consume(self, size: int) -> None:
+        del self.ahead[:size]
+        self.fill(_MOST_HEADER_BYTES)
+
+
+def _read_member(archive: bytes, start: int, most_bytes: int) -> tuple[Iterable[Record | Gap], int]:
+    """The records of the gzip member that starts here, the gaps between them, and where it ends.
+
+    Only its end tells whether a member is intact, so a large one is inflated once for that and again to be read.
+    """
+    member = _Member(archive, start)
+    small = not member.fill(_SMALL_MEMBER_BYTES)
+    while member.fill(_SMALL_MEMBER_BYTES):
+        member.ahead.clear()
+    if member.damage:
+        raise Damage(member.damage)
+    place = start, member.end - start
+    if small:
+        probe = items = list(member.items(most_bytes, *place))
+    else:
+        probe, items = (_Member(archive, start).items(most_bytes, *place) for _ in range(2))
+    reason = ""
+    for item in probe:
+        if isinstance(item, Record):
+            return items, member.end
+        reason = reason or item.reason
+    if reason:
+        raise Damage(reason)
+    return [], member.end
 
 
 def _rescued(archive: bytes, start: int, most_bytes: int) -> Iterator[Record]:
@@ -117,33 +186,17 @@ def _rescued(archive: bytes, start: int, most_bytes: int) -> Iterator[Record]:
 
     They have no length of their own, since the whole member is quarantined as well.
     """
-    inflated = bytearray()
-    with suppress(Damage):
-        _inflate(archive, start, most_bytes, _RESCUE_STEP, inflated)
-    for item in salvage(bytes(inflated), most_bytes, plain=True):
+    member = _Member(archive, start, _RESCUE_STEP)
+    for item in member.items(most_bytes, start, 0):
         verified = isinstance(item, Record) and _stated_digest(item.fields)[0] in _DIGESTS
-        if verified and _VERSION_LINE.match(inflated, item.offset + item.length):
-            yield Record(start, 0, item.fields, item.block)
-
-
-def _inflate(archive: bytes, start: int, most_bytes: int, step_bytes: int, content: bytearray) -> int:
-    """Append a member to `content`, as far as it can be read, and return where it ends."""
-    member, position = zlib.decompressobj(_GZIP_WINDOW), start
-    while not member.eof:
-        step = archive[position : position + step_bytes]
-        if not step:
-            raise Damage("truncated_member")
-        try:
-            content += member.decompress(step)
-        except zlib.error as error:
-            raise Damage("corrupt_member") from error
-        if len(content) > most_bytes:
-            raise Damage("oversized")
-        position += len(step)
-    return position - len(member.unused_data)
+        if verified and _VERSION_LINE.match(member.ahead):
+            yield item
 
 
-def _read_record(data: bytes, start: int, most_bytes: int) -> Record:
+def _read_record(
+    data: bytes | bytearray, start: int, most_bytes: int, fill: Callable[[int], bool] | None = None
+) -> Record:
+    """The record that starts here. If `data` is only a beginning, `fill` extends it to a given size."""
     if not _VERSION_LINE.match(data, start):
         raise Damage("no_version_line")
     header_end = data.find(HEADER_END, start, start + _MOST_HEADER_BYTES)
@@ -156,11 +209,13 @@ def _read_record(data: bytes, start: int, most_bytes: int) -> Record:
         raise Damage("bad_length")
     block_start = header_end + len(HEADER_END)
     block_end = block_start + int(fields["content-length"])
-    if not data.startswith(HEADER_END, block_end):
+    filled = fill is not None and fill(min(block_end, start + most_bytes) + len(HEADER_END))
+    ends_out_of_reach = filled and len(data) < block_end + len(HEADER_END)
+    if not ends_out_of_reach and not data.startswith(HEADER_END, block_end):
         raise Damage("bad_length")
     if block_end - start > most_bytes:
         raise Damage("oversized")
-    block = data[block_start:block_end]
+    block = bytes(memoryview(data)[block_start:block_end])
     if not _has_digest(block, *_stated_digest(fields)):
         raise Damage("bad_digest")
     return Record(start, block_end + len(HEADER_END) - start, fields, block)

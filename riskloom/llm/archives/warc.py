@@ -95,8 +95,9 @@ def read_archives(spark: SparkSession, location: str, most_record_bytes: int = M
     full payload even for a revisit. Fields that a record lacks are null, and an empty file has no rows.
 
     The rows from a gzip member of several records all have that member's place, and a gap among them holds
-    inflated bytes. If such a member is cut off, corrupt or above `most_record_bytes`, it is quarantined whole,
-    and the records in its readable part that match their block digest are returned too, with a `length` of 0.
+    inflated bytes, in rows of at most `most_record_bytes`. Such a member may inflate to any size. If it is cut off
+    or corrupt, it is quarantined whole, and the records in its readable part that match their block digest are
+    returned too, with a `length` of 0.
 
     A task holds one file at a time in memory, and Spark reads binary files of up to 2 GB.
     """
