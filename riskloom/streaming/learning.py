@@ -1,6 +1,7 @@
 """Learners that update their state from a stream and keep it across restarts."""
 
 import math
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,8 @@ from riskloom.operators.ordered import number_rows
 from riskloom.operators.rows import small_frame, stack
 from riskloom.operators.skew import spread
 from riskloom.payments.labels import with_labels
-from riskloom.sources.scratch import checkpointed, staged_by
-from riskloom.sources.sinks import append_batch, read_output
+from riskloom.sources.scratch import checkpointed, scratch_folder, staged_by
+from riskloom.sources.sinks import append_batch, read_output, write_files
 from riskloom.sources.tables import FEEDBACK_QUEUE, FRAUD_OUTCOMES, SCORED_TRANSACTIONS
 from riskloom.sources.versioned import VersionedTable
 from riskloom.streaming.joins import with_earlier_rows
@@ -23,6 +24,7 @@ from riskloom.streaming.runner import DRAIN, Pace, batch_mark, read_stream, run_
 
 # Small batches share a folder of about this many entries, so an update reads little more than its own.
 _ENTRIES_PER_FOLDER = 20_000
+_WEIGHT_COLUMNS = "batch_no long, weights array<double>"
 
 
 def learn_online(
@@ -66,12 +68,16 @@ def _learn_in_turn(
 ) -> tuple[LinearModel, DataFrame]:
     """The model after its next updates, and the entries with their score under the weights from before their batch."""
     staged = staged_by(entries.withColumn("folder", floor_div(F.col("batch_no"), batches_per_folder)), "folder")
-    weights = [(model.updates + 1, model.weights)]
-    for number in range(model.updates + 1, model.updates + 1 + updates):
-        own = (F.col("folder") == number // batches_per_folder) & (F.col("batch_no") == number)
-        model = model.after_learning(staged.filter(own))
-        weights.append((number + 1, model.weights))
-    earlier = small_frame(entries.sparkSession, weights, "batch_no long, weights array<double>")
+    spark, first = entries.sparkSession, model.updates + 1
+    table = scratch_folder(spark, "weights")
+    for folder, numbers in groupby(range(first, first + max(updates, 1)), lambda number: number // batches_per_folder):
+        own, weights = staged.filter(F.col("folder") == folder), []
+        for number in numbers:
+            weights.append((number, model.weights))
+            if updates:
+                model = model.after_learning(own.filter(F.col("batch_no") == number))
+        write_files(small_frame(spark, weights, _WEIGHT_COLUMNS), table)
+    earlier = spark.read.schema(_WEIGHT_COLUMNS).parquet(table)
     return model, staged.join(earlier, "batch_no").withColumn("online_score", model.score(F.col("weights")))
 
 

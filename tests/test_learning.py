@@ -13,6 +13,7 @@ from riskloom.functions.features import FEATURES
 from riskloom.jobs.learning import refit_linear_model
 from riskloom.learning.linear import LinearModel
 from riskloom.learning.store import LearnerStore
+from riskloom.operators.rows import small_frame
 from riskloom.plans.learning import queries
 from riskloom.plans.scoring.queries import adaptive_scoring_stream_job, request_feature_vectors
 from riskloom.sources import files
@@ -123,6 +124,23 @@ def test_entries_are_scored_before_they_are_learned(spark, work):
     assert brute_force.roc_auc((row["online_score"], row["label"]) for row in scored[600:]) > 0.9
 
 
+def test_weights_are_stored_a_folder_at_a_time(spark, work, monkeypatch):
+    held = []
+
+    def counted(session, rows, columns):
+        held.append(len(rows))
+        return small_frame(session, rows, columns)
+
+    monkeypatch.setattr("riskloom.streaming.learning.small_frame", counted)
+    monkeypatch.setattr("riskloom.streaming.learning._ENTRIES_PER_FOLDER", 300)
+    scores = learn_online(spark, add_queue(work), work / "state", work / "output", work / "checkpoint")
+    x = design(VALUES, VALUES[:100])
+    weights = weights_by_batch(x, 100)
+    expected = [probability(x[number], weights[number // 100]) for number in range(1200)]
+    assert [row["online_score"] for row in rows_of(scores, "entry_id")] == pytest.approx(expected)
+    assert max(held) == 3
+
+
 def test_short_batches_wait_and_none_is_learned_twice(spark, work):
     locations = work / "state", work / "output", work / "checkpoint"
     for start, stop in ((0, 60), (60, 230), (230, 260)):
