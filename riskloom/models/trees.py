@@ -1,0 +1,134 @@
+"""Regression trees that are grown level by level from sums over blocks of binned rows.
+
+A block holds `bins` (one byte per feature and row) and each row's `label`, `held_out` flag, sampling `key` and
+`log_odds` under the trees so far. All sums are whole numbers, so they do not depend on how rows are partitioned.
+"""
+
+import math
+import sys
+from collections.abc import Callable
+from typing import NamedTuple
+
+import numpy as np
+from pyspark import cloudpickle
+
+Block = dict[str, np.ndarray]
+
+_UNIT = 2.0**28
+_LEAF = -1
+
+
+class Tree(NamedTuple):
+    """Arrays by node. The root is node 1, and node n leads to 2n up to its `last_bin` and else to 2n + 1."""
+
+    feature: np.ndarray
+    last_bin: np.ndarray
+    gain: np.ndarray
+    value: np.ndarray
+
+
+def nodes_reached(bins: np.ndarray, feature: np.ndarray, last_bin: np.ndarray) -> np.ndarray:
+    """Comparing whole byte columns for every split is faster than looking up each row's own split."""
+    node = np.ones(bins.shape[1], np.min_scalar_type(len(feature)))
+    for split in np.flatnonzero(feature != _LEAF).tolist():
+        step = (bins[feature[split]] > int(last_bin[split])).view(np.uint8) + node.dtype.type(split)
+        node += (node == split).view(np.uint8) * step
+    return node
+
+
+def leaf_values(bins: np.ndarray, tree: Tree) -> np.ndarray:
+    return tree.value.take(nodes_reached(bins, tree.feature, tree.last_bin))
+
+
+def with_tree(block: Block, tree: Tree) -> Block:
+    return {**block, "log_odds": block["log_odds"] + leaf_values(block["bins"], tree)}
+
+
+def held_out_loss(block: Block, fraud_weight: float) -> int:
+    fraud, log_odds = (block[name][block["held_out"]] for name in ("label", "log_odds"))
+    losses = np.where(fraud, fraud_weight, 1.0) * np.logaddexp(0, np.where(fraud, -log_odds, log_odds))
+    return int(np.rint(losses * _UNIT).astype(np.int64).sum())
+
+
+def histograms(
+    block: Block,
+    feature: np.ndarray,
+    last_bin: np.ndarray,
+    nodes: np.ndarray,
+    width: int,
+    fraud_weight: float,
+    row_share: float,
+    draw: int,
+    is_first: bool,
+) -> np.ndarray:
+    """Non-frauds, frauds and weighted target of the drawn training rows, each by node, feature and bin.
+
+    The first tree's target is the label as -1 or 1. Later ones fit the negative gradient of the log loss.
+    """
+    slots = np.full(len(feature), -1, np.int32)
+    slots[nodes] = np.arange(len(nodes))
+    slot = slots.take(nodes_reached(block["bins"], feature, last_bin))
+    drawn = block["key"] * np.uint32(draw | 1) <= int(row_share * (2**32 - 1))
+    rows = np.flatnonzero((slot >= 0) & drawn & ~block["held_out"])
+    fraud = block["label"].take(rows)
+    sign = 2.0 * fraud - 1
+    with np.errstate(over="ignore"):
+        target = sign if is_first else 4 * sign / (1 + np.exp(sign * block["log_odds"].take(rows)))
+    target = np.rint(target * np.where(fraud, fraud_weight * _UNIT, _UNIT))
+    offset, size = (fraud * len(nodes) + slot.take(rows)) * width, 2 * len(nodes) * width
+    sums = np.empty((3, len(nodes), len(block["bins"]), width), np.int64)
+    for index, bins in enumerate(block["bins"]):
+        cell = offset + bins.take(rows)
+        sums[:2, :, index] = np.bincount(cell, minlength=size).reshape(2, -1, width)
+        sums[2, :, index] = np.bincount(cell, target, size).reshape(2, -1, width).sum(axis=0)
+    return sums
+
+
+def unsplit(depth: int) -> Tree:
+    size = 2 ** (depth + 1)
+    return Tree(np.full(size, _LEAF), np.zeros(size, int), np.zeros(size), np.zeros(size))
+
+
+def grow(
+    tree: Tree,
+    root: np.ndarray,
+    summed: Callable[[np.ndarray], np.ndarray],
+    rng: np.random.Generator,
+    feature_share: float,
+    min_leaf_rows: int,
+    fraud_weight: float,
+) -> None:
+    """Split every node where the target's weighted variance falls most, and give it the target's mean.
+
+    `summed` fetches the histograms of some nodes. Only the smaller child needs it; its sibling is the remainder.
+    """
+
+    def weight_and_mean(totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        weight = totals[0] + fraud_weight * totals[1]
+        return weight, totals[2] / (_UNIT * np.where(weight > 0, weight, 1))
+
+    nodes, sums = np.array([1]), root
+    tree.value[1] = weight_and_mean(root[:, 0, 0].sum(axis=-1))[1]
+    while 2 * nodes[0] < len(tree.feature):
+        left = sums.cumsum(axis=-1)
+        right = left[..., -1:] - left
+        (left_weight, left_mean), (right_weight, right_mean) = weight_and_mean(left), weight_and_mean(right)
+        weight = np.maximum(left_weight + right_weight, np.finfo(float).tiny)
+        gains = left_weight * right_weight / weight * (left_mean - right_mean) ** 2
+        drawn = rng.random(gains.shape[:2]).argsort(axis=1) < math.ceil(feature_share * gains.shape[1])
+        left_rows, right_rows = left[0] + left[1], right[0] + right[1]
+        gains *= drawn[..., None] & (np.minimum(left_rows, right_rows) >= min_leaf_rows)
+        best = np.arange(len(nodes)), *np.divmod(gains.reshape(len(nodes), -1).argmax(axis=1), gains.shape[2])
+        worthwhile = gains[best] > np.finfo(float).eps * weight[best]
+        nodes, best = nodes[worthwhile], tuple(index[worthwhile] for index in best)
+        tree.feature[nodes], tree.last_bin[nodes], tree.gain[nodes] = best[1], best[2], gains[best]
+        tree.value[2 * nodes], tree.value[2 * nodes + 1] = left_mean[best], right_mean[best]
+        if not len(nodes) or 4 * nodes[0] >= len(tree.feature):
+            return
+        smaller = 2 * nodes + (right_rows[best] < left_rows[best])
+        own = summed(smaller)
+        nodes, sums = np.concatenate([smaller, smaller ^ 1]), np.concatenate([own, sums[:, worthwhile] - own], axis=1)
+
+
+# Tasks receive these functions with their closure, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

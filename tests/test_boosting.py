@@ -1,0 +1,51 @@
+from dataclasses import replace
+
+import numpy as np
+import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import functions as F
+
+from riskloom.functions.features import FEATURES
+from riskloom.models import boosting
+from riskloom.models.boosting import FULL_MODEL, boost
+from riskloom.sources.tables import TRAINING_ROWS
+from tests.builders import examples
+from tests.compare import rows_of
+
+NOISY = [{**row, "is_fraud": row["is_fraud"] ^ (number % 7 == 3)} for number, row in enumerate(examples(1500))]
+
+
+def held_out():
+    return F.col("example_id") % 9 == 0
+
+
+def test_without_sampling_the_scores_are_those_of_spark_ml(work):
+    rows = work.frame(TRAINING_ROWS, NOISY).fillna(0).replace([np.inf, -np.inf], 0.0)
+    settings = replace(FULL_MODEL, max_trees=5, max_depth=4, min_leaf_rows=30, row_share=1.0, feature_share=1.0)
+    vector = array_to_vector(F.array(*[F.col(name).cast("float").cast("double") for name in FEATURES]))
+    prepared = rows.withColumns({"features": vector, "weight": 1 + 48 * F.col("is_fraud"), "label": F.col("is_fraud")})
+    learner = GBTClassifier(weightCol="weight", maxIter=5, maxDepth=4, maxBins=64, stepSize=0.05)
+    expected = learner.setMinInstancesPerNode(30).fit(prepared).transform(prepared)
+    expected = rows_of(expected.select("example_id", vector_to_array("probability")[1].alias("score")), "example_id")
+    scored = rows_of(boost(rows, F.lit(False), settings).scored, "example_id")
+    assert [row["fraud_score"] for row in scored] == pytest.approx([row["score"] for row in expected], abs=1e-7)
+
+
+def test_the_trees_do_not_depend_on_how_the_rows_are_dealt(work, monkeypatch):
+    rows, settings = work.frame(TRAINING_ROWS, NOISY), replace(FULL_MODEL, max_trees=5, max_depth=3, patience=None)
+    in_one_block = rows_of(boost(rows, held_out(), settings).as_tree_table("alias", "1"), "tree_id")
+    monkeypatch.setattr(boosting, "_BLOCK_ROWS", 500)
+    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 2)
+    in_three = rows_of(boost(rows.repartition(7), held_out(), settings).as_tree_table("alias", "1"), "tree_id")
+    assert len(in_three) == 5 and in_three == in_one_block
+
+
+def test_no_tree_is_grown_after_the_patience_has_ended(spark, work, monkeypatch):
+    misleading = F.when(held_out(), 1 - F.col("is_fraud")).otherwise(F.col("is_fraud"))
+    rows = work.frame(TRAINING_ROWS, examples(1000)).withColumn("is_fraud", misleading)
+    monkeypatch.setattr(boosting, "_BLOCK_ROWS", 500)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = max(jobs(), default=0)
+    model = boost(rows, held_out(), replace(FULL_MODEL, max_trees=20, max_depth=2, patience=3))
+    assert model.fitted.getNumTrees == 1 and max(jobs()) - before < 30
