@@ -77,6 +77,30 @@ class LinearModel:
         weights = model.weights - learning_rate * model.objective(batch).gradient
         return replace(model, weights=weights.tolist(), updates=model.updates + 1)
 
+    def after_each(self, batches: DataFrame, learning_rate: float = LEARNING_RATE) -> list["LinearModel"]:
+        """The models that `after_learning` gives on one `batch_no` after the other, under the present scaler.
+
+        Each step needs the one before, so one task takes them all. The caller bounds the number of entries.
+        """
+        centers, spreads, start = (np.asarray(values) for values in (self.centers, self.spreads, self.weights))
+        penalty = L2_PENALTY * (np.arange(len(start)) < len(FEATURES))
+
+        def descend(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            entries, weights, steps = pa.Table.from_batches(list(parts)), start, []
+            labels, x = entries["label"].to_numpy(), np.ones((len(entries), len(start)))
+            values = entries["features"].combine_chunks().flatten().to_numpy()
+            x[:, :-1] = (values.reshape(len(x), -1) - centers) / spreads
+            cuts = np.flatnonzero(np.diff(entries["batch_no"].to_numpy())) + 1
+            for own, label in zip(np.split(x, cuts), np.split(labels, cuts), strict=True):
+                error = np.where(label == 1, FRAUD_WEIGHT, 1.0) * (np.exp(-np.logaddexp(0, -own @ weights)) - label)
+                weights = weights - learning_rate * (error @ own / len(own) + penalty * weights)
+                steps.append(weights)
+            yield pa.record_batch({"weights": steps})
+
+        in_order = batches.coalesce(1).sortWithinPartitions("batch_no").select("batch_no", "features", "label")
+        steps = in_order.mapInArrow(descend, "weights array<double>").collect()
+        return [replace(self, weights=row.weights, updates=count) for count, row in enumerate(steps, self.updates + 1)]
+
     def objective(self, entries: DataFrame) -> "Objective":
         """The entries' mean weighted log loss plus the L2 penalty, with its derivatives, in one pass."""
         centers, spreads, weights = (np.asarray(values) for values in (self.centers, self.spreads, self.weights))

@@ -22,8 +22,8 @@ from riskloom.sources.versioned import VersionedTable
 from riskloom.streaming.joins import with_earlier_rows
 from riskloom.streaming.runner import DRAIN, Pace, batch_mark, read_stream, run_batches
 
-# Small batches share a folder of about this many entries, so an update reads little more than its own.
-_ENTRIES_PER_FOLDER = 20_000
+# Small batches share a folder of about this many entries, some 10 MB, and one job learns from them in turn.
+_ENTRIES_PER_FOLDER = 50_000
 _WEIGHT_COLUMNS = "batch_no long, weights array<double>"
 
 
@@ -39,7 +39,7 @@ def learn_online(
     """Update the linear model from the feedback queue, scoring each entry before learning from it.
 
     The entries of one trigger form as many equal batches of at least `batch_size` as they can; fewer wait
-    in the state for the next trigger. Each batch is one Spark job, so a busy queue calls for a larger size.
+    in the state for the next trigger. Small batches are learned many to a job; a large one is summed by all tasks.
     Writes `scores` and `updates` below `output`; returns the scores.
     """
     store = LearnerStore(spark, state)
@@ -71,11 +71,13 @@ def _learn_in_turn(
     spark, first = entries.sparkSession, model.updates + 1
     table = scratch_folder(spark, "weights")
     for folder, numbers in groupby(range(first, first + max(updates, 1)), lambda number: number // batches_per_folder):
-        own, weights = staged.filter(F.col("folder") == folder), []
-        for number in numbers:
-            weights.append((number, model.weights))
-            if updates:
-                model = model.after_learning(own.filter(F.col("batch_no") == number))
+        own, numbers, models = staged.filter(F.col("folder") == folder), list(numbers), [model]
+        if updates and len(numbers) == 1:
+            models.append(model.after_learning(own))
+        elif updates:
+            scaled = model if model.updates else LinearModel.scaled_to(own.filter(F.col("batch_no") == first))
+            models += scaled.after_each(own)
+        model, weights = models[-1], [(number, before.weights) for number, before in zip(numbers, models, strict=False)]
         write_files(small_frame(spark, weights, _WEIGHT_COLUMNS), table)
     earlier = spark.read.schema(_WEIGHT_COLUMNS).parquet(table)
     return model, staged.join(earlier, "batch_no").withColumn("online_score", model.score(F.col("weights")))

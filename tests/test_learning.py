@@ -141,6 +141,14 @@ def test_weights_are_stored_a_folder_at_a_time(spark, work, monkeypatch):
     assert max(held) == 3
 
 
+def test_small_batches_do_not_cost_a_job_each(spark, work, monkeypatch):
+    monkeypatch.setattr(LinearModel, "objective", lambda *_: pytest.fail("a small batch got a job of its own"))
+    learn_online(spark, add_queue(work), work / "state", work / "output", work / "checkpoint", batch_size=20)
+    model, _ = LearnerStore(spark, work / "state").load()
+    assert model.updates == 60
+    assert model.weights == pytest.approx(weights_by_batch(design(VALUES, VALUES[:20]), 20)[-1])
+
+
 def test_short_batches_wait_and_none_is_learned_twice(spark, work):
     locations = work / "state", work / "output", work / "checkpoint"
     for start, stop in ((0, 60), (60, 230), (230, 260)):
