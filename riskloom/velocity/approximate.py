@@ -25,8 +25,8 @@ _DISTINCT_COUNTS = {"distinct_merchants_1h": "merchant_id"}
 def with_estimated_velocity(payments: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """Add the hourly and daily counts and sums, and the hour's distinct merchants."""
     points = measures.as_points(payments, keep)
-    hot = measures.hot_cards(points).overall
-    parts = [windowed_totals(points if hot is None else points.filter(~hot), slot=SLOT)]
+    hot, _, partitions = measures.hot_cards(points)
+    parts = [windowed_totals(points if hot is None else points.filter(~hot), slot=SLOT, partitions=partitions)]
     if hot is not None:
-        parts.append(swept_totals(points.filter(hot), _TOTALS, _DISTINCT_COUNTS, SLOT))
+        parts.append(swept_totals(points.filter(hot), _TOTALS, _DISTINCT_COUNTS, SLOT, partitions))
     return stack(*[measures.payments_with_features(part, ESTIMATED_FEATURES) for part in parts])
