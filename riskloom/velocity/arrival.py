@@ -28,7 +28,7 @@ from riskloom.functions.features import VELOCITY_FEATURES
 from riskloom.functions.numbers import floor_div
 from riskloom.functions.sampling import in_sample
 from riskloom.operators.rows import stack
-from riskloom.operators.skew import broadcast_if_small, shuffle_partitions
+from riskloom.operators.skew import broadcast_if_small, dealt_by, shuffle_partitions
 from riskloom.operators.spans import aggregate_per_slice
 from riskloom.sources.scratch import checkpointed
 from riskloom.velocity import measures
@@ -59,15 +59,15 @@ def with_velocity_at_arrival(
     points = measures.as_points(payments, keep, *arrival)
     if earlier is not None:
         points = stack(points, measures.as_points(earlier, None, *arrival).drop("payment"))
-    hot = measures.hot_cards(points).overall
+    hot, _, partitions = measures.hot_cards(points)
     ordinary = points if hot is None else points.filter(~hot)
-    parts = [_edge_totals(ordinary.withColumn("slice", F.lit(0)), Slices())]
+    parts = [_edge_totals(ordinary.withColumn("slice", F.lit(0)), Slices(), partitions)]
     if hot is not None:
-        parts.append(_hot_card_totals(points.filter(hot)))
+        parts.append(_hot_card_totals(points.filter(hot), partitions))
     return measures.payments_with_features(stack(*parts))
 
 
-def _hot_card_totals(points: DataFrame) -> DataFrame:
+def _hot_card_totals(points: DataFrame, partitions: int | None) -> DataFrame:
     """Place the points on both clocks, sum their cores by arrival, then add their edges by event time."""
     rows, time_slices, arrival_slices = _slice_counts(points)
     # The sample, about 500,000 rows at most, only places the cuts. Any cuts give the same features.
@@ -80,10 +80,10 @@ def _hot_card_totals(points: DataFrame) -> DataFrame:
         "by_arrival": by_arrival.placement("arrival", "delivery_id", [MEMORY]),
     }
     placed = checkpointed(points.withColumns(placements))
-    with_cores = stack(_core_totals(placed, by_time), placed.filter(F.col("payment").isNull()))
+    with_cores = stack(_core_totals(placed, by_time, partitions), placed.filter(F.col("payment").isNull()))
     sliced = stack(_copied_to_edges(with_cores, "by_time"), _core_stand_ins(placed))
     sliced = _where_asked(sliced, placed, "by_time").drop(*placements)
-    return _edge_totals(sliced if time_slices == arrival_slices else _split_by_period(sliced), by_time)
+    return _edge_totals(sliced if time_slices == arrival_slices else _split_by_period(sliced), by_time, partitions)
 
 
 def _slice_counts(points: DataFrame) -> tuple[int, int, int]:
@@ -126,7 +126,7 @@ def _where_asked(sliced: DataFrame, placed: DataFrame, placement: str) -> DataFr
     return sliced.join(broadcast_if_small(asked), list(_SLICE), "left_semi")
 
 
-def _core_totals(placed: DataFrame, by_time: Slices) -> DataFrame:
+def _core_totals(placed: DataFrame, by_time: Slices, partitions: int | None) -> DataFrame:
     """The points that need features, with the totals and maximum of what they see of their cores.
 
     Payments that are remembered throughout a slice of arrival reach it as one summary per set of cores.
@@ -149,7 +149,7 @@ def _core_totals(placed: DataFrame, by_time: Slices) -> DataFrame:
         return {**result, "amount_max_1h": arrivals.largest(rows["amount"].to_numpy(), last[own] - HOUR, first[own])}
 
     carried = placed.drop("by_arrival").columns
-    return _in_arrival_order(_where_asked(sliced, placed, "by_arrival"), compute, carried, _TOTAL_TYPES)
+    return _in_arrival_order(_where_asked(sliced, placed, "by_arrival"), compute, carried, _TOTAL_TYPES, partitions)
 
 
 def _core_stand_ins(placed: DataFrame) -> DataFrame:
@@ -170,7 +170,7 @@ def _core_stand_ins(placed: DataFrame) -> DataFrame:
     return extremes.select(*_SLICE, *DISTINCT_COUNTS.values(), sightings, *weightless)
 
 
-def _edge_totals(sliced: DataFrame, by_time: Slices) -> DataFrame:
+def _edge_totals(sliced: DataFrame, by_time: Slices, partitions: int | None) -> DataFrame:
     """Each `payment` with what it sees of its slice's points, on top of its core's totals if it has any."""
     first, last = by_time.first, by_time.last
 
@@ -189,10 +189,13 @@ def _edge_totals(sliced: DataFrame, by_time: Slices) -> DataFrame:
             result[name] = arrivals.distinct(rows[column].combine_chunks().dictionary_encode().indices.to_numpy(), HOUR)
         return result
 
-    return _in_arrival_order(sliced, compute, ["payment"], _TOTAL_TYPES | dict.fromkeys(DISTINCT_COUNTS, "long"))
+    added = _TOTAL_TYPES | dict.fromkeys(DISTINCT_COUNTS, "long")
+    return _in_arrival_order(sliced, compute, ["payment"], added, partitions)
 
 
-def _in_arrival_order(sliced: DataFrame, compute: Callable, carried: list[str], added: dict[str, str]) -> DataFrame:
+def _in_arrival_order(
+    sliced: DataFrame, compute: Callable, carried: list[str], added: dict[str, str], partitions: int | None
+) -> DataFrame:
     """The `carried` columns of the points that have a payment, and those `added` by `compute` per slice."""
 
     def answer(rows: pa.Table, group: np.ndarray) -> pa.Table:
@@ -202,7 +205,7 @@ def _in_arrival_order(sliced: DataFrame, compute: Callable, carried: list[str],
 
     kept = [StructField(field.name, field.dataType) for field in sliced.select(*carried).schema]
     schema = StructType([*kept, *StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in added.items()))])
-    ordered = sliced.repartition(*_SLICE).sortWithinPartitions(*_SLICE, "arrival", "delivery_id")
+    ordered = dealt_by(sliced, _SLICE, partitions).sortWithinPartitions(*_SLICE, "arrival", "delivery_id")
     return ordered.mapInArrow(per_whole_groups(_SLICE, answer), schema)
 
 

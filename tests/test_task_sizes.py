@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.skew import TASK_ROWS_SETTING
 from riskloom.sources.tables import CARD_TRANSACTIONS
+from riskloom.velocity.arrival import with_velocity_at_arrival
 from riskloom.velocity.backfill import with_velocity
 from tests.builders import at, payment, settings, unruly_payments
 from tests.compare import assert_same_rows
@@ -32,3 +33,8 @@ def test_the_number_of_tasks_does_not_change_the_backfill_of_bursting_cards(spar
     expected = with_velocity(payments).toArrow()
     with settings(spark, {TASK_ROWS_SETTING: "90"}):
         assert_same_rows(with_velocity(payments), expected)
+
+
+def test_velocity_at_arrival_takes_more_tasks_for_more_payments(work, small_tasks):
+    features = with_velocity_at_arrival(work.frame(CARD_TRANSACTIONS, PAYMENTS), "record_id")
+    assert most_rows_of_a_task(features) < 2 * TASK_ROWS
