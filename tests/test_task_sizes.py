@@ -3,8 +3,10 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.jobs.audits import _as_trained_on
+from riskloom.models.examples import offline_features
 from riskloom.operators.skew import TASK_ROWS_SETTING
-from riskloom.sources.tables import CARD_TRANSACTIONS
+from riskloom.sources.tables import CARD_STATS, CARD_TRANSACTIONS, MERCHANT_STATS
 from riskloom.velocity.arrival import with_velocity_at_arrival
 from riskloom.velocity.backfill import with_velocity
 from tests.builders import at, payment, settings, unruly_payments
@@ -38,3 +40,13 @@ def test_the_number_of_tasks_does_not_change_the_backfill_of_bursting_cards(spar
 def test_velocity_at_arrival_takes_more_tasks_for_more_payments(work, small_tasks):
     features = with_velocity_at_arrival(work.frame(CARD_TRANSACTIONS, PAYMENTS), "record_id")
     assert most_rows_of_a_task(features) < 2 * TASK_ROWS
+
+
+def no_profiles(work) -> list:
+    return [work.frame(table, []) for table in (CARD_STATS, MERCHANT_STATS)]
+
+
+def test_live_payments_get_their_offline_features_in_small_tasks(work, small_tasks):
+    archived = work.frame(CARD_TRANSACTIONS, PAYMENTS)
+    features = _as_trained_on(archived.withColumnRenamed("record_id", "message_id"), archived, *no_profiles(work))
+    assert most_rows_of_a_task(features) < 2 * TASK_ROWS
