@@ -50,3 +50,10 @@ def test_live_payments_get_their_offline_features_in_small_tasks(work, small_tas
     archived = work.frame(CARD_TRANSACTIONS, PAYMENTS)
     features = _as_trained_on(archived.withColumnRenamed("record_id", "message_id"), archived, *no_profiles(work))
     assert most_rows_of_a_task(features) < 2 * TASK_ROWS
+
+
+def test_the_wanted_payments_are_picked_in_as_many_tasks_as_their_velocity_takes(work, small_tasks, capsys):
+    payments = work.frame(CARD_TRANSACTIONS, PAYMENTS)
+    offline_features(payments.select("record_id"), payments, *no_profiles(work)).explain()
+    exchanges = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
+    assert len(exchanges) == 4 and all(f", {len(PAYMENTS) // TASK_ROWS})" in line for line in exchanges)
