@@ -4,12 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.jobs.audits import _as_trained_on
-from riskloom.models.examples import offline_features
+from riskloom.models.examples import examples_from_archive, offline_features
 from riskloom.operators.skew import TASK_ROWS_SETTING
-from riskloom.sources.tables import CARD_STATS, CARD_TRANSACTIONS, MERCHANT_STATS
+from riskloom.sources.tables import CARD_STATS, CARD_TRANSACTIONS, FRAUD_OUTCOMES, MERCHANT_STATS
 from riskloom.velocity.arrival import with_velocity_at_arrival
 from riskloom.velocity.backfill import with_velocity
-from tests.builders import at, payment, settings, unruly_payments
+from tests.builders import at, payment, settings, unruly_payments, verdict
 from tests.compare import assert_same_rows
 
 TASK_ROWS = 50
@@ -57,3 +57,9 @@ def test_the_wanted_payments_are_picked_in_as_many_tasks_as_their_velocity_takes
     offline_features(payments.select("record_id"), payments, *no_profiles(work)).explain()
     exchanges = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
     assert len(exchanges) == 4 and all(f", {len(PAYMENTS) // TASK_ROWS})" in line for line in exchanges)
+
+
+def test_the_training_set_is_built_in_small_tasks(work, small_tasks):
+    outcomes = work.frame(FRAUD_OUTCOMES, [verdict(number, number % 2, at()) for number in range(len(PAYMENTS))])
+    examples = examples_from_archive(work.frame(CARD_TRANSACTIONS, PAYMENTS), *no_profiles(work), outcomes)
+    assert most_rows_of_a_task(examples) < 2 * TASK_ROWS
