@@ -75,3 +75,11 @@ def is_object(kind: Column) -> Column:
 def as_number(value: Column) -> Column:
     """A variant as a double if it is a JSON number, else null."""
     return F.when(is_number(kind_of(value)), value.try_cast("double"))
+
+
+def as_numbers(value: Column) -> Column:
+    """A variant as doubles if it is a JSON array of numbers, else null. A null among the numbers stays null.
+
+    One test of the array's type stands for all its elements, since numbers only share a type with each other.
+    """
+    return F.when(kind_of(value).rlike("^ARRAY<(BIGINT|DECIMAL|DOUBLE)"), value.try_cast("array<double>"))

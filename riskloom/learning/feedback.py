@@ -33,7 +33,7 @@ def usable_entries(queue: DataFrame) -> DataFrame:
     """The entries with exactly 21 finite `features` and a `label` of 0 or 1. The queue may stream."""
     parsed = strict_json.with_json_object(queue, "payload", ["features", "label"], "body")
     values = {
-        "features": F.transform(F.col("body.features").try_cast("array<variant>"), strict_json.as_number),
+        "features": strict_json.as_numbers(F.col("body.features")),
         "label": strict_json.as_number(F.col("body.label")),
     }
     entries = computed_once(parsed, values).select(*QUEUE_ORDER, *values)

@@ -92,3 +92,16 @@ def test_a_higher_sample_rate_only_adds_rows(spark):
     assert patterns == {(False, True, True, True), (False, False, True, True), (False, False, False, True)}
     with pytest.raises(ValueError, match="between 0 and 1"):
         in_sample("id", rate=1.5, purpose="test")
+
+
+def test_an_array_is_read_as_numbers_only_if_it_holds_nothing_else(spark):
+    numbers = {
+        "[1, 2]": [1.0, 2.0],
+        "[1, 0.1, -2.5e3, null]": [1.0, 0.1, -2500.0, None],
+        f"[{10**37}, 0.{'0' * 29}1, {2**63 - 1}]": [1e37, 1e-30, float(2**63)],
+        "[1e999, 0.001]": [math.inf, 0.001],
+    }
+    others = ['[1, "2"]', '["1", 2, 3]', '["1"]', "[1.5, true]", "[[1]]", "[1, [2]]", '[1, {"a": 2}]', '"[1]"', "1"]
+    texts = [(text,) for text in (*numbers, *others)]
+    results = evaluate(spark, strict_json.as_numbers(F.parse_json("text")), "text string", texts)
+    assert results == [*numbers.values(), *[None] * len(others)]
