@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.clock import DAY, shifted, utc_date, utc_hour, utc_weekday
 from riskloom.functions.features import FEATURES, FRAUD_THRESHOLD, feature_vector, model_features
-from riskloom.models.examples import first_deliveries, offline_features
+from riskloom.models.examples import labelled_deliveries, offline_features
 from riskloom.models.forest import PRODUCTION, STAGING, Forest, fraud_probability, with_decisions
 from riskloom.models.registry import load_model
 from riskloom.operators.rows import stack
 from riskloom.operators.skew import spread
-from riskloom.payments.labels import with_labels
 from riskloom.payments.messages import accepted_messages, decode_messages
 from riskloom.payments.validation import PAYMENT_FIELDS, rejected_payments, valid_payments
 from riskloom.profiles.enrich import with_served_profiles
@@ -45,7 +44,7 @@ def backtest_history(
     deliveries = CARD_TRANSACTIONS.read(spark, archive)
     save(rejected_payments(deliveries), f"{output}/quarantine")
     payments = checkpointed(valid_payments(deliveries).drop("currency", "mcc"))
-    labelled = with_labels(first_deliveries(payments), FRAUD_OUTCOMES.read(spark, outcomes), "left")
+    labelled = labelled_deliveries(payments, FRAUD_OUTCOMES.read(spark, outcomes), "left")
     wanted = stack(labelled, payments.filter(F.col("event_id").isNull()).select("record_id"))
     profiles = CARD_STATS.read(spark, card_stats), MERCHANT_STATS.read(spark, merchant_stats)
     scored = offline_features(wanted, payments, *profiles).select(

@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.jobs.audits import _as_trained_on
-from riskloom.models.examples import examples_from_archive, offline_features
-from riskloom.operators.skew import TASK_ROWS_SETTING
+from riskloom.models.examples import examples_from_archive, labelled_deliveries, offline_features
+from riskloom.operators.skew import TASK_ROWS_SETTING, shuffle_partitions
 from riskloom.sources.tables import CARD_STATS, CARD_TRANSACTIONS, FRAUD_OUTCOMES, MERCHANT_STATS
 from riskloom.velocity.arrival import with_velocity_at_arrival
 from riskloom.velocity.backfill import with_velocity
@@ -63,3 +63,12 @@ def test_the_training_set_is_built_in_small_tasks(work, small_tasks):
     outcomes = work.frame(FRAUD_OUTCOMES, [verdict(number, number % 2, at()) for number in range(len(PAYMENTS))])
     examples = examples_from_archive(work.frame(CARD_TRANSACTIONS, PAYMENTS), *no_profiles(work), outcomes)
     assert most_rows_of_a_task(examples) < 2 * TASK_ROWS
+
+
+def test_deliveries_are_labelled_in_more_tasks_for_more_payments(work, small_tasks, finely_split):
+    payments = work.frame(CARD_TRANSACTIONS, PAYMENTS)
+    outcomes = work.frame(FRAUD_OUTCOMES, [verdict(number, number % 2, at()) for number in range(len(PAYMENTS))])
+    configured = shuffle_partitions(payments)
+    labelled = labelled_deliveries(payments, outcomes)
+    assert most_rows_of_a_task(labelled) < 2 * TASK_ROWS and shuffle_partitions(payments) == configured
+    assert sorted(labelled.select("record_id", "actual_label").collect()) == [(n, n % 2) for n in range(len(PAYMENTS))]
